@@ -1,0 +1,41 @@
+"""Reducing lists of tokens to statistics whose size depends on a vocabulary, not on the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sidewatch.functions.literals import position_in
+
+
+def commonest_tokens(rows: DataFrame, tokens: str, weight: str, size: int, min_weight: int = 1) -> list[str]:
+    """Up to `size` entries of the array column `tokens`, by descending total `weight`."""
+    totals = rows.select(F.explode(tokens).alias("token"), weight).groupBy("token").agg(F.sum(weight).alias("total"))
+    commonest = totals.where(F.col("total") >= min_weight).orderBy(F.desc("total"), "token")
+    return [row.token for row in commonest.take(size)]
+
+
+def slots_in(vocabulary: Sequence[str], tokens: Column) -> Column:
+    """The distinct positions in `vocabulary`, counted from 0 and sorted, of those `tokens` that it has."""
+    slots = F.transform(tokens, lambda token: position_in(vocabulary, token) - 1)
+    return F.sort_array(F.array_distinct(F.array_remove(slots, -1)))
+
+
+def gram_matrices(rows: DataFrame, slots: str, size: int, *weights: Column) -> np.ndarray:
+    """Per weight, the `size` by `size` matrix of its sums over the rows whose `slots` hold both positions.
+
+    Each task folds its rows into at most size * size counters before anything is shuffled.
+    """
+    upper_triangle = (
+        rows.select("*", F.posexplode(slots).alias("_offset", "_i"))
+        .withColumn("_j", F.explode(F.slice(slots, F.col("_offset") + 1, size)))
+        .groupBy("_i", "_j")
+        .agg(*[F.sum(weight).cast("double").alias(f"_sum_{no}") for no, weight in enumerate(weights)])
+    )
+    matrices = np.zeros((len(weights), size, size))
+    for i, j, *sums in upper_triangle.collect():
+        matrices[:, i, j] = matrices[:, j, i] = sums
+    return matrices
