@@ -18,7 +18,7 @@ from sidewatch.analytics import (
     trends,
 )
 from sidewatch.plans import gold
-from sidewatch.plans.queries import load_silver
+from sidewatch.plans.silver import load_silver
 from sidewatch.sources.scratch import materialize
 from sidewatch.sources.snapshot import COLLECTION_START, MID_YEAR, YEAR_END, load_reports, load_table
 

@@ -29,8 +29,10 @@ def symptom_score(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def outcome_score(rules: Rules = DEFAULT_RULES) -> Column:
-    """The weight of `outcome`, whatever its case and padding."""
-    return weight_of(normalized("outcome"), rules.outcome_weights)
+    """The weight of `outcome`, whatever its case and padding. Most need no cleaning, which is the costly part."""
+    clean = {term: weight for term, weight in rules.outcome_weights.items() if term == term.strip().lower()}
+    as_sent = F.try_element_at(constant(clean, "map<string,int>"), F.col("outcome"))
+    return F.coalesce(as_sent, weight_of(normalized("outcome"), rules.outcome_weights))
 
 
 def severity_score(rules: Rules = DEFAULT_RULES) -> Column:

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.functions.literals import constant
-from sidewatch.operators.cooccurrence import commonest_tokens
+from sidewatch.operators.tokens import commonest_tokens, slots_in, with_probabilities
 from sidewatch.sources.scratch import materialize
 
 MAX_TOKENS = 4_096
@@ -20,35 +18,40 @@ MIN_TOKEN_ROWS = 5
 MAX_ITERATIONS = 30
 
 # The precision of a normal prior on each coefficient. It steadies small samples and fades in large ones.
-PRIOR_PRECISION = 4.0
+PRIOR_PRECISION = 8.0
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TokenClassifier:
-    """A fitted model. `pipeline` is None if there was nothing to learn, and `shares` are predicted instead."""
+    """A fitted model: a `bias` per class, and `weights` per class and token of the `vocabulary`."""
 
-    shares: list[float]
-    pipeline: PipelineModel | None
+    vocabulary: list[str]
+    bias: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def fit(cls, examples: DataFrame, classes: int) -> TokenClassifier:
-        """Learn the `label`, from 0 to `classes` - 1, from sorted `tokens`. Equal examples become one weighted row."""
+        """Learn the `label`, from 0 to `classes` - 1, from `tokens`. Equal examples become one weighted row.
+
+        If there is nothing to tell apart, the model predicts how common each label was.
+        """
         distinct = materialize(examples.groupBy("tokens", "label").agg(F.count("*").alias("weight")), "examples")
         totals = dict(distinct.groupBy("label").agg(F.sum("weight")).collect())
-        rows = sum(totals.values())
-        shares = [(totals.get(label, 0) + 1) / (rows + classes) for label in range(classes)]
         vocabulary = commonest_tokens(distinct, "tokens", "weight", MAX_TOKENS, MIN_TOKEN_ROWS)
         if len(totals) < 2 or not vocabulary:
-            return cls(shares, None)
+            return cls([], np.log([totals.get(label, 0) + 1 for label in range(classes)]), np.zeros((classes, 0)))
 
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-        regression = LogisticRegression(
-            weightCol="weight", regParam=PRIOR_PRECISION / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-        )
-        return cls(shares, PipelineModel([vectorizer, regression.fit(vectorizer.transform(distinct))]))
+        model = LogisticRegression(
+            family="multinomial",
+            weightCol="weight",
+            regParam=PRIOR_PRECISION / sum(totals.values()),
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=1e-4,
+        ).fit(vectorizer.transform(distinct))
+        return cls(vocabulary, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `probabilities`, an array indexed by label. It ends at the highest label seen in training."""
-        if self.pipeline is None:
-            return rows.withColumn("probabilities", constant(self.shares, "array<double>"))
-        return self.pipeline.transform(rows).select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
+        """Add `probabilities`, an array indexed by label. It may end at the highest label seen in training."""
+        return with_probabilities(rows, slots_in(self.vocabulary, F.col("tokens")), self.bias, self.weights)

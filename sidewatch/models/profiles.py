@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,49 +18,48 @@ from sidewatch.operators.vectors import dot_products, embed
 from sidewatch.session import in_parallel
 from sidewatch.sources.scratch import materialize
 
+# A profile from fewer reports is mostly noise.
 MIN_REPORTS = 20
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """The stored profiles of all drugs that have a report with a term.
+    """Stored symptom profiles.
 
-    `counts` has the `observed` reports per `drug_id` and `symptom`. `drugs` has each drug's
-    `report_count` and the Euclidean `length` of its profile.
+    `counts` has the `observed` reports per `drug_id` and `symptom`. `drugs` lists the drugs to
+    work on, each with its `report_count` and the Euclidean `length` of its profile.
     """
 
     counts: DataFrame
     drugs: DataFrame
-    min_reports: int
 
     @classmethod
     def of(cls, reports: DataFrame, min_reports: int = MIN_REPORTS) -> Profiles:
-        """Build the profiles. Drugs with fewer than `min_reports` are too noisy to be compared with others."""
+        """Build the profiles of the drugs that have at least `min_reports` reports with a term."""
         counts = symptom_counts(reports)
         lengths = counts.groupBy("drug_id").agg(F.sqrt(F.sum(F.pow("observed", 2))).alias("length"))
         sizes = reports.where(has_terms()).groupBy("drug_id").agg(F.count("*").alias("report_count"))
-        return cls(counts, materialize(sizes.join(lengths, "drug_id"), "profiles"), min_reports)
-
-    def comparable(self) -> DataFrame:
-        """The rows of `drugs` that have enough reports."""
-        return self.drugs.where(F.col("report_count") >= self.min_reports)
+        drugs = sizes.where(F.col("report_count") >= min_reports).join(lengths, "drug_id")
+        return cls(counts, materialize(drugs, "profiles"))
 
     def unit_entries(self) -> DataFrame:
-        """The comparable profiles scaled to length 1, as rows of `id`, `feature` and `weight`."""
-        scaled = lookup(self.counts, self.comparable(), ["drug_id"], "inner")
+        """The profiles of `drugs` scaled to length 1, as rows of `id`, `feature` and `weight`."""
+        scaled = lookup(self.counts, self.drugs, ["drug_id"], "inner")
         return scaled.select("drug_id", "symptom", F.col("observed") / F.col("length")).toDF("id", "feature", "weight")
 
     def vectors(self) -> DataFrame:
-        """The same as dense vectors of fixed length, stored."""
-        return materialize(embed(self.unit_entries()), "vectors")
+        """The same as a stored table of `id`, dense `vector` and `report_count`."""
+        sizes = self.drugs.select(F.col("drug_id").alias("id"), "report_count")
+        return materialize(embed(self.unit_entries()).join(sizes, "id"), "vectors")
 
 
 def look_alikes(profiles: Profiles, count: int = 5) -> DataFrame:
-    """For each comparable drug, the `count` others with the most similar profile.
+    """For each drug, the `count` others with the most similar profile, among those that have `MIN_REPORTS`.
 
     The search is approximate and nominates twice as many; `similarity` is then the exact cosine.
     """
-    nominated = materialize(nearest_neighbours(profiles.vectors(), 2 * count), "neighbours")
+    well_known = F.col("report_count") >= MIN_REPORTS
+    nominated = materialize(nearest_neighbours(profiles.vectors(), 2 * count, well_known), "neighbours")
     entries = profiles.counts.select("drug_id", "symptom", F.col("observed").cast("double"))
     pairs = dot_products(nominated, entries.toDF("id", "feature", "weight")).toDF("drug_id", "similar_drug_id", "dot")
     for end in ("similar_drug_id", "drug_id"):
@@ -72,23 +71,30 @@ def look_alikes(profiles: Profiles, count: int = 5) -> DataFrame:
 
 
 def families(profiles: Profiles, clusters: int = 8, attempts: int = 3) -> DataFrame:
-    """Split the comparable drugs into at most `clusters` by k-means, keeping the best of several starts.
+    """Split the drugs into at most `clusters` by k-means, keeping the best of several starts.
 
     `distance` is the exact distance from a drug's scaled profile to the mean of its cluster.
     """
-    vectors = profiles.vectors()
-    if vectors.count() > 1:
-        points = vectors.withColumn("features", array_to_vector(F.col("vector")))
-        starts = [KMeans(k=clusters, predictionCol="cluster_id", seed=seed, maxIter=40, tol=5e-3) for seed in range(attempts)]
-        models = in_parallel(points.sparkSession, lambda start: start.fit(points), starts)
-        placed = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    else:
-        placed = vectors.withColumn("cluster_id", F.lit(0))
-    members = materialize(placed.select("id", "cluster_id"), "families")
+    members = materialize(_k_means(profiles.vectors(), clusters, attempts), "families")
     distances = _distances_to_mean(profiles.unit_entries(), members).withColumnRenamed("id", "drug_id")
     return profiles.drugs.join(distances, "drug_id").select("drug_id", "report_count", "cluster_id", "distance")
 
 
+def _k_means(vectors: DataFrame, clusters: int, attempts: int) -> DataFrame:
+    """Each `id` with its `cluster_id`."""
+    # MLlib fails unless its seeding finds k different points; each seeding step finds at least one more.
+    k = min(clusters, vectors.select(F.xxhash64("vector")).distinct().count())
+    if k < 2:
+        return vectors.select("id", F.lit(0).alias("cluster_id"))
+    points = vectors.select("id", array_to_vector(F.col("vector")).alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, initSteps=k - 1, maxIter=40, tol=5e-3, seed=seed, predictionCol="cluster_id").fit(points)
+
+    best = min(in_parallel(points.sparkSession, fit, range(attempts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("id", "cluster_id")
+
+
 def _distances_to_mean(entries: DataFrame, members: DataFrame) -> DataFrame:
     """The squared gaps over a member's own features, plus the squares of the mean's remaining ones."""
     mean = F.col("mean")

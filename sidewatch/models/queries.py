@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidewatch.models import forecast, profiles, regression, shrinkage, syndromes, triage, watch_list
+from sidewatch.models import anomalies, forecast, profiles, regression, shrinkage, syndromes, triage, watch_list
 from sidewatch.models.profiles import Profiles
-from sidewatch.plans.queries import load_silver
-from sidewatch.sources.snapshot import MID_YEAR, load_reports, load_table
+from sidewatch.plans.silver import load_silver
+from sidewatch.sources.snapshot import MID_YEAR, load_inputs, load_reports, load_table
 
 
 def empirical_bayes_signals(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -49,7 +49,8 @@ def drug_profile_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def likely_unreported_reactions(spark: SparkSession, snapshot: str) -> DataFrame:
     """A watch list of symptoms not yet reported for a drug that similar drugs and its class make likely."""
-    return watch_list.likely_reactions(Profiles.of(load_reports(spark, snapshot)), load_table(spark, snapshot, "drugs"))
+    every_drug = Profiles.of(load_reports(spark, snapshot), min_reports=1)
+    return watch_list.likely_reactions(every_drug, load_table(spark, snapshot, "drugs"))
 
 
 def frequent_symptom_sets(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -62,6 +63,11 @@ def symptom_syndromes(spark: SparkSession, snapshot: str) -> DataFrame:
     return syndromes.syndrome_mix(load_reports(spark, snapshot))
 
 
+def unusual_reports(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Reports with an unusual mix of symptoms, outcome, patient and drug, as possible new reactions or errors."""
+    return anomalies.unusual(load_inputs(spark, snapshot))
+
+
 def class_volume_forecast(spark: SparkSession, snapshot: str, cutoff: date = MID_YEAR) -> DataFrame:
     """Monthly event arrivals per drug class forecast six months ahead, beside what came."""
     return forecast.class_volumes(load_silver(spark, snapshot), cutoff)

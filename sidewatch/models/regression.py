@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sidewatch.functions import measures, scoring
 from sidewatch.functions.text import terms
-from sidewatch.operators.cooccurrence import gram_matrices, slots_in
+from sidewatch.operators.tokens import gram_matrices, slots_in
 from sidewatch.rules import COMORBIDITIES, DEFAULT_RULES, Rules
 from sidewatch.schemas import BIGINT, DOUBLE, INT, STRING, layout
 from sidewatch.sources.tables import small_table

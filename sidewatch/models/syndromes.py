@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.functions.literals import constant, label_at
+from sidewatch.functions.literals import label_at
 from sidewatch.functions.measures import is_death
 from sidewatch.functions.text import has_terms, term_set
-from sidewatch.operators.cooccurrence import commonest_tokens, gram_matrices, slots_in
 from sidewatch.operators.itemsets import frequent_itemsets
+from sidewatch.operators.tokens import commonest_tokens, gram_matrices, slots_in, with_probabilities
 from sidewatch.sources.scratch import materialize
 
 VOCABULARY_SIZE = 256
@@ -55,8 +55,9 @@ def syndrome_mix(reports: DataFrame, syndromes: int = 12, seed: int = 0) -> Data
     prevalence, term_chances = fit_biterms(together, syndromes, seed)
     names = [", ".join(vocabulary[slot] for slot in np.argsort(-chances)[:NAMING_TERMS]) for chances in term_chances]
 
-    divided = _with_posterior(slotted.where(F.col("drug_id").isNotNull()), prevalence, term_chances)
-    totals = [F.sum(F.col("reports") * F.col("posterior")[syndrome]) for syndrome in range(syndromes)]
+    of_drugs = slotted.where(F.col("drug_id").isNotNull())
+    divided = with_probabilities(of_drugs, F.col("slots"), np.log(prevalence), np.log(term_chances + _FLOOR))
+    totals = [F.sum(F.col("reports") * F.col("probabilities")[syndrome]) for syndrome in range(syndromes)]
     per_drug = divided.groupBy("drug_id").agg(F.sum("reports").alias("report_count"), F.array(*totals).alias("totals"))
     return per_drug.select("*", F.posexplode("totals").alias("syndrome_id", "total")).select(
         "drug_id",
@@ -91,26 +92,3 @@ def _expectation_maximisation(together: np.ndarray, mass: np.ndarray) -> tuple[f
         excess = np.where(distinct, pairs * visible / modelled, 1.0)
         mass = prevalence[:, None] * chances * (chances @ excess)
     return float(np.sum(pairs * np.log(modelled / visible))), prevalence, chances
-
-
-def _with_posterior(slotted: DataFrame, prevalence: np.ndarray, term_chances: np.ndarray) -> DataFrame:
-    """Add `posterior`, the chance of each syndrome given the terms in `slots`."""
-    log_prior = constant(np.log(prevalence).tolist(), "array<double>")
-    log_chances = constant(np.log(term_chances.T + _FLOOR).tolist(), "array<array<double>>")
-
-    def add_term(evidence: Column, slot: Column) -> Column:
-        return F.zip_with(evidence, log_chances[slot], lambda so_far, term: so_far + term)
-
-    return (
-        slotted.withColumn("evidence", F.aggregate("slots", log_prior, add_term))
-        .withColumn("odds", F.transform("evidence", lambda each: F.exp(each - F.array_max("evidence"))))
-        .withColumn(
-            "posterior",
-            F.aggregate(
-                "odds",
-                F.lit(0.0),
-                lambda total, each: total + each,
-                lambda total: F.transform("odds", lambda each: each / total),
-            ),
-        )
-    )

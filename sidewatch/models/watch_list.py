@@ -17,15 +17,15 @@ LOOK_ALIKES = 10
 ESTABLISHED_RATE = 0.005
 ESTABLISHED_REPORTS = 2
 
-# The drug's class as a whole has the say of this many identical look-alikes.
-CLASS_WEIGHT = 2.0
+# The drug's class has as much say as all look-alikes would if they were identical to the drug.
+CLASS_WEIGHT = float(LOOK_ALIKES)
 
 
 def likely_reactions(profiles: Profiles, drugs: DataFrame, count: int = 5) -> DataFrame:
     """For each drug, the `count` symptoms never reported for it that are commonest among its peers.
 
     Its peers are the drugs with the most similar profile, weighted by similarity, and its class as
-    a whole; a drug with few or no reports has only the latter. `expected_rate` is the share of
+    a whole; a drug without reports has only the latter. `expected_rate` is the share of
     the peers' reports that hold the symptom, and `look_alikes` how many similar drugs vouch for it.
     """
     classes = (

@@ -25,12 +25,15 @@ PROBES = 8
 TILE_ROWS = 4_096
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, probes: int = PROBES, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, among: Column | None = None, probes: int = PROBES, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """For each bigint `id` with its `vector`, up to `count` rows naming an `other` id close to it.
 
-    `vectors` is read several times.
+    Only rows that meet the condition `among` can be found. `vectors` is read several times.
     """
-    pivots = _pivots(vectors)
+    vectors = vectors.select("id", "vector", (F.lit(True) if among is None else among).alias("findable"))
+    pivots = _pivots(vectors.where("findable"))
     if not len(pivots):
         return vectors.select("id", F.col("id").alias("other")).limit(0)
     routed = materialize(vectors.withColumn("cells", _nearest_cells(vectors, pivots, probes)), "cells")
@@ -86,8 +89,8 @@ def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> Colum
 def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each cell's askers and members into tiles, and copy them so that every two tiles meet once."""
     askers = routed.select("id", "vector", F.explode("cells").alias("cell"), F.lit(True).alias("asks"))
-    members = routed.select("id", "vector", F.col("cells")[0].alias("cell"), F.lit(False).alias("asks"))
-    rows = askers.unionByName(members)
+    members = routed.where("findable").select("id", "vector", F.col("cells")[0], F.lit(False))
+    rows = askers.union(members)
 
     roles = {"asker": F.col("asks"), "member": ~F.col("asks")}
     tile_counts = rows.groupBy("cell").agg(

@@ -1,4 +1,4 @@
-"""Reducing lists of tokens to statistics whose size depends on a vocabulary, not on the data."""
+"""Lists of tokens as model input. What leaves Spark here depends on the size of a vocabulary, not of the data."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.functions.literals import position_in
+from sidewatch.functions.literals import constant, position_in
 
 
 def commonest_tokens(rows: DataFrame, tokens: str, weight: str, size: int, min_weight: int = 1) -> list[str]:
@@ -39,3 +39,21 @@ def gram_matrices(rows: DataFrame, slots: str, size: int, *weights: Column) -> n
     for i, j, *sums in upper_triangle.collect():
         matrices[:, i, j] = matrices[:, j, i] = sums
     return matrices
+
+
+def with_probabilities(rows: DataFrame, slots: Column, bias: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """Add `probabilities`: the softmax over classes of `bias[class]` plus `weights[class, slot]` for each slot."""
+    per_slot = constant(weights.T.tolist(), "array<array<double>>")
+
+    def add_slot(evidence: Column, slot: Column) -> Column:
+        return F.zip_with(evidence, per_slot[slot], lambda so_far, weight: so_far + weight)
+
+    def shares(total: Column) -> Column:
+        return F.transform("_odds", lambda odds: odds / total)
+
+    return (
+        rows.withColumn("_evidence", F.aggregate(slots, constant(bias.tolist(), "array<double>"), add_slot))
+        .withColumn("_odds", F.transform("_evidence", lambda each: F.exp(each - F.array_max("_evidence"))))
+        .withColumn("probabilities", F.aggregate("_odds", F.lit(0.0), lambda total, odds: total + odds, shares))
+        .drop("_evidence", "_odds")
+    )

@@ -11,7 +11,7 @@ from sidewatch import schemas
 from sidewatch.plans import gold, history
 from sidewatch.plans.changes import DRUGS, PATIENTS, Dimension, DimensionTable, rescore_silver
 from sidewatch.plans.refresh import replace_and_log, run_refresh, write_gold, write_silver
-from sidewatch.plans.silver import enrich, score_drugs, score_patients, score_reports
+from sidewatch.plans.silver import enrich, load_silver, score_drugs, score_patients, score_reports
 from sidewatch.plans.workflow import run_workflow
 from sidewatch.quality.validation import control_totals, row_counts
 from sidewatch.session import in_parallel
@@ -24,11 +24,6 @@ from sidewatch.sources.tables import SwapTable, store
 WEEK_AFTER_YEAR_END = YEAR_END + timedelta(weeks=1)
 
 
-def load_silver(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The snapshot's silver rows, each with its `received_at`. Only the columns in use get computed."""
-    return enrich(*load_inputs(spark, snapshot))
-
-
 def event_severity_scores(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each report with the scores of its symptoms and its outcome."""
     return score_reports(load_reports(spark, snapshot).select(*schemas.REPORT.names))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewatch import schemas
 from sidewatch.functions import scoring
 from sidewatch.operators.joins import find_hot_keys, fits_broadcast, lookup
 from sidewatch.rules import DEFAULT_RULES, Rules
+from sidewatch.sources.snapshot import load_inputs
 
 
 def score_reports(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -85,3 +86,8 @@ def enrich(
     joined = join_by_ids(score_reports(reports, rules), per_patient, per_drug, hot)
     further = [name for name in reports.columns if name not in schemas.SILVER.names]
     return assess(joined, rules).select(*schemas.SILVER.names, *further)
+
+
+def load_silver(spark: SparkSession, snapshot: str) -> DataFrame:
+    """A snapshot's silver rows, each with its `received_at`. Only the columns in use get computed."""
+    return enrich(*load_inputs(spark, snapshot))

@@ -10,8 +10,7 @@ from sidewatch.functions import dates, scoring
 from sidewatch.functions.measures import SIGNAL_COUNTS
 from sidewatch.operators.joins import lookup
 from sidewatch.plans import gold
-from sidewatch.plans.queries import load_silver
-from sidewatch.plans.silver import drug_context, patient_context
+from sidewatch.plans.silver import drug_context, load_silver, patient_context
 from sidewatch.schemas import REPORT, SIGNAL_KEY
 from sidewatch.sources.snapshot import YEAR_END, load_inputs, load_reports
 

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch.plans import gold
-from sidewatch.plans.queries import load_silver
 from sidewatch.plans.refresh import publish
+from sidewatch.plans.silver import load_silver
 from sidewatch.quality import inputs, review, uploads, validation
 from sidewatch.sources import outputs
 from sidewatch.sources.scratch import scratch_folder

@@ -15,12 +15,7 @@ Result = TypeVar("Result")
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Every job also runs on a session made elsewhere."""
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("sidewatch").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("sidewatch").config(map={"spark.ui.enabled": "false", **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
