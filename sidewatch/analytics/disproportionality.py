@@ -16,6 +16,7 @@ from sidewatch.functions.literals import position_in
 from sidewatch.functions.measures import AGE_BANDS, GENDER_GROUPS, age_band, gender_group
 from sidewatch.functions.text import distinct_terms, has_terms
 from sidewatch.operators.joins import lookup
+from sidewatch.operators.ranking import top_per_group
 from sidewatch.sources.scratch import materialize
 
 # The customary screening criteria (Evans, Waller and Davis, 2001).
@@ -39,27 +40,28 @@ def symptom_counts(reports: DataFrame) -> DataFrame:
 
 def reporting_ratios(reports: DataFrame) -> DataFrame:
     """The proportional reporting ratio, reporting odds ratio and chi-square of each pair with `MIN_REPORTS`."""
-    counts = symptom_counts(reports)
-    per_drug = _with_drug(reports).groupBy("drug_id").agg(F.count("*").alias("with_drug"))
-    per_symptom = counts.groupBy("symptom").agg(F.sum("observed").alias("with_symptom"))
-    total = per_drug.agg(F.sum("with_drug")).scalar()
+    return _judged(_tables(reports))
 
-    pairs = _with_margins(counts.where(F.col("observed") >= MIN_REPORTS), per_drug, per_symptom)
-    cells = _two_by_two(F.col("observed"), F.col("with_drug"), F.col("with_symptom"), total)
-    tables = pairs.select("drug_id", "symptom", *[cell.alias(name) for name, cell in zip(_CELLS, cells)])
 
-    a, b, c, d = map(F.col, _CELLS)
-    gap = _exact_product(a, d) - _exact_product(b, c)
-    prr = ([a, c + d], [a + b, c])
-    chi_square = ([a + b + c + d, gap, gap], [a + b, c + d, a + c, b + d])
-    return tables.withColumns(
-        {
-            "prr": _ratio(*prr),
-            "ror": _ratio([a, d], [b, c]),
-            "chi_square": _ratio(*chi_square),
-            "is_signal": _ratio_reaches(*prr, MIN_PRR) & _ratio_reaches(*chi_square, MIN_CHI_SQUARE),
-        }
+def masked_signals(reports: DataFrame) -> DataFrame:
+    """Pairs that become a signal once the drug with the most reports of the symptom is left out of the comparison.
+
+    A drug that is notorious for a symptom inflates the background rate, and so hides the same
+    reaction in other drugs.
+    """
+    tables = materialize(_tables(reports), "tables")
+    leaders = top_per_group(tables, ["symptom"], [F.desc("both_count"), F.asc("drug_id")], 1)
+    masks = leaders.select("symptom", "drug_id", "both_count", "drug_only")
+    masks = masks.toDF("symptom", "masking_drug_id", "masking_reports", "masking_others")
+    hidden = _judged(tables).where(~F.col("is_signal")).withColumnRenamed("prr", "masked_prr")
+    unmasked = (
+        lookup(hidden, masks, ["symptom"])
+        .where(F.col("drug_id") != F.col("masking_drug_id"))
+        .withColumn("symptom_only", F.col("symptom_only") - F.col("masking_reports"))
+        .withColumn("neither_count", F.col("neither_count") - F.col("masking_others"))
     )
+    shown = ["drug_id", "symptom", "both_count", "masking_drug_id", "masking_reports", "masked_prr", "prr"]
+    return _judged(unmasked).where("is_signal").select(*shown, "chi_square")
 
 
 def stratified_ratios(silver: DataFrame) -> DataFrame:
@@ -109,12 +111,38 @@ def dominant_pairs(reports: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     per_drug = _with_drug(reports).where(has_terms()).groupBy("drug_id").count()
     heavy = per_drug.where(F.col("count") * one_in >= per_drug.agg(F.sum("count")).scalar())
-    marked = _with_drug(reports).join(F.broadcast(heavy.select("drug_id", F.lit(True).alias("heavy"))), "drug_id", "left")
+    marked = reports.join(F.broadcast(heavy.select("drug_id", F.lit(True).alias("heavy"))), "drug_id", "left")
     tracked = [F.when(F.col("heavy"), F.col(name)).alias(name) for name in ("drug_id", "symptom")]
     counters = mentions(marked, "heavy").groupBy(*tracked).agg(F.count("*").alias("approx_mentions"))
     counters = materialize(counters, "dominant")
-    return _with_drug(counters.withColumn("total_mentions", counters.agg(F.sum("approx_mentions")).scalar())).where(
-        F.col("approx_mentions") * one_in >= F.col("total_mentions")
+    pairs = _with_drug(counters).withColumn("total_mentions", counters.agg(F.sum("approx_mentions")).scalar())
+    return pairs.where(F.col("approx_mentions") * one_in >= F.col("total_mentions"))
+
+
+def _tables(reports: DataFrame) -> DataFrame:
+    """The four cells of each pair with `MIN_REPORTS`."""
+    counts = symptom_counts(reports)
+    per_drug = _with_drug(reports).groupBy("drug_id").agg(F.count("*").alias("with_drug"))
+    per_symptom = counts.groupBy("symptom").agg(F.sum("observed").alias("with_symptom"))
+    total = per_drug.agg(F.sum("with_drug")).scalar()
+
+    pairs = _with_margins(counts.where(F.col("observed") >= MIN_REPORTS), per_drug, per_symptom)
+    cells = _two_by_two(F.col("observed"), F.col("with_drug"), F.col("with_symptom"), total)
+    return pairs.select("drug_id", "symptom", *[cell.alias(name) for name, cell in zip(_CELLS, cells)])
+
+
+def _judged(tables: DataFrame) -> DataFrame:
+    a, b, c, d = map(F.col, _CELLS)
+    gap = _exact_product(a, d) - _exact_product(b, c)
+    prr = ([a, c + d], [a + b, c])
+    chi_square = ([a + b + c + d, gap, gap], [a + b, c + d, a + c, b + d])
+    return tables.withColumns(
+        {
+            "prr": _ratio(*prr),
+            "ror": _ratio([a, d], [b, c]),
+            "chi_square": _ratio(*chi_square),
+            "is_signal": _ratio_reaches(*prr, MIN_PRR) & _ratio_reaches(*chi_square, MIN_CHI_SQUARE),
+        }
     )
 
 

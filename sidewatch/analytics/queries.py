@@ -160,6 +160,11 @@ def approx_score_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
     return scores.quantiles_per_drug(load_silver(spark, snapshot))
 
 
+def reporting_threshold_curve(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The reporting load and the serious events missed at every possible score threshold."""
+    return scores.threshold_curve(load_silver(spark, snapshot))
+
+
 def rescore_with_proposals(spark: SparkSession, snapshot: str) -> DataFrame:
     """How each proposed change of weights would move the tiers and the reporting load."""
     proposed = scores.proposed_rules(load_table(spark, snapshot, "weight_proposals"))
@@ -171,6 +176,11 @@ def drug_symptom_disproportionality(spark: SparkSession, snapshot: str) -> DataF
     return disproportionality.reporting_ratios(load_reports(spark, snapshot))
 
 
+def masked_signals(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Drug and symptom signals that are hidden by another drug's flood of reports of that symptom."""
+    return disproportionality.masked_signals(load_reports(spark, snapshot))
+
+
 def stratified_odds_ratios(spark: SparkSession, snapshot: str) -> DataFrame:
     """Drug and symptom associations adjusted for age and gender."""
     return disproportionality.stratified_ratios(load_silver(spark, snapshot))

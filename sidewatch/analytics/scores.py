@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sidewatch.functions import scoring
 from sidewatch.functions.literals import label_at
+from sidewatch.functions.measures import is_serious
 from sidewatch.functions.text import normalized, terms
 from sidewatch.operators.quantiles import cumulative_histogram, percentile
 from sidewatch.rules import DEFAULT_RULES, Rules
@@ -56,6 +57,26 @@ def quantiles_per_drug(silver: DataFrame) -> DataFrame:
     )
 
 
+def threshold_curve(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each score that occurs, what making it the reporting threshold would cost and what it would miss.
+
+    The rules on severity and outcome stay in force. The windows run over one row per score.
+    """
+    anyway = scoring.reportable_severity("severity", rules) | scoring.reportable_outcome("outcome", rules)
+    per_score = silver.groupBy(F.col("total_score").alias("threshold")).agg(
+        F.count_if(anyway).alias("anyway"),
+        F.count_if(~anyway).alias("undecided"),
+        F.count_if(~anyway & is_serious()).alias("serious"),
+    )
+    by_score = F.sum("undecided").over(Window.orderBy(F.desc("threshold")))
+    return per_score.select(
+        "threshold",
+        (F.sum("anyway").over(Window.partitionBy()) + by_score).alias("reportable_events"),
+        by_score.alias("by_score_alone"),
+        (F.sum("serious").over(Window.orderBy("threshold")) - F.col("serious")).alias("serious_missed"),
+    )
+
+
 def proposed_rules(proposals: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, Rules]:
     """Turn a configuration table of (`proposal`, `kind`, `term`, `weight`) into one set of rules per proposal."""
     settings = proposals.take(MAX_PROPOSAL_ROWS + 1)

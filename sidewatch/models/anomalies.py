@@ -18,13 +18,21 @@ from sidewatch.functions.literals import banded
 from sidewatch.functions.text import distinct_terms, normalized_or_null
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.quantiles import cumulative_histogram, percentile
+from sidewatch.operators.ranking import top_per_group
 from sidewatch.plans.silver import hot_ids, join_by_ids
 from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.schemas import REPORT
+from sidewatch.session import in_parallel
 from sidewatch.sources.bronze import Inputs
 from sidewatch.sources.scratch import materialize
 
-ASPECTS = ("symptom", "outcome", "severity", "patient")
+# Each aspect's column with the value that is claimed, and its column with the context.
+ASPECTS = {
+    "outcome": ("outcome_term", "gravity"),
+    "severity": ("severity_term", "outcome_term"),
+    "patient": ("patient", "drug_class"),
+    "symptom": ("symptom", "drug_id"),
+}
 OLDEST_PLAUSIBLE_AGE = 120
 
 _GRAVITY = [(3, "moderate symptoms"), (7, "grave symptoms"), (12, "very grave symptoms")]
@@ -33,81 +41,82 @@ _GRAVITY = [(3, "moderate symptoms"), (7, "grave symptoms"), (12, "very grave sy
 def unusual(inputs: Inputs, top_percent: int = 1, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `top_percent` most surprising distinct reports, with the claim that contributes most.
 
-    `surprise_bits` adds up, over the four aspects, the surprise of the report's oddest claim.
+    `surprise_bits` adds up the four aspects. Of a report's symptoms, the oddest counts.
     """
-    reports = _with_claims(inputs, rules)
-    scores = materialize(_surprise(reports), "surprise")
-    rounded = scores.select(F.ceil("surprise_bits", 2).alias("bits"))
-    threshold = cumulative_histogram(rounded, [], "bits").agg(percentile("bits", 100 - top_percent)).scalar()
-    flagged = reports.join(scores.where(F.col("surprise_bits") > threshold), "report")
-
-    oddest = F.col("claims")[F.col("oddest")]
-    return flagged.select(
+    reports = _described(inputs, rules)
+    tables = in_parallel(reports.sparkSession, lambda aspect: _frequencies(reports, aspect), ASPECTS)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        for aspect, table in zip(ASPECTS, tables):
+            rows = _with_surprise(_claims(rows, aspect), aspect, table)
+        return rows.withColumn("surprise_bits", sum(F.col(f"{aspect}_bits") for aspect in ASPECTS))
+
+    scores = materialize(judged(reports).groupBy("report").agg(F.max("surprise_bits").alias("bits")), "surprise")
+    histogram = cumulative_histogram(scores.select(F.ceil("bits", 2).alias("bits")), [], "bits")
+    threshold = histogram.agg(percentile("bits", 100 - top_percent)).scalar()
+    flagged = materialize(reports.join(scores.where(F.col("bits") > threshold), "report", "left_semi"), "unusual")
+
+    # Only the few flagged reports are judged again, to name their oddest claim.
+    explained = top_per_group(judged(flagged), ["report"], [F.desc("surprise_bits"), F.asc("position")], 1)
+    oddest = F.greatest(*map(_described_claim, ASPECTS))
+    return explained.select(
         *REPORT.names,
         "report_count",
         "surprise_bits",
         oddest["aspect"].alias("oddest_aspect"),
-        F.concat_ws(" given ", oddest["value"], oddest["context"]).alias("oddest_claim"),
+        oddest["claim"].alias("oddest_claim"),
     )
 
 
-def _with_claims(inputs: Inputs, rules: Rules) -> DataFrame:
-    """Each distinct report, stored with a `report` number, its `report_count` and its array of `claims`."""
-    age = F.when(F.col("age").between(0, OLDEST_PLAUSIBLE_AGE), measures.age_band()).when(
-        F.col("age").isNotNull(), "implausible_age"
-    )
-    patients = inputs.patients.groupBy("patient_id").agg(
-        F.min(F.concat(age, F.lit(" "), measures.gender_group())).alias("patient")
-    )
+def _described(inputs: Inputs, rules: Rules) -> DataFrame:
+    """Each distinct report, stored with a `report` number, its `report_count` and what `ASPECTS` refer to."""
+    plausible = F.col("age").between(0, OLDEST_PLAUSIBLE_AGE)
+    age = F.when(plausible, measures.age_band()).when(~plausible, "implausible_age")
+    kind_of_patient = F.concat(age, F.lit(" "), measures.gender_group())
+    patients = inputs.patients.groupBy("patient_id").agg(F.min(kind_of_patient).alias("patient"))
     drugs = inputs.drugs.groupBy("drug_id").agg(F.min(normalized_or_null("drug_class")).alias("drug_class"))
     distinct = inputs.reports.groupBy(*REPORT.names).agg(F.count("*").alias("report_count"))
-    reports = join_by_ids(distinct, patients, drugs, hot_ids(inputs.reports, patients, drugs))
-
-    def claim(aspect: str, context: Column, value: Column) -> Column:
-        return F.struct(F.lit(aspect).alias("aspect"), context.alias("context"), value.alias("value"))
-
-    outcome, drug = F.col("outcome_term"), F.concat(F.lit("drug "), "drug_id")
-    gravity = banded(scoring.summed_weights(F.col("terms"), rules.symptom_weights), _GRAVITY, below="light symptoms")
-    claims = F.concat(
-        F.transform("terms", lambda term: claim("symptom", drug, term)),
-        F.array(
-            claim("outcome", gravity, outcome),
-            claim("severity", outcome, normalized_or_null("severity")),
-            claim("patient", F.col("drug_class"), F.col("patient")),
-        ),
-    )
-    stated = F.filter(claims, lambda each: each["context"].isNotNull() & each["value"].isNotNull())
-    numbered = reports.withColumns({"terms": distinct_terms(), "outcome_term": normalized_or_null("outcome")}).select(
-        *distinct.columns, stated.alias("claims"), F.monotonically_increasing_id().alias("report")
+    described = (
+        join_by_ids(distinct, patients, drugs, hot_ids(inputs.reports, patients, drugs))
+        .withColumns({f"{name}_term": normalized_or_null(name) for name in ("outcome", "severity")})
+        .withColumn("terms", distinct_terms())
+        .withColumn("gravity", scoring.summed_weights(F.col("terms"), rules.symptom_weights))
+        .withColumn("gravity", banded(F.col("gravity"), _GRAVITY, below="light symptoms"))
     )
-    return materialize(numbered, "claims")
+    return materialize(described.withColumn("report", F.monotonically_increasing_id()), "reports")
+
+
+def _claims(reports: DataFrame, aspect: str) -> DataFrame:
+    """One row per claim of an aspect, with its `position` among the report's claims of that aspect."""
+    if aspect != "symptom":
+        return reports.withColumn("position", F.lit(0))
+    return reports.drop("position").select("*", F.posexplode_outer("terms").alias("position", "symptom"))
+
 
+def _frequencies(reports: DataFrame, aspect: str) -> DataFrame:
+    """Per value and context of an aspect: the reports `with_value`, those `in_context`, and their `usual_bits`."""
+    value, context = ASPECTS[aspect]
+    first_claims = measures.sum_if(F.col("position") == 0, "report_count").alias("first_claims")
+    per_value = _claims(reports, aspect).dropna(subset=[value, context]).groupBy(value, context)
+    per_value = materialize(per_value.agg(F.sum("report_count").alias("with_value"), first_claims), "claims")
 
-def _surprise(reports: DataFrame) -> DataFrame:
-    """Per `report`, its `surprise_bits` and the position of its `oddest` claim."""
+    in_context = F.sum("first_claims")
+    usual = F.log2(in_context) + F.sum(F.col("with_value") * _rarity(F.lit(1))) / F.sum("with_value")
+    per_context = per_value.groupBy(context).agg(in_context.alias("in_context"), usual.alias("usual_bits"))
+    return materialize(lookup(per_value.drop("first_claims"), per_context, [context]), "claims")
+
+
+def _with_surprise(rows: DataFrame, aspect: str, frequencies: DataFrame) -> DataFrame:
     own = F.col("report_count")
-    claims = reports.select("report", own, F.posexplode("claims").alias("position", "claim")).select(
-        "report", own, "position", "claim.*"
-    )
-    # Symptoms lead the array, so this counts each report once per aspect.
-    opens_aspect = (F.col("position") == 0) | (F.col("aspect") != "symptom")
-    context, value = ["aspect", "context"], ["aspect", "context", "value"]
-    per_value = claims.groupBy(*value).agg(
-        F.sum(own).alias("with_value"), measures.sum_if(opens_aspect, own).alias("opened")
-    )
-    per_value = materialize(per_value, "claims")
+    bits = F.log2(F.col("in_context") - own + 1) + _rarity(own) - F.col("usual_bits")
+    return lookup(rows, frequencies, ASPECTS[aspect]).select(*rows.columns, F.zeroifnull(bits).alias(f"{aspect}_bits"))
 
-    def rarity(copies: Column | int) -> Column:
-        return -F.log2(F.col("with_value") - copies + 0.5)
 
-    in_context = F.sum("opened")
-    usual = F.log2(in_context) + F.sum(F.col("with_value") * rarity(1)) / F.sum("with_value")
-    per_context = per_value.groupBy(*context).agg(in_context.alias("in_context"), usual.alias("usual_bits"))
-    judged = lookup(lookup(claims, per_context, context), per_value, value).withColumn(
-        "bits", F.log2(F.col("in_context") - own + 1) + rarity(own) - F.col("usual_bits")
-    )
+def _rarity(own_copies: Column) -> Column:
+    return -F.log2(F.col("with_value") - own_copies + 0.5)
+
 
-    per_aspect = [F.zeroifnull(F.max(F.when(F.col("aspect") == aspect, F.col("bits")))) for aspect in ASPECTS]
-    # The tiny penalty makes the earliest of equally odd claims win, whatever the order of the rows.
-    oddest = F.max_by("position", F.col("bits") - F.col("position") * 1e-9)
-    return judged.groupBy("report").agg(sum(per_aspect).alias("surprise_bits"), oddest.alias("oddest"))
+def _described_claim(aspect: str) -> Column:
+    value, context = ASPECTS[aspect]
+    claim = F.concat_ws(" given drug " if context == "drug_id" else " given ", value, context)
+    return F.struct(F.col(f"{aspect}_bits").alias("bits"), F.lit(aspect).alias("aspect"), claim.alias("claim"))

@@ -30,7 +30,8 @@ def class_volumes(silver: DataFrame, cutoff: date, horizon: int = 6) -> DataFram
     """
     start, month = month_number_of(cutoff), F.col("month")
     received_month = month_number(utc_day("received_at")).alias("month")
-    monthly = materialize(silver.groupBy(normalized("drug_class").alias("drug_class"), received_month).count(), "volumes")
+    drug_class = normalized("drug_class").alias("drug_class")
+    monthly = materialize(silver.groupBy(drug_class, received_month).count(), "volumes")
 
     history = monthly.where(month.between(start - HISTORY_MONTHS, start - 1))
     totals = dict(history.groupBy("month").agg(F.sum("count")).collect())

@@ -52,14 +52,18 @@ class Profiles:
         sizes = self.drugs.select(F.col("drug_id").alias("id"), "report_count")
         return materialize(embed(self.unit_entries()).join(sizes, "id"), "vectors")
 
+    def neighbours(self, count: int) -> DataFrame:
+        """Per drug `id`, about the `count` closest `other` drugs that have `MIN_REPORTS`, stored."""
+        well_known = F.col("report_count") >= MIN_REPORTS
+        return materialize(nearest_neighbours(self.vectors(), count, well_known), "neighbours")
+
 
 def look_alikes(profiles: Profiles, count: int = 5) -> DataFrame:
-    """For each drug, the `count` others with the most similar profile, among those that have `MIN_REPORTS`.
+    """For each drug, the `count` others with the most similar profile.
 
     The search is approximate and nominates twice as many; `similarity` is then the exact cosine.
     """
-    well_known = F.col("report_count") >= MIN_REPORTS
-    nominated = materialize(nearest_neighbours(profiles.vectors(), 2 * count, well_known), "neighbours")
+    nominated = profiles.neighbours(2 * count)
     entries = profiles.counts.select("drug_id", "symptom", F.col("observed").cast("double"))
     pairs = dot_products(nominated, entries.toDF("id", "feature", "weight")).toDF("drug_id", "similar_drug_id", "dot")
     for end in ("similar_drug_id", "drug_id"):

@@ -25,7 +25,7 @@ _TOLERANCE = 1e-10
 
 
 def learn_symptom_weights(reports: DataFrame, penalty: float = 1.0, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Ridge regression of the outcome score on the presence of each weighted symptom; the intercept is not penalised."""
+    """Ridge regression of the outcome score on the presence of each weighted symptom, with a free intercept."""
     vocabulary = list(rules.symptom_weights)
     intercept = len(vocabulary)
     patterns = (

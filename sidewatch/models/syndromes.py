@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ _FLOOR = 1e-6
 
 def frequent_sets(reports: DataFrame, min_reports: int = 5, one_in: int = 1000) -> DataFrame:
     """Sets of two or more terms found in `min_reports` and in one in `one_in` of the reports that have a term."""
-    baskets = reports.where(has_terms()).groupBy(term_set().alias("items"))
-    baskets = materialize(baskets.agg(F.count("*").alias("report_count"), F.count_if(is_death()).alias("deaths")), "baskets")
+    weights = [F.count("*").alias("report_count"), F.count_if(is_death()).alias("deaths")]
+    baskets = materialize(reports.where(has_terms()).groupBy(term_set().alias("items")).agg(*weights), "baskets")
     total = baskets.agg(F.sum("report_count")).first()[0] or 0
-    sets = frequent_itemsets(baskets, ["report_count", "deaths"], max(min_reports, -(-total // one_in)))
+    sets = frequent_itemsets(baskets, ["report_count", "deaths"], max(min_reports, math.ceil(total / one_in)))
     return sets.where(F.col("set_size") > 1).select(
         F.col("itemset").alias("symptom_set"),
         "set_size",
@@ -72,7 +74,8 @@ def fit_biterms(together: np.ndarray, syndromes: int, seed: int) -> tuple[np.nda
     """From pair counts, each syndrome's prevalence and its distribution over terms, commonest syndrome first."""
     random = np.random.default_rng(seed)
     starts = [random.gamma(1.0, size=(syndromes, len(together))) for _ in range(_STARTS)]
-    _, prevalence, chances = max((_expectation_maximisation(together, start) for start in starts), key=lambda fit: fit[0])
+    fits = [_expectation_maximisation(together, start) for start in starts]
+    _, prevalence, chances = max(fits, key=lambda fit: fit[0])
     order = np.argsort(-prevalence, kind="stable")
     return prevalence[order], chances[order]
 

@@ -56,13 +56,13 @@ def impute_severity(reports: DataFrame, cutoff: date, rules: Rules = DEFAULT_RUL
     Those are the reports without a usable severity, and those from `cutoff` on, where
     `stated_severity` shows how often the prediction is right.
     """
-    stated = F.col("stated_severity")
+    grade, stated = normalized("severity"), F.col("stated_severity")
     tokens = F.concat(
         term_set(),
         _steps("symptom_score", scoring.symptom_score(rules), _SCORE_STEPS),
         F.array_compact(F.array(_fact("outcome", normalized("outcome")))),
     )
-    graded = reports.withColumn("stated_severity", F.when(normalized("severity").isin(*SEVERITIES), normalized("severity")))
+    graded = reports.withColumn("stated_severity", F.when(grade.isin(*SEVERITIES), grade))
     graded = graded.withColumns({"tokens": tokens, "label": position_in(SEVERITIES, stated) - 1})
 
     trains = stated.isNotNull() & received_before(cutoff)

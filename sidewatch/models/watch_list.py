@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.text import normalized_or_null
-from sidewatch.models.profiles import Profiles, look_alikes
+from sidewatch.models.profiles import Profiles
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.ranking import top_per_group
 from sidewatch.sources.scratch import materialize
@@ -34,13 +34,12 @@ def likely_reactions(profiles: Profiles, drugs: DataFrame, count: int = 5) -> Da
         .where(F.col("drug_id").isNotNull() & F.col("drug_class").isNotNull())
     )
     classes = materialize(classes, "classes")
-    similar = look_alikes(profiles, LOOK_ALIKES).select("drug_id", "similar_drug_id", F.col("similarity").alias("say"))
-    similar = materialize(similar, "look-alikes")
+    similar = profiles.neighbours(LOOK_ALIKES).toDF("drug_id", "similar_drug_id", "say").where(F.col("say") > 0)
     in_class = classes.withColumn("say", F.lit(CLASS_WEIGHT))
 
     by_drug = _established(profiles.counts, profiles.drugs, "drug_id").withColumnRenamed("drug_id", "similar_drug_id")
-    class_counts, class_sizes = (lookup(rows, classes, ["drug_id"], "inner") for rows in (profiles.counts, profiles.drugs))
-    by_class = materialize(_established(class_counts, class_sizes, "drug_class"), "class-rates")
+    with_class = [lookup(rows, classes, ["drug_id"], "inner") for rows in (profiles.counts, profiles.drugs)]
+    by_class = _established(*with_class, "drug_class")
 
     votes = lookup(similar, by_drug, ["similar_drug_id"], "inner").unionByName(
         lookup(in_class, by_class, ["drug_class"], "inner"), allowMissingColumns=True
@@ -72,4 +71,4 @@ def _established(counts: DataFrame, sizes: DataFrame, peer: str) -> DataFrame:
     reports = sizes.groupBy(peer).agg(F.sum("report_count").alias("report_count"))
     repeated = lookup(observed.where(F.col("observed") >= ESTABLISHED_REPORTS), reports, [peer], "inner")
     rates = repeated.select(peer, "symptom", (F.col("observed") / F.col("report_count")).alias("rate"))
-    return rates.where(F.col("rate") >= ESTABLISHED_RATE)
+    return materialize(rates.where(F.col("rate") >= ESTABLISHED_RATE), "rates")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sidewatch.operators.sizing import fits_broadcast
+
 SAMPLE_FRACTION = 0.01
 HOT_KEY_MIN_ROWS = 5_000
 HOT_KEYS_MAX = 1_000
@@ -14,12 +16,6 @@ HOT_KEYS_MAX = 1_000
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def find_hot_keys(facts: DataFrame, *key_lists: Sequence[str]) -> list[int]:
     """Hashes of the most used values of each list of key columns, from one sampled pass over `facts`.
 

@@ -18,7 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.operators.ranking import top_per_group
+from sidewatch.schemas import BIGINT, DOUBLE, layout
 from sidewatch.sources.scratch import materialize
+from sidewatch.sources.tables import small_table
+
+MATCH = layout(id=BIGINT, other=BIGINT, closeness=DOUBLE)
 
 MAX_CELLS = 16_384
 PROBES = 8
@@ -28,14 +32,14 @@ TILE_ROWS = 4_096
 def nearest_neighbours(
     vectors: DataFrame, count: int, among: Column | None = None, probes: int = PROBES, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """For each bigint `id` with its `vector`, up to `count` rows naming an `other` id close to it.
+    """For each bigint `id` with its `vector`, up to `count` rows of an `other` id and its `closeness`.
 
     Only rows that meet the condition `among` can be found. `vectors` is read several times.
     """
     vectors = vectors.select("id", "vector", (F.lit(True) if among is None else among).alias("findable"))
     pivots = _pivots(vectors.where("findable"))
     if not len(pivots):
-        return vectors.select("id", F.col("id").alias("other")).limit(0)
+        return small_table(vectors.sparkSession, [], MATCH)
     routed = materialize(vectors.withColumn("cells", _nearest_cells(vectors, pivots, probes)), "cells")
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
@@ -50,17 +54,17 @@ def nearest_neighbours(
             {
                 "id": askers["id"].to_numpy().repeat(kept),
                 "other": members["id"].to_numpy()[best].ravel(),
-                "closeness": np.take_along_axis(closeness, best, axis=1).ravel(),
+                "closeness": np.take_along_axis(closeness, best, axis=1).ravel().astype(float),
             }
         )
 
     matches = (
         _tiles(routed, tile_rows)
         .groupBy("cell", "asker_tile", "member_tile")
-        .applyInPandas(search, "id bigint, other bigint, closeness float")
+        .applyInPandas(search, MATCH)
         .where(F.col("id") != F.col("other"))
     )
-    return top_per_group(matches, ["id"], [F.desc("closeness"), F.asc("other")], count).select("id", "other")
+    return top_per_group(matches, ["id"], [F.desc("closeness"), F.asc("other")], count).drop("rank_no")
 
 
 def _pivots(vectors: DataFrame) -> np.ndarray:
@@ -80,8 +84,8 @@ def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> Colum
     def nearest(batch: pd.Series) -> pd.Series:
         matrix = np.stack(batch)
         slices = np.array_split(matrix, 1 + len(matrix) // 512)
-        cells = [np.argsort(-rows @ shared_pivots.value.T, kind="stable")[:, :probes].astype(np.int32) for rows in slices]
-        return pd.Series(list(np.concatenate(cells)))
+        cells = [np.argsort(-rows @ shared_pivots.value.T, kind="stable")[:, :probes].copy() for rows in slices]
+        return pd.Series(list(np.concatenate(cells).astype(np.int32)))
 
     return nearest("vector")
 

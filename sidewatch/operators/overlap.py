@@ -63,8 +63,9 @@ def _place() -> Column:
 def _candidates(prefixes: DataFrame) -> DataFrame:
     """Count what pairs share within their prefixes. A large group is cut into tiles that go to different tasks."""
     tiles = F.ceil(F.col("place.group_size") / TILE_ITEMS)
-    left = prefixes.select("place", F.col("item").alias("item_a"), F.explode(F.sequence(F.lit(1), tiles)).alias("tile"))
-    right = prefixes.select("place", F.col("item").alias("item_b"), (F.pmod(F.xxhash64("item"), tiles) + 1).alias("tile"))
+    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64("item"), tiles)
+    left = prefixes.select("place", F.col("item").alias("item_a"), every_tile.alias("tile"))
+    right = prefixes.select("place", F.col("item").alias("item_b"), own_tile.alias("tile"))
     return (
         left.join(right.hint("merge"), ["place", "tile"])
         .where(F.col("item_a") < F.col("item_b"))

@@ -31,7 +31,8 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
         return top_per_group(waiting, [stratum], [F.col("_wait"), F.col("_content")], size)
 
     leaders = shortest(candidates.withColumn("_wait", gap(F.lit(1))))
-    listed = leaders.withColumn("_copy_no", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))))
+    drawable = F.least("_copies", F.lit(size)).cast("int")
+    listed = leaders.withColumn("_copy_no", F.explode(F.sequence(F.lit(1), drawable)))
     earlier_copies = Window.partitionBy(stratum, "_content").orderBy("_copy_no")
     drawn = shortest(listed.withColumn("_wait", F.sum(gap(F.col("_copy_no"))).over(earlier_copies)))
     return null_safe_join(drawn.select(*rows.columns, F.col("rank_no").alias("sample_no")), sizes, [stratum])

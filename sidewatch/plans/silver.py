@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sidewatch import schemas
 from sidewatch.functions import scoring
-from sidewatch.operators.joins import find_hot_keys, fits_broadcast, lookup
+from sidewatch.operators.joins import find_hot_keys, lookup
+from sidewatch.operators.sizing import fits_broadcast
 from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.sources.snapshot import load_inputs
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql.types import StructField
 
 from sidewatch.functions.dates import event_day, utc_day
 from sidewatch.functions.literals import constant
-from sidewatch.functions.measures import reads_as_death
-from sidewatch.functions.text import distinct_terms, normalized, trimmed
+from sidewatch.functions.measures import gender_group, has_known_outcome, reads_as_death
+from sidewatch.functions.text import distinct_terms, has_terms, normalized, normalized_or_null, trimmed
 from sidewatch.plans.changes import DRUGS, PATIENTS, Dimension
 from sidewatch.plans.silver import hot_ids, join_by_ids
-from sidewatch.rules import DEFAULT_RULES, Rules
+from sidewatch.rules import DEFAULT_RULES, SEVERITIES, Rules
 from sidewatch.schemas import STRING
 from sidewatch.sources.bronze import Inputs
 
@@ -109,6 +110,33 @@ def implausible_dates(reports: DataFrame, drugs: DataFrame) -> DataFrame:
     )
 
 
+def completeness(inputs: Inputs) -> DataFrame:
+    """Per kind of reporter and quarter of receipt, the share of reports that give each fact an assessment needs.
+
+    A patient counts if a record states both age and gender, and a drug if it has any record.
+    """
+    described = F.col("age").isNotNull() & (gender_group() != "unknown")
+    patients = inputs.patients.where(described).select("patient_id", F.lit(True).alias("known_patient")).distinct()
+    drugs = inputs.drugs.select("drug_id", F.lit(True).alias("known_drug")).distinct()
+    facts = {
+        "with_patient": F.col("known_patient"),
+        "with_drug": F.col("known_drug"),
+        "with_event_day": event_day().isNotNull(),
+        "with_symptoms": has_terms(),
+        "with_severity": normalized("severity").isin(*SEVERITIES),
+        "with_outcome": has_known_outcome(),
+    }
+    reporter, quarter = normalized_or_null("reported_by"), F.trunc(utc_day("received_at"), "quarter")
+    shares = [(F.count_if(name) / F.count("*")).alias(name) for name in (*facts, "complete")]
+    return (
+        join_by_ids(inputs.reports, patients, drugs, hot_ids(inputs.reports, patients, drugs))
+        .withColumns(facts)
+        .withColumn("complete", reduce(and_, map(F.col, facts)))
+        .groupBy(reporter.alias("reporter"), quarter.alias("quarter_start"))
+        .agg(F.count("*").alias("report_count"), *shares)
+    )
+
+
 def _nearest(term: Column, listed: list[str]) -> Column:
     """The closest listed term within `MAX_EDITS`. Terms of very different length cannot be, and are not compared."""
     in_reach = F.filter(

@@ -72,6 +72,16 @@ def implausible_event_dates(spark: SparkSession, snapshot: str) -> DataFrame:
     return inputs.implausible_dates(load_reports(spark, snapshot), load_table(spark, snapshot, "drugs"))
 
 
+def report_completeness(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How complete the reports of each kind of reporter are, quarter by quarter."""
+    return inputs.completeness(load_inputs(spark, snapshot))
+
+
+def fragile_signals(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Drugs that are under investigation only because of a single patient's reports."""
+    return review.fragile_signals(load_silver(spark, snapshot))
+
+
 def cleaned_safety_signals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Signals without resent reports, multiplied rows or missed deaths, beside the raw ones."""
     return review.cleaned_signals(load_silver(spark, snapshot))

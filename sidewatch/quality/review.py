@@ -1,4 +1,4 @@
-"""Second opinions on the scoring: signals without the known distortions, and a sample to check by hand."""
+"""Second opinions on the scoring: signals without known distortions, fragile signals, and a sample to check."""
 
 from __future__ import annotations
 
@@ -41,6 +41,31 @@ def cleaned_signals(silver: DataFrame) -> DataFrame:
     )
 
 
+def fragile_signals(silver: DataFrame) -> DataFrame:
+    """Drugs that would leave the investigation list if the reports of one patient were withdrawn.
+
+    Those reports are the ones to verify first. If either of two patients would do, the one with
+    the lower id is named. Reports without a patient cannot be told apart, and are never withdrawn.
+    """
+    alarming = silver.where(measures.is_death() | measures.is_high_risk())
+    per_patient = alarming.groupBy(*SIGNAL_KEY, "patient_id").agg(*measures.signal_counts())
+
+    # Withdrawing a patient can only help if no other has more deaths or, at equal deaths, more high-risk events.
+    deaths, high_risk, patient = F.col("deaths"), F.col("high_risk_events"), F.col("patient_id")
+    weight = F.struct((-deaths).alias("deaths"), (-high_risk).alias("high_risk_events"), patient)
+    per_drug = per_patient.groupBy(*SIGNAL_KEY).agg(
+        F.sum(deaths).alias("deaths"),
+        F.sum(high_risk).alias("high_risk_events"),
+        F.min(F.when(patient.isNotNull(), weight)).alias("withdrawn"),
+    )
+    remaining = {f"remaining_{name}": F.col(name) + F.col("withdrawn")[name] for name in ("deaths", "high_risk_events")}
+    return (
+        per_drug.withColumns({"deciding_patient_id": F.col("withdrawn.patient_id"), **remaining})
+        .where(measures.requires_investigation() & ~measures.requires_investigation("remaining_"))
+        .drop("withdrawn", *remaining)
+    )
+
+
 def sample_per_tier(silver: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """`size` random events of each risk tier. The same data and seed always give the same sample."""
     shown = [*REPORT.names, "total_score"]

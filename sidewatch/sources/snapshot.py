@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch import schemas
+from sidewatch.operators.sizing import spread_if_small
 from sidewatch.sources import files
 from sidewatch.sources.bronze import Inputs
 
@@ -37,5 +38,6 @@ def load_reports(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def load_inputs(spark: SparkSession, snapshot: str) -> Inputs:
-    """The reports, patients and drugs."""
-    return Inputs(*(load_table(spark, snapshot, name) for name in schemas.BRONZE))
+    """The reports, patients and drugs, ready to be scored."""
+    reports, patients, drugs = (load_table(spark, snapshot, name) for name in schemas.BRONZE)
+    return Inputs(spread_if_small(reports), patients, drugs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch.plans.changes import DRUGS
@@ -71,7 +73,5 @@ def _replay_enriched(
     spark: SparkSession, snapshot: str, kind: type[StreamJob], file_format: str = "parquet"
 ) -> DataFrame:
     reports, patients, drugs = load_inputs(spark, snapshot)
-    job = kind(spark, scratch_folder(spark, "stream"))
-    return replay(
-        reports, "received_at", job, lambda stream: enrich(stream, patients, drugs, typical_reports=reports), file_format
-    )
+    to_silver = partial(enrich, patients=patients, drugs=drugs, typical_reports=reports)
+    return replay(reports, "received_at", kind(spark, scratch_folder(spark, "stream")), to_silver, file_format)

@@ -40,10 +40,11 @@ class FirstArrivals(StreamJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        is_new = F.min("batch_time") == F.max("batch_time")
         seen = (
             stream.withColumn("batch_time", F.current_timestamp())
             .groupBy(*schemas.REPORT.names)
-            .agg(F.min("received_at").alias("received_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(F.min("received_at").alias("received_at"), is_new.alias("is_new"))
         )
         new = seen.where("is_new").drop("is_new")
         return new.writeStream.outputMode("update").foreachBatch(AppendTable(self.spark, self.table_path).append)
@@ -66,8 +67,8 @@ class LiveSignals(StreamJob):
     """Upserts the signal table from a stream of silver rows, with exact distinct patients."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = stream.select(*schemas.SIGNAL_KEY, "patient_id", "outcome", "total_score", "risk_tier", "fda_reportable")
-        return needed.writeStream.foreachBatch(SignalTable(self.spark, self.table_path).upsert)
+        needed = [*schemas.SIGNAL_KEY, "patient_id", "outcome", "total_score", "risk_tier", "fda_reportable"]
+        return stream.select(*needed).writeStream.foreachBatch(SignalTable(self.spark, self.table_path).upsert)
 
     def read(self) -> DataFrame:
         return SignalTable(self.spark, self.table_path).read().select(*schemas.SIGNALS.names)

@@ -21,13 +21,13 @@ TERMS = [
 ]
 ODD_DATES = [
     *(None, "", "unknown", "2024", "2024-03", "2024-3-5", "2024-3-5 9:00", "2024-02-30", "2024-02-29", "20240305"),
-    *("2024-03-05?", " 2024-03-05", "2024-03-05T23:30:00-05:00", "05/03/2024", "1900-01-01", "2034-12-26", "2024-3-15\n"),
-    *("2024-12-15", "2024-12-16", "2024-12-19", "2024-12-20", "2024-12-23", "2024-12-24", "2023-12-25", "2024-13-01"),
+    *("2024-03-05?", " 2024-03-05", "2024-03-05T23:30:00-05:00", "05/03/2024", "1900-01-01", "2034-12-26"),
+    *("2024-12-15", "2024-12-16", "2024-12-19", "2024-12-20", "2024-12-23", "2024-12-24", "2024-3-15\n", "2024-13-01"),
 ]
 OUTCOMES = [*OUTCOME_WEIGHTS, *["recovered", "mild"] * 6, None, "", "Death", " death", "fatal", "Hospitalized", "mld"]
 BOUNDARIES = ["2023-12-31T23:59:59.999999", "2024-01-01", "2024-06-30T23:59:59.999999", "2024-07-01", "2024-12-01"]
 BAD_LINES = [
-    *("", " \t", "{", "}", "42", "null", '"resend follows"', "upload broke off", "{}", '{"patient_id": 3, "gender": "F'),
+    *("", " \t", "{", "}", "42", "null", '"resend follows"', "cut off", "{}", '{"patient_id": 3, "gender": "F'),
     '{"patient_id": "3", "drug_id": 2.5, "age": 61.0, "outcome": "death", "drug_name": "Kept"}',
     '{"patient_id": 4, "drug_id": 4, "symptoms": ["rash"], "has_diabetes": "false", "black_box_warning": 1}',
     '{"patient_id": 5, "drug_id": 5, "severity": false, "gender": 0, "drug_class": {"name":"ssri"}}',

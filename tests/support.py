@@ -94,7 +94,8 @@ def assert_matches_sql(result: DataFrame, snapshot: str, statement: str) -> None
     """The same columns, types and rows as the statement gives."""
 
     def columns(table: pa.Table) -> list[tuple]:
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+        types = ["timestamp" if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+        return list(zip(table.column_names, types))
 
     got, expected = result.toArrow(), run_sql(snapshot, statement)
     assert columns(got) == columns(expected), f"got {columns(got)}, expected {columns(expected)}"

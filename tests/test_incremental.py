@@ -65,7 +65,7 @@ def test_monthly_silver_takes_each_delivery_once_and_keeps_earlier_files(spark,
     assert "PartitionFilters: [isnotnull(year_month" in plan_of(stored.where("year_month = '2024-03'"))
 
 
-def test_signals_survive_deliveries_out_of_order_repeated_and_broken_off(spark, awkward_snapshot, tmp_path, monkeypatch):
+def test_signals_survive_late_repeated_and_broken_off_deliveries(spark, awkward_snapshot, tmp_path, monkeypatch):
     def upsert(delivery: int) -> bool:
         rows = part(load_silver(spark, awkward_snapshot), "received_at", delivery)
         return SignalTable(spark, str(tmp_path)).upsert(rows, delivery)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
 from random import Random
 
 import numpy as np
@@ -20,8 +19,18 @@ from sidewatch.models.profiles import Profiles
 from sidewatch.plans.silver import enrich
 from sidewatch.rules import OUTCOME_WEIGHTS, SERIOUS_OUTCOMES, SEVERITIES, SYMPTOM_WEIGHTS
 from sidewatch.sources.snapshot import MID_YEAR, load_inputs
-from tests.support import assert_matches_sql, assert_rows, at, frame, read_records, records, run_sql
-from tests.support import symptom_profiles, term_set, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    read_records,
+    records,
+    run_sql,
+    symptom_profiles,
+    term_set,
+    tuples,
+)
 
 QUERIES = snapshot_queries()
 KNOWN_OUTCOME = f"outcome_term IN {tuple(OUTCOME_WEIGHTS)}"
@@ -74,7 +83,7 @@ def test_the_prior_maximises_the_likelihood_over_all_cells(spark, snapshot):
 
 def test_learned_weights_solve_the_ridge_problem(spark, snapshot):
     reports = select(snapshot, f"SELECT terms, outcome_score FROM scored_reports WHERE {KNOWN_OUTCOME}")
-    design = np.array([[term in terms for term in SYMPTOM_WEIGHTS] + [True] for terms in map(set, reports.terms)], float)
+    design = np.array([[term in held for term in SYMPTOM_WEIGHTS] + [True] for held in map(set, reports.terms)], float)
     penalty = np.eye(28)[:27]
     weights = np.linalg.lstsq(np.vstack([design, penalty]), np.append(reports.outcome_score, [0] * 27), rcond=None)[0]
 
@@ -127,8 +136,8 @@ def test_the_outcome_model_sees_nothing_of_the_outcomes_it_predicts(spark, awkwa
 
     def predictions(outcome: str):
         late = F.col("received_at") >= F.lit(at("2024-07-01"))
-        altered = reports.withColumns({name: F.when(late, outcome).otherwise(reports[name]) for name in ("outcome", "severity")})
-        return triage.serious_outcomes(enrich(altered, patients, drugs), MID_YEAR).drop("serious")
+        altered = {name: F.when(late, outcome).otherwise(reports[name]) for name in ("outcome", "severity")}
+        return triage.serious_outcomes(enrich(reports.withColumns(altered), patients, drugs), MID_YEAR).drop("serious")
 
     assert_rows(predictions("mild"), tuples(predictions("life-threatening")))
 
@@ -235,6 +244,13 @@ def test_the_watch_list_foresees_reactions_better_than_popularity(spark, medium_
     assert hits > 1.15 * sum(term in late[drug] for drug in late for term in unseen_popular[drug])
 
 
+def test_a_drug_like_no_other_and_without_a_class_gets_no_suggestions(spark):
+    reports = [{"drug_id": 1, "symptoms": "rash,fever"}] * 20
+    reports += [{"drug_id": 2, "symptoms": "hiccups"}, {"drug_id": 3, "symptoms": "rash"}]
+    known = Profiles.of(frame(spark, schemas.REPORT, reports), min_reports=1)
+    assert_rows(watch_list.likely_reactions(known, frame(spark, schemas.DRUG, [])), [(3, 1, "fever", 1.0, 1, 1)])
+
+
 def test_planted_syndromes_are_recovered(spark):
     random = Random(5)
     planted = {name: [f"{name} {sign}" for sign in "abcde"] for name in ("gut", "skin", "heart")}
@@ -292,11 +308,14 @@ def test_the_forecast_keeps_up_with_last_years_mean(spark, medium_snapshot):
 
 def test_the_forecast_follows_growth_and_season_but_not_a_burst_or_the_future(spark):
     months = pd.period_range("2022-01", "2024-12", freq="M")
-    true = {str(m): m.days_in_month * 5 * 1.02**no * math.exp(0.2 * math.cos(no * math.pi / 6)) for no, m in enumerate(months)}
+    true = {
+        str(month): month.days_in_month * 5 * 1.02**no * math.exp(0.2 * math.cos(no * math.pi / 6))
+        for no, month in enumerate(months)
+    }
     seen = {**true, "2023-08": 900, "2024-09": 0}
     events = [(" A", at(f"{month}-15")) for month, count in seen.items() for _ in range(int(count))]
     events += [(None, at("2015-01-01")), ("only later", at("2024-08-01"))]
-    result = records(forecast.class_volumes(frame(spark, "drug_class string, received_at timestamp", events), date(2024, 7, 1)))
+    result = records(forecast.class_volumes(frame(spark, "drug_class string, received_at timestamp", events), MID_YEAR))
     assert Counter(row["drug_class"] for row in result) == {"a": 6, None: 6}
     for row in result:
         assert row["forecast_events"] == pytest.approx(true[row["year_month"]] if row["drug_class"] else 0, rel=0.03)

@@ -18,6 +18,7 @@ from sidewatch.operators.neighbours import nearest_neighbours
 from sidewatch.operators.ranking import sort_spreading_ties
 from sidewatch.operators.running import max_before, min_after, sum_before, with_running
 from sidewatch.operators.sampling import stratified_sample
+from sidewatch.operators.sizing import spread_if_small
 from sidewatch.operators.vectors import dot_products, embed
 from tests.support import assert_rows, frame, plan_of, settings, tuples
 
@@ -53,6 +54,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert_rows(lookup(facts, table, ["key"], how), tuples(facts.join(table, "key", how)))
 
 
+@pytest.mark.parametrize(("rows", "shuffled"), [(1_000, False), (400_000, True), (10**12, False)])
+def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, rows, shuffled):
+    has_idle_cores = spark.sparkContext.defaultParallelism > 2
+    assert ("Exchange" in plan_of(spread_if_small(spark.range(0, rows, 1, 1)))) == (shuffled and has_idle_cores)
+
+
 def test_a_sort_spreads_a_value_that_half_of_all_rows_share(spark):
     rows = spark.range(0, 16_000, 1, 16).select(F.when(F.col("id") % 2 == 1, F.col("id")).alias("value"))
     ordered = sort_spreading_ties(rows, F.asc_nulls_first("value"))
@@ -126,7 +133,8 @@ def test_frequent_itemsets_equal_counting_every_subset(spark):
             weights.update(dict.fromkeys(combinations(items, size), weight))
     expected = [(",".join(items), weight, len(items)) for items, weight in weights.items() if weight >= 15]
     assert max(size for *_, size in expected) >= 4
-    assert_rows(frequent_itemsets(frame(spark, "items array<string>, weight bigint", baskets), ["weight"], 15), expected)
+    table = frame(spark, "items array<string>, weight bigint", baskets)
+    assert_rows(frequent_itemsets(table, ["weight"], 15), expected)
 
 
 def test_a_sample_ignores_order_and_treats_copies_as_separate_rows(spark):

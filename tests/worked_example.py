@@ -52,4 +52,5 @@ REPORTS = {
 
 def inputs(spark: SparkSession, reports=REPORTS, patients=PATIENTS, drugs=DRUGS) -> Inputs:
     """The three tables, or variations of them."""
-    return Inputs(*(frame(spark, schema, rows) for schema, rows in zip(schemas.BRONZE.values(), (reports, patients, drugs))))
+    tables = zip(schemas.BRONZE.values(), (reports, patients, drugs))
+    return Inputs(*(frame(spark, schema, rows) for schema, rows in tables))
