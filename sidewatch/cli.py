@@ -9,7 +9,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,17 +43,11 @@ SILVER_STREAMS = {
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query that runs on a snapshot, by name."""
-    return queries_of(sources, plans, steps, quality, analytics, models, streaming)
-
-
-def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions that `modules` define and whose first argument is the session."""
     return {
         name: query
-        for module in modules
+        for module in (sources, plans, steps, quality, analytics, models, streaming)
         for name, query in vars(module).items()
-        if inspect.isfunction(query) and query.__module__ == module.__name__
-        if not name.startswith("_") and "spark" in inspect.signature(query).parameters
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

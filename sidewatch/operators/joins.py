@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.operators.sizing import fits_broadcast
+from sidewatch.operators.sizing import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_MIN_ROWS = 5_000
@@ -50,8 +50,7 @@ def lookup(
     if not hot_keys:
         return facts.join(table, list(keys), how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(_key_hash(keys).isin(*hot_keys), partitions).otherwise(1)
+    ways = F.when(_key_hash(keys).isin(*hot_keys), shuffle_partitions(facts)).otherwise(1)
     dealt = facts.withColumn(_SALT, F.spark_partition_id() % ways)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)

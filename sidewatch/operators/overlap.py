@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.ranking import top_per_group
+from sidewatch.operators.sizing import shuffle_partitions
 from sidewatch.sources.scratch import materialize
 
 TILE_ITEMS = 256
@@ -30,6 +31,7 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
 
     largest = top_per_group(members, ["item"], [F.desc("place")], min_shared - 1)
     withheld = largest.groupBy("item").agg(F.sort_array(F.collect_list("place")).alias("withheld"))
+    withheld = materialize(withheld, "overlap")
     prefixes = lookup(members, withheld, ["item"], "inner").where(F.col("place") < F.col("withheld")[0])
     candidates = materialize(_candidates(prefixes), "overlap")
 
@@ -63,11 +65,15 @@ def _place() -> Column:
 def _candidates(prefixes: DataFrame) -> DataFrame:
     """Count what pairs share within their prefixes. A large group is cut into tiles that go to different tasks."""
     tiles = F.ceil(F.col("place.group_size") / TILE_ITEMS)
-    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64("item"), tiles)
-    left = prefixes.select("place", F.col("item").alias("item_a"), every_tile.alias("tile"))
-    right = prefixes.select("place", F.col("item").alias("item_b"), own_tile.alias("tile"))
+
+    def side(name: str, tile: Column) -> DataFrame:
+        # The join puts out far more than it reads, so its partitions must not be merged for being small.
+        tiled = prefixes.select("place", F.col("item").alias(name), tile.alias("tile"))
+        return tiled.repartition(shuffle_partitions(prefixes), "place", "tile").hint("merge")
+
     return (
-        left.join(right.hint("merge"), ["place", "tile"])
+        side("item_a", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .join(side("item_b", F.pmod(F.xxhash64("item"), tiles)), ["place", "tile"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("shared"), F.count_if("place.flag").alias("flagged"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_MEBIBYTE = 2**20
+# Spark gives a scan task at least 4 MiB, though far fewer compressed bytes can keep a core busy.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_CORE = 512 * 2**10
 
-# Spark gives a scan task at least this much of a file, though a compressed eighth of it is already worth a core.
-_SMALLEST_SPLIT = 4 * _MEBIBYTE
-_WORTH_A_CORE = _SMALLEST_SPLIT // 8
+TYPICAL_BYTES = 256 * 2**30
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,6 +22,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle starts with in the session of `rows`."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def some_files(scan: DataFrame, about_bytes: int = TYPICAL_BYTES) -> DataFrame:
+    """A random choice of a plain scan's files, for statistics. Unlike with `sample`, the others are never opened."""
+    one_in = estimated_bytes(scan) // about_bytes
+    return scan.where(F.pmod(F.xxhash64("_metadata.file_name"), F.lit(one_in)) == 0) if one_in > 1 else scan
+
+
 def spread_if_small(scan: DataFrame) -> DataFrame:
     """Deal out a file too small to occupy half of the cores, ahead of costly work. Large tables are left alone."""
     size = estimated_bytes(scan)

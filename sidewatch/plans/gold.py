@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch import schemas
@@ -15,15 +15,20 @@ from sidewatch.operators.joins import null_safe_join
 from sidewatch.operators.ranking import sort_spreading_ties
 
 
-def drug_event_stats(silver: DataFrame) -> DataFrame:
-    """Event counts, score statistics and exact distinct patients per drug, unknown drugs included."""
-    return silver.groupBy(*schemas.SIGNAL_KEY).agg(
+def drug_figures() -> list[Column]:
+    """The event counts and score statistics of a signal row. The two severity figures are about the total score."""
+    return [
         *measures.signal_counts(),
         F.count_if("fda_reportable").alias("fda_reportable_count"),
         F.avg("total_score").alias("avg_severity_score"),
         F.max("total_score").alias("max_severity_score"),
-        F.count_distinct("patient_id").alias("unique_patients_affected"),
-    )
+    ]
+
+
+def drug_event_stats(silver: DataFrame) -> DataFrame:
+    """Those figures and the exact distinct patients per drug, unknown drugs included."""
+    patients = F.count_distinct("patient_id").alias("unique_patients_affected")
+    return silver.groupBy(*schemas.SIGNAL_KEY).agg(*drug_figures(), patients)
 
 
 def judge_signals(stats: DataFrame) -> DataFrame:

@@ -34,7 +34,11 @@ class StreamJob(ABC):
         """Process a batch `every` so often, such as '1 minute'; by default, catch up once and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", files.child(self.path, "checkpoint"))
-        with _defaults(self.spark, STREAM_DEFAULTS):
+        settings, context = dict(STREAM_DEFAULTS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every shuffle partition opens a state store of its own, and Spark's 200 overwhelm one machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _defaults(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     @abstractmethod

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sidewatch import schemas
 from sidewatch.plans.changes import Dimension, DimensionTable
-from sidewatch.plans.gold import monthly_event_stats
-from sidewatch.plans.incremental import SignalTable
+from sidewatch.plans.gold import drug_figures, judge_signals, monthly_event_stats
 from sidewatch.quality.uploads import UploadStore
 from sidewatch.rules import DEFAULT_RULES, Rules
+from sidewatch.schemas import REPORT, SIGNAL_KEY
 from sidewatch.sources.tables import AppendTable, SwapTable
 from sidewatch.streaming.job import StreamJob
 
@@ -35,16 +34,14 @@ class FirstArrivals(StreamJob):
     """Appends each distinct report once, however much later it is sent again.
 
     `dropDuplicates` would keep an arbitrary copy from within a batch and send all copies to one
-    task. An aggregation keeps the earliest and folds copies together before the shuffle. A report
-    is new exactly when the first and the latest batch that held it are the same.
+    task. An aggregation keeps the earliest and folds copies together before the shuffle.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        is_new = F.min("batch_time") == F.max("batch_time")
         seen = (
-            stream.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*schemas.REPORT.names)
-            .agg(F.min("received_at").alias("received_at"), is_new.alias("is_new"))
+            _with_batch_time(stream)
+            .groupBy(*REPORT.names)
+            .agg(F.min("received_at").alias("received_at"), _is_new_group().alias("is_new"))
         )
         new = seen.where("is_new").drop("is_new")
         return new.writeStream.outputMode("update").foreachBatch(AppendTable(self.spark, self.table_path).append)
@@ -64,14 +61,47 @@ class SilverLog(StreamJob):
 
 
 class LiveSignals(StreamJob):
-    """Upserts the signal table from a stream of silver rows, with exact distinct patients."""
+    """Upserts the signal table from a stream of silver rows, with exact distinct patients.
+
+    A streaming aggregation cannot count distinct values, so this one keeps state at two levels:
+    per drug for the running figures, and per drug and patient to tell which patients are new.
+    A batch touches only the state of its own rows, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._signals = SwapTable(spark, self.table_path)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = [*schemas.SIGNAL_KEY, "patient_id", "outcome", "total_score", "risk_tier", "fda_reportable"]
-        return stream.select(*needed).writeStream.foreachBatch(SignalTable(self.spark, self.table_path).upsert)
+        drug, exposure = list(SIGNAL_KEY), [*SIGNAL_KEY, "patient_id"]
+        new_patient = (F.col("patient_id").isNotNull() & _is_new_group()).cast("bigint")
+        whole_drug = F.grouping("patient_id") == 1
+        updates = (
+            _with_batch_time(stream)
+            .groupingSets([drug, exposure], *exposure)
+            .agg(*drug_figures(), new_patient.alias("unique_patients_affected"), whole_drug.alias("whole_drug"))
+            .where(F.col("whole_drug") | (F.col("unique_patients_affected") == 1))
+            .drop("whole_drug", "patient_id")
+        )
+        return updates.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
-        return SignalTable(self.spark, self.table_path).read().select(*schemas.SIGNALS.names)
+        return self._signals.read()
+
+    def _upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Of a drug's rows, the one with the most events has its current figures; new patients add up."""
+        if batch_id in self._signals.batches():
+            # The table is up to date, but Spark only saves the state of a batch that is read to its end.
+            updates.write.format("noop").mode("append").save()
+            return
+        if self._signals.exists():
+            updates = updates.unionByName(self._signals.read().select(*updates.columns))
+        figures = [name for name in updates.columns if name not in (*SIGNAL_KEY, "unique_patients_affected")]
+        stats = updates.groupBy(*SIGNAL_KEY).agg(
+            *[F.max_by(name, "total_events").alias(name) for name in figures],
+            F.sum("unique_patients_affected").alias("unique_patients_affected"),
+        )
+        self._signals.replace(judge_signals(stats), batch_id)
 
 
 class LiveTrends(StreamJob):
@@ -105,3 +135,13 @@ class LiveDimension(StreamJob):
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def _with_batch_time(stream: DataFrame) -> DataFrame:
+    """In a stream, the current time is that of the batch, and stays the same when the batch is run again."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def _is_new_group() -> Column:
+    """An aggregate: whether the first and the latest batch that held the group are the same."""
+    return F.min("batch_time") == F.max("batch_time")

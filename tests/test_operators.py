@@ -18,7 +18,7 @@ from sidewatch.operators.neighbours import nearest_neighbours
 from sidewatch.operators.ranking import sort_spreading_ties
 from sidewatch.operators.running import max_before, min_after, sum_before, with_running
 from sidewatch.operators.sampling import stratified_sample
-from sidewatch.operators.sizing import spread_if_small
+from sidewatch.operators.sizing import estimated_bytes, some_files, spread_if_small
 from sidewatch.operators.vectors import dot_products, embed
 from tests.support import assert_rows, frame, plan_of, settings, tuples
 
@@ -60,6 +60,21 @@ def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, rows, shuffled
     assert ("Exchange" in plan_of(spread_if_small(spark.range(0, rows, 1, 1)))) == (shuffled and has_idle_cores)
 
 
+def test_a_choice_of_files_leaves_the_others_unopened(spark, tmp_path):
+    for no in range(40):
+        (tmp_path / f"{no}.json").write_text(f'{{"no": {no}}}')
+    scan = spark.read.schema("no int").option("mode", "FAILFAST").json(str(tmp_path))
+    assert some_files(scan) is scan
+    choice = some_files(scan, estimated_bytes(scan) // 4)
+    chosen = {no for (no,) in tuples(choice)}
+    assert 4 <= len(chosen) <= 20
+
+    for no in set(range(40)) - chosen:
+        # Corrupted on purpose: opening one of these would fail the scan.
+        (tmp_path / f"{no}.json").write_text("{broken")
+    assert {row.no for row in choice.select("no").collect()} == chosen
+
+
 def test_a_sort_spreads_a_value_that_half_of_all_rows_share(spark):
     rows = spark.range(0, 16_000, 1, 16).select(F.when(F.col("id") % 2 == 1, F.col("id")).alias("value"))
     ordered = sort_spreading_ties(rows, F.asc_nulls_first("value"))
