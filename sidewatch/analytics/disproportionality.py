@@ -38,6 +38,11 @@ def symptom_counts(reports: DataFrame) -> DataFrame:
     return materialize(mentions(reports).groupBy("drug_id", "symptom").agg(F.count("*").alias("observed")), "symptoms")
 
 
+def with_margins(pairs: DataFrame, per_drug: DataFrame, per_symptom: DataFrame) -> DataFrame:
+    """Add to each drug and symptom pair the totals of its drug and of its symptom."""
+    return lookup(lookup(pairs, per_symptom, ["symptom"]), per_drug, ["drug_id"], typical=pairs)
+
+
 def reporting_ratios(reports: DataFrame) -> DataFrame:
     """The proportional reporting ratio, reporting odds ratio and chi-square of each pair with `MIN_REPORTS`."""
     return _judged(_tables(reports))
@@ -73,19 +78,22 @@ def stratified_ratios(silver: DataFrame) -> DataFrame:
     band, gender = position_in(AGE_BANDS, age_band()) - 1, position_in(GENDER_GROUPS, gender_group()) - 1
     events = _with_drug(silver).withColumn("stratum", band * len(GENDER_GROUPS) + gender)
 
-    def counted(name: str) -> list[Column]:
-        return [F.count_if(F.col("stratum") == stratum).alias(f"{name}_{stratum}") for stratum in _STRATA]
-
-    def summed(source: str, name: str) -> list[Column]:
-        return [F.sum(f"{source}_{stratum}").alias(f"{name}_{stratum}") for stratum in _STRATA]
+    def summed(name: str) -> list[Column]:
+        return [F.sum(f"both_{stratum}").alias(f"{name}_{stratum}") for stratum in _STRATA]
 
-    counts = materialize(mentions(events, "stratum").groupBy("drug_id", "symptom").agg(*counted("both")), "strata")
-    per_drug = materialize(events.groupBy("drug_id").agg(*counted("drug")), "strata")
-    per_symptom = counts.groupBy("symptom").agg(*summed("both", "symptom"))
-    sizes = [size or 0 for size in per_drug.agg(*summed("drug", "size")).first()]
+    # Every event also mentions the empty term, whose counts are then the totals per drug.
+    counts = (
+        events.select("drug_id", "stratum", F.explode(F.array_append(distinct_terms(), "")).alias("symptom"))
+        .groupBy("drug_id", "symptom")
+        .agg(*[F.count_if(F.col("stratum") == stratum).alias(f"both_{stratum}") for stratum in _STRATA])
+    )
+    counts, is_total = materialize(counts, "strata"), F.col("symptom") == ""
+    per_drug = counts.where(is_total).groupBy("drug_id").agg(*summed("drug"))
+    per_symptom = counts.groupBy("symptom").agg(*summed("symptom"))
+    sizes = [size or 0 for size in counts.where(is_total).agg(*summed("size")).first()]
 
     frequent = counts.withColumn("both_count", sum(F.col(f"both_{stratum}") for stratum in _STRATA))
-    pairs = _with_margins(frequent.where(F.col("both_count") >= MIN_REPORTS), per_drug, per_symptom)
+    pairs = with_margins(frequent.where(~is_total & (F.col("both_count") >= MIN_REPORTS)), per_drug, per_symptom)
     tables = [
         _two_by_two(*(F.col(f"{name}_{stratum}").cast("double") for name in ("both", "drug", "symptom")), F.lit(size))
         for stratum, size in enumerate(sizes)
@@ -126,7 +134,7 @@ def _tables(reports: DataFrame) -> DataFrame:
     per_symptom = counts.groupBy("symptom").agg(F.sum("observed").alias("with_symptom"))
     total = per_drug.agg(F.sum("with_drug")).scalar()
 
-    pairs = _with_margins(counts.where(F.col("observed") >= MIN_REPORTS), per_drug, per_symptom)
+    pairs = with_margins(counts.where(F.col("observed") >= MIN_REPORTS), per_drug, per_symptom)
     cells = _two_by_two(F.col("observed"), F.col("with_drug"), F.col("with_symptom"), total)
     return pairs.select("drug_id", "symptom", *[cell.alias(name) for name, cell in zip(_CELLS, cells)])
 
@@ -150,10 +158,6 @@ def _with_drug(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("drug_id").isNotNull())
 
 
-def _with_margins(pairs: DataFrame, per_drug: DataFrame, per_symptom: DataFrame) -> DataFrame:
-    return lookup(lookup(pairs, per_symptom, ["symptom"]), per_drug, ["drug_id"])
-
-
 def _two_by_two(both: Column, with_drug: Column, with_symptom: Column, total: Column) -> tuple[Column, ...]:
     return both, with_drug - both, with_symptom - both, total - with_drug - with_symptom + both
 

@@ -31,11 +31,12 @@ def pair_signals(reports: DataFrame, min_shared: int = 3) -> DataFrame:
     pairs = materialize(pairs.toDF("drug_a", "drug_b", "shared_cases", "serious_cases"), "pairs")
 
     per_drug = exposures.groupBy("drug_id").count()
+    sized = pairs
     for side in ("a", "b"):
-        pairs = lookup(pairs, per_drug.toDF(f"drug_{side}", f"cases_{side}"), [f"drug_{side}"])
+        sized = lookup(sized, per_drug.toDF(f"drug_{side}", f"cases_{side}"), [f"drug_{side}"], typical=pairs)
     all_cases = cases.agg(F.count("*").cast("double")).scalar()
     lift = F.col("shared_cases") * all_cases / (F.col("cases_a").cast("double") * F.col("cases_b"))
-    return pairs.select("drug_a", "drug_b", "shared_cases", "serious_cases", "cases_a", "cases_b", lift.alias("lift"))
+    return sized.select("drug_a", "drug_b", "shared_cases", "serious_cases", "cases_a", "cases_b", lift.alias("lift"))
 
 
 def regimens(pairs: DataFrame, min_percent: int = 2) -> DataFrame:

@@ -96,8 +96,9 @@ def _stream(options: argparse.Namespace) -> None:
     if options.job in SILVER_STREAMS:
         landed, patients, drugs = read_bronze(spark, options.source)
         stream = enrich(stream, patients, drugs, options.rules, typical_reports=landed)
-    job = (REPORT_STREAMS | SILVER_STREAMS)[options.job](spark, options.output)
-    job.start(stream, options.every).awaitTermination()
+    kind = (REPORT_STREAMS | SILVER_STREAMS)[options.job]
+    own_scoring = {"rules": options.rules} if kind is alerts.OutcomeEscalations else {}
+    kind(spark, options.output, **own_scoring).start(stream, options.every).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:

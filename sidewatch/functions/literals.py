@@ -15,8 +15,9 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def position_in(labels: Sequence[str], label: Column) -> Column:
-    """Where `label` stands in `labels`, counted from 1; 0 if it is not among them."""
-    return F.array_position(constant(list(labels), "array<string>"), label).cast("int")
+    """Where `label` stands in `labels`, counted from 1; 0 if it is null or not among them."""
+    positions = {known: position for position, known in enumerate(labels, start=1)}
+    return F.zeroifnull(F.try_element_at(constant(positions, "map<string,int>"), label))
 
 
 def label_at(labels: Sequence[str], position: Column) -> Column:

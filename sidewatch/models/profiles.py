@@ -14,7 +14,7 @@ from sidewatch.functions.text import has_terms
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.neighbours import nearest_neighbours
 from sidewatch.operators.ranking import top_per_group
-from sidewatch.operators.vectors import dot_products, embed
+from sidewatch.operators.vectors import cosines, embed
 from sidewatch.session import in_parallel
 from sidewatch.sources.scratch import materialize
 
@@ -63,14 +63,9 @@ def look_alikes(profiles: Profiles, count: int = 5) -> DataFrame:
 
     The search is approximate and nominates twice as many; `similarity` is then the exact cosine.
     """
-    nominated = profiles.neighbours(2 * count)
-    entries = profiles.counts.select("drug_id", "symptom", F.col("observed").cast("double"))
-    pairs = dot_products(nominated, entries.toDF("id", "feature", "weight")).toDF("drug_id", "similar_drug_id", "dot")
-    for end in ("similar_drug_id", "drug_id"):
-        pairs = lookup(pairs, profiles.drugs.select("drug_id", "length").toDF(end, f"{end}_length"), [end])
-    cosine = F.least(F.col("dot") / (F.col("drug_id_length") * F.col("similar_drug_id_length")), F.lit(1.0))
+    pairs = cosines(profiles.neighbours(2 * count), profiles.counts.toDF("id", "feature", "weight"))
     closest_first = [F.desc("similarity"), F.asc("similar_drug_id")]
-    ranked = top_per_group(pairs.withColumn("similarity", cosine), ["drug_id"], closest_first, count)
+    ranked = top_per_group(pairs.toDF("drug_id", "similar_drug_id", "similarity"), ["drug_id"], closest_first, count)
     return ranked.select("drug_id", "similar_drug_id", "rank_no", "similarity")
 
 
@@ -100,12 +95,15 @@ def _k_means(vectors: DataFrame, clusters: int, attempts: int) -> DataFrame:
 
 
 def _distances_to_mean(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """The squared gaps over a member's own features, plus the squares of the mean's remaining ones."""
+    """The squared gaps over a member's own features, plus the squares of the mean's remaining ones.
+
+    What is broadcast here has one row per cluster.
+    """
     mean = F.col("mean")
-    entries = lookup(entries, members, ["id"], "inner")
+    entries = materialize(lookup(entries, members, ["id"], "inner"), "families")
     sums = entries.groupBy("cluster_id", "feature").agg(F.sum("weight").alias("total"))
     sizes = members.groupBy("cluster_id").count()
-    means = lookup(sums, sizes, ["cluster_id"]).withColumn("mean", F.col("total") / F.col("count"))
+    means = sums.join(F.broadcast(sizes), "cluster_id").withColumn("mean", F.col("total") / F.col("count"))
     means = materialize(means.select("cluster_id", "feature", "mean"), "families")
 
     whole = means.groupBy("cluster_id").agg(F.sum(mean * mean).alias("whole"))
@@ -115,4 +113,4 @@ def _distances_to_mean(entries: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.sum(F.pow(F.col("weight") - mean, 2)).alias("gaps"), F.sum(mean * mean).alias("covered"))
     )
     squared = F.col("gaps") + F.greatest(F.col("whole") - F.col("covered"), F.lit(0.0))
-    return lookup(own, whole, ["cluster_id"]).select("id", "cluster_id", F.sqrt(squared).alias("distance"))
+    return own.join(F.broadcast(whole), "cluster_id").select("id", "cluster_id", F.sqrt(squared).alias("distance"))

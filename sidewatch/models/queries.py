@@ -24,7 +24,7 @@ def serious_outcome_model(spark: SparkSession, snapshot: str, cutoff: date = MID
 
 def severity_imputation(spark: SparkSession, snapshot: str, cutoff: date = MID_YEAR) -> DataFrame:
     """A predicted severity for reports that lack a usable one, since that can hide a reportable event."""
-    return triage.impute_severity(load_reports(spark, snapshot), cutoff)
+    return triage.impute_severity(load_inputs(spark, snapshot).reports, cutoff)
 
 
 def learned_symptom_weights(spark: SparkSession, snapshot: str) -> DataFrame:

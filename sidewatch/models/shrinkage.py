@@ -20,8 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.analytics.disproportionality import symptom_counts
-from sidewatch.operators.joins import lookup
+from sidewatch.analytics.disproportionality import symptom_counts, with_margins
 
 STRENGTH_RANGE = (0.01, 100.0)
 
@@ -34,7 +33,7 @@ def shrunk_ratios(reports: DataFrame) -> DataFrame:
     counts = symptom_counts(reports)
     per_drug = counts.groupBy("drug_id").agg(F.sum("observed").cast("double").alias("drug_total"))
     per_symptom = counts.groupBy("symptom").agg(F.sum("observed").cast("double").alias("symptom_total"))
-    cells = lookup(lookup(counts, per_symptom, ["symptom"]), per_drug, ["drug_id"])
+    cells = with_margins(counts, per_drug, per_symptom)
 
     observed, margins, once = F.col("observed"), F.col("drug_total") * F.col("symptom_total"), F.lit(1)
     histograms = _log_histograms(

@@ -1,32 +1,55 @@
-"""The as-of join: what was the latest value of a key at a given moment?"""
+"""The as-of join: what was the latest value of a key at a given moment?
 
-from __future__ import annotations
+Most keys have a handful of versions. Those travel as one short array, through an ordinary join.
+For a key with more, its versions and the moments asked about are merged into one timeline and read
+in a single sweep. Either way the work does not grow with a key's moments times its versions, as it
+would in a range join.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.operators.joins import lookup
+from sidewatch.operators.ranking import top_per_group
 from sidewatch.operators.running import daily_blocks, max_before, with_running
+from sidewatch.sources.scratch import materialize
+
+INLINE_VERSIONS = 16
 
 
-def values_as_of(
-    moments: DataFrame, history: DataFrame, key: str, time: str, value: str, hot_keys: Sequence[int] | None = None
+def join_as_of(
+    facts: DataFrame, history: DataFrame, key: str, time: str, value: str, moments: DataFrame | None = None
 ) -> DataFrame:
-    """For each distinct (`key`, `time`) of `moments`, the `value` of the last `history` row at or before it.
+    """Add to each fact the `value` of the last `history` row of its `key` at or before its `time`, else null.
 
-    `history` has at most one row per key and time. Moments before a key's first row get no result.
-    Both sides are merged into one timeline and read in a single sweep, so the work does not grow
-    with the product of a key's moments and versions, as it would in a range join.
+    `history` has at most one row per key and time; a row without a time holds from the beginning.
+    If `facts` is costly to compute, pass a cheaper table with the same keys and times as `moments`.
     """
-    starts = history.groupBy(key).agg(F.min(time).alias("_start"))
-    asked = lookup(moments.select(key, time), starts, [key], "inner", hot_keys).where(F.col(time) >= F.col("_start"))
-
-    questions = asked.select(key, time).distinct().withColumn("_is_question", F.lit(True))
+    moments = (facts if moments is None else moments).select(key, time)
+    earliest = top_per_group(history, [key], [F.asc(time)], INLINE_VERSIONS)
+    inline = earliest.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(time, value))).alias("_versions"))
+    inline = materialize(inline, "versions")
+    in_force = F.filter("_versions", lambda version: version[time].isNull() | (version[time] <= F.col(time)))
+    result = lookup(facts, inline, [key], typical=moments)
+    result = result.withColumn(value, F.try_element_at(in_force, F.lit(-1))[value])
+
+    last_inline = F.get("_versions", INLINE_VERSIONS - 1)[time].alias("_inline_until")
+    long_lived = inline.select(key, last_inline).dropna()
+    if not long_lived.isEmpty():
+        beyond = lookup(moments, long_lived, [key], "inner").where(F.col(time) > F.col("_inline_until"))
+        swept = _sweep(beyond, lookup(history, long_lived, [key], "left_semi"), key, time, value)
+        latest = F.when(F.col("_latest").isNull(), F.col(value)).otherwise(F.col("_latest")[value])
+        result = lookup(result, materialize(swept, "versions"), [key, time], typical=moments).withColumn(value, latest)
+    return result.select(*facts.columns, value)
+
+
+def _sweep(moments: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Each distinct key and time of `moments`, with the `_latest` time and value of `history` up to then."""
+    questions = moments.select(key, time).distinct().withColumn("_is_question", F.lit(True))
     answers = history.select(key, time, F.lit(False).alias("_is_question"), F.struct(time, value).alias("_answer"))
     timeline = answers.unionByName(questions, allowMissingColumns=True)
-
     latest = max_before(F.col("_answer"))
     swept = with_running(timeline, [key], [time, "_is_question"], daily_blocks(time), _latest=latest)
-    return swept.where("_is_question").select(key, time, F.col("_latest")[value].alias(value))
+    return swept.where("_is_question").select(key, time, "_latest")

@@ -37,8 +37,9 @@ def _choose_leaders(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = edges
     for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end], "inner")
-    crossing = edges.where(F.col("leader_a") != F.col("leader_b"))
+        led = lookup(led, leaders.toDF(end, f"leader_{end}"), [end], "inner", typical=edges)
+    crossing = led.where(F.col("leader_a") != F.col("leader_b"))
     ends = [F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")]
     return crossing.select(*ends).distinct()

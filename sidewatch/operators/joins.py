@@ -32,6 +32,8 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
+    typical: DataFrame | None = None,
     hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join `facts` to `table` without sending all rows of a popular key to one task.
@@ -42,11 +44,13 @@ def lookup(
     gives the same answer when a lost task is run again.
 
     `how` is left, inner, left_semi or left_anti. The keys must have the same types on both sides.
+    Finding the hot keys takes a pass over `facts`. If that is costly, give a cheaper `typical` table
+    with the same keys, or the `hot_keys` themselves.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
     if hot_keys is None:
-        hot_keys = find_hot_keys(facts, keys)
+        hot_keys = find_hot_keys(facts if typical is None else typical, keys)
     if not hot_keys:
         return facts.join(table, list(keys), how)
 

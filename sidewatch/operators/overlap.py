@@ -39,14 +39,15 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     a_ends_first = F.col("withheld_a")[0] <= F.col("withheld_b")[0]
     probes = candidates
     for side in ("a", "b"):
-        probes = lookup(probes, withheld.toDF(f"item_{side}", f"withheld_{side}"), [f"item_{side}"], "inner")
+        item = f"item_{side}"
+        probes = lookup(probes, withheld.toDF(item, f"withheld_{side}"), [item], "inner", typical=candidates)
     probes = probes.select(
         "item_a",
         "item_b",
         F.when(a_ends_first, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
         F.explode(F.when(a_ends_first, F.col("withheld_a")).otherwise(F.col("withheld_b"))).alias("place"),
     )
-    confirmed = probes.join(members, ["item", "place"]).select(
+    confirmed = lookup(probes, members, ["item", "place"], "inner").select(
         "item_a", "item_b", F.lit(1).alias("shared"), F.col("place.flag").cast("int").alias("flagged")
     )
     return (

@@ -21,7 +21,8 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
     """
     copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     sizes = copies.groupBy(stratum).agg(F.sum("_copies").alias("stratum_rows"))
-    candidates = copies.withColumn("_content", F.to_json(F.struct(*rows.columns)))
+    # The hash skips nulls, so it also needs to be told where they are.
+    candidates = copies.withColumn("_content", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
 
     def gap(copy_no: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_content", copy_no), 64 - _FRACTION_BITS)
@@ -33,6 +34,6 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
     leaders = shortest(candidates.withColumn("_wait", gap(F.lit(1))))
     drawable = F.least("_copies", F.lit(size)).cast("int")
     listed = leaders.withColumn("_copy_no", F.explode(F.sequence(F.lit(1), drawable)))
-    earlier_copies = Window.partitionBy(stratum, "_content").orderBy("_copy_no")
+    earlier_copies = Window.partitionBy(*rows.columns).orderBy("_copy_no")
     drawn = shortest(listed.withColumn("_wait", F.sum(gap(F.col("_copy_no"))).over(earlier_copies)))
     return null_safe_join(drawn.select(*rows.columns, F.col("rank_no").alias("sample_no")), sizes, [stratum])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.ranking import top
+from sidewatch.sources.scratch import materialize
 
 DIMENSIONS = 512
 
@@ -34,26 +35,29 @@ def embed(entries: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     )
 
 
-def dot_products(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The exact `dot` product for each pair of `id` and `other`.
+def cosines(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The exact `cosine` for each pair of `id` and `other`. Both arguments are read several times.
 
     Each pair walks the entries of its shorter vector, so a very long one is never copied to its partners.
     """
-    lengths = entries.groupBy("id").count()
+    weight = F.col("weight").cast("double")
+    entries = entries.select("id", "feature", weight.alias("weight"))
+    sizes = entries.groupBy("id").agg(F.count("*"), F.sum(weight * weight))
+    sized = pairs
     for end in ("id", "other"):
-        pairs = lookup(pairs, lengths.toDF(end, f"{end}_length"), [end])
-    id_is_shorter = F.col("id_length") <= F.col("other_length")
-    pairs = pairs.select(
+        sized = lookup(sized, sizes.toDF(end, f"{end}_entries", f"{end}_squares"), [end], typical=pairs)
+    id_is_shorter = F.col("id_entries") <= F.col("other_entries")
+    oriented = sized.select(
         "id",
         "other",
+        F.sqrt(F.col("id_squares") * F.col("other_squares")).alias("scale"),
         F.when(id_is_shorter, F.col("id")).otherwise(F.col("other")).alias("shorter"),
         F.when(id_is_shorter, F.col("other")).otherwise(F.col("id")).alias("longer"),
     )
-    entries = entries.select("id", "feature", "weight")
-    walked = lookup(pairs, entries.toDF("shorter", "feature", "shorter_weight"), ["shorter"])
+    walked = lookup(materialize(oriented, "pairs"), entries.toDF("shorter", "feature", "shorter_weight"), ["shorter"])
     matched = lookup(walked, entries.toDF("longer", "feature", "longer_weight"), ["longer", "feature"])
-    product = F.col("shorter_weight") * F.zeroifnull("longer_weight")
-    return matched.groupBy("id", "other").agg(F.sum(product).alias("dot"))
+    dot = F.sum(F.col("shorter_weight") * F.zeroifnull("longer_weight"))
+    return matched.groupBy("id", "other").agg(F.least(dot / F.max("scale"), F.lit(1.0)).alias("cosine"))
 
 
 def _dense(filled: Column, dimensions: int) -> Column:

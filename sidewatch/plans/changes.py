@@ -18,11 +18,14 @@ from sidewatch import schemas
 from sidewatch.functions import scoring
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.ranking import top_per_group
-from sidewatch.plans.silver import enrich, hot_ids, join_by_ids
+from sidewatch.plans.silver import enrich
 from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.sources.bronze import Inputs
 from sidewatch.sources.tables import SwapTable
 
+# The most rows that are broadcast to say which ids have changed.
+ID_BUCKETS = 2**21
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -102,15 +105,23 @@ def rescore_silver(
 
     Only reports of a changed patient or drug are scored again. They are taken from the reports
     themselves, because silver may hold them several times over under an id that was repeated.
+
+    Rows are picked by the hash bucket of their ids, which needs no shuffle. That now and then picks
+    an unchanged row, which scores as before, and turns into a full rebuild when very many ids change.
     """
-    patients = PATIENTS.changed_ids(patient_changes).withColumn("_patient_changed", F.lit(True))
-    drugs = DRUGS.changed_ids(drug_changes).withColumn("_drug_changed", F.lit(True))
-    hot = hot_ids(current.reports, patients, drugs)
+
+    def bucket(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS))
+
+    def marked(rows: DataFrame, dimension: Dimension, changes: DataFrame) -> DataFrame:
+        mark = f"_changed_{dimension.key}"
+        buckets = dimension.identified(changes).select(bucket(dimension.key).alias(mark)).distinct()
+        return rows.join(F.broadcast(buckets), bucket(dimension.key) == F.col(mark), "left")
 
     def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = join_by_ids(rows, patients, drugs, hot)
-        touched = F.coalesce("_patient_changed", "_drug_changed", F.lit(False))
-        return marked.where(touched).select(*rows.columns), marked.where(~touched).select(*rows.columns)
+        both = marked(marked(rows, PATIENTS, patient_changes), DRUGS, drug_changes)
+        touched = F.coalesce("_changed_patient_id", "_changed_drug_id").isNotNull()
+        return both.where(touched).select(*rows.columns), both.where(~touched).select(*rows.columns)
 
     outdated, kept = split(silver.read())
     affected, _ = split(current.reports.select(*schemas.REPORT.names))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.scoring import drug_risk_score
-from sidewatch.operators.asof import values_as_of
-from sidewatch.operators.joins import find_hot_keys, lookup
+from sidewatch.operators.asof import join_as_of
 from sidewatch.operators.ranking import top_per_group
 from sidewatch.operators.running import daily_blocks, max_before, min_after, sum_before, with_running
 from sidewatch.plans.changes import DRUGS, PATIENTS, Dimension, is_delete
@@ -55,11 +52,11 @@ def scores_on_arrival(
     Later changes never alter a row, so the result can justify a past decision to report or not.
     """
     reports = inputs.reports
-    keys = [[dimension.key, *time] for dimension in (PATIENTS, DRUGS) for time in ([], ["received_at"])]
-    hot = find_hot_keys(reports, *keys)
     scored = score_reports(reports, rules)
-    scored = _with_known_score(scored, reports, PATIENTS, inputs.patients, patient_changes, rules, hot)
-    scored = _with_known_score(scored, reports, DRUGS, inputs.drugs, drug_changes, rules, hot)
+    logs = [(PATIENTS, inputs.patients, patient_changes), (DRUGS, inputs.drugs, drug_changes)]
+    for dimension, records, changes in logs:
+        scores = _score_history(dimension, records, changes, rules).withColumnRenamed("changed_at", "received_at")
+        scored = join_as_of(scored, scores, dimension.key, "received_at", dimension.score_name, moments=reports)
     return assess(scored, rules).select(
         *reports.columns, PATIENTS.score_name, DRUGS.score_name, "total_score", "risk_tier", "fda_reportable"
     )
@@ -79,25 +76,10 @@ def _label_steps(drugs: DataFrame, changes: DataFrame, rules: Rules) -> DataFram
     return changed.distinct().unionByName(initial.select("drug_id", label.alias("label")), allowMissingColumns=True)
 
 
-def _with_known_score(
-    rows: DataFrame,
-    arrivals: DataFrame,
-    dimension: Dimension,
-    records: DataFrame,
-    changes: DataFrame,
-    rules: Rules,
-    hot: Sequence[int],
-) -> DataFrame:
-    """Add the score after the last change up to `received_at`, or else the highest of the initial load."""
-    key, score = dimension.key, dimension.score(rules)
-    initial = records.groupBy(key).agg(F.max(score).alias("_initial"))
-    history = (
-        dimension.identified(changes)
-        .groupBy(key, F.col("changed_at").alias("received_at"))
-        .agg(F.max_by(F.when(~is_delete(), score), "change_seq").alias("_latest"))
-    )
-    changed = values_as_of(arrivals, history, key, "received_at", "_latest", hot).withColumn("_changed", F.lit(True))
-
-    known = lookup(lookup(rows, initial, [key], hot_keys=hot), changed, [key, "received_at"], hot_keys=hot)
-    known_score = F.when(F.col("_changed"), F.col("_latest")).otherwise(F.col("_initial"))
-    return known.select(*rows.columns, known_score.alias(dimension.score_name))
+def _score_history(dimension: Dimension, records: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame:
+    """Each id's highest score in the initial load, and its score from each `changed_at` on; null while deleted."""
+    score, name = dimension.score(rules), dimension.score_name
+    initial = dimension.identified(records).groupBy(dimension.key).agg(F.max(score).alias(name))
+    last_at_once = F.max_by(F.when(~is_delete(), score), "change_seq").alias(name)
+    changed = dimension.identified(changes).groupBy(dimension.key, "changed_at").agg(last_at_once)
+    return changed.unionByName(initial, allowMissingColumns=True)

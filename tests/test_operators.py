@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 from random import Random
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sidewatch.operators import overlap
+from sidewatch.operators import asof, overlap
 from sidewatch.operators.components import connected_components
 from sidewatch.operators.itemsets import frequent_itemsets
 from sidewatch.operators.joins import lookup
@@ -19,8 +20,8 @@ from sidewatch.operators.ranking import sort_spreading_ties
 from sidewatch.operators.running import max_before, min_after, sum_before, with_running
 from sidewatch.operators.sampling import stratified_sample
 from sidewatch.operators.sizing import estimated_bytes, some_files, spread_if_small
-from sidewatch.operators.vectors import dot_products, embed
-from tests.support import assert_rows, frame, plan_of, settings, tuples
+from sidewatch.operators.vectors import cosines, embed
+from tests.support import assert_rows, at, frame, plan_of, settings, tuples
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -104,6 +105,27 @@ def test_running_aggregates_cross_block_borders(spark):
     assert_rows(result, expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_as_of_join_for_short_and_long_histories(spark):
+    random = Random(2)
+    times = [at("2024-01-01") + timedelta(hours=7 * step) for step in range(80)]
+    lengths = {1: 1, 2: asof.INLINE_VERSIONS, 3: asof.INLINE_VERSIONS + 1, 4: 60}
+    history = [(1, None, -1), (4, None, -4)] + [
+        (key, time, random.choice([None, *range(5)]))
+        for key, length in lengths.items()
+        for time in sorted(random.sample(times, length))
+    ]
+    facts = [(key, time) for key in (*lengths, 4, 5, None) for time in times]
+
+    def latest(key, moment):
+        values = [value for own, time, value in history if own == key and (time is None or time <= moment)]
+        return values[-1] if values else None
+
+    asked = frame(spark, "key int, time timestamp", facts)
+    result = asof.join_as_of(asked, frame(spark, "key int, time timestamp, value int", history), "key", "time", "value")
+    assert_rows(result, [(*fact, latest(*fact)) for fact in facts])
+
+
 def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     groups = [set(range(300)), set(range(1000, 1400)), {-5, 2**62}, {7000}, {8000, 8001, 8002}]
     edges = [(node, node + 1) for node in range(299)] + [(1200, leaf) for leaf in range(1000, 1400)]
@@ -175,7 +197,7 @@ def test_embedding_keeps_the_heaviest_features_and_drops_none(spark):
     assert vectors[1] == [3, 2, 0, 0] and vectors[2] == [1, 0, 0, 0]
     assert vectors[3][:2] == [0, 0] and np.linalg.norm(vectors[3]) == 0.5
     pairs = frame(spark, "id bigint, other bigint", [(1, 2), (2, 1), (1, 3)])
-    assert_rows(dot_products(pairs, table), [(1, 2, 3.0), (2, 1, 3.0), (1, 3, 0.0)])
+    assert_rows(cosines(pairs, table), [(1, 2, 3 / 13**0.5), (2, 1, 3 / 13**0.5), (1, 3, 0.0)])
 
 
 def test_probing_every_cell_finds_the_true_neighbours_whatever_the_tiles(spark):

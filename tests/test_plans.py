@@ -24,6 +24,7 @@ def operators(plan: str, name: str) -> int:
         ("monthly_event_stats", 1),
         ("drug_event_stats", 2),
         ("cleaned_safety_signals", 2),
+        ("investigation_case_series", 2),
         ("rescore_with_proposals", 1),
         ("signal_changes", 2),
         ("trend_restatement", 1),
@@ -42,6 +43,13 @@ def test_only_the_columns_in_use_are_read(spark, small_snapshot):
     assert "ReadSchema: struct<patient_id:bigint>" in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salted_joins_still_read_only_the_columns_in_use(spark, small_snapshot):
+    plan = plan_of(QUERIES["trend_restatement"](spark, small_snapshot))
+    assert "_salt" in plan and "Broadcast" not in plan
+    assert "symptoms" not in plan
+
+
 @pytest.mark.parametrize("name", ["investigation_case_series", "signal_onset", "review_sample"])
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, small_snapshot, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, small_snapshot)))
