@@ -1,17 +1,16 @@
 """Symptoms that are reported with a drug more often than with the others.
 
-Each drug and symptom has a two-by-two table: a reports have both, b the drug only, c the symptom
-only and d neither. Only a is counted; the rest follows from the totals per drug and per symptom.
+Each drug and symptom has a two-by-two table. Only the reports with both are counted per pair; the
+other three cells follow from the totals per drug and per symptom.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from math import prod
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sidewatch.functions.contingency import MIN_REPORTS, TwoByTwo
+from sidewatch.functions.dates import month_label, month_number, utc_day
 from sidewatch.functions.literals import position_in
 from sidewatch.functions.measures import AGE_BANDS, GENDER_GROUPS, age_band, gender_group
 from sidewatch.functions.text import distinct_terms, has_terms
@@ -19,18 +18,16 @@ from sidewatch.operators.joins import lookup
 from sidewatch.operators.ranking import top_per_group
 from sidewatch.sources.scratch import materialize
 
-# The customary screening criteria (Evans, Waller and Davis, 2001).
-MIN_REPORTS = 3
-MIN_PRR = 2
-MIN_CHI_SQUARE = 4
+# A stand-in for a term that every report holds, so that the totals are counted in the same pass as the pairs.
+ANY_SYMPTOM = ""
 
-_CELLS = ("both_count", "drug_only", "symptom_only", "neither_count")
 _STRATA = range(len(AGE_BANDS) * len(GENDER_GROUPS))
 
 
-def mentions(reports: DataFrame, *keep: str) -> DataFrame:
-    """One row of `drug_id` and `symptom` for each distinct term of each report that names a drug."""
-    return _with_drug(reports).select("drug_id", *keep, F.explode(distinct_terms()).alias("symptom"))
+def mentions(reports: DataFrame, *keep: Column | str, with_any: bool = False) -> DataFrame:
+    """One row of `drug_id` and `symptom` per distinct term of each report with a drug; optionally `ANY_SYMPTOM`."""
+    terms = F.array_append(distinct_terms(), ANY_SYMPTOM) if with_any else distinct_terms()
+    return _with_drug(reports).select("drug_id", *keep, F.explode(terms).alias("symptom"))
 
 
 def symptom_counts(reports: DataFrame) -> DataFrame:
@@ -76,37 +73,65 @@ def stratified_ratios(silver: DataFrame) -> DataFrame:
     occurs still contributes without the pair being joined to every stratum.
     """
     band, gender = position_in(AGE_BANDS, age_band()) - 1, position_in(GENDER_GROUPS, gender_group()) - 1
-    events = _with_drug(silver).withColumn("stratum", band * len(GENDER_GROUPS) + gender)
+    mentioned = mentions(silver, (band * len(GENDER_GROUPS) + gender).alias("stratum"), with_any=True)
+    per_stratum = [F.count_if(F.col("stratum") == stratum).alias(f"both_{stratum}") for stratum in _STRATA]
+    counts = materialize(mentioned.groupBy("drug_id", "symptom").agg(*per_stratum), "strata")
 
     def summed(name: str) -> list[Column]:
         return [F.sum(f"both_{stratum}").alias(f"{name}_{stratum}") for stratum in _STRATA]
 
-    # Every event also mentions the empty term, whose counts are then the totals per drug.
-    counts = (
-        events.select("drug_id", "stratum", F.explode(F.array_append(distinct_terms(), "")).alias("symptom"))
-        .groupBy("drug_id", "symptom")
-        .agg(*[F.count_if(F.col("stratum") == stratum).alias(f"both_{stratum}") for stratum in _STRATA])
-    )
-    counts, is_total = materialize(counts, "strata"), F.col("symptom") == ""
+    is_total = F.col("symptom") == ANY_SYMPTOM
     per_drug = counts.where(is_total).groupBy("drug_id").agg(*summed("drug"))
     per_symptom = counts.groupBy("symptom").agg(*summed("symptom"))
     sizes = [size or 0 for size in counts.where(is_total).agg(*summed("size")).first()]
-
     frequent = counts.withColumn("both_count", sum(F.col(f"both_{stratum}") for stratum in _STRATA))
     pairs = with_margins(frequent.where(~is_total & (F.col("both_count") >= MIN_REPORTS)), per_drug, per_symptom)
-    tables = [
-        _two_by_two(*(F.col(f"{name}_{stratum}").cast("double") for name in ("both", "drug", "symptom")), F.lit(size))
-        for stratum, size in enumerate(sizes)
-    ]
+
+    def table(stratum: int) -> TwoByTwo:
+        margins = (F.col(f"{name}_{stratum}").cast("double") for name in ("both", "drug", "symptom"))
+        return TwoByTwo.from_margins(*margins, F.lit(sizes[stratum]))
+
+    tables = [table(stratum) for stratum in _STRATA]
     concordant = sum((a * d / size for (a, _, _, d), size in zip(tables, sizes) if size), F.lit(0.0))
     discordant = sum((b * c / size for (_, b, c, _), size in zip(tables, sizes) if size), F.lit(0.0))
-    a, b, c, d = map(sum, zip(*tables))
-    return pairs.select(
-        "drug_id",
-        "symptom",
-        "both_count",
-        _ratio([a, d], [b, c]).alias("crude_ror"),
-        F.try_divide(concordant, discordant).alias("adjusted_ror"),
+    pooled = TwoByTwo(*map(sum, zip(*tables)))
+    ratios = [pooled.odds_ratio().alias("crude_ror"), F.try_divide(concordant, discordant).alias("adjusted_ror")]
+    return pairs.select("drug_id", "symptom", "both_count", *ratios)
+
+
+def detection_history(reports: DataFrame) -> DataFrame:
+    """When monthly screening would first have raised each signal, from the reports received by then.
+
+    A pair is screened at the end of every month that brought a report of it. `still_signal` is the
+    verdict of its latest screening, and false marks an early alarm that faded.
+    """
+    month = F.col("month")
+    mentioned = mentions(reports, month_number(utc_day("received_at")).alias("month"), with_any=True)
+    monthly = materialize(mentioned.groupBy("drug_id", "symptom", "month").count(), "monthly")
+
+    def so_far(counts: DataFrame, name: str, *keys: str) -> DataFrame:
+        running = F.sum(F.sum("count")).over(Window.partitionBy(*keys).orderBy("month"))
+        return counts.groupBy(*keys, "month").agg(running.alias(name))
+
+    totals, terms = monthly.where(F.col("symptom") == ANY_SYMPTOM), monthly.where(F.col("symptom") != ANY_SYMPTOM)
+    screenings = so_far(terms, "observed", "drug_id", "symptom")
+    margins = [(totals, "total", []), (terms, "with_term", ["symptom"]), (totals, "with_drug", ["drug_id"])]
+    for counts, name, keys in margins:
+        screenings = lookup(screenings, so_far(counts, name, *keys), [*keys, "month"], typical=terms)
+
+    table = TwoByTwo.from_margins(*map(F.col, ("observed", "with_drug", "with_term", "total")))
+    first_alarm = F.min(F.when(F.col("alarm"), month))
+    return (
+        screenings.withColumn("alarm", table.is_signal())
+        .groupBy("drug_id", "symptom")
+        .agg(
+            month_label(first_alarm).alias("first_signal_month"),
+            (first_alarm - F.min(month)).alias("months_to_signal"),
+            F.min(F.when(F.col("alarm"), F.col("observed"))).alias("reports_at_signal"),
+            F.max("observed").alias("report_count"),
+            F.max_by("alarm", month).alias("still_signal"),
+        )
+        .where(F.col("first_signal_month").isNotNull())
     )
 
 
@@ -135,46 +160,21 @@ def _tables(reports: DataFrame) -> DataFrame:
     total = per_drug.agg(F.sum("with_drug")).scalar()
 
     pairs = with_margins(counts.where(F.col("observed") >= MIN_REPORTS), per_drug, per_symptom)
-    cells = _two_by_two(F.col("observed"), F.col("with_drug"), F.col("with_symptom"), total)
-    return pairs.select("drug_id", "symptom", *[cell.alias(name) for name, cell in zip(_CELLS, cells)])
+    table = TwoByTwo.from_margins(F.col("observed"), F.col("with_drug"), F.col("with_symptom"), total)
+    return pairs.withColumns(table._asdict()).select("drug_id", "symptom", *table._fields)
 
 
 def _judged(tables: DataFrame) -> DataFrame:
-    a, b, c, d = map(F.col, _CELLS)
-    gap = _exact_product(a, d) - _exact_product(b, c)
-    prr = ([a, c + d], [a + b, c])
-    chi_square = ([a + b + c + d, gap, gap], [a + b, c + d, a + c, b + d])
+    table = TwoByTwo.from_columns()
     return tables.withColumns(
         {
-            "prr": _ratio(*prr),
-            "ror": _ratio([a, d], [b, c]),
-            "chi_square": _ratio(*chi_square),
-            "is_signal": _ratio_reaches(*prr, MIN_PRR) & _ratio_reaches(*chi_square, MIN_CHI_SQUARE),
+            "prr": table.proportional_reporting_ratio(),
+            "ror": table.odds_ratio(),
+            "chi_square": table.chi_square(),
+            "is_signal": table.is_signal(),
         }
     )
 
 
 def _with_drug(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("drug_id").isNotNull())
-
-
-def _two_by_two(both: Column, with_drug: Column, with_symptom: Column, total: Column) -> tuple[Column, ...]:
-    return both, with_drug - both, with_symptom - both, total - with_drug - with_symptom + both
-
-
-def _exact_product(*factors: Column) -> Column:
-    """The product of whole numbers; null if it has more than 38 digits."""
-    return reduce(F.try_multiply, (factor.cast("decimal(38,0)") for factor in factors))
-
-
-def _ratio(above: list[Column], below: list[Column]) -> Column:
-    """One product divided by another; null if that is zero."""
-    products = (prod(factor.cast("double") for factor in factors) for factors in (above, below))
-    return F.try_divide(*products)
-
-
-def _ratio_reaches(above: list[Column], below: list[Column], floor: int) -> Column:
-    """Whether that ratio exists and is at least `floor`, free of rounding while the products fit 38 digits."""
-    ratio = _ratio(above, below)
-    exactly = _exact_product(*above) >= _exact_product(F.lit(floor), *below)
-    return ratio.isNotNull() & F.coalesce(exactly, ratio >= floor)

@@ -181,6 +181,11 @@ def masked_signals(spark: SparkSession, snapshot: str) -> DataFrame:
     return disproportionality.masked_signals(load_reports(spark, snapshot))
 
 
+def signal_detection_history(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The month in which each drug and symptom first became a signal, and whether the alarm has held."""
+    return disproportionality.detection_history(load_reports(spark, snapshot))
+
+
 def stratified_odds_ratios(spark: SparkSession, snapshot: str) -> DataFrame:
     """Drug and symptom associations adjusted for age and gender."""
     return disproportionality.stratified_ratios(load_silver(spark, snapshot))

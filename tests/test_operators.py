@@ -23,7 +23,11 @@ from sidewatch.operators.sizing import estimated_bytes, some_files, spread_if_sm
 from sidewatch.operators.vectors import cosines, embed
 from tests.support import assert_rows, at, frame, plan_of, settings, tuples
 
-FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FIXED_PARTITIONS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 def largest_task_share(rows) -> float:

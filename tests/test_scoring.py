@@ -14,6 +14,7 @@ from sidewatch import schemas
 from sidewatch.analytics import compliance, dashboards, signals, trends
 from sidewatch.definitions import definition
 from sidewatch.functions import dates, scoring, text
+from sidewatch.functions.contingency import TwoByTwo
 from sidewatch.plans import gold
 from sidewatch.plans.silver import enrich, score_drugs, score_patients
 from sidewatch.rules import DEFAULT_RULES, DRUG_CLASS_WEIGHTS, OUTCOME_WEIGHTS, SYMPTOM_WEIGHTS
@@ -138,6 +139,20 @@ def test_very_long_texts_count_in_full(spark):
     assert tuples(scores) == [(100_000,), (10,), (10,)]
 
 
+def test_screening_criteria_hold_at_their_edge_and_for_huge_counts(spark):
+    expected = [
+        (12, 6, 6, 12, True),
+        (12, 6, 6, 11, False),
+        (10, 5, 5, 10, False),
+        (2, 0, 1, 500, False),
+        (9, 1, 0, 500, False),
+        (4 * 10**12, 2 * 10**12, 2 * 10**12, 4 * 10**12, True),
+        (4 * 10**12 - 1, 2 * 10**12, 2 * 10**12, 4 * 10**12, False),
+    ]
+    cells = frame(spark, ", ".join(f"{name} bigint" for name in TwoByTwo._fields), expected)
+    assert tuples(cells.select("*", TwoByTwo.from_columns().is_signal())) == expected
+
+
 def test_day_and_month_are_read_by_different_rules(spark):
     expected = [
         ("2024-03-05", date(2024, 3, 5), "2024-03"),
