@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.text import normalized_or_null
-from sidewatch.models.profiles import Profiles
+from sidewatch.models.profiles import MIN_REPORTS, Profiles
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.ranking import top_per_group
+from sidewatch.operators.sizing import shuffle_partitions
 from sidewatch.sources.scratch import materialize
 
 LOOK_ALIKES = 10
@@ -28,31 +29,22 @@ def likely_reactions(profiles: Profiles, drugs: DataFrame, count: int = 5) -> Da
     a whole; a drug without reports has only the latter. `expected_rate` is the share of
     the peers' reports that hold the symptom, and `look_alikes` how many similar drugs vouch for it.
     """
-    classes = (
-        drugs.groupBy("drug_id")
-        .agg(F.min(normalized_or_null("drug_class")).alias("drug_class"))
-        .where(F.col("drug_id").isNotNull() & F.col("drug_class").isNotNull())
-    )
-    classes = materialize(classes, "classes")
-    similar = profiles.neighbours(LOOK_ALIKES).toDF("drug_id", "similar_drug_id", "say").where(F.col("say") > 0)
-    in_class = classes.withColumn("say", F.lit(CLASS_WEIGHT))
-
-    by_drug = _established(profiles.counts, profiles.drugs, "drug_id").withColumnRenamed("drug_id", "similar_drug_id")
-    with_class = [lookup(rows, classes, ["drug_id"], "inner") for rows in (profiles.counts, profiles.drugs)]
-    by_class = _established(*with_class, "drug_class")
+    classes = drugs.groupBy("drug_id").agg(F.min(_peer("class", normalized_or_null("drug_class"))).alias("peer"))
+    classes = materialize(classes.dropna(), "classes")
+    in_class = classes.withColumns({"say": F.lit(CLASS_WEIGHT), "is_drug": F.lit(False)})
+    similar = profiles.neighbours(LOOK_ALIKES).where(F.col("closeness") > 0)
+    peers = in_class.union(similar.select("id", _peer("drug", F.col("other")), "closeness", F.lit(True)))
 
-    votes = lookup(similar, by_drug, ["similar_drug_id"], "inner").unionByName(
-        lookup(in_class, by_class, ["drug_class"], "inner"), allowMissingColumns=True
-    )
+    # Each peer brings dozens of symptoms, so the few peer rows are spread out first.
+    spread = peers.repartition(shuffle_partitions(peers), "drug_id")
+    votes = lookup(spread, _rates(profiles, classes), ["peer"], "inner", typical=peers)
     tallies = votes.groupBy("drug_id", "symptom").agg(
-        F.sum(F.col("say") * F.col("rate")).alias("weighted_rate"), F.count("similar_drug_id").alias("look_alikes")
+        F.sum(F.col("say") * F.col("rate")).alias("weighted_rate"), F.count_if("is_drug").alias("look_alikes")
     )
     unreported = tallies.join(profiles.counts, ["drug_id", "symptom"], "left_anti")
-    likeliest = top_per_group(unreported, ["drug_id"], [F.desc("weighted_rate"), F.asc("symptom")], count)
-
-    says = similar.unionByName(in_class, allowMissingColumns=True).groupBy("drug_id").agg(F.sum("say").alias("say"))
     return (
-        likeliest.join(says, "drug_id")
+        top_per_group(unreported, ["drug_id"], [F.desc("weighted_rate"), F.asc("symptom")], count)
+        .join(peers.groupBy("drug_id").agg(F.sum("say").alias("say")), "drug_id")
         .join(profiles.drugs, "drug_id", "left")
         .select(
             "drug_id",
@@ -65,10 +57,16 @@ def likely_reactions(profiles: Profiles, drugs: DataFrame, count: int = 5) -> Da
     )
 
 
-def _established(counts: DataFrame, sizes: DataFrame, peer: str) -> DataFrame:
-    """The `rate` of each symptom that is established for a `peer`, which is a drug or a class."""
-    observed = counts.groupBy(peer, "symptom").agg(F.sum("observed").alias("observed"))
-    reports = sizes.groupBy(peer).agg(F.sum("report_count").alias("report_count"))
-    repeated = lookup(observed.where(F.col("observed") >= ESTABLISHED_REPORTS), reports, [peer], "inner")
-    rates = repeated.select(peer, "symptom", (F.col("observed") / F.col("report_count")).alias("rate"))
-    return materialize(rates.where(F.col("rate") >= ESTABLISHED_RATE), "rates")
+def _peer(kind: str, name: Column) -> Column:
+    return F.concat(F.lit(f"{kind} "), name.cast("string"))
+
+
+def _rates(profiles: Profiles, classes: DataFrame) -> DataFrame:
+    """The `rate` of each symptom that is established for a `peer`, which is a class or a well-known drug."""
+    well_known = profiles.drugs.where(F.col("report_count") >= MIN_REPORTS)
+    members = classes.union(well_known.select("drug_id", _peer("drug", F.col("drug_id"))))
+    reports = profiles.drugs.join(members, "drug_id").groupBy("peer").agg(F.sum("report_count").alias("reports"))
+    observed = lookup(profiles.counts, members, ["drug_id"], "inner").groupBy("peer", "symptom")
+    repeated = observed.agg(F.sum("observed").alias("observed")).where(F.col("observed") >= ESTABLISHED_REPORTS)
+    rates = lookup(repeated, reports, ["peer"]).withColumn("rate", F.col("observed") / F.col("reports"))
+    return materialize(rates.where(F.col("rate") >= ESTABLISHED_RATE).select("peer", "symptom", "rate"), "rates")

@@ -7,10 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sidewatch.operators.sizing import shuffle_partitions
+
 
 def sort_spreading_ties(rows: DataFrame, *order: Column) -> DataFrame:
-    """Sort globally. Unlike a bare `orderBy`, a value that very many rows share may span several tasks."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    """Sort globally. Unlike with a bare `orderBy`, a value that very many rows share spans several tasks.
+
+    The number of ranges is fixed, as identical rows compress so well that Spark would merge theirs again.
+    """
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+        shuffle_partitions(rows), *order, "_origin"
+    )
+    return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
 def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:

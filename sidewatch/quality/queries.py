@@ -12,7 +12,7 @@ from sidewatch.plans.silver import load_silver
 from sidewatch.quality import inputs, review, uploads, validation
 from sidewatch.sources import outputs
 from sidewatch.sources.scratch import scratch_folder
-from sidewatch.sources.snapshot import YEAR_END, load_inputs, load_reports, load_table
+from sidewatch.sources.snapshot import YEAR_END, load_inputs, load_reports, load_table, load_uploads
 
 
 def validate_outputs(spark: SparkSession, snapshot: str, as_of: date = YEAR_END) -> DataFrame:
@@ -38,13 +38,13 @@ def layer_row_counts(spark: SparkSession, snapshot: str) -> DataFrame:
 def upload_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the good uploaded lines as typed tables, and show the rejected ones with their reason."""
     store = uploads.UploadStore(spark, scratch_folder(spark, "uploads"))
-    store.ingest(load_table(spark, snapshot, "upload_lines"), batch_id=0)
+    store.ingest(load_uploads(spark, snapshot), batch_id=0)
     return store.quarantined()
 
 
 def upload_schema_drift(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fields and JSON types that the uploads really hold."""
-    return uploads.schema_drift(load_table(spark, snapshot, "upload_lines"))
+    return uploads.schema_drift(load_uploads(spark, snapshot))
 
 
 def upload_file_audit(spark: SparkSession, snapshot: str) -> DataFrame:

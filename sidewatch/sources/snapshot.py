@@ -37,6 +37,11 @@ def load_reports(spark: SparkSession, snapshot: str) -> DataFrame:
     return load_table(spark, snapshot, "adverse_events")
 
 
+def load_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The raw uploaded lines, ready to be parsed."""
+    return spread_if_small(load_table(spark, snapshot, "upload_lines"))
+
+
 def load_inputs(spark: SparkSession, snapshot: str) -> Inputs:
     """The reports, patients and drugs, ready to be scored."""
     reports, patients, drugs = (load_table(spark, snapshot, name) for name in schemas.BRONZE)
