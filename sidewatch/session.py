@@ -16,7 +16,24 @@ Result = TypeVar("Result")
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Every job also runs on a session made elsewhere."""
     builder = SparkSession.builder.appName("sidewatch").config(map={"spark.ui.enabled": "false", **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] | None = None) -> list[str]:
+    """Apply those `settings` that the session leaves open, and return their names.
+
+    On a single machine they include one shuffle partition per core. Spark's 200 would mean as many
+    state stores in a stream, and as many files in a sorted table.
+    """
+    defaults = dict(settings or {})
+    if spark.sparkContext.master.startswith("local"):
+        defaults.setdefault("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    return left_open
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sidewatch.session import apply_defaults
 from sidewatch.sources import files
 
 # State that grows with the data belongs on disk rather than on the heap. No job here emits rows
@@ -34,12 +33,13 @@ class StreamJob(ABC):
         """Process a batch `every` so often, such as '1 minute'; by default, catch up once and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", files.child(self.path, "checkpoint"))
-        settings, context = dict(STREAM_DEFAULTS), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Every shuffle partition opens a state store of its own, and Spark's 200 overwhelm one machine.
-            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _defaults(self.spark, settings):
+        # A starting query copies the settings, so the caller's session can be left as it was.
+        applied = apply_defaults(self.spark, STREAM_DEFAULTS)
+        try:
             return writer.trigger(**trigger).start()
+        finally:
+            for name in applied:
+                self.spark.conf.unset(name)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -48,16 +48,3 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result of all batches so far."""
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting query to copy them."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
