@@ -208,5 +208,7 @@ def test_probing_every_cell_finds_the_true_neighbours_whatever_the_tiles(spark):
     vectors = frame(spark, "id bigint, vector array<float>", enumerate(points.tolist()))
     closeness = points @ points.T
     np.fill_diagonal(closeness, -np.inf)
-    expected = [(one, int(other)) for one in range(80) for other in np.argsort(-closeness[one])[:3]]
-    assert_rows(nearest_neighbours(vectors, 3, probes=80, tile_rows=9), expected)
+    expected = {(one, other): closeness[one, other] for one in range(80) for other in np.argsort(-closeness[one])[:3]}
+    found = tuples(nearest_neighbours(vectors, 3, probes=80, tile_rows=9))
+    assert len(found) == len(expected)
+    assert {(one, other): value for one, other, value in found} == pytest.approx(expected, rel=1e-5)
