@@ -99,6 +99,26 @@ def stratified_ratios(silver: DataFrame) -> DataFrame:
     return pairs.select("drug_id", "symptom", "both_count", *ratios)
 
 
+def gender_differences(silver: DataFrame) -> DataFrame:
+    """Symptoms that women on a drug report clearly more, or less, often than men on the same drug.
+
+    `odds_ratio` is above 1 if women do. A pair is listed if both have `MIN_REPORTS` of the symptom
+    and the confidence interval leaves out 1. It is a screen: one test in twenty passes by chance.
+    """
+    genders = {"women": "F", "men": "M"}
+    mentioned = mentions(silver, gender_group().alias("gender_group"), with_any=True)
+    per_gender = [F.count_if(F.col("gender_group") == group).alias(f"{name}_with") for name, group in genders.items()]
+    counts = materialize(mentioned.groupBy("drug_id", "symptom").agg(*per_gender), "genders")
+
+    is_total, women, men = F.col("symptom") == ANY_SYMPTOM, F.col("women_with"), F.col("men_with")
+    per_drug = counts.where(is_total).drop("symptom").toDF("drug_id", "women_events", "men_events")
+    pairs = lookup(counts.where(~is_total & (F.least(women, men) >= MIN_REPORTS)), per_drug, ["drug_id"])
+    table = TwoByTwo(women, F.col("women_events") - women, men, F.col("men_events") - men)
+    lower, upper = table.odds_ratio_interval()
+    judged = pairs.withColumns({"odds_ratio": table.odds_ratio(), "lower_limit": lower, "upper_limit": upper})
+    return judged.where((F.col("lower_limit") > 1) | (F.col("upper_limit") < 1))
+
+
 def detection_history(reports: DataFrame) -> DataFrame:
     """When monthly screening would first have raised each signal, from the reports received by then.
 

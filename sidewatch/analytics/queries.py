@@ -186,6 +186,11 @@ def signal_detection_history(spark: SparkSession, snapshot: str) -> DataFrame:
     return disproportionality.detection_history(load_reports(spark, snapshot))
 
 
+def gender_specific_reactions(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Reactions to a drug that are reported clearly more often for women than for men, or the reverse."""
+    return disproportionality.gender_differences(load_silver(spark, snapshot))
+
+
 def stratified_odds_ratios(spark: SparkSession, snapshot: str) -> DataFrame:
     """Drug and symptom associations adjusted for age and gender."""
     return disproportionality.stratified_ratios(load_silver(spark, snapshot))

@@ -25,7 +25,7 @@ from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.session import build_session
 from sidewatch.sources import queries as sources
 from sidewatch.sources.bronze import bronze_folder, read_bronze, seed_bronze
-from sidewatch.sources.snapshot import load_inputs
+from sidewatch.sources.snapshot import MID_YEAR, YEAR_END, load_inputs
 from sidewatch.streaming import alerts, tables
 from sidewatch.streaming import queries as streaming
 from sidewatch.streaming.feeds import Feed
@@ -103,7 +103,11 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one query on a snapshot, and show its first rows or store all of them."""
-    result = snapshot_queries()[options.name](build_session(options.master), options.snapshot)
+    query = snapshot_queries()[options.name]
+    dates = {name: day for name in ("as_of", "cutoff") if (day := getattr(options, name))}
+    if unused := dates.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} has no use for {' or '.join(sorted(unused))}")
+    result = query(build_session(options.master), options.snapshot, **dates)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -151,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="the folder for the job's table and checkpoint")
     query = add("query", _query, "--snapshot")
     query.add_argument("name", choices=snapshot_queries(), metavar="name", help="see the list command")
+    query.add_argument("--as-of", type=date.fromisoformat, help=f"the day of the snapshot (default: {YEAR_END})")
+    query.add_argument("--cutoff", type=date.fromisoformat, help=f"where earlier reports end (default: {MID_YEAR})")
     query.add_argument("--output", help="a new folder to store the result in, as Parquet")
     add("list", _list)
     return parser

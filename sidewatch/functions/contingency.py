@@ -14,6 +14,8 @@ MIN_REPORTS = 3
 MIN_PRR = 2
 MIN_CHI_SQUARE = 4
 
+_Z_95 = 1.96
+
 _Fraction = tuple[list[Column], list[Column]]
 
 
@@ -44,6 +46,11 @@ class TwoByTwo(NamedTuple):
         a, b, c, d = self
         return _value(([a, d], [b, c]))
 
+    def odds_ratio_interval(self) -> tuple[Column, Column]:
+        """The 95 percent confidence limits of the odds ratio (Woolf, 1955); null if a cell is empty."""
+        margin = F.exp(_Z_95 * F.sqrt(sum(F.try_divide(F.lit(1), cell) for cell in self)))
+        return self.odds_ratio() / margin, self.odds_ratio() * margin
+
     def chi_square(self) -> Column:
         """Pearson's statistic, without continuity correction."""
         return _value(self._chi_square())

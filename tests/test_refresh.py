@@ -178,7 +178,7 @@ def test_refresh_after_upload_equals_a_run_over_old_and_new_records(spark, tmp_p
     assert_rows(queries.refresh_after_upload(spark, snapshot), [(*row, row[:3] not in before) for row in after])
 
 
-def test_command_line(spark, root, capsys, caplog):
+def test_jobs_on_the_command_line(spark, root, caplog):
     caplog.set_level(logging.INFO, "sidewatch")
     rules = Path(root, "rules.json")
     rules.write_text('{"reporting_days": 30}')
@@ -188,5 +188,15 @@ def test_command_line(spark, root, capsys, caplog):
     cli.main(["stream", "silver", "--source", root, "--output", f"{root}/live"])
     assert spark.read.parquet(f"{root}/live/table").where("received_at IS NOT NULL").count() == 14
 
+
+def test_queries_on_the_command_line(spark, awkward_snapshot, tmp_path, capsys, caplog):
+    caplog.set_level(logging.INFO, "sidewatch")
     cli.main(["list"])
     assert "investigation_list" in capsys.readouterr().out
+
+    long_ago = ["--snapshot", awkward_snapshot, "--as-of", "1899-01-01"]
+    cli.main(["query", "fda_check", *long_ago, "--output", f"{tmp_path}/check"])
+    summary = spark.read.parquet(f"{tmp_path}/check").first()
+    assert summary.reportable_events > 0 and summary.overdue == 0
+    with pytest.raises(SystemExit, match="as_of"):
+        cli.main(["query", "top_symptoms", *long_ago])
