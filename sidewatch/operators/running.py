@@ -1,8 +1,8 @@
 """Running aggregates per key that never put all rows of a key into one task.
 
 A plain window sorts a whole key in one place. Here each key's rows are cut into consecutive
-blocks, such as days. One window runs inside every block, a second one over the blocks' totals,
-and the two results are combined.
+blocks. One window runs inside every block, a second one over the blocks' totals, and the two
+results are combined.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewatch.functions.dates import utc_day
+from sidewatch.operators.sizing import shuffle_partitions
+from sidewatch.sources.scratch import materialize
 
 _BLOCK = "_block"
 
@@ -54,15 +56,23 @@ def daily_blocks(time: str) -> Column:
     return F.coalesce(utc_day(time), F.make_date(F.lit(1), F.lit(1), F.lit(1)))
 
 
+def quantile_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Store `rows` with a block number `name` that cuts them, sorted by key and order, into ranges of equal size."""
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+    return materialize(ranged.withColumn(name, F.spark_partition_id()), "blocks")
+
+
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **measures: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None, **measures: Running
 ) -> DataFrame:
     """Add one column per measure, running through each key's rows in ascending `order`.
 
-    `block` must never decrease along that order. Neither it nor a key may be null.
+    By default the blocks are quantiles, which stay small however the rows crowd together. A `block`
+    that is known to bound them saves a shuffle. It must never decrease along the order, and neither
+    it nor a key may be null.
     """
     block_keys = [*keys, _BLOCK]
-    blocked = rows.withColumn(_BLOCK, block)
+    blocked = quantile_blocks(rows, keys, order, _BLOCK) if block is None else rows.withColumn(_BLOCK, block)
     totals = blocked.groupBy(*block_keys).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
 
     carries = {f"_carried_{name}": m.over(F.col(name), keys, [_BLOCK]) for name, m in measures.items()}

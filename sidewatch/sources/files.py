@@ -25,16 +25,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store `note` as JSON. Spark's readers skip the file if its name starts with an underscore."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, location = resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store `note` as JSON. Spark's readers skip the file if its name starts with an underscore."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The note at `path`; None if there is none or its writer was cut off."""
     file_system, location = resolve(spark, path)
