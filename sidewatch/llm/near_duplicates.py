@@ -76,7 +76,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     copies = materialize(copies.where("n_copies > 1").drop("n_copies"), "copies")
     rows = lookup(sketches, copies, ["digest"]).withColumn("original", F.coalesce("original", "node"))
 
-    components = _components(docs, rows.where("node = original"), sketches, similarity)
+    components = _components(docs, rows.where("node = original AND n_shingles > 0"), sketches, similarity)
     grouped = lookup(rows, components.withColumnRenamed("node", "original"), ["original"])
     grouped = grouped.select("key", "n_shingles", F.coalesce("component", "original").alias("group"))
     grouped = materialize(grouped, "groups")
