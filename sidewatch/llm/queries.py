@@ -35,11 +35,12 @@ SITES = (
     ("com", "/de/", BLOCK),
 )
 
-# Shapes of URLs that lead to adverts, accounts, shops, sessions or downloads rather than to prose.
+# Words that give away advertising, gambling, adult and spam sites where they begin or end a label of the host.
+BLOCKED_HOST_WORDS = ("ads", "adserver", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
+
+# Those, and shapes of URLs that lead to accounts, shops, sessions or downloads rather than to prose.
 BLOCKED_PATTERNS = (
-    "||ads.",
-    "||adserver.",
-    "||tracking.",
+    *[shape.format(word) for word in BLOCKED_HOST_WORDS for shape in ("||{}.", "||{}-", "-{}.*/")],
     "/wp-admin/",
     "/wp-login.php^",
     "/login^",

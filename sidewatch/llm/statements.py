@@ -60,8 +60,9 @@ WITH sites (site, prefix, decision) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
         ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ), patterns (shape, regex) AS (
-    SELECT '||' || label || '.', '^([^/?]*\.)?' || label || '\.'
-    FROM unnest(['ads', 'adserver', 'tracking']) hosts (label)
+    SELECT replace(form, '_', word), replace(form_regex, '_', word)
+    FROM unnest(['ads', 'adserver', 'adult', 'bets', 'casino', 'pills', 'porn', 'spam', 'xxx']) hosts (word),
+        (VALUES ('||_.', '^([^/?]*\.)?_\.'), ('||_-', '^([^/?]*\.)?_-'), ('-_.*/', '-_\..*/')) forms (form, form_regex)
     UNION ALL
     SELECT '/' || page || '^', '/\Q' || page || '\E([^a-z0-9_.%-]|$)'
     FROM unnest(['wp-login.php', 'login', 'signup', 'cart', 'checkout']) paths (page)
