@@ -7,9 +7,11 @@ tags instead of line ends: layout elements, furniture and rows of links leave th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,16 +24,44 @@ WINDOW = 3
 SURGE = 80
 
 _MOSTLY_LINKS = 0.8
+# How many times its length a stretch counts for each sign of being the article.
+_SIGN_WEIGHT = 4
+# Furniture around the only headline is a wrapper of the page if it holds this much text, or half of all.
+_WRAPPER_CHARS = 200
 
 
 @dataclass(frozen=True, slots=True)
 class _Place:
-    """What the elements around a line say about it. `story` is the article that it lies in, if one is recognisable."""
+    """What the elements around a text say about it. `box` is the nearest layout element."""
 
     box: Element
+    article: Element | None = None
+    in_main: bool = False
     in_furniture: bool = False
     in_link: bool = False
-    story: Element | None = None
+
+
+class _Text(NamedTuple):
+    """A line that is not blank."""
+
+    content: str
+    place: _Place
+    is_headline: bool
+
+
+class _Stretch(NamedTuple):
+    """The lines between two dives, and the highest sum of a window over them."""
+
+    lines: list[_Text]
+    peak: int
+
+    @property
+    def has_headline(self) -> bool:
+        return any(line.is_headline for line in self.lines)
+
+    @property
+    def place(self) -> _Place:
+        return max(self.lines, key=lambda line: (not line.is_headline, len(line.content))).place
 
 
 def extract_text(pages: DataFrame, window: int = WINDOW, surge: int = SURGE) -> DataFrame:
@@ -50,62 +80,72 @@ def extract_text(pages: DataFrame, window: int = WINDOW, surge: int = SURGE) ->
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The lines from each surge, where `window` lines hold `surge` characters, to the next dive.
+    """The lines from the foot of a surge, where `window` lines hold `surge` characters, to the next dive.
 
-    The stretch with the most text is the article; of tied ones the first. Others stay only if they stand in the
-    same kind of place, as the rest of an article does after an advert. Stretches inside a recognisable article
-    go first, and on a sparse page the highest window counts as a surge.
+    The stretch with the most text is the article, even on a page too sparse for a surge. A headline and an `article`
+    or `main` element weigh in its favour, and of tied ones the first wins. Other stretches stay only if they surge in
+    the same place, as the rest of an article does after a row of links.
     """
-    column = _line_column(*strip_markup(page), window)
-    totals = [0, *accumulate(len(line[0]) if line else 0 for line in column)]
-    blocks = [after - before for before, after in zip(totals, totals[window:])]
-    in_stories = [size for size, line in zip(blocks, column) if line and line[1].story]
-    highest = max(in_stories or blocks, default=0)
-    stretches = [list(filter(None, column[start:end])) for start, end in _surges(blocks, min(surge, highest))]
+    stretches = list(_stretches(_line_column(*strip_markup(page), window), window))
     if not stretches:
         return ""
-    article = max(stretches, key=lambda lines: (lines[0][1].story is not None, sum(len(text) for text, _ in lines)))
-    kind = _kind_of_place(article)
-    return "\n".join(text for lines in stretches if _kind_of_place(lines) == kind for text, _ in lines)
+    best = max(stretches, key=_standing)
+    is_same_place = _same_place_as(best)
 
+    def continues(stretch: _Stretch) -> bool:
+        return (stretch.peak >= surge or stretch.has_headline) and any(is_same_place(line.place) for line in stretch.lines)
+
+    return "\n".join(line.content for each in stretches if each is best or continues(each) for line in each.lines)
+
+
+def _stretches(column: Sequence[_Text | None], window: int) -> Iterator[_Stretch]:
+    totals = [0, *accumulate(len(line.content) if line else 0 for line in column)]
+    foot, peak = 0, 0
+    for position, (before, after) in enumerate(zip(totals, totals[window:])):
+        peak = max(peak, after - before)
+        if after == before:
+            if peak:
+                yield _Stretch([line for line in column[foot:position] if line], peak)
+            foot, peak = position, 0
+
+
+def _standing(stretch: _Stretch) -> tuple[bool, int]:
+    place = stretch.place
+    signs = stretch.has_headline, place.article is not None, place.in_main
+    return signs[0] and any(signs[1:]), sum(len(line.content) for line in stretch.lines) * _SIGN_WEIGHT ** sum(signs)
 
-def _surges(blocks: Sequence[int], surge: int) -> Iterator[tuple[int, int]]:
-    """Ranges from the foot of a surge, which may be a heading or a short first line, to the next dive."""
-    foot, surged = 0, False
-    for position, size in enumerate(blocks):
-        if size:
-            surged = surged or size >= surge
-        else:
-            if surged:
-                yield foot, position
-            foot, surged = position, False
 
+def _same_place_as(best: _Stretch) -> Callable[[_Place], bool]:
+    """The same `article` element or box, or the next section: a like box beside one that lacks the headline."""
+    box, article = best.place.box, best.place.article
+    holds_headline = any(line.is_headline and line.place.box is box for line in best.lines)
+    is_section = not holds_headline and bool(box.classes or box.tag == "section")
 
-def _kind_of_place(stretch: Sequence[tuple[str, _Place]]) -> tuple:
-    _, place = max(stretch, key=lambda line: len(line[0]))
-    return (place.story,) if place.story else (place.box.parent, place.box.tag, place.box.classes)
+    def test(other: _Place) -> bool:
+        if article or other.article:
+            return other.article is article
+        is_alike = (other.box.parent, other.box.tag, other.box.classes) == (box.parent, box.tag, box.classes)
+        return other.box is box or is_section and is_alike
 
+    return test
 
-def _line_column(elements: Sequence[Element], lines: Sequence[Line], window: int) -> list[tuple[str, _Place] | None]:
-    """The page as lines, None for a blank one. No dive opens inside a story, and one always does at its edges."""
+
+def _line_column(elements: Sequence[Element], lines: Sequence[Line], window: int) -> list[_Text | None]:
+    """The page as lines, None for a blank one, ending in a dive."""
     places = _places(elements)
-    column, previous, blanks = [], None, 0
+    column, link_rows, furniture_rows = [], 0, 0
     for line in lines:
-        place = places[line.block]
+        place, tag = places[line.block], line.block.tag
         pieces = [(text, places[element].in_link) for text, element in line.pieces if not places[element].in_furniture]
-        text = " ".join("".join(piece for piece, _ in pieces).split())
-        is_prose = place.story and (line.block.tag == "p" or line.block.tag in HEADINGS)
-        if not text or not is_prose and _is_row_of_links(pieces):
-            blanks += 1
-            continue
-        if previous and previous.story is not place.story:
-            blanks = window
-        elif place.story:
-            blanks = 0
-        elif previous and previous.box is not place.box:
-            blanks += _edge_blanks(previous.box, place.box, places)
-        column += [None] * min(blanks, window) + [(text, place)]
-        previous, blanks = place, 0
+        text = _Text(" ".join("".join(piece for piece, _ in pieces).split()), place, tag == "h1")
+        if not text.content:
+            furniture_rows += 1
+        elif _is_row_of_links(pieces) and not (place.article and (tag == "p" or tag in HEADINGS)):
+            link_rows += 1
+        else:
+            blanks = _blanks_between(column[-1], text, link_rows, furniture_rows, places) if column else 0
+            column += [*[None] * min(blanks, window), text]
+            link_rows = furniture_rows = 0
     return column + [None] * window
 
 
@@ -115,59 +155,60 @@ def _is_row_of_links(pieces: Sequence[tuple[str, bool]]) -> bool:
     return linked > _MOSTLY_LINKS * (linked + plain)
 
 
-def _edge_blanks(left: Element, entered: Element, places: dict[Element, _Place]) -> int:
-    """Two blank lines for leaving or entering a layout element, or one if it only wraps a paragraph."""
-    crossed = [box for box, other in ((left, entered), (entered, left)) if other.parent is None or places[other.parent].box is not box]
-    return sum(min(box.n_lines, 2) for box in crossed)
+def _blanks_between(
+    above: _Text, below: _Text, link_rows: int, furniture_rows: int, places: Mapping[Element, _Place]
+) -> float:
+    """A headline starts afresh and clings to what follows. No dive opens inside an `article`, and one does at its edges.
+
+    Otherwise, leaving or entering a box leaves two blank lines, or one if the box only wraps a paragraph.
+    """
+    left, entered = above.place.box, below.place.box
+    if below.place.article and below.place.article is above.place.article:
+        return 0
+    if below.is_headline:
+        return math.inf
+    if left is entered and left.parent:
+        return link_rows
+
+    def is_crossed(box: Element, other: Element) -> bool:
+        return box is not other and (other.parent is None or places[other.parent].box is not box)
+
+    if above.is_headline:
+        return link_rows + furniture_rows * is_crossed(left, entered)
+    if below.place.article is not above.place.article:
+        return math.inf
+    edges = [min(box.n_lines, 2) for box, other in ((left, entered), (entered, left)) if is_crossed(box, other)]
+    return link_rows + furniture_rows + sum(edges)
 
 
 def _places(elements: Sequence[Element]) -> dict[Element, _Place]:
-    """Pages do wrap their article in a form or a `sidebar-layout`. If no story is found, such wrappers are opened."""
-    page = elements[0]
-    furniture = {element for element in elements if element.is_furniture}
-    stories = _stories(elements, furniture)
-    if not stories:
-        minor = {element for element in furniture if 2 * element.n_chars <= page.n_chars or element.n_lines < 2}
-        if stories := _stories(elements, minor, need_headline=True):
-            furniture = minor
-
-    places = {page: _Place(page)}
-    for element in elements[1:]:
-        place = places[element.parent]
-        if not place.in_furniture and (element.tag in LAYOUT or element.tag == "a" or element in furniture):
-            place = replace(
-                place,
-                box=element if element.tag in LAYOUT else place.box,
-                in_furniture=element in furniture,
-                in_link=place.in_link or element.tag == "a" and element.n_lines < 3,
-                story=element if element in stories else place.story,
-            )
-        places[element] = place
+    """Pages do wrap their article in a form or a `sidebar-layout`. If that hides every headline, they are opened."""
+    page, landmarks = elements[0], [element for element in elements if element.tag in ("h1", "main")]
+    places = _places_without(elements, set())
+    if landmarks and all(places[element].in_furniture for element in landmarks):
+        around = set(landmarks)
+        for element in reversed(elements[1:]):
+            if element in around:
+                around.add(element.parent)
+        least = min(page.n_chars / 2, _WRAPPER_CHARS)
+        wrappers = {each for each in around if each.n_chars >= least and each.n_lines > 1 and each.tag != "header"}
+        places = _places_without(elements, wrappers)
     return places
 
 
-def _stories(elements: Sequence[Element], furniture: set[Element], need_headline: bool = False) -> set[Element]:
-    """The `article` elements, and for a headline outside any, the smallest layout element with it and much text.
-
-    A story needs a headline or a quarter of the text outside the furniture, so that a teaser is not taken for one.
-    """
-    page, clear = elements[0], {elements[0]: elements[0].n_chars}
+def _places_without(elements: Sequence[Element], wrappers: set[Element]) -> dict[Element, _Place]:
+    places = {elements[0]: _Place(elements[0])}
     for element in elements[1:]:
-        if element.parent in clear and element not in furniture:
-            clear[element] = element.n_chars
-    for element in reversed(elements[1:]):
-        if element.parent in clear:
-            clear[element.parent] -= element.n_chars - clear.get(element, 0)
-
-    stories, headlined = set(), set()
-    for element in reversed(clear):
-        has_headline = element.tag == "h1" or element in headlined
-        is_large = 4 * clear[element] >= clear[page] > 0
-        if element.tag == "article" and (has_headline or is_large and not need_headline):
-            stories.add(element)
-        elif has_headline and is_large and element.tag in LAYOUT and element.n_lines > 1:
-            stories.add(element)
-        elif has_headline:
-            headlined.add(element.parent)
-    articles = {story for story in stories if story.tag == "article"}
-    return articles or stories
+        outer, tag = places[element.parent], element.tag
+        is_furniture = element.is_furniture and element not in wrappers
+        if outer.in_furniture or not (is_furniture or tag in LAYOUT or tag == "a"):
+            places[element] = outer
+        else:
+            places[element] = _Place(
+                element if tag in LAYOUT else outer.box,
+                element if tag == "article" else outer.article,
+                outer.in_main or tag == "main",
+                is_furniture,
+                outer.in_link or tag == "a" and element.n_lines < 3,
+            )
+    return places
