@@ -93,7 +93,8 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     is_same_place = _same_place_as(best)
 
     def continues(stretch: _Stretch) -> bool:
-        return (stretch.peak >= surge or stretch.has_headline) and any(is_same_place(line.place) for line in stretch.lines)
+        stands_out = stretch.peak >= surge or stretch.has_headline
+        return stands_out and any(is_same_place(line.place) for line in stretch.lines)
 
     return "\n".join(line.content for each in stretches if each is best or continues(each) for line in each.lines)
 
@@ -158,7 +159,7 @@ def _is_row_of_links(pieces: Sequence[tuple[str, bool]]) -> bool:
 def _blanks_between(
     above: _Text, below: _Text, link_rows: int, furniture_rows: int, places: Mapping[Element, _Place]
 ) -> float:
-    """A headline starts afresh and clings to what follows. No dive opens inside an `article`, and one does at its edges.
+    """A headline starts afresh and clings to what follows. An `article` has a dive at its edges and none inside.
 
     Otherwise, leaving or entering a box leaves two blank lines, or one if the box only wraps a paragraph.
     """

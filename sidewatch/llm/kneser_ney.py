@@ -33,7 +33,7 @@ class _Table:
 
 @dataclass(frozen=True, eq=False)
 class CharacterModel:
-    """For each order from 1 up, the discounted probabilities of its grams and the weights that its contexts pass down."""
+    """For each order from 1 up, the discounted probabilities of its grams and the weights its contexts pass down."""
 
     grams: Sequence[_Table]
     contexts: Sequence[_Table]

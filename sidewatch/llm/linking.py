@@ -38,7 +38,8 @@ def group_similar(sets: Ragged, labels: np.ndarray, threshold: Fraction) -> np.n
             tested, untested, probes = untested[:probes], untested[probes:], probes * _PROBE_GROWTH
             others = shared.take(tested)
             overlaps = others.sums(present[others.values], np.int32)
-            forest.unite(np.append(tested[overlaps >= least_overlap(sizes[tested], sizes[current], threshold)], current))
+            similar = tested[overlaps >= least_overlap(sizes[tested], sizes[current], threshold)]
+            forest.unite(np.append(similar, current))
         present[shared[current]] = False
     return forest.roots(np.arange(len(sets)))
 

@@ -34,6 +34,7 @@ from sidewatch.sources.scratch import materialize
 
 # What a node adds to a tile beside its shingles. It bounds the number of tiny texts in one.
 _NODE_WEIGHT = 256
+_SKETCH = "n_shingles bigint, digest struct<low bigint, high bigint>, buckets array<bigint>"
 _SKETCH_SLICE = 2**21
 
 
@@ -126,7 +127,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     texts = docs.select(document_key(), "text")
-    schema = f"key {texts.dtypes[0][1]}, n_shingles bigint, digest struct<low bigint, high bigint>, buckets array<bigint>"
+    schema = f"key {texts.dtypes[0][1]}, {_SKETCH}"
     sketches = map_slices(texts, sketch, schema, _SKETCH_SLICE)
     return materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
@@ -192,7 +193,8 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
     labels = labelled.groupBy("bucket", "label").count()
     commonest = F.max(F.struct("count", "label")).label
     mixed = labels.groupBy("bucket").agg(commonest.alias("pool"), F.count("*").alias("n_labels")).where("n_labels > 1")
-    return lookup(labelled, materialize(mixed, "buckets"), ["bucket"], "inner").select("pool", "node", "label").distinct()
+    pooled = lookup(labelled, materialize(mixed, "buckets"), ["bucket"], "inner")
+    return pooled.select("pool", "node", "label").distinct()
 
 
 def _hopeful(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

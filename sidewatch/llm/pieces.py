@@ -91,7 +91,8 @@ class PieceModel:
     def _viterbi(self, chunks: Ragged) -> Ragged:
         """Search all chunks side by side, a byte position at a time. Of tied splits, the longer last piece wins."""
         starts, ends, ids, scores = self._lattice(chunks)
-        depths = (starts - chunks.offsets[chunks.owners[starts]]).astype(np.min_scalar_type(chunks.lengths.max(initial=0)))
+        narrowest = np.min_scalar_type(chunks.lengths.max(initial=0))
+        depths = (starts - chunks.offsets[chunks.owners[starts]]).astype(narrowest)
         by_depth = np.argsort(depths, kind="stable")
         bounds = np.flatnonzero(np.diff(depths[by_depth].astype(np.int64), prepend=-1, append=-1))
 

@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in a corpus: a folder with one Parquet table, `<name>.parquet`, per input."""
+"""Each operator applied to its whole table in a corpus: a folder with one `<name>.parquet` per input."""
 
 from __future__ import annotations
 

@@ -41,7 +41,7 @@ class RepairCosts:
 
 
 class Edit(NamedTuple):
-    """What becomes of a turn: the roles of empty messages before it, its role, and whether it joins the last message."""
+    """What becomes of a turn: the roles of empty messages before it, its role, and whether it joins the last one."""
 
     cost: float
     inserted: tuple[str, ...]
@@ -76,7 +76,9 @@ def ending(state: str) -> tuple[str, ...]:
     return () if state == FINAL else (*_fillers(state, FINAL), FINAL)
 
 
-def _search(roles: Sequence[str | None], entry: str, costs: RepairCosts) -> tuple[dict[str, float], list[dict[str, str]]]:
+def _search(
+    roles: Sequence[str | None], entry: str, costs: RepairCosts
+) -> tuple[dict[str, float], list[dict[str, str]]]:
     """The final cost of each state, and per turn the state that each was best reached from; of tied ones the first."""
     totals, origins = {state: 0 if state == entry else math.inf for state in STATES}, []
     for role in roles:

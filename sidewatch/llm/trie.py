@@ -15,7 +15,7 @@ _ROOT, _NONE = 0, -1
 
 @dataclass(frozen=True, eq=False)
 class DoubleArrayTrie:
-    """State `s` goes on with byte `b` to `t = base[s] + b` if `check[t] == s`. `value[t]` is that of the key ending there."""
+    """State `s` goes on with byte `b` to `t = base[s] + b` if `check[t] == s`. A key ending there has `value[t]`."""
 
     base: np.ndarray
     check: np.ndarray
@@ -53,7 +53,7 @@ class DoubleArrayTrie:
         return cls(dense(bases, 0), dense(parents, _NONE), dense(ends, _NONE))
 
     def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, where in `data` keys of it start, and their values. `room` is the most that fits at a start."""
+        """For each length, where in `data` keys of it start, and their values. `room` is what fits at each start."""
         starts = np.flatnonzero(room)
         states, length = np.full(len(starts), _ROOT), 0
         while len(starts):

@@ -83,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each distinct rule with the one of its tokens that has the fewest `postings`; of equally rare ones the longest."""
+    """Each distinct rule with its token that has the fewest `postings`; of equally rare ones the longest."""
     choices = materialize(rules.withColumn("token", F.explode("tokens")).drop("tokens"), "rules")
     named = lookup(postings, materialize(choices.select("token").distinct(), "rules"), ["token"], "left_semi")
     counted = lookup(choices, materialize(named.groupBy("token").count(), "rules"), ["token"])

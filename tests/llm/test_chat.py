@@ -69,7 +69,8 @@ def test_each_kind_of_repair_and_odd_rows(spark):
         2: ([(0, "assistant", "a"), (1, "user", None)], "[user:][assistant:a][user:][assistant:]", (0, 0, 2)),
         3: ([(0, "user", "a"), (1, "system", "b")], "[user:a][assistant:b]", (0, 1, 0)),
         4: ([(None, "?", "b"), (5, None, "a"), (5, None, "a")], "[user:a][assistant:b]", (0, 2, 0)),
-        5: ([(0, "user", "b"), (0, "user", "a"), (1, "bot", long_text)], f"[user:a+b][assistant:{long_text}]", (1, 0, 0)),
+        5: ([(0, "user", "b"), (0, "user", "a"), (1, "ai", "c")], "[user:a+b][assistant:c]", (1, 0, 0)),
+        6: ([(0, "user", ""), (1, "bot", long_text)], f"[user:][assistant:{long_text}]", (0, 0, 0)),
         None: ([(None, None, None)], "[user:][assistant:]", (0, 1, 1)),
     }
     turns = with_clashes(frame(spark, TURN, [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat[0]]))

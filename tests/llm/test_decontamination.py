@@ -43,7 +43,8 @@ def assert_exact(spark, docs: list[tuple], items: list[tuple], window: int = 13,
     for row in result:
         assert all(one["end"] < other["start"] for one, other in zip(row["spans"], row["spans"][1:]))
         row["spans"] = [word for span in row["spans"] for word in range(span["start"], span["end"])]
-    assert sorted((tuple(row.values()) for row in result), key=repr) == sorted(brute_force(docs, items, window), key=repr)
+    found = [tuple(row.values()) for row in result]
+    assert sorted(found, key=repr) == sorted(brute_force(docs, items, window), key=repr)
 
 
 def test_every_window_has_a_fingerprint_and_few_words_are_one():

@@ -50,6 +50,7 @@ PAGES = {
     "broken": f"""<script>var t = "</p><p>{OTHER}";</script><!-- <p>{OTHER}</p> --></div></b><nav>{LINKS}</nav>
         <ARTICLE><h1>Title</h1><p><b>{ONE}<br><p title="a > b">Sh<i>or</i>t.<p>{TWO}<p>{THREE}<p>End.<footer>{OTHER}""",
 }
+HOSTILE = ["<div>x", "<b>x</i>", "<a href='", "<!--", "<script ", "<", "&#" + "9" * 5000, "<p =", "<h1>x"]
 
 
 @pytest.mark.parametrize("layout", PAGES)
@@ -83,7 +84,7 @@ def test_any_escaped_paragraphs_come_back(paragraphs):
     assert main_text(page) == "\n".join(["Title", *paragraphs])
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<a href='", "<!--", "<script ", "<", "&#" + "9" * 5000, "<p =", "<h1>x"])
+@pytest.mark.parametrize("unit", HOSTILE, ids=lambda unit: unit[:10])
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     main_text(unit * (300_000 // len(unit)))

@@ -65,7 +65,8 @@ def test_the_gradient_matches_finite_differences():
     gradient = network.gradient(*masked_examples(texts, 1.0, random))
     for _ in range(5):
         step = random.normal(0, 1e-6, len(gradient))
-        ahead, behind = (WindowNetwork(network.weights + sign * step).log_probabilities(texts).mean() for sign in (1, -1))
+        moved = (WindowNetwork(network.weights + sign * step) for sign in (1, -1))
+        ahead, behind = (each.log_probabilities(texts).mean() for each in moved)
         assert (behind - ahead) / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 

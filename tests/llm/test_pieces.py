@@ -59,7 +59,10 @@ def test_the_trie_finds_every_key_at_every_position(keys, text):
     matches = trie.matches(np.frombuffer(data, np.uint8), np.arange(len(data), 0, -1))
     found = {(start, length, no) for length, starts, values in matches for start, no in zip(starts, values)}
     assert found == {
-        (start, len(key), no) for no, key in enumerate(keys) for start in range(len(data)) if data.startswith(key, start)
+        (start, len(key), no)
+        for no, key in enumerate(keys)
+        for start in range(len(data))
+        if data.startswith(key, start)
     }
 
 

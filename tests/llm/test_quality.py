@@ -33,7 +33,8 @@ def test_counts_and_base_rules(spark):
     texts += [" ".join(numbered[:size] + numbered[:15]) for size in (44, 45)]
     texts += ["".join(random.choices(["a", "B", "é#", " ", " ", "\n", "\t"], k=400)) for _ in range(30)]
     assessed = assess_quality(documents(spark, enumerate(texts)))
-    assert_rows(assessed.select("doc_id", *COUNTS, "base_failed"), [(no, *counted(text or "")) for no, text in enumerate(texts)])
+    expected = [(no, *counted(text or "")) for no, text in enumerate(texts)]
+    assert_rows(assessed.select("doc_id", *COUNTS, "base_failed"), expected)
     assert assessed.where("kept IS NULL OR base_failed AND kept OR base_failed != (distance IS NULL)").isEmpty()
     assert not re.search("Python|Pandas|Arrow|Exchange hashpartitioning", plan_of(assessed))
 

@@ -39,7 +39,8 @@ def test_every_document_decodes_from_its_pieces(spark, small_snapshot):
 
 def test_held_out_languages_are_right_and_their_labels_are_never_read(spark, medium_snapshot, tmp_path):
     docs = load_table(spark, medium_snapshot, "documents")
-    truth = {doc_id: lang for doc_id, lang in tuples(docs.select("doc_id", "lang")) if zlib.crc32(b"%d" % doc_id) % 4 == 2}
+    labels = tuples(docs.select("doc_id", "lang"))
+    truth = {doc_id: lang for doc_id, lang in labels if zlib.crc32(b"%d" % doc_id) % 4 == 2}
     hidden = docs.withColumn("lang", F.when(F.col("doc_id").isin(*truth), "secret").otherwise(F.col("lang")))
     hidden.write.parquet(f"{tmp_path}/documents.parquet")
     held_out = records(queries.document_languages(spark, str(tmp_path)).where("held_out"))
@@ -58,13 +59,15 @@ def test_page_texts_are_the_blocks_of_their_article_element(spark, medium_snapsh
 
 
 def test_documents_labelled_good_are_more_predictable(spark, medium_snapshot):
-    scored = queries.document_likelihoods(spark, medium_snapshot).join(load_table(spark, medium_snapshot, "labels"), "doc_id")
+    labels = load_table(spark, medium_snapshot, "labels")
+    scored = queries.document_likelihoods(spark, medium_snapshot).join(labels, "doc_id")
     typical = dict(tuples(scored.groupBy("quality").agg(F.avg(F.log("pseudo_perplexity")))))
     assert typical[1] < typical[0]
 
 
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, medium_snapshot):
-    judged = queries.quality_verdicts(spark, medium_snapshot).join(load_table(spark, medium_snapshot, "labels"), "doc_id")
+    labels = load_table(spark, medium_snapshot, "labels")
+    judged = queries.quality_verdicts(spark, medium_snapshot).join(labels, "doc_id")
     kept = dict(tuples(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] > 0.99 and kept[0] < 0.05
 

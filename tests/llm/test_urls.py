@@ -37,8 +37,10 @@ def brute_force(url: str, sites: list[tuple], patterns: list[tuple]) -> tuple:
         for site, prefix, verdict in sites
         if f".{host}".endswith(f".{site}") and path.startswith(prefix)
     ]
-    fitting += [(verdict == "allow", rule, "pattern", verdict) for rule, verdict in patterns if fits(rule, host + path + query)]
-    best = max(fitting, key=lambda fit: (fit[0], len(fit[1]), fit[3] == "block", fit[1]), default=(0, None, None, "allow"))
+    address = host + path + query
+    fitting += [(verdict == "allow", rule, "pattern", verdict) for rule, verdict in patterns if fits(rule, address)]
+    fitting.sort(key=lambda fit: (fit[0], len(fit[1]), fit[3] == "block", fit[1]))
+    best = fitting[-1] if fitting else (0, None, None, "allow")
     return url, host, path, *best[1:]
 
 
@@ -47,7 +49,8 @@ def test_random_rules_on_random_urls(spark):
     random = Random(1)
 
     def glued(glue: str, most: int) -> str:
-        parts = [random.choice(["a", "b", "ab", "B", "c1"]) + random.choice(glue) for _ in range(random.randint(1, most))]
+        tokens = random.choices(["a", "b", "ab", "B", "c1"], k=random.randint(1, most))
+        parts = [token + random.choice(glue) for token in tokens]
         return "".join(parts)[:-1]
 
     def verdict() -> str:
@@ -57,14 +60,16 @@ def test_random_rules_on_random_urls(spark):
     sites = [(glued(".", 3).lower(), f"/{glued('/', 2)}"[: random.randint(0, 6)], verdict()) for _ in range(25)]
     starts, ends = ["", "|", "||", "/", "^"], ["", "|", "^", "/"]
     patterns = [(random.choice(starts) + "ab" + glued("/.*^=", 3) + random.choice(ends), verdict()) for _ in range(30)]
-    patterns += [(random.choice(starts) + "b" + random.choice("/.*^") + glued("/*^", 2) + random.choice(ends), verdict()) for _ in range(40)]
+    bodies = ["b" + random.choice("/.*^") + glued("/*^", 2) for _ in range(40)]
+    patterns += [(random.choice(starts) + body + random.choice(ends), verdict()) for body in bodies]
     expected = [brute_force(url, sites, patterns) for url in urls + urls[:1] * 200]
     assert len({row[3] for row in expected}) > 25
     assert_rows(judge_urls(pages_of(spark, urls + urls[:1] * 200), rules_of(spark, sites, patterns)), expected)
 
 
 def test_hosts_paths_and_odd_rows(spark):
-    sites = [("org", "/", "allow"), ("Example.org", "/en/1", "block"), ("x.net", None, "block"), ("y.net", "/a?b", "block")]
+    sites = [("org", "/", "allow"), ("Example.org", "/en/1", "block")]
+    sites += [("x.net", None, "block"), ("y.net", "/a?b", "block")]
     sites += [("tie.com", "/", "allow"), ("tie.com", "/", "block"), (None, "/", "block"), ("net", "/", None)]
     cases = {
         "HTTP://M.EXAMPLE.ORG/en/17?x#y": ("m.example.org", "/en/17", "example.org/en/1", "site", "block"),
