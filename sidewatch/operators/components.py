@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.operators.joins import lookup
-from sidewatch.sources.scratch import materialize
+from sidewatch.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges), "components"))
-        edges = materialize(_contract(edges, merges[-1]), "components")
+        previous, edges = edges, materialize(_contract(edges, merges[-1]), "components")
+        if len(merges) > 1:
+            release(previous)
 
     components = merges.pop()
     for earlier in reversed(merges):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,18 @@ def find_hot_keys(facts: DataFrame, *key_lists: Sequence[str]) -> list[int]:
     return [row.key for row in hottest.take(HOT_KEYS_MAX * len(key_lists))]
 
 
+def origin_of(scan: DataFrame) -> Column:
+    """A number for the piece of a file that each row was read from, or else for its partition.
+
+    Spark moves no filter past a partition number, whereas the place in a file is a value like any other.
+    """
+    try:
+        metadata = scan.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.hash(metadata.file_path, metadata.file_block_start)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -35,13 +48,15 @@ def lookup(
     *,
     typical: DataFrame | None = None,
     hot_keys: Sequence[int] | None = None,
+    origin: str | None = None,
 ) -> DataFrame:
     """Join `facts` to `table` without sending all rows of a popular key to one task.
 
     A table of checked size is broadcast. Otherwise the facts of each hot key, null included,
     are dealt over all shuffle partitions and the table's rows for that key are copied to each.
     Facts are dealt by the partition they come from, which also separates identical rows and
-    gives the same answer when a lost task is run again.
+    gives the same answer when a lost task is run again. To let later filters reach the scans,
+    name a column with their `origin_of` as `origin`, and they are dealt by that.
 
     `how` is left, inner, left_semi or left_anti. The keys must have the same types on both sides.
     Finding the hot keys takes a pass over `facts`. If that is costly, give a cheaper `typical` table
@@ -55,7 +70,7 @@ def lookup(
         return facts.join(table, list(keys), how)
 
     ways = F.when(_key_hash(keys).isin(*hot_keys), shuffle_partitions(facts)).otherwise(1)
-    dealt = facts.withColumn(_SALT, F.spark_partition_id() % ways)
+    dealt = facts.withColumn(_SALT, F.pmod(F.col(origin) if origin else F.spark_partition_id(), ways))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 

@@ -1,14 +1,10 @@
-"""Decisions that depend on how large a table is. They use the planner's estimate and start no job."""
+"""Decisions that depend on how large a table is. They use the planner's estimate and scan nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark gives a scan task at least 4 MiB, though far fewer compressed bytes can keep a core busy.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_CORE = 512 * 2**10
-
 TYPICAL_BYTES = 256 * 2**30
 
 
@@ -28,13 +24,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def some_files(scan: DataFrame, about_bytes: int = TYPICAL_BYTES) -> DataFrame:
-    """A random choice of a plain scan's files, for statistics. Unlike with `sample`, the others are never opened."""
+    """A random choice of a scan's files, at least one, for statistics. Unlike with `sample`, no others are opened."""
     one_in = estimated_bytes(scan) // about_bytes
-    return scan.where(F.pmod(F.xxhash64("_metadata.file_name"), F.lit(one_in)) == 0) if one_in > 1 else scan
-
-
-def spread_if_small(scan: DataFrame) -> DataFrame:
-    """Deal out a file too small to occupy half of the cores, ahead of costly work. Large tables are left alone."""
-    size = estimated_bytes(scan)
-    tasks = min(size // _WORTH_A_CORE, scan.sparkSession.sparkContext.defaultParallelism)
-    return scan.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else scan
+    if one_in < 2:
+        return scan
+    lot = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(one_in))
+    first = scan.select(lot).first()
+    return scan.where(lot == first[0]) if first else scan

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from sidewatch import schemas
 from sidewatch.functions import scoring
-from sidewatch.operators.joins import find_hot_keys, lookup
+from sidewatch.operators.joins import find_hot_keys, lookup, origin_of
 from sidewatch.operators.sizing import fits_broadcast
 from sidewatch.rules import DEFAULT_RULES, Rules
+from sidewatch.sources.bronze import Inputs
+from sidewatch.sources.scratch import materialize
 from sidewatch.sources.snapshot import load_inputs
 
+_ORIGIN = "_origin"
+
 
 def score_reports(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add `symptom_score`, `outcome_score` and their sum, `severity_score`."""
@@ -55,8 +59,10 @@ def hot_ids(reports: DataFrame, *tables: DataFrame) -> list[int]:
 
 def join_by_ids(reports: DataFrame, per_patient: DataFrame, per_drug: DataFrame, hot: Sequence[int]) -> DataFrame:
     """Left-join reports to one table by `patient_id` and to another by `drug_id`."""
-    with_patient = lookup(reports, per_patient, ["patient_id"], hot_keys=hot)
-    return lookup(with_patient, per_drug, ["drug_id"], hot_keys=hot)
+    joined = reports.withColumn(_ORIGIN, origin_of(reports)) if hot else reports
+    for table, key in ((per_patient, "patient_id"), (per_drug, "drug_id")):
+        joined = lookup(joined, table, [key], hot_keys=hot, origin=_ORIGIN)
+    return joined.drop(_ORIGIN)
 
 
 def assess(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,15 +86,28 @@ def enrich(
     """Build silver rows. Further columns of `reports`, such as `received_at`, are kept at the end.
 
     `reports` may be a stream. A stream cannot be sampled for popular ids, so it needs
-    `typical_reports`, a table whose ids are about as unevenly used.
+    `typical_reports`, a table whose ids are about as unevenly used. Patients and drugs are
+    then scored and stored once, rather than in every batch.
     """
     per_patient, per_drug = patient_context(patients, rules), drug_context(drugs, rules)
+    if reports.isStreaming:
+        per_patient, per_drug = materialize(per_patient, "patients"), materialize(per_drug, "drugs")
     hot = hot_ids(reports if typical_reports is None else typical_reports, per_patient, per_drug)
     joined = join_by_ids(score_reports(reports, rules), per_patient, per_drug, hot)
     further = [name for name in reports.columns if name not in schemas.SILVER.names]
     return assess(joined, rules).select(*schemas.SILVER.names, *further)
 
 
+def assess_once(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each report once, assessed as the gravest of its silver rows, so that repeated ids multiply nothing."""
+    reports, patients, drugs = inputs
+    highest = [
+        patients.groupBy("patient_id").agg(F.max(scoring.patient_risk_score(rules)).alias("patient_risk_score")),
+        drugs.groupBy("drug_id").agg(F.max(scoring.drug_risk_score(rules)).alias("drug_risk_score")),
+    ]
+    return assess(join_by_ids(score_reports(reports, rules), *highest, hot_ids(reports, *highest)), rules)
+
+
 def load_silver(spark: SparkSession, snapshot: str) -> DataFrame:
     """A snapshot's silver rows, each with its `received_at`. Only the columns in use get computed."""
     return enrich(*load_inputs(spark, snapshot))

@@ -58,6 +58,8 @@ PATIENT_CHANGE = layout(CHANGE_HEADER, PATIENT)
 DRUG_CHANGE = layout(CHANGE_HEADER, DRUG)
 UPLOAD_LINE = layout(file_name=STRING, line_no=BIGINT, folder=STRING, landed_at=TIMESTAMP, line_text=STRING)
 WEIGHT_PROPOSAL = layout(proposal=STRING, kind=STRING, term=STRING, weight=INT)
+PRESCRIPTION = layout(drug_id=BIGINT, month=DATE, patients_treated=BIGINT)
+SUBMISSION = layout(REPORT, submitted_at=TIMESTAMP)
 
 PATIENT_CONTEXT = layout(
     subset(PATIENT, "age", "gender", "has_diabetes", "has_hypertension", "has_kidney_disease"),

@@ -25,11 +25,13 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str] | None = Non
     """Apply those `settings` that the session leaves open, and return their names.
 
     On a single machine they include one shuffle partition per core. Spark's 200 would mean as many
-    state stores in a stream, and as many files in a sorted table.
+    state stores in a stream, and as many files in a sorted table. Files are also split more finely
+    there, since far less than Spark's 4 MiB of compressed reports keeps a core busy.
     """
     defaults = dict(settings or {})
     if spark.sparkContext.master.startswith("local"):
         defaults.setdefault("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+        defaults.setdefault("spark.sql.files.openCostInBytes", "512k")
     left_open = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in left_open:
         spark.conf.set(name, defaults[name])

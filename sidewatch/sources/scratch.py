@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from sidewatch.sources.tables import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_of_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that all executors can reach. It lasts until the application ends."""
@@ -28,7 +31,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives lost executors, lets later steps read single columns, and
     gives the planner the true size of the rows.
     """
-    return store(rows, files.child(scratch_folder(rows.sparkSession, purpose), "rows"))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    stored = store(rows, files.child(folder, "rows"))
+    _folders_of_tables[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folders_of_tables.pop(table, None):
+            file_system, location = files.resolve(table.sparkSession, folder)
+            file_system.delete(location, True)
+
+
+def keep_in_order(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` when they are first used. Unlike a table that is read back, they stay sorted."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint(eager=False)
 
 
 def _shared_root(spark: SparkSession) -> str:

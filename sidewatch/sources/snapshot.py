@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch import schemas
-from sidewatch.operators.sizing import spread_if_small
 from sidewatch.sources import files
 from sidewatch.sources.bronze import Inputs
 
@@ -24,6 +23,8 @@ TABLES = {
     "patient_changes": schemas.PATIENT_CHANGE,
     "drug_changes": schemas.DRUG_CHANGE,
     "weight_proposals": schemas.WEIGHT_PROPOSAL,
+    "prescriptions": schemas.PRESCRIPTION,
+    "submissions": schemas.SUBMISSION,
 }
 
 
@@ -39,10 +40,9 @@ def load_reports(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def load_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
     """The raw uploaded lines, ready to be parsed."""
-    return spread_if_small(load_table(spark, snapshot, "upload_lines"))
+    return load_table(spark, snapshot, "upload_lines")
 
 
 def load_inputs(spark: SparkSession, snapshot: str) -> Inputs:
     """The reports, patients and drugs, ready to be scored."""
-    reports, patients, drugs = (load_table(spark, snapshot, name) for name in schemas.BRONZE)
-    return Inputs(spread_if_small(reports), patients, drugs)
+    return Inputs(*(load_table(spark, snapshot, name) for name in schemas.BRONZE))

@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from sidewatch.analytics import dashboards
 from sidewatch.cli import snapshot_queries
+from sidewatch.functions.dates import received_before
+from sidewatch.plans.silver import load_silver
+from sidewatch.sources.snapshot import MID_YEAR
 from tests.support import plan_of
 
 QUERIES = snapshot_queries()
@@ -53,3 +57,19 @@ def test_salted_joins_still_read_only_the_columns_in_use(spark, small_snapshot):
 @pytest.mark.parametrize("name", ["investigation_case_series", "signal_onset", "review_sample"])
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, small_snapshot, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, small_snapshot)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_filters_reach_the_scans_through_salted_joins(spark, small_snapshot, monkeypatch):
+    monkeypatch.setattr(dashboards, "materialize", lambda rows, _: rows)
+    plan = plan_of(load_silver(spark, small_snapshot).where(received_before(MID_YEAR)).where("age >= 65"))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    assert "_salt" in plan and "Join type: Inner" in plan
+    assert "GreaterThanOrEqual(age,65)" in pushed and "LessThan(received_at" in pushed
+    assert "GreaterThanOrEqual(age,65)" in plan_of(dashboards.elderly_high_risk(load_silver(spark, small_snapshot)))
+
+
+def test_the_worklist_is_returned_in_order_without_a_second_sort(spark, small_snapshot):
+    worklist = QUERIES["fda_reportable_events"](spark, small_snapshot)
+    deadlines = [row.reporting_deadline or "" for row in worklist.collect()]
+    assert deadlines == sorted(deadlines) and operators(plan_of(worklist), "Exchange") == 0
