@@ -7,18 +7,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sidewatch.functions.json_lines import parse_object
 from sidewatch.schemas import BRONZE
 from sidewatch.session import in_parallel
 from sidewatch.sources import files
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "lineSep": "\n",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "recursiveFileLookup": "true",
-}
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class Inputs(NamedTuple):
@@ -47,7 +45,19 @@ def read_bronze_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     folder = bronze_folder(root, name)
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The bronze folder {folder} does not exist")
-    return spark.read.schema(BRONZE[name]).options(**JSON_OPTIONS).json(folder)
+    return parse_lines(spark.read.options(**LINE_OPTIONS).text(folder), BRONZE[name])
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The records in a table or stream of text lines.
+
+    Spark's parser keeps the first fields of a line that breaks off inside a nested value. Lines with such values,
+    which are rare, must therefore also pass the check that the quarantine applies.
+    """
+    line = F.col("value")
+    is_whole = ~(line.contains("[") | F.substr(line, F.lit(2)).contains("{")) | parse_object(line).isNotNull()
+    record = F.from_json(F.when(is_whole, line), schema, _JSON_OPTIONS)
+    return lines.where(F.btrim(line, F.lit(" \t\r")) != "").select(record.alias("record")).select("record.*")
 
 
 def read_bronze(spark: SparkSession, root: str) -> Inputs:

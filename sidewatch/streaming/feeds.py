@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sidewatch.sources.bronze import JSON_OPTIONS
+from sidewatch.sources.bronze import LINE_OPTIONS, parse_lines
 from sidewatch.sources.scratch import scratch_folder
 from sidewatch.streaming.job import StreamJob
 
@@ -28,12 +29,13 @@ class Feed:
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows of all files, each once. A report that states no `received_at` gets the time of its file."""
-        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
-        if self.file_format == "json":
-            reader = reader.options(**JSON_OPTIONS)
+        reader = self.spark.readStream
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        rows = reader.load(self.folder)
+        if self.file_format == "json":
+            rows = parse_lines(reader.options(**LINE_OPTIONS).text(self.folder), self.schema)
+        else:
+            rows = reader.load(self.folder, self.file_format, self.schema)
         if "received_at" not in self.schema.names:
             return rows
         return rows.withColumn("received_at", F.coalesce("received_at", "_metadata.file_modification_time"))
@@ -57,20 +59,43 @@ def replay(
     This backfills a new job, or shows which alerts a rule would have raised. The job catches up
     after each delivery, stops, and resumes from its checkpoint for the next.
     """
-    spark = history.sparkSession
-    feed = Feed(spark, scratch_folder(spark, "feed"), history.schema, file_format)
-    stream = prepare(feed.stream())
-    for delivery in split_by_time(history, time, deliveries):
-        feed.deliver(delivery)
-        job.start(stream).awaitTermination()
+    return replay_together({time: history}, job, prepare, file_format, deliveries)
+
+
+def replay_together(
+    histories: Mapping[str, DataFrame],
+    job: StreamJob,
+    combine: Callable[..., DataFrame],
+    file_format: str = "parquet",
+    deliveries: int = 3,
+) -> DataFrame:
+    """The same for tables that advance together, each under the name of its time. `combine` gets a stream of each."""
+    feeds = {
+        time: Feed(job.spark, scratch_folder(job.spark, "feed"), history.schema, file_format)
+        for time, history in histories.items()
+    }
+    stream = combine(*[feed.stream() for feed in feeds.values()])
+    times = reduce(DataFrame.union, [history.select(time) for time, history in histories.items()])
+    cuts = _cuts(times.toDF("time"), "time", deliveries)
+    for parts in zip(*[_between(history, time, cuts) for time, history in histories.items()]):
+        for feed, part in zip(feeds.values(), parts):
+            feed.deliver(part)
+        job.run(stream)
     return job.read()
 
 
 def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     """Up to `parts` consecutive slices of similar size. Rows with the same `time` stay together."""
+    return _between(rows, time, _cuts(rows, time, parts))
+
+
+def _cuts(rows: DataFrame, time: str, parts: int) -> list[Column]:
     fractions = [part / parts for part in range(1, parts)]
     cuts = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()[0] if fractions else None
-    instants = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts or []))]
+    return [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts or []))]
+
+
+def _between(rows: DataFrame, time: str, instants: list[Column]) -> list[DataFrame]:
     slices = []
     for start, end in pairwise([None, *instants, None]):
         from_start = rows if start is None else rows.where(F.col(time) >= start)

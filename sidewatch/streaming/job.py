@@ -20,6 +20,12 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_WATCH_SECONDS = 5
+
+
+class RowsTooLate(RuntimeError):
+    """A job left out rows that came after their window had closed. Its batches are committed, so it can go on."""
+
 
 class StreamJob(ABC):
     """A streaming query together with the table that it maintains."""
@@ -41,6 +47,16 @@ class StreamJob(ABC):
             for name in applied:
                 self.spark.conf.unset(name)
 
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Start the job and wait for it. If it drops rows for being late, stop it and raise."""
+        query, finished = self.start(stream, every), False
+        while not finished:
+            finished = query.awaitTermination(_WATCH_SECONDS)
+            for batch in query.recentProgress:
+                if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    query.stop()
+                    raise RowsTooLate(f"Batch {batch.batchId} of {self.path} had rows beyond the allowed lateness")
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""

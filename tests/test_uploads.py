@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sidewatch import schemas
+from sidewatch.functions.json_lines import parse_object
 from sidewatch.quality.uploads import UploadStore, file_audit, schema_drift
 from sidewatch.sources.bronze import add_uploads, read_bronze_table
 from tests.support import assert_rows, at, frame
@@ -69,3 +70,18 @@ def test_only_the_same_lines_in_the_same_order_make_a_copy(spark):
     files = {"a": ["x", "y"], "b": ["x", "y"], "turned": ["y", "x"], "recut": ["xy", ""], "padded": ["x", "y "]}
     copies = file_audit(lines_of(spark, files)).select("file_name", "copy_of").dropna()
     assert_rows(copies, [("b", "a")])
+
+
+@pytest.mark.parametrize("folder", schemas.BRONZE)
+def test_a_line_cut_off_anywhere_is_a_row_of_nulls_and_malformed(spark, tmp_path, folder):
+    start = '{"patient_id": 1, "drug_id": 7, "outcome": "death", "age": "old", "approval_year": 1999'
+    nested = '{"a": [1, {"b": "}"}], "c": {}}'
+    rest = f'"symptoms": {nested}, "gender": {nested}, "drug_name": [{nested}], "x": {nested}'
+    whole = [start + "}", f" {start}, {rest}}}"]
+    cut = [line[:end] for line in whole for end in range(2, len(line))]
+    lines = frame(spark, schemas.UPLOAD_LINE, [{"folder": folder, "line_text": line} for line in cut + whole])
+    add_uploads(lines, str(tmp_path), [folder])
+    read = read_bronze_table(spark, str(tmp_path), folder)
+    assert (read.count(), read.dropna(how="all").count()) == (len(cut + whole), len(whole))
+    assert read.dropna(subset=read.columns[0]).count() == len(whole)
+    assert lines.where(parse_object(lines.line_text).isNull()).count() == len(cut)
