@@ -6,16 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.operators.tokens import commonest_tokens, slots_in, with_probabilities
+from sidewatch.operators.tokens import with_probabilities
 from sidewatch.sources.scratch import materialize
 
-MAX_TOKENS = 4_096
-MIN_TOKEN_ROWS = 5
-MAX_ITERATIONS = 30
+SLOTS = 2**15
+MAX_ITERATIONS = 50
 
 # The precision of a normal prior on each coefficient. It steadies small samples and fades in large ones.
 PRIOR_PRECISION = 8.0
@@ -23,35 +22,37 @@ PRIOR_PRECISION = 8.0
 
 @dataclass(frozen=True, eq=False)
 class TokenClassifier:
-    """A fitted model: a `bias` per class, and `weights` per class and token of the `vocabulary`."""
+    """A fitted model: a `bias` per class, and `weights` per class and slot. Every token hashes to a slot."""
 
-    vocabulary: list[str]
     bias: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: int) -> TokenClassifier:
+    def fit(cls, examples: DataFrame, classes: int, slots: int = SLOTS) -> TokenClassifier:
         """Learn the `label`, from 0 to `classes` - 1, from `tokens`. Equal examples become one weighted row.
 
         If there is nothing to tell apart, the model predicts how common each label was.
         """
         distinct = materialize(examples.groupBy("tokens", "label").agg(F.count("*").alias("weight")), "examples")
         totals = dict(distinct.groupBy("label").agg(F.sum("weight")).collect())
-        vocabulary = commonest_tokens(distinct, "tokens", "weight", MAX_TOKENS, MIN_TOKEN_ROWS)
-        if len(totals) < 2 or not vocabulary:
-            return cls([], np.log([totals.get(label, 0) + 1 for label in range(classes)]), np.zeros((classes, 0)))
+        if len(totals) < 2:
+            return cls(np.log([totals.get(label, 0) + 1 for label in range(classes)]), np.zeros((classes, 1)))
 
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
         model = LogisticRegression(
             family="multinomial",
             weightCol="weight",
             regParam=PRIOR_PRECISION / sum(totals.values()),
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=1e-4,
-        ).fit(vectorizer.transform(distinct))
-        return cls(vocabulary, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
+            tol=1e-5,
+        ).fit(_with_features(distinct, slots))
+        return cls(model.interceptVector.toArray(), model.coefficientMatrix.toArray())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities`, an array indexed by label. It may end at the highest label seen in training."""
-        return with_probabilities(rows, slots_in(self.vocabulary, F.col("tokens")), self.bias, self.weights)
+        hashed = _with_features(rows, self.weights.shape[1])
+        return with_probabilities(hashed, F.unwrap_udt("features")["indices"], self.bias, self.weights).drop("features")
+
+
+def _with_features(rows: DataFrame, slots: int) -> DataFrame:
+    return HashingTF(numFeatures=slots, binary=True, inputCol="tokens", outputCol="features").transform(rows)

@@ -13,9 +13,15 @@ from sidewatch.functions.literals import constant
 from sidewatch.functions.text import normalized
 from sidewatch.sources.scratch import materialize
 
-HISTORY_MONTHS = 36
-LEVEL_MONTHS = 18
-MIN_MONTHS_FOR_SEASON = 15
+# Every month counts, and half as much as one that is so many months younger.
+CURVE_HALF_LIFE = 24
+LEVEL_HALF_LIFE = 9
+
+# How large monthly growth and the yearly wave are expected to be, on a log scale. A short history stays near none.
+_USUAL_GROWTH = 0.02
+_USUAL_WAVE = 0.15
+# The share of the weight that a level leaves out at either end.
+_TRIMMED = 0.15
 
 # Months further than this from the fitted curve, on a log scale, count as bursts and weigh less.
 _ORDINARY_DEVIATION = 0.03
@@ -33,24 +39,22 @@ def class_volumes(silver: DataFrame, cutoff: date, horizon: int = 6) -> DataFram
     drug_class = normalized("drug_class").alias("drug_class")
     monthly = materialize(silver.groupBy(drug_class, received_month).count(), "volumes")
 
-    history = monthly.where(month.between(start - HISTORY_MONTHS, start - 1))
-    totals = dict(history.groupBy("month").agg(F.sum("count")).collect())
-    first = max(min(totals, default=start - 1), start - LEVEL_MONTHS)
-    curve = constant(seasonal_curve(totals, np.arange(first, start + horizon)).tolist(), "array<double>")
+    totals = dict(monthly.where(month < start).groupBy("month").agg(F.sum("count")).collect())
+    first = min(totals, default=start - 1)
+    curve = constant(seasonal_curve(totals, np.arange(first, start + horizon), start).tolist(), "array<double>")
+    recency = _recency(np.arange(first, start), start, LEVEL_HALF_LIFE)
 
     def events_in(month_no: Column) -> Column:
         return F.zeroifnull(F.try_element_at("events", month_no))
 
-    known = start - first
-    trim = known // 8
-    ratios = F.transform(F.sequence(F.lit(first), F.lit(start - 1)), lambda each: events_in(each) / curve[each - first])
-    middle = F.slice(F.sort_array(ratios), 1 + trim, known - 2 * trim)
-    level = F.aggregate(middle, F.lit(0.0), lambda total, ratio: total + ratio) / (known - 2 * trim)
+    def weighted_ratio(weight: Column, index: Column) -> Column:
+        return F.struct((events_in(first + index) / curve[index]).alias("value"), weight.alias("weight"))
 
-    in_view = F.when(month.between(first, start + horizon - 1), F.struct("month", "count"))
+    level = _trimmed_mean(F.transform(constant((recency / recency.sum()).tolist(), "array<double>"), weighted_ratio))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "count")))
     return (
         monthly.groupBy("drug_class")
-        .agg(F.map_from_entries(F.collect_list(in_view)).alias("events"), F.min("month").alias("first_seen"))
+        .agg(by_month.alias("events"), F.min("month").alias("first_seen"))
         .where(F.col("first_seen") < start)
         .withColumn("level", level)
         .withColumn("month", F.explode(F.sequence(F.lit(start), F.lit(start + horizon - 1))))
@@ -63,10 +67,10 @@ def class_volumes(silver: DataFrame, cutoff: date, horizon: int = 6) -> DataFram
     )
 
 
-def seasonal_curve(totals: dict[int, int], months: np.ndarray) -> np.ndarray:
-    """The relative volume in `months`, from a robust fit of growth and a yearly wave to events per day.
+def seasonal_curve(totals: dict[int, int], months: np.ndarray, start: int) -> np.ndarray:
+    """The relative volume in `months`, from a robust fit of growth and a yearly wave to events per day before `start`.
 
-    With too short a history to tell season from growth, only the lengths of the months differ.
+    Both are shrunk towards none, the more the less history there is. The lengths of the months always differ.
     """
 
     def days(month_numbers: np.ndarray) -> np.ndarray:
@@ -75,14 +79,31 @@ def seasonal_curve(totals: dict[int, int], months: np.ndarray) -> np.ndarray:
 
     def design(month_numbers: np.ndarray) -> np.ndarray:
         angle = 2 * np.pi * month_numbers / 12
-        return np.column_stack([np.ones(len(angle)), month_numbers - months[0], np.sin(angle), np.cos(angle)])
+        return np.column_stack([np.ones(len(angle)), month_numbers - start, np.sin(angle), np.cos(angle)])
 
-    if len(totals) < MIN_MONTHS_FOR_SEASON:
-        return days(months)
-    seen = np.array(sorted(totals))
-    known, log_rates = design(seen), np.log([totals[month] for month in seen] / days(seen))
-    weights = np.ones(len(seen))
+    seen, counts = np.array(list(totals), int), np.array(list(totals.values()), float)
+    known, log_rates = design(seen), np.log(counts / days(seen))
+    prior = np.diag([0, 1 / _USUAL_GROWTH, 1 / _USUAL_WAVE, 1 / _USUAL_WAVE])
+    trust = weights = np.sqrt(_recency(seen, start, CURVE_HALF_LIFE) / (_ORDINARY_DEVIATION**2 + 1 / counts))
     for _ in range(_REWEIGHTINGS):
-        fit = np.linalg.lstsq(known * weights[:, None], log_rates * weights, rcond=None)[0]
-        weights = np.maximum(np.abs(log_rates - known @ fit) / _ORDINARY_DEVIATION, 1) ** -0.5
-    return np.exp(design(months) @ fit) * days(months)
+        equations, results = np.vstack([known * weights[:, None], prior]), np.append(log_rates * weights, [0] * 4)
+        fit = np.linalg.lstsq(equations, results, rcond=None)[0]
+        weights = trust * np.maximum(np.abs(log_rates - known @ fit) / _ORDINARY_DEVIATION, 1) ** -0.5
+    return np.exp(np.clip(design(months) @ fit, -300, 300)) * days(months)
+
+
+def _recency(months: np.ndarray, start: int, half_life: int) -> np.ndarray:
+    return 0.5 ** ((start - months) / half_life)
+
+
+def _trimmed_mean(entries: Column) -> Column:
+    """Of an array of `value` and `weight`, whose weights add up to 1."""
+
+    def add(so_far: Column, entry: Column) -> Column:
+        passed = so_far.passed + entry.weight
+        within = F.least(passed, F.lit(1 - _TRIMMED)) - F.greatest(so_far.passed, F.lit(_TRIMMED))
+        counted = F.greatest(within, F.lit(0))
+        return F.struct(passed.alias("passed"), (so_far.total + counted * entry.value).alias("total"))
+
+    nothing = F.struct(F.lit(0.0).alias("passed"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.sort_array(entries), nothing, add).total / (1 - 2 * _TRIMMED)

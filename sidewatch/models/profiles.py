@@ -21,6 +21,10 @@ from sidewatch.sources.scratch import materialize
 # A profile from fewer reports is mostly noise.
 MIN_REPORTS = 20
 
+# Clusters have settled when less than this share of the drugs would move.
+SETTLED_SHARE = 0.005
+MAX_MOVES = 30
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -70,13 +74,20 @@ def look_alikes(profiles: Profiles, count: int = 5) -> DataFrame:
 
 
 def families(profiles: Profiles, clusters: int = 8, attempts: int = 3) -> DataFrame:
-    """Split the drugs into at most `clusters` by k-means, keeping the best of several starts.
+    """Split the drugs into at most `clusters` by k-means over all their terms.
 
-    `distance` is the exact distance from a drug's scaled profile to the mean of its cluster.
+    The best of several runs on short vectors is the start. Drugs then move to the nearest mean of the full profiles
+    until hardly any does. `distance` is that from a drug's scaled profile to the mean of its cluster.
     """
+    entries = materialize(profiles.unit_entries(), "families")
     members = materialize(_k_means(profiles.vectors(), clusters, attempts), "families")
-    distances = _distances_to_mean(profiles.unit_entries(), members).withColumnRenamed("id", "drug_id")
-    return profiles.drugs.join(distances, "drug_id").select("drug_id", "report_count", "cluster_id", "distance")
+    for _ in range(MAX_MOVES):
+        placed = materialize(_nearest_means(entries, members), "families")
+        if (placed.agg(F.avg((F.col("nearest") != F.col("cluster_id")).cast("int"))).first()[0] or 0) < SETTLED_SHARE:
+            break
+        members = placed.select("id", F.col("nearest").alias("cluster_id"))
+    named = profiles.drugs.join(placed.withColumnRenamed("id", "drug_id"), "drug_id")
+    return named.select("drug_id", "report_count", "cluster_id", "distance")
 
 
 def _k_means(vectors: DataFrame, clusters: int, attempts: int) -> DataFrame:
@@ -94,23 +105,24 @@ def _k_means(vectors: DataFrame, clusters: int, attempts: int) -> DataFrame:
     return best.transform(points).select("id", "cluster_id")
 
 
-def _distances_to_mean(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """The squared gaps over a member's own features, plus the squares of the mean's remaining ones.
+def _nearest_means(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's `distance` to the mean of its cluster, and the cluster whose mean is `nearest`.
 
-    What is broadcast here has one row per cluster.
+    The means are a table with a row per feature. A squared distance is the squared gaps over a member's own features,
+    plus the squares of the mean's remaining ones.
     """
-    mean = F.col("mean")
-    entries = materialize(lookup(entries, members, ["id"], "inner"), "families")
-    sums = entries.groupBy("cluster_id", "feature").agg(F.sum("weight").alias("total"))
-    sizes = members.groupBy("cluster_id").count()
-    means = sums.join(F.broadcast(sizes), "cluster_id").withColumn("mean", F.col("total") / F.col("count"))
-    means = materialize(means.select("cluster_id", "feature", "mean"), "families")
-
-    whole = means.groupBy("cluster_id").agg(F.sum(mean * mean).alias("whole"))
-    own = (
-        lookup(entries, means, ["cluster_id", "feature"])
-        .groupBy("id", "cluster_id")
-        .agg(F.sum(F.pow(F.col("weight") - mean, 2)).alias("gaps"), F.sum(mean * mean).alias("covered"))
-    )
-    squared = F.col("gaps") + F.greatest(F.col("whole") - F.col("covered"), F.lit(0.0))
-    return own.join(F.broadcast(whole), "cluster_id").select("id", "cluster_id", F.sqrt(squared).alias("distance"))
+    sizes = dict(members.groupBy("cluster_id").count().collect()) or {0: 1}
+    labelled = lookup(entries, members, ["id"], "inner")
+    means = [F.expr(f"sum(if(cluster_id = {no}, weight, 0)) / {size} AS mean_{no}") for no, size in sizes.items()]
+    means = materialize(labelled.groupBy("feature").agg(*means), "families")
+    wholes = means.agg(*[F.expr(f"sum(pow(mean_{no}, 2))") for no in sizes]).first()
+
+    squares = [
+        F.expr(f"sum(pow(weight - mean_{no}, 2)) + greatest({whole or 0}D - sum(pow(mean_{no}, 2)), 0) AS to_{no}")
+        for no, whole in zip(sizes, wholes)
+    ]
+    measured = lookup(labelled, means, ["feature"], typical=entries).groupBy("id", "cluster_id").agg(*squares)
+    own = F.coalesce(*[F.when(F.col("cluster_id") == no, F.col(f"to_{no}")) for no in sizes])
+    options = [F.struct(F.col(f"to_{no}").alias("square"), F.lit(no).alias("no")) for no in sizes]
+    nearest = F.array_min(F.array(*options)).no
+    return measured.select("id", "cluster_id", F.sqrt(own).alias("distance"), nearest.alias("nearest"))

@@ -5,19 +5,26 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.functions.literals import label_at
+from sidewatch.functions.literals import label_at, position_in
 from sidewatch.functions.measures import is_death
 from sidewatch.functions.text import has_terms, term_set
 from sidewatch.operators.itemsets import frequent_itemsets
-from sidewatch.operators.tokens import commonest_tokens, gram_matrices, slots_in, with_probabilities
-from sidewatch.sources.scratch import materialize
+from sidewatch.operators.joins import lookup
+from sidewatch.operators.ranking import top_per_group
+from sidewatch.operators.tokens import commonest_tokens, gram_matrices, with_probabilities, with_softmax
+from sidewatch.sources.scratch import materialize, release
 
-VOCABULARY_SIZE = 256
 NAMING_TERMS = 5
+MAX_REFINEMENTS = 30
 
+# The fit has settled when no syndrome gains or loses this share of the reports.
+_SETTLED = 0.002
+# The mentions that each term is credited with beforehand, so that one seen once is not tied to a syndrome.
+_PRIOR_MENTIONS = 0.5
+_START_SLOTS = 256
 _STARTS = 4
 _ITERATIONS = 200
 _FLOOR = 1e-6
@@ -41,26 +48,33 @@ def frequent_sets(reports: DataFrame, min_reports: int = 5, one_in: int = 1000)
 def syndrome_mix(reports: DataFrame, syndromes: int = 12, seed: int = 0) -> DataFrame:
     """Each drug's `share` of every syndrome, which is named by its `top_symptoms`. A drug's shares add up to 1.
 
-    A report lists only a few symptoms, too few for a topic model per document. The syndromes are
-    therefore fitted to how often the commonest terms occur in pairs, as in the biterm topic model
-    (Yan et al., 2013). Every report is then divided among them by Bayes' rule; one that has only
-    rarer terms gets the overall mix.
+    A report lists only a few symptoms, so it is taken to show a single syndrome, and is divided among them by Bayes'
+    rule. The mixture is fitted by expectation maximisation on Spark, with one table row for every term, however rare.
     """
     lists = reports.where(has_terms()).groupBy("drug_id", term_set().alias("terms")).agg(F.count("*").alias("reports"))
-    lists = materialize(lists, "symptom-lists")
-    vocabulary = commonest_tokens(lists, "terms", "reports", VOCABULARY_SIZE)
-    slotted = lists.select("drug_id", "reports", slots_in(vocabulary, F.col("terms")).alias("slots"))
-
-    # Each mention gets one vote, split among its partners, so that a very long list cannot dominate.
-    votes = F.col("reports") / F.greatest(F.size("slots") - 1, F.lit(1))
-    (together,) = gram_matrices(slotted, "slots", len(vocabulary), votes)
-    prevalence, term_chances = fit_biterms(together, syndromes, seed)
-    names = [", ".join(vocabulary[slot] for slot in np.argsort(-chances)[:NAMING_TERMS]) for chances in term_chances]
-
-    of_drugs = slotted.where(F.col("drug_id").isNotNull())
-    divided = with_probabilities(of_drugs, F.col("slots"), np.log(prevalence), np.log(term_chances + _FLOOR))
-    totals = [F.sum(F.col("reports") * F.col("probabilities")[syndrome]) for syndrome in range(syndromes)]
-    per_drug = divided.groupBy("drug_id").agg(F.sum("reports").alias("report_count"), F.array(*totals).alias("totals"))
+    lists = materialize(lists.withColumn("list_id", F.md5(F.to_json("terms"))), "symptom-lists")
+    distinct = materialize(lists.groupBy("list_id", "terms").agg(F.sum("reports").alias("reports")), "symptom-lists")
+    weighted = [F.expr(f"sum(reports * probabilities[{syndrome}])") for syndrome in range(syndromes)]
+
+    divided, prevalence = materialize(_first_division(distinct, syndromes, seed), "syndromes"), np.zeros(syndromes)
+    for _ in range(MAX_REFINEMENTS):
+        mentions = divided.withColumn("term", F.explode("terms"))
+        masses = materialize(mentions.groupBy("term").agg(F.array(*weighted).alias("masses")), "syndromes")
+        sizes = np.array([size or 0 for size in divided.agg(*weighted).first()]) + _FLOOR
+        previous, prevalence = prevalence, sizes / sizes.sum()
+        if np.abs(prevalence - previous).max() < _SETTLED:
+            break
+        outdated, divided = divided, materialize(_divide(distinct, masses, prevalence), "syndromes")
+        release(outdated, masses)
+
+    per_term = masses.select("term", F.posexplode("masses").alias("syndrome", "mass"))
+    leading = top_per_group(per_term, ["syndrome"], [F.desc("mass"), F.asc("term")], NAMING_TERMS)
+    leading = sorted(leading.collect(), key=lambda row: row.rank_no)
+    names = [", ".join(row.term for row in leading if row.syndrome == syndrome) for syndrome in range(syndromes)]
+
+    of_drugs = lookup(lists.dropna(subset="drug_id"), divided.select("list_id", "probabilities"), ["list_id"])
+    totals = F.array(*weighted).alias("totals")
+    per_drug = of_drugs.groupBy("drug_id").agg(F.sum("reports").alias("report_count"), totals)
     return per_drug.select("*", F.posexplode("totals").alias("syndrome_id", "total")).select(
         "drug_id",
         "syndrome_id",
@@ -70,10 +84,43 @@ def syndrome_mix(reports: DataFrame, syndromes: int = 12, seed: int = 0) -> Data
     )
 
 
+def _divide(lists: DataFrame, masses: DataFrame, prevalence: np.ndarray) -> DataFrame:
+    """The `probabilities` of the syndromes for each list, given the `masses` that they have on each term."""
+    syndromes = range(len(prevalence))
+    totals = masses.agg(*[F.expr(f"sum(masses[{k}] + {_PRIOR_MENTIONS * prevalence[k]}D)") for k in syndromes]).first()
+    chances = [f"(masses[{k}] + {_PRIOR_MENTIONS * prevalence[k]}D) / {totals[k] or 1}D" for k in syndromes]
+    evidence = ", ".join(f"ln({prevalence[k]}D) + sum(ln({chances[k]}))" for k in syndromes)
+    mentions = lookup(lists.select("list_id", "reports", F.explode("terms").alias("term")), masses, ["term"])
+    regrouped = mentions.groupBy("list_id", "reports")
+    weighed = regrouped.agg(F.collect_list("term").alias("terms"), F.expr(f"array({evidence}) AS evidence"))
+    return with_softmax(weighed, F.col("evidence")).drop("evidence")
+
+
+def _first_division(lists: DataFrame, syndromes: int, seed: int) -> DataFrame:
+    """A start that saves hundreds of passes: a biterm model (Yan et al., 2013) of how often slots occur in pairs.
+
+    The commonest terms have a slot each, and all others are hashed into as many again. The passes over the table of
+    terms then tell those apart.
+    """
+    own = commonest_tokens(lists, "terms", "reports", _START_SLOTS // 2)
+
+    def slot(term: Column) -> Column:
+        hashed = len(own) + F.pmod(F.hash(term), F.lit(_START_SLOTS // 2))
+        position = position_in(own, term)
+        return F.when(position > 0, position - 1).otherwise(hashed)
+
+    slotted = lists.withColumn("slots", F.sort_array(F.array_distinct(F.transform("terms", slot))))
+    # Each mention gets one vote, split among its partners, so that a very long list cannot dominate.
+    votes = F.col("reports") / F.greatest(F.size("slots") - 1, F.lit(1))
+    (together,) = gram_matrices(slotted, "slots", _START_SLOTS, votes)
+    prevalence, chances = fit_biterms(together, syndromes, seed)
+    return with_probabilities(slotted, F.col("slots"), np.log(prevalence), np.log(chances + _FLOOR)).drop("slots")
+
+
 def fit_biterms(together: np.ndarray, syndromes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """From pair counts, each syndrome's prevalence and its distribution over terms, commonest syndrome first."""
     random = np.random.default_rng(seed)
-    starts = [random.gamma(1.0, size=(syndromes, len(together))) for _ in range(_STARTS)]
+    starts = [random.gamma(1.0, size=(syndromes, len(together))) * together.any(axis=0) for _ in range(_STARTS)]
     fits = [_expectation_maximisation(together, start) for start in starts]
     _, prevalence, chances = max(fits, key=lambda fit: fit[0])
     order = np.argsort(-prevalence, kind="stable")

@@ -22,7 +22,9 @@ ESTABLISHED_REPORTS = 2
 CLASS_WEIGHT = float(LOOK_ALIKES)
 
 
-def likely_reactions(profiles: Profiles, drugs: DataFrame, count: int = 5) -> DataFrame:
+def likely_reactions(
+    profiles: Profiles, drugs: DataFrame, count: int = 5, established_rate: float = ESTABLISHED_RATE
+) -> DataFrame:
     """For each drug, the `count` symptoms never reported for it that are commonest among its peers.
 
     Its peers are the drugs with the most similar profile, weighted by similarity, and its class as
@@ -37,7 +39,7 @@ def likely_reactions(profiles: Profiles, drugs: DataFrame, count: int = 5) -> Da
 
     # Each peer brings dozens of symptoms, so the few peer rows are spread out first.
     spread = peers.repartition(shuffle_partitions(peers), "drug_id")
-    votes = lookup(spread, _rates(profiles, classes), ["peer"], "inner", typical=peers)
+    votes = lookup(spread, _rates(profiles, classes, established_rate), ["peer"], "inner", typical=peers)
     tallies = votes.groupBy("drug_id", "symptom").agg(
         F.sum(F.col("say") * F.col("rate")).alias("weighted_rate"), F.count_if("is_drug").alias("look_alikes")
     )
@@ -61,7 +63,7 @@ def _peer(kind: str, name: Column) -> Column:
     return F.concat(F.lit(f"{kind} "), name.cast("string"))
 
 
-def _rates(profiles: Profiles, classes: DataFrame) -> DataFrame:
+def _rates(profiles: Profiles, classes: DataFrame, established_rate: float) -> DataFrame:
     """The `rate` of each symptom that is established for a `peer`, which is a class or a well-known drug."""
     well_known = profiles.drugs.where(F.col("report_count") >= MIN_REPORTS)
     members = classes.union(well_known.select("drug_id", _peer("drug", F.col("drug_id"))))
@@ -69,4 +71,4 @@ def _rates(profiles: Profiles, classes: DataFrame) -> DataFrame:
     observed = lookup(profiles.counts, members, ["drug_id"], "inner").groupBy("peer", "symptom")
     repeated = observed.agg(F.sum("observed").alias("observed")).where(F.col("observed") >= ESTABLISHED_REPORTS)
     rates = lookup(repeated, reports, ["peer"]).withColumn("rate", F.col("observed") / F.col("reports"))
-    return materialize(rates.where(F.col("rate") >= ESTABLISHED_RATE).select("peer", "symptom", "rate"), "rates")
+    return materialize(rates.where(F.col("rate") >= established_rate).select("peer", "symptom", "rate"), "rates")

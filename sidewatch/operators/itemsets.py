@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.operators.joins import lookup
-from sidewatch.sources.scratch import materialize
+from sidewatch.sources.scratch import materialize, release
 
 SEPARATOR = ","
 
@@ -18,20 +18,33 @@ def frequent_itemsets(baskets: DataFrame, weights: Sequence[str], min_weight: in
     """Every `itemset`, with its `set_size`, whose baskets add up to `min_weight` in the first of `weights`.
 
     `baskets` has the weight columns and `items`, a sorted array of distinct strings without commas;
-    it is read once per level. An itemset is its items joined by commas. All weights are summed.
+    it is read a few times. An itemset is its items joined by commas. All weights are summed.
 
-    A basket only extends the sets that have proved frequent, and sums are formed before the
-    shuffle. Unlike with a prefix tree per item, nothing that grows with the data is held in memory.
+    Baskets lose their infrequent items, and then only extend the sets that have proved frequent, which
+    are stored level by level. Unlike with a prefix tree per item, nothing that grows with the data is
+    held in memory.
     """
-    levels: list[DataFrame] = []
-    holders = baskets.withColumns({"itemset": F.lit(None).cast("string"), "_used": F.lit(0)})
-    while not levels or not levels[-1].isEmpty():
-        if levels:
-            holders = lookup(holders, levels[-1].select("itemset"), ["itemset"], "left_semi")
-        holders = _extended(holders)
-        sums = holders.groupBy("itemset").agg(*[F.sum(weight).alias(weight) for weight in weights])
-        frequent = sums.where(F.col(weights[0]) >= min_weight).withColumn("set_size", F.lit(len(levels) + 1))
-        levels.append(materialize(frequent, "itemsets"))
+    sums = [F.sum(weight).alias(weight) for weight in weights]
+
+    def frequent(holders: DataFrame, size: int) -> DataFrame:
+        enough = holders.groupBy("itemset").agg(*sums).where(F.col(weights[0]) >= min_weight)
+        return materialize(enough.withColumn("set_size", F.lit(size)), "itemsets")
+
+    distinct = baskets.groupBy("items").agg(*sums)
+    singles = distinct.select(F.md5(F.to_json("items")).alias("basket"), "*").withColumn("itemset", F.explode("items"))
+    levels = [frequent(singles, 1)]
+    kept = lookup(singles.drop("items"), levels[0].select("itemset"), ["itemset"], "left_semi")
+    pruned = kept.groupBy("basket", *weights).agg(F.sort_array(F.collect_list("itemset")).alias("items"))
+    pruned = materialize(pruned.where(F.size("items") > 1).groupBy("items").agg(*sums), "baskets")
+
+    stored = pruned
+    holders = _extended(_extended(pruned.withColumns({"itemset": F.lit(None).cast("string"), "_used": F.lit(0)})))
+    while not (level := frequent(holders, len(levels) + 1)).isEmpty():
+        levels.append(level)
+        growing = holders.where(F.col("_used") < F.size("items"))
+        survivors = materialize(lookup(growing, level.select("itemset"), ["itemset"], "left_semi"), "baskets")
+        release(stored)
+        stored, holders = survivors, _extended(survivors)
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -25,21 +25,23 @@ from sidewatch.sources.tables import small_table
 MATCH = layout(id=BIGINT, other=BIGINT, closeness=DOUBLE)
 
 MAX_CELLS = 16_384
-PROBES = 8
+MIN_PROBES = 8
 TILE_ROWS = 4_096
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, among: Column | None = None, probes: int = PROBES, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, count: int, among: Column | None = None, probes: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """For each bigint `id` with its `vector`, up to `count` rows of an `other` id and its `closeness`.
 
     Only rows that meet the condition `among` can be found. `vectors` is read several times.
+    Unless `probes` is given, the cells that each vector searches grow as the square root of all cells.
     """
     vectors = vectors.select("id", "vector", (F.lit(True) if among is None else among).alias("findable"))
     pivots = _pivots(vectors.where("findable"))
     if not len(pivots):
         return small_table(vectors.sparkSession, [], MATCH)
+    probes = probes or max(MIN_PROBES, math.ceil(math.sqrt(len(pivots))))
     routed = materialize(vectors.withColumn("cells", _nearest_cells(vectors, pivots, probes)), "cells")
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from sidewatch.functions.literals import constant, position_in
 
 
-def commonest_tokens(rows: DataFrame, tokens: str, weight: str, size: int, min_weight: int = 1) -> list[str]:
+def commonest_tokens(rows: DataFrame, tokens: str, weight: str, size: int) -> list[str]:
     """Up to `size` entries of the array column `tokens`, by descending total `weight`."""
     totals = rows.select(F.explode(tokens).alias("token"), weight).groupBy("token").agg(F.sum(weight).alias("total"))
-    commonest = totals.where(F.col("total") >= min_weight).orderBy(F.desc("total"), "token")
-    return [row.token for row in commonest.take(size)]
+    return [row.token for row in totals.orderBy(F.desc("total"), "token").take(size)]
 
 
 def slots_in(vocabulary: Sequence[str], tokens: Column) -> Column:
@@ -48,11 +47,17 @@ def with_probabilities(rows: DataFrame, slots: Column, bias: np.ndarray, weights
     def add_slot(evidence: Column, slot: Column) -> Column:
         return F.zip_with(evidence, per_slot[slot], lambda so_far, weight: so_far + weight)
 
+    return with_softmax(rows, F.aggregate(slots, constant(bias.tolist(), "array<double>"), add_slot))
+
+
+def with_softmax(rows: DataFrame, evidence: Column) -> DataFrame:
+    """Add `probabilities`: the exponentials of the array `evidence`, scaled to add up to 1."""
+
     def shares(total: Column) -> Column:
         return F.transform("_odds", lambda odds: odds / total)
 
     return (
-        rows.withColumn("_evidence", F.aggregate(slots, constant(bias.tolist(), "array<double>"), add_slot))
+        rows.withColumn("_evidence", evidence)
         .withColumn("_odds", F.transform("_evidence", lambda each: F.exp(each - F.array_max("_evidence"))))
         .withColumn("probabilities", F.aggregate("_odds", F.lit(0.0), lambda total, odds: total + odds, shares))
         .drop("_evidence", "_odds")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -15,6 +16,7 @@ from sidewatch import schemas
 from sidewatch.cli import snapshot_queries
 from sidewatch.definitions import defined_names, with_definitions
 from sidewatch.models import anomalies, forecast, profiles, queries, regression, syndromes, triage, watch_list
+from sidewatch.models.classifier import TokenClassifier
 from sidewatch.models.profiles import Profiles
 from sidewatch.plans.silver import enrich
 from sidewatch.rules import OUTCOME_WEIGHTS, SERIOUS_OUTCOMES, SEVERITIES, SYMPTOM_WEIGHTS
@@ -167,6 +169,16 @@ def test_severity_is_imputed_even_from_one_sided_examples(spark, grades):
     assert first in (grades[:1] or SEVERITIES) and second in (grades or SEVERITIES)
 
 
+def test_a_token_rarer_than_five_thousand_others_is_learned(spark):
+    lists = [[f"term {no}" for no in range(start, start + 50)] for start in range(0, 5_000, 50)]
+    common = [(tokens, label) for tokens in lists for label in (0, 1)]
+    examples = frame(spark, "tokens array<string>, label int", common * 20 + [(["grave"], 1), (["slight"], 0)] * 30)
+    asked = frame(spark, "tokens array<string>", [(["grave"],), (["slight"],), (["unseen"],), ([],)])
+    predicted = TokenClassifier.fit(examples, classes=2).predict(asked).collect()
+    grave, slight, *others = (row.probabilities[1] for row in predicted)
+    assert grave > 0.7 and slight < 0.3 and others == pytest.approx([0.5, 0.5], abs=0.1)
+
+
 def test_look_alikes_are_nearly_the_best_and_exactly_measured(spark, snapshot):
     unit = unit_profiles(snapshot)
     cosines = unit @ unit.T
@@ -216,6 +228,17 @@ def test_families_are_as_tight_as_repeated_k_means(spark, snapshot):
         assert np.sum(own**2) <= 1.1 * best_k_means_cost(unit.to_numpy(), 8)
 
 
+def test_families_follow_all_terms_even_where_the_short_vectors_mislead(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "embed", partial(profiles.embed, dimensions=2))
+    random = Random(6)
+    reports = [
+        {"drug_id": drug, "symptoms": ",".join(f"{drug % 2} {term}" for term in random.sample(range(12), 6))}
+        for drug in range(40)
+    ]
+    found = tuples(profiles.families(Profiles.of(frame(spark, schemas.REPORT, reports), min_reports=1), clusters=2))
+    assert {(drug % 2, cluster) for drug, _, cluster, _ in found} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 @pytest.mark.parametrize("drugs", [1, 3])
 def test_identical_profiles_form_one_family(spark, drugs):
     reports = [{"drug_id": drug, "symptoms": "rash, Fever"} for drug in range(drugs) for _ in range(20)]
@@ -271,6 +294,17 @@ def test_planted_syndromes_are_recovered(spark):
         assert row["report_count"] == 500
 
 
+def test_a_syndrome_of_terms_rarer_than_three_hundred_others_is_found(spark):
+    random, rare = Random(7), [f"rare {sign}" for sign in "abcde"]
+    pools = {1: [f"gut {no}" for no in range(150)], 2: [f"skin {no}" for no in range(150)]}
+    lists = [(drug, random.sample(pool, 5)) for drug, pool in pools.items() for _ in range(3_000)]
+    lists += [(3, random.sample(rare, 3)) for _ in range(80)]
+    assert set(rare) == {term for term, _ in Counter(term for _, terms in lists for term in terms).most_common()[300:]}
+    reports = frame(spark, schemas.REPORT, [{"drug_id": drug, "symptoms": ",".join(terms)} for drug, terms in lists])
+    (own,) = records(syndromes.syndrome_mix(reports, syndromes=3).where("drug_id = 3 AND share > 0.99"))
+    assert sorted(own["top_symptoms"].split(", ")) == rare
+
+
 def test_every_drug_with_a_term_gets_a_whole_mix(spark, awkward_snapshot):
     shares = queries.symptom_syndromes(spark, awkward_snapshot).groupBy("drug_id").sum("share")
     assert_rows(shares, [(drug, 1.0) for drug in symptom_profiles(read_records(awkward_snapshot, "adverse_events"))])
@@ -321,6 +355,19 @@ def test_the_forecast_follows_growth_and_season_but_not_a_burst_or_the_future(sp
         assert row["forecast_events"] == pytest.approx(true[row["year_month"]] if row["drug_class"] else 0, rel=0.03)
 
 
+def test_growth_is_trusted_gradually_as_the_history_lengthens():
+    start = 2024 * 12
+
+    def yearly_growth(months: int) -> float:
+        totals = {start - back: round(1000 * 0.97**back) for back in range(1, months + 1)}
+        now, next_year = forecast.seasonal_curve(totals, np.array([start, start + 12]), start)
+        return next_year / now
+
+    found = [yearly_growth(months) for months in range(49)]
+    assert found[:2] == pytest.approx([1, 1]) and found[-1] == pytest.approx(0.97**-12, rel=0.01)
+    assert np.abs(np.diff(found)).max() < (found[-1] - 1) / 3 and found[-1] != found[-2]
+
+
 def test_sketched_patient_counts_are_close(spark, snapshot):
     statement = """SELECT drug_id, year(received_day) AS received_year, count(*), count(DISTINCT patient_id)
     FROM parsed_reports WHERE drug_id IS NOT NULL AND patient_id IS NOT NULL GROUP BY drug_id, ROLLUP (received_year)"""
