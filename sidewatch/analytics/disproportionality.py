@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewatch.functions.contingency import MIN_REPORTS, TwoByTwo
+from sidewatch.functions.contingency import MIN_REPORTS, TwoByTwo, p_value
 from sidewatch.functions.dates import month_label, month_number, utc_day
-from sidewatch.functions.literals import position_in
+from sidewatch.functions.literals import constant, position_in
 from sidewatch.functions.measures import AGE_BANDS, GENDER_GROUPS, age_band, gender_group
 from sidewatch.functions.text import distinct_terms, has_terms
 from sidewatch.operators.joins import lookup
+from sidewatch.operators.quantiles import cumulative_histogram
 from sidewatch.operators.ranking import top_per_group
 from sidewatch.sources.scratch import materialize
 
@@ -22,6 +23,8 @@ from sidewatch.sources.scratch import materialize
 ANY_SYMPTOM = ""
 
 _STRATA = range(len(AGE_BANDS) * len(GENDER_GROUPS))
+_GRID_STEPS = 64
+_CERTAIN_CHI_SQUARE = 200.0
 
 
 def mentions(reports: DataFrame, *keep: Column | str, with_any: bool = False) -> DataFrame:
@@ -99,11 +102,12 @@ def stratified_ratios(silver: DataFrame) -> DataFrame:
     return pairs.select("drug_id", "symptom", "both_count", *ratios)
 
 
-def gender_differences(silver: DataFrame) -> DataFrame:
+def gender_differences(silver: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """Symptoms that women on a drug report clearly more, or less, often than men on the same drug.
 
-    `odds_ratio` is above 1 if women do. A pair is listed if both have `MIN_REPORTS` of the symptom
-    and the confidence interval leaves out 1. It is a screen: one test in twenty passes by chance.
+    `odds_ratio` is above 1 if women do. Every pair with `MIN_REPORTS` in either gender is tested, and the threshold
+    is set so that no more than `false_discovery_rate` of those listed are expected to be chance (Benjamini and
+    Hochberg, 1995).
     """
     genders = {"women": "F", "men": "M"}
     mentioned = mentions(silver, gender_group().alias("gender_group"), with_any=True)
@@ -112,32 +116,51 @@ def gender_differences(silver: DataFrame) -> DataFrame:
 
     is_total, women, men = F.col("symptom") == ANY_SYMPTOM, F.col("women_with"), F.col("men_with")
     per_drug = counts.where(is_total).drop("symptom").toDF("drug_id", "women_events", "men_events")
-    pairs = lookup(counts.where(~is_total & (F.least(women, men) >= MIN_REPORTS)), per_drug, ["drug_id"])
+    pairs = lookup(counts.where(~is_total & (F.greatest(women, men) >= MIN_REPORTS)), per_drug, ["drug_id"])
     table = TwoByTwo(women, F.col("women_events") - women, men, F.col("men_events") - men)
-    lower, upper = table.odds_ratio_interval()
-    judged = pairs.withColumns({"odds_ratio": table.odds_ratio(), "lower_limit": lower, "upper_limit": upper})
-    return judged.where((F.col("lower_limit") > 1) | (F.col("upper_limit") < 1))
+    filled = table.without_empty_cells()
+    lower, upper = filled.odds_ratio_interval()
+    figures = {"odds_ratio": filled.odds_ratio(), "lower_limit": lower, "upper_limit": upper}
+    tested = pairs.withColumns({**figures, "chi_square": table.chi_square(corrected=True)}).dropna(subset="chi_square")
+    tested = materialize(tested, "genders")
+
+    # The tests are ranked on a grid of their statistic, so the windows see a bounded number of rows.
+    step = F.floor(F.least("chi_square", F.lit(_CERTAIN_CHI_SQUARE)) * _GRID_STEPS)
+    steps = cumulative_histogram(tested.select(step.alias("step")), [], "step")
+    share_as_high = (F.col("group_rows") - F.col("rows_so_far") + F.col("rows")) / F.col("group_rows")
+    passing = steps.where(p_value(F.col("step") / _GRID_STEPS) <= false_discovery_rate * share_as_high)
+    return tested.where(step >= passing.agg(F.min("step")).scalar())
 
 
 def detection_history(reports: DataFrame) -> DataFrame:
     """When monthly screening would first have raised each signal, from the reports received by then.
 
-    A pair is screened at the end of every month that brought a report of it. `still_signal` is the
-    verdict of its latest screening, and false marks an early alarm that faded.
+    Every pair is screened at the end of every month, since other reports alone can raise or end an alarm.
+    `still_signal` is the verdict on all reports, and false marks an early alarm that faded.
     """
     month = F.col("month")
     mentioned = mentions(reports, month_number(utc_day("received_at")).alias("month"), with_any=True)
     monthly = materialize(mentioned.groupBy("drug_id", "symptom", "month").count(), "monthly")
+    # A month without any report changes no verdict.
+    months = constant(sorted(row.month for row in monthly.select("month").distinct().collect()), "array<int>")
 
     def so_far(counts: DataFrame, name: str, *keys: str) -> DataFrame:
-        running = F.sum(F.sum("count")).over(Window.partitionBy(*keys).orderBy("month"))
-        return counts.groupBy(*keys, "month").agg(running.alias(name))
+        """The running count of each key, carried forward from the month in which it reaches `MIN_REPORTS`."""
+        in_time = Window.partitionBy(*keys).orderBy("month")
+        changes = counts.groupBy(*keys, "month").agg(
+            F.sum(F.sum("count")).over(in_time).alias(name),
+            F.min(month).over(in_time).alias("first_month"),
+            F.lead(month, default=2**31 - 1).over(in_time).alias("next_change"),
+        )
+        in_force = F.filter(months, lambda each: (each >= month) & (each < F.col("next_change")))
+        return changes.where(F.col(name) >= MIN_REPORTS).withColumn("month", F.explode(in_force))
 
     totals, terms = monthly.where(F.col("symptom") == ANY_SYMPTOM), monthly.where(F.col("symptom") != ANY_SYMPTOM)
     screenings = so_far(terms, "observed", "drug_id", "symptom")
     margins = [(totals, "total", []), (terms, "with_term", ["symptom"]), (totals, "with_drug", ["drug_id"])]
     for counts, name, keys in margins:
-        screenings = lookup(screenings, so_far(counts, name, *keys), [*keys, "month"], typical=terms)
+        margin = materialize(so_far(counts, name, *keys).select(*keys, "month", name), "margins")
+        screenings = lookup(screenings, margin, [*keys, "month"], typical=terms)
 
     table = TwoByTwo.from_margins(*map(F.col, ("observed", "with_drug", "with_term", "total")))
     first_alarm = F.min(F.when(F.col("alarm"), month))
@@ -146,7 +169,7 @@ def detection_history(reports: DataFrame) -> DataFrame:
         .groupBy("drug_id", "symptom")
         .agg(
             month_label(first_alarm).alias("first_signal_month"),
-            (first_alarm - F.min(month)).alias("months_to_signal"),
+            (first_alarm - F.min("first_month")).alias("months_to_signal"),
             F.min(F.when(F.col("alarm"), F.col("observed"))).alias("reports_at_signal"),
             F.max("observed").alias("report_count"),
             F.max_by("alarm", month).alias("still_signal"),

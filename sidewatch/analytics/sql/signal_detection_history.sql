@@ -3,15 +3,19 @@ WITH arrivals AS (
     FROM parsed_reports
     WHERE drug_id IS NOT NULL
 ),
-reports_so_far AS (
-    SELECT *, count(*) OVER (ORDER BY month) AS n, count(*) OVER (PARTITION BY drug_id ORDER BY month) AS with_drug
-    FROM arrivals
+known AS (
+    SELECT drug_id, terms, arrivals.month AS arrived, screened AS month
+    FROM arrivals JOIN (SELECT DISTINCT month AS screened FROM arrivals) ON arrivals.month <= screened
+),
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY month) AS n, count(*) OVER (PARTITION BY month, drug_id) AS with_drug
+    FROM known
 ),
 cells AS (
-    SELECT DISTINCT drug_id, symptom, month, n,
-        CAST(count(*) OVER (PARTITION BY drug_id, symptom ORDER BY month) AS HUGEINT) AS a,
-        with_drug - a AS b, count(*) OVER (PARTITION BY symptom ORDER BY month) - a AS c, n - a - b - c AS d
-    FROM (SELECT *, unnest(terms) AS symptom FROM reports_so_far)
+    SELECT drug_id, symptom, month, n, min(arrived) AS first_month, CAST(count(*) AS HUGEINT) AS a,
+        with_drug - a AS b, sum(count(*)) OVER (PARTITION BY month, symptom) - a AS c, n - a - b - c AS d
+    FROM (SELECT *, unnest(terms) AS symptom FROM sized)
+    GROUP BY drug_id, symptom, month, n, with_drug
 ),
 screenings AS (
     SELECT *,
@@ -20,7 +24,7 @@ screenings AS (
     FROM cells
 )
 SELECT drug_id, symptom, strftime(min(month) FILTER (alarm), '%Y-%m') AS first_signal_month,
-    CAST(date_diff('month', min(month), min(month) FILTER (alarm)) AS INT) AS months_to_signal,
+    CAST(date_diff('month', min(first_month), min(month) FILTER (alarm)) AS INT) AS months_to_signal,
     CAST(min(a) FILTER (alarm) AS BIGINT) AS reports_at_signal,
     CAST(max(a) AS BIGINT) AS report_count,
     arg_max(alarm, month) AS still_signal

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from math import prod
+from collections.abc import Sequence
+from math import pi, prod, sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sidewatch.functions.integers import is_at_least
+
 # The customary screening criteria (Evans, Waller and Davis, 2001).
 MIN_REPORTS = 3
 MIN_PRR = 2
@@ -16,8 +18,6 @@ MIN_CHI_SQUARE = 4
 
 _Z_95 = 1.96
 
-_Fraction = tuple[list[Column], list[Column]]
-
 
 class TwoByTwo(NamedTuple):
     """How many reports have a drug and a symptom, one of them, or neither. A ratio that divides by zero is null."""
@@ -39,49 +39,53 @@ class TwoByTwo(NamedTuple):
 
     def proportional_reporting_ratio(self) -> Column:
         """The symptom's share among the drug's reports, over its share among all others."""
-        return _value(self._prr())
+        a, b, c, d = self
+        return _ratio([a, c + d], [a + b, c])
 
     def odds_ratio(self) -> Column:
         """The odds of the symptom among the drug's reports, over its odds among all others."""
         a, b, c, d = self
-        return _value(([a, d], [b, c]))
+        return _ratio([a, d], [b, c])
 
     def odds_ratio_interval(self) -> tuple[Column, Column]:
         """The 95 percent confidence limits of the odds ratio (Woolf, 1955); null if a cell is empty."""
         margin = F.exp(_Z_95 * F.sqrt(sum(F.try_divide(F.lit(1), cell) for cell in self)))
         return self.odds_ratio() / margin, self.odds_ratio() * margin
 
-    def chi_square(self) -> Column:
-        """Pearson's statistic, without continuity correction."""
-        return _value(self._chi_square())
-
-    def is_signal(self) -> Column:
-        """Whether the table meets all three screening criteria; never null."""
-        enough = self.both_count >= MIN_REPORTS
-        return enough & _reaches(self._prr(), MIN_PRR) & _reaches(self._chi_square(), MIN_CHI_SQUARE)
-
-    def _prr(self) -> _Fraction:
+    def chi_square(self, corrected: bool = False) -> Column:
+        """Pearson's statistic; if `corrected`, with Yates's continuity correction, which is safer for small counts."""
         a, b, c, d = self
-        return [a, c + d], [a + b, c]
+        total, gap = a + b + c + d, F.abs(_exact_product(a, d) - _exact_product(b, c)).cast("double")
+        if corrected:
+            gap = F.greatest(gap - total / 2, F.lit(0.0))
+        return _ratio([total, gap, gap], [a + b, c + d, a + c, b + d])
 
-    def _chi_square(self) -> _Fraction:
+    def without_empty_cells(self) -> TwoByTwo:
+        """Half a report more in each cell if one is empty (Haldane, 1956), so that the odds ratio has limits."""
+        half = F.when(F.least(*self) == 0, 0.5).otherwise(0.0)
+        return TwoByTwo(*(cell + half for cell in self))
+
+    def is_signal(self) -> Column:
+        """Whether the table meets all three screening criteria, judged in whole numbers of any size; never null."""
         a, b, c, d = self
-        gap = _exact_product(a, d) - _exact_product(b, c)
-        return [a + b + c + d, gap, gap], [a + b, c + d, a + c, b + d]
+        total, margins = a + b + c + d, [a + b, c + d, a + c, b + d]
+        is_defined = (a >= MIN_REPORTS) & (c > 0) & (b + d > 0)
+        has_ratio = is_at_least([[a, c + d]], [[F.lit(MIN_PRR), a + b, c]])
+        # The square of ad - bc is multiplied out, so that no term is negative.
+        squares, cross = [[total, a, a, d, d], [total, b, b, c, c]], [F.lit(2), total, a, b, c, d]
+        has_chi_square = is_at_least(squares, [cross, [F.lit(MIN_CHI_SQUARE), *margins]])
+        return F.coalesce(is_defined & has_ratio & has_chi_square, F.lit(False))
 
 
-def _exact_product(*factors: Column) -> Column:
-    """The product of whole numbers; null if it has more than 38 digits."""
-    return reduce(F.try_multiply, (factor.cast("decimal(38,0)") for factor in factors))
+def p_value(chi_square: Column) -> Column:
+    """At least the chance of so high a statistic, and under 6 percent more (Abramowitz and Stegun, 7.1.13)."""
+    return sqrt(8 / pi) * F.exp(-chi_square / 2) / (F.sqrt(chi_square) + F.sqrt(chi_square + 8 / pi))
 
 
-def _value(fraction: _Fraction) -> Column:
-    """The product of the first list of factors, divided by that of the second."""
-    return F.try_divide(*(prod(factor.cast("double") for factor in factors) for factors in fraction))
+def _exact_product(one: Column, other: Column) -> Column:
+    return one.cast("decimal(19,0)") * other.cast("decimal(19,0)")
 
 
-def _reaches(fraction: _Fraction, floor: int) -> Column:
-    """Whether that value exists and is at least `floor`, free of rounding while the products fit 38 digits."""
-    (above, below), value = fraction, _value(fraction)
-    exactly = _exact_product(*above) >= _exact_product(F.lit(floor), *below)
-    return value.isNotNull() & F.coalesce(exactly, value >= floor)
+def _ratio(above: Sequence[Column], below: Sequence[Column]) -> Column:
+    """The product of the first factors, divided by that of the second."""
+    return F.try_divide(*(prod(factor.cast("double") for factor in factors) for factors in (above, below)))
