@@ -8,12 +8,15 @@ would in a range join.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.operators.joins import lookup
+from sidewatch.operators.joins import find_hot_keys, lookup
 from sidewatch.operators.ranking import top_per_group
-from sidewatch.operators.running import daily_blocks, max_before, with_running
+from sidewatch.operators.running import max_before, with_running
+from sidewatch.operators.sizing import fits_broadcast
 from sidewatch.sources.scratch import materialize
 
 INLINE_VERSIONS = 16
@@ -28,20 +31,25 @@ def join_as_of(
     If `facts` is costly to compute, pass a cheaper table with the same keys and times as `moments`.
     """
     moments = (facts if moments is None else moments).select(key, time)
+    hot_keys = cache(lambda: find_hot_keys(moments, [key], [key, time]))
+
+    def joined(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+        return lookup(rows, table, keys, how, hot_keys=[] if fits_broadcast(table) else hot_keys())
+
     earliest = top_per_group(history, [key], [F.asc(time)], INLINE_VERSIONS)
     inline = earliest.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(time, value))).alias("_versions"))
     inline = materialize(inline, "versions")
     in_force = F.filter("_versions", lambda version: version[time].isNull() | (version[time] <= F.col(time)))
-    result = lookup(facts, inline, [key], typical=moments)
+    result = joined(facts, inline, [key])
     result = result.withColumn(value, F.try_element_at(in_force, F.lit(-1))[value])
 
     last_inline = F.get("_versions", INLINE_VERSIONS - 1)[time].alias("_inline_until")
     long_lived = inline.select(key, last_inline).dropna()
     if not long_lived.isEmpty():
-        beyond = lookup(moments, long_lived, [key], "inner").where(F.col(time) > F.col("_inline_until"))
+        beyond = joined(moments, long_lived, [key], "inner").where(F.col(time) > F.col("_inline_until"))
         swept = _sweep(beyond, lookup(history, long_lived, [key], "left_semi"), key, time, value)
         latest = F.when(F.col("_latest").isNull(), F.col(value)).otherwise(F.col("_latest")[value])
-        result = lookup(result, materialize(swept, "versions"), [key, time], typical=moments).withColumn(value, latest)
+        result = joined(result, materialize(swept, "versions"), [key, time]).withColumn(value, latest)
     return result.select(*facts.columns, value)
 
 
@@ -51,5 +59,5 @@ def _sweep(moments: DataFrame, history: DataFrame, key: str, time: str, value: s
     answers = history.select(key, time, F.lit(False).alias("_is_question"), F.struct(time, value).alias("_answer"))
     timeline = answers.unionByName(questions, allowMissingColumns=True)
     latest = max_before(F.col("_answer"))
-    swept = with_running(timeline, [key], [time, "_is_question"], daily_blocks(time), _latest=latest)
+    swept = with_running(timeline, [key], [time, "_is_question"], _latest=latest)
     return swept.where("_is_question").select(key, time, "_latest")

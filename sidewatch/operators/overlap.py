@@ -1,13 +1,17 @@
 """Pairs of items that share several groups, without listing every pair in every group.
 
-This is an exact overlap join with prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With
-groups ordered from small to large, two items that share t groups must share one that is not among
-the t - 1 largest of either. Candidates therefore come only from an item's smaller groups, and the
-withheld ones are looked up for the candidates afterwards. A single huge group yields no candidates.
+This is an exact, size-aware overlap join (Deng, Tao and Li, 2018). Each item takes the cheaper of two ways:
+
+- An item in a few large groups is keyed on every choice of t of them. Items that meet on such a key are a result.
+- Any other item counts its partners group by group, with prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+  Two items that share t groups share one that is not among the t - 1 largest of either, so those are withheld, and
+  looked up for the candidates afterwards. The threshold is applied before anything is stored.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from sidewatch.operators.sizing import shuffle_partitions
 from sidewatch.sources.scratch import materialize
 
 TILE_ITEMS = 256
+# An item with more choices of groups than this counts its partners, which gives the same pairs.
+MAX_CHOICES = 1_000
 
 
 def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
@@ -27,55 +33,92 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2, or every pair in every group would qualify")
-    members = members.where(F.col("group_size") > 1).select("item", _place().alias("place"))
+    # A place is a group in a form that sorts from small groups to large ones.
+    place = F.struct("group_size", "group", "flag").alias("place")
+    members = members.where(F.col("group_size") > 1).select("item", place)
+
+    groups = F.count("*").cast("double")
+    choices = math.prod(groups - taken for taken in range(min_shared)) / math.factorial(min_shared)
+    is_keyed = (choices <= MAX_CHOICES) & (choices * groups <= F.sum("place.group_size"))
+    kinds = members.groupBy("item").agg(groups.alias("groups"), is_keyed.alias("is_keyed"))
+    kinds = materialize(kinds.where(F.col("groups") >= min_shared).drop("groups"), "overlap")
+    members = materialize(lookup(members, kinds, ["item"], "inner"), "overlap")
+    return _pairs_by_keys(members.where("is_keyed"), min_shared).unionByName(_pairs_by_counting(members, min_shared))
+
+
+def _pairs_by_keys(members: DataFrame, min_shared: int) -> DataFrame:
+    """A pair is reported under the key of the first groups that it shares."""
+    keyed = members.groupBy("item").agg(F.sort_array(F.collect_list("place")).alias("places"), F.lit(-1).alias("last"))
+    chosen = [f"chosen_{no}" for no in range(min_shared)]
+    for no, name in enumerate(chosen):
+        later = F.sequence(F.col("last") + 1, F.size("places") - min_shared + no)
+        keyed = keyed.withColumn("last", F.explode(later)).withColumn(name, F.col("places")[F.col("last")])
+    keyed = keyed.select("item", "places", F.array(*chosen).alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    keyed = lookup(keyed, materialize(sizes, "overlap"), ["key"], "inner")
+
+    common = F.array_intersect("places_a", "places_b")
+    return (
+        _within_keys(keyed, keyed)
+        .where((F.col("item_a") < F.col("item_b")) & (F.slice(common, 1, min_shared) == F.col("key")))
+        .select(
+            "item_a",
+            "item_b",
+            F.size(common).cast("bigint").alias("shared"),
+            F.size(F.filter(common, lambda place: place.flag)).cast("bigint").alias("flagged"),
+        )
+    )
+
 
+def _pairs_by_counting(members: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs in which at least one item is not keyed."""
     largest = top_per_group(members, ["item"], [F.desc("place")], min_shared - 1)
     withheld = largest.groupBy("item").agg(F.sort_array(F.collect_list("place")).alias("withheld"))
     withheld = materialize(withheld, "overlap")
     prefixes = lookup(members, withheld, ["item"], "inner").where(F.col("place") < F.col("withheld")[0])
-    candidates = materialize(_candidates(prefixes), "overlap")
+    prefixes = prefixes.select("item", "is_keyed", F.col("place").alias("key"), F.col("place.group_size").alias("size"))
+    probes = (
+        _within_keys(prefixes.where("NOT is_keyed"), prefixes)
+        .where(F.col("is_keyed_b") | (F.col("item_a") < F.col("item_b")))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("shared"), F.count_if("key.flag").alias("flagged"))
+    )
+    for side in ("a", "b"):
+        item = f"item_{side}"
+        typical = members.withColumnRenamed("item", item)
+        probes = lookup(probes, withheld.toDF(item, f"withheld_{side}"), [item], "inner", typical=typical)
 
     # Whatever a pair shares beyond its prefixes was withheld by the item whose prefix ends first.
     a_ends_first = F.col("withheld_a")[0] <= F.col("withheld_b")[0]
-    probes = candidates
-    for side in ("a", "b"):
-        item = f"item_{side}"
-        probes = lookup(probes, withheld.toDF(item, f"withheld_{side}"), [item], "inner", typical=candidates)
     probes = probes.select(
-        "item_a",
-        "item_b",
+        F.least("item_a", "item_b").alias("item_a"),
+        F.greatest("item_a", "item_b").alias("item_b"),
+        "shared",
+        "flagged",
         F.when(a_ends_first, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
         F.explode(F.when(a_ends_first, F.col("withheld_a")).otherwise(F.col("withheld_b"))).alias("place"),
     )
-    confirmed = lookup(probes, members, ["item", "place"], "inner").select(
-        "item_a", "item_b", F.lit(1).alias("shared"), F.col("place.flag").cast("int").alias("flagged")
-    )
+    confirmed = F.col("is_keyed").isNotNull()
     return (
-        candidates.unionByName(confirmed)
+        probes.join(members, ["item", "place"], "left")
         .groupBy("item_a", "item_b")
-        .agg(F.sum("shared").alias("shared"), F.sum("flagged").alias("flagged"))
+        .agg(
+            (F.max("shared") + F.count_if(confirmed)).alias("shared"),
+            (F.max("flagged") + F.count_if(confirmed & F.col("place.flag"))).alias("flagged"),
+        )
         .where(F.col("shared") >= min_shared)
     )
 
 
-def _place() -> Column:
-    """A group in a form that sorts from small groups to large ones."""
-    return F.struct("group_size", "group", "flag")
-
+def _within_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on `key`, with the suffixes a and b. A key of a large `size` is cut into tiles for different tasks."""
+    tiles = F.ceil(F.col("size") / TILE_ITEMS)
 
-def _candidates(prefixes: DataFrame) -> DataFrame:
-    """Count what pairs share within their prefixes. A large group is cut into tiles that go to different tasks."""
-    tiles = F.ceil(F.col("place.group_size") / TILE_ITEMS)
-
-    def side(name: str, tile: Column) -> DataFrame:
+    def side(rows: DataFrame, suffix: str, tile: Column) -> DataFrame:
+        own = [F.col(name).alias(f"{name}_{suffix}") for name in rows.columns if name not in ("key", "size")]
         # The join puts out far more than it reads, so its partitions must not be merged for being small.
-        tiled = prefixes.select("place", F.col("item").alias(name), tile.alias("tile"))
-        return tiled.repartition(shuffle_partitions(prefixes), "place", "tile").hint("merge")
+        tiled = rows.select("key", *own, tile.alias("tile"))
+        return tiled.repartition(shuffle_partitions(rows), "key", "tile").hint("merge")
 
-    return (
-        side("item_a", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .join(side("item_b", F.pmod(F.xxhash64("item"), tiles)), ["place", "tile"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"), F.count_if("place.flag").alias("flagged"))
-    )
+    copied = side(left, "a", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return copied.join(side(right, "b", F.pmod(F.xxhash64("item"), tiles)), ["key", "tile"])

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewatch.functions.dates import utc_day
 from sidewatch.operators.sizing import shuffle_partitions
 from sidewatch.sources.scratch import materialize
 
@@ -51,11 +50,6 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
-def daily_blocks(time: str) -> Column:
-    """One block per UTC day of a timestamp. Rows without a time sort first, and so does their block."""
-    return F.coalesce(utc_day(time), F.make_date(F.lit(1), F.lit(1), F.lit(1)))
-
-
 def quantile_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Store `rows` with a block number `name` that cuts them, sorted by key and order, into ranges of equal size."""
     ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)

@@ -18,13 +18,11 @@ from sidewatch import schemas
 from sidewatch.functions import scoring
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.ranking import top_per_group
-from sidewatch.plans.silver import enrich
+from sidewatch.plans.silver import enrich, hot_ids, join_by_ids
 from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.sources.bronze import Inputs
-from sidewatch.sources.tables import SwapTable
-
-# The most rows that are broadcast to say which ids have changed.
-ID_BUCKETS = 2**21
+from sidewatch.sources.scratch import materialize
+from sidewatch.sources.tables import BucketedTable, SwapTable
 
 
 @dataclass(frozen=True)
@@ -95,7 +93,7 @@ class DimensionTable:
 
 
 def rescore_silver(
-    silver: SwapTable,
+    silver: BucketedTable,
     current: Inputs,
     patient_changes: DataFrame,
     drug_changes: DataFrame,
@@ -105,29 +103,21 @@ def rescore_silver(
 
     Only reports of a changed patient or drug are scored again. They are taken from the reports
     themselves, because silver may hold them several times over under an id that was repeated.
-
-    Rows are picked by the hash bucket of their ids, which needs no shuffle. That now and then picks
-    an unchanged row, which scores as before, and turns into a full rebuild when very many ids change.
+    Only the buckets of silver that hold such reports are read and replaced.
     """
-
-    def bucket(key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS))
-
-    def marked(rows: DataFrame, dimension: Dimension, changes: DataFrame) -> DataFrame:
-        mark = f"_changed_{dimension.key}"
-        buckets = dimension.identified(changes).select(bucket(dimension.key).alias(mark)).distinct()
-        return rows.join(F.broadcast(buckets), bucket(dimension.key) == F.col(mark), "left")
-
-    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        both = marked(marked(rows, PATIENTS, patient_changes), DRUGS, drug_changes)
-        touched = F.coalesce("_changed_patient_id", "_changed_drug_id").isNotNull()
-        return both.where(touched).select(*rows.columns), both.where(~touched).select(*rows.columns)
-
-    outdated, kept = split(silver.read())
-    affected, _ = split(current.reports.select(*schemas.REPORT.names))
-    silver.replace(kept.unionByName(enrich(affected, current.patients, current.drugs, rules, current.reports)))
-    rescored, _ = split(silver.read())
-    return tier_moves(outdated, rescored, rules)
+    logs = [(PATIENTS, patient_changes), (DRUGS, drug_changes)]
+    marks = [
+        materialize(dimension.changed_ids(changes).withColumn(f"changed_{dimension.key}", F.lit(True)), "changes")
+        for dimension, changes in logs
+    ]
+    hot, changed = hot_ids(current.reports, *marks), F.coalesce("changed_patient_id", "changed_drug_id", F.lit(False))
+
+    affected = join_by_ids(current.reports, *marks, hot).where(changed).select(*schemas.REPORT.names)
+    rescored = materialize(enrich(materialize(affected, "changes"), current.patients, current.drugs, rules), "changes")
+    buckets = [bucket for (bucket,) in rescored.select(silver.bucket()).distinct().collect()]
+    stored = join_by_ids(silver.read(buckets), *marks, hot)
+    silver.replace(stored.where(~changed).select(*rescored.columns).unionByName(rescored), buckets)
+    return tier_moves(stored.where(changed).select(*rescored.columns), rescored, rules)
 
 
 def tier_moves(before: DataFrame, after: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sidewatch.functions.scoring import drug_risk_score
 from sidewatch.operators.asof import join_as_of
 from sidewatch.operators.ranking import top_per_group
-from sidewatch.operators.running import daily_blocks, max_before, min_after, sum_before, with_running
+from sidewatch.operators.running import max_before, min_after, sum_before, with_running
 from sidewatch.plans.changes import DRUGS, PATIENTS, Dimension, is_delete
 from sidewatch.plans.silver import assess, score_reports
 from sidewatch.rules import DEFAULT_RULES, Rules
@@ -24,14 +24,13 @@ def label_history(drugs: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_R
     A change that leaves the label as it was starts no version.
     """
     order = ["changed_at", "change_seq"]
-    day = daily_blocks("changed_at")
     exists = F.col("label").isNotNull()
 
     steps = _label_steps(drugs, changes, rules)
-    steps = with_running(steps, ["drug_id"], order, day, previous=max_before(F.struct(*order, "label")))
+    steps = with_running(steps, ["drug_id"], order, previous=max_before(F.struct(*order, "label")))
     turns = steps.where(~F.col("label").eqNullSafe(F.col("previous.label"))).drop("previous")
     periods = with_running(
-        turns, ["drug_id"], order, day, earlier=sum_before(exists.cast("int")), valid_to=min_after(F.col("changed_at"))
+        turns, ["drug_id"], order, earlier=sum_before(exists.cast("int")), valid_to=min_after(F.col("changed_at"))
     )
     return periods.where(exists).select("*", "label.*").select(
         "drug_id",

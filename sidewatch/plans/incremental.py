@@ -14,7 +14,7 @@ from sidewatch.operators.joins import null_safe_join
 from sidewatch.plans.gold import judge_signals
 from sidewatch.schemas import INT, SIGNAL_KEY, STRING, layout
 from sidewatch.sources import files
-from sidewatch.sources.tables import AppendTable, SwapTable
+from sidewatch.sources.tables import AppendTable, SwapTable, bucket_of
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +72,15 @@ class SignalTable:
     """The safety signals, kept current by adding each delivery to stored totals.
 
     Sums and maxima simply combine. Distinct patients do not, so each delivery's sums per drug and
-    patient are kept too, and a patient is counted in the first delivery that has the pair.
+    patient are kept too, and a patient is counted in the first delivery that has the pair. That
+    history lies in `buckets` by patient, and a delivery reads only those of its own patients. The
+    number of buckets must stay the same.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32) -> None:
+        self._bucket = bucket_of("patient_id", buckets)
         self._signals = SwapTable(spark, files.child(path, "signals"))
-        self._exposures = AppendTable(spark, files.child(path, "exposures"))
+        self._exposures = AppendTable(spark, files.child(path, "exposures"), partition_by="bucket")
 
     def upsert(self, silver: DataFrame, delivery: int) -> bool:
         """Add the silver rows of a delivery. If it was added before, compute nothing and return False."""
@@ -86,7 +89,7 @@ class SignalTable:
             log.info("Delivery %s is already in %s", delivery, self._signals.path)
             return False
 
-        exposures = self._exposures.append(_sums_per_exposure(silver), delivery)
+        exposures = self._exposures.append(_sums_per_exposure(silver).withColumn("bucket", self._bucket), delivery)
         is_new_patient = F.col("patient_id").isNotNull()
         if applied:
             exposures = null_safe_join(exposures, self._seen_before(exposures, applied), _EXPOSURE, "left")
@@ -110,7 +113,9 @@ class SignalTable:
 
     def _seen_before(self, exposures: DataFrame, applied: list[int]) -> DataFrame:
         """The delivery's pairs that earlier ones had. A small delivery filters the history without shuffling it."""
-        earlier = self._exposures.read_batches().where(F.col("batch_id").isin(applied)).select(*_EXPOSURE)
+        buckets = [bucket for (bucket,) in exposures.select("bucket").distinct().collect()]
+        history = self._exposures.read_batches(applied, exposures.schema)
+        earlier = history.where(F.col("bucket").isin(buckets)).select(*_EXPOSURE)
         repeated = null_safe_join(earlier, exposures.select(*_EXPOSURE), _EXPOSURE, "left_semi")
         return repeated.distinct().withColumn("seen", F.lit(True))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,12 +18,18 @@ _SIDES = ("a", "b")
 _VERSION_NOTE = "_version.json"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` by `rows`, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    placed = rows.hint("rebalance", partition_by) if partition_by else rows
+    placed.write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """Which of so many hash buckets a row's `key` falls into."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of Python rows, such as fitted coefficients, as a DataFrame of known size."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -34,18 +42,20 @@ class AppendTable:
 
     spark: SparkSession
     path: str
+    partition_by: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch, and return them as stored."""
-        return store(rows, files.child(self.path, f"batch_id={batch_id}"))
+        return store(rows, files.child(self.path, f"batch_id={batch_id}"), self.partition_by)
 
-    def read_batches(self) -> DataFrame:
-        """All rows, each with the `batch_id` that added it."""
-        return self.spark.read.parquet(self.path)
+    def read_batches(self, batch_ids: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows of some batches. The folders of the others are not even listed."""
+        folders = [files.child(self.path, f"batch_id={batch_id}") for batch_id in batch_ids]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("batch_id")
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.read_batches().drop("batch_id")
+        return self.spark.read.parquet(self.path).drop("batch_id")
 
 
 @dataclass(frozen=True)
@@ -88,3 +98,54 @@ class SwapTable:
         unwritten = {"version": 0, "batches": []}
         notes = [files.read_note(self.spark, files.child(self.path, side, _VERSION_NOTE)) for side in _SIDES]
         return max(zip(_SIDES, (note or unwritten for note in notes)), key=lambda entry: entry[1]["version"])
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table in hash buckets of its `key`, of which a change rewrites only those that it touches.
+
+    Like a `SwapTable`, each bucket alternates between two folders, and a note written after the data says which write
+    of each bucket is in force. One writer at a time, and `buckets` must stay the same.
+    """
+
+    spark: SparkSession
+    path: str
+    key: str
+    buckets: int = 32
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return bucket_of(self.key, self.buckets)
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some buckets, by default all. They stay readable until those are replaced twice."""
+        note = self._note()
+        if note["version"] == 0:
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        wanted = range(self.buckets) if buckets is None else buckets
+        schema = StructType.fromJson(note["schema"]).add("_write", "string").add("slot", "integer")
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        # A bucket that became empty leaves an older write behind in its folder.
+        in_force = F.col("_write") == F.lit(note["writes"])[F.col("slot") % self.buckets]
+        current = F.col("slot").isin([note["slots"][bucket] for bucket in wanted])
+        return rows.where(current & in_force).drop("_write", "slot")
+
+    def replace(self, rows: DataFrame, buckets: Iterable[int] | None = None) -> None:
+        """Make `rows` the contents of some buckets, by default all. The rows must belong to those."""
+        note, write = self._note(), uuid.uuid4().hex
+        spare = [(slot + self.buckets) % (2 * self.buckets) for slot in note["slots"]]
+        placed = rows.withColumns({"_write": F.lit(write), "slot": F.lit(spare)[self.bucket()]})
+        writer = placed.hint("rebalance", "slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy="slot")
+        for bucket in range(self.buckets) if buckets is None else buckets:
+            note["slots"][bucket], note["writes"][bucket] = spare[bucket], write
+        note |= {"version": note["version"] + 1, "schema": rows.schema.jsonValue()}
+        files.write_note(self.spark, self._note_path(note["version"]), note)
+
+    def _note(self) -> dict:
+        unwritten = {"version": 0, "slots": list(range(self.buckets)), "writes": [""] * self.buckets}
+        notes = [files.read_note(self.spark, self._note_path(version)) or unwritten for version in (0, 1)]
+        return max(notes, key=lambda note: note["version"])
+
+    def _note_path(self, version: int) -> str:
+        return files.child(self.path, f"_{_SIDES[version % 2]}{_VERSION_NOTE}")

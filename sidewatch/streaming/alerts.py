@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from sidewatch.functions import measures, scoring
 from sidewatch.functions.dates import utc_day
 from sidewatch.functions.measures import SIGNAL_COUNTS
-from sidewatch.operators.running import daily_blocks, max_before, sum_before, with_running
+from sidewatch.operators.joins import lookup
+from sidewatch.operators.running import max_before, sum_before, with_running
 from sidewatch.rules import DEFAULT_RULES, URGENT_DAYS, Rules
 from sidewatch.schemas import SIGNAL_KEY
 from sidewatch.sources import files
@@ -19,7 +20,7 @@ from sidewatch.sources.tables import AppendTable, SwapTable
 from sidewatch.streaming.job import StreamJob
 from sidewatch.streaming.tables import SilverLog
 
-_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_MINUTE = 60_000_000
 
 
 class DeadlineAlerts(SilverLog):
@@ -47,7 +48,7 @@ class WeeklySignals(StreamJob):
 
     Weeks start on Monday in UTC, by time of receipt. A week shows up as soon as it qualifies and is
     stored again whenever it grows. Its state is released once reports received `lateness` after its
-    end have been seen, so files must not fall further out of order than that.
+    end have been seen, and reports for it that come later still are lost; `run` raises then.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: str = "28 days") -> None:
@@ -76,39 +77,26 @@ class ArrivalAlerts(StreamJob):
     """Base of the alerts that depend on what arrived earlier. Batches must come in order of `received_at`.
 
     A stateful function per key would receive every row of a popular drug in one task. Instead each
-    batch is aggregated per key and arrival time, stored together with what still matters of the
-    past, and searched with running aggregates.
+    batch is aggregated per key and arrival time, put together with what still matters of the past,
+    and searched with running aggregates.
     """
 
+    COLUMNS: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._alerts = AppendTable(spark, self.table_path)
-        self._timeline = SwapTable(spark, files.child(path, "timeline"))
-
-    @abstractmethod
-    def arrivals(self, batch: DataFrame) -> DataFrame:
-        """The batch, reduced to one row per key and `received_at`."""
 
     @abstractmethod
-    def remembered(self, timeline: DataFrame) -> DataFrame:
-        """What later batches need to know of the arrivals so far."""
-
-    @abstractmethod
-    def alerts(self, timeline: DataFrame) -> DataFrame:
-        """The alerts that the arrivals marked `is_new` raise."""
+    def alerts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Remember the `COLUMNS` of a batch, and return the alerts that it raises; the same if it is repeated."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        return stream.select(*self.COLUMNS).writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one batch. If it is repeated after a failure, its alerts are replaced rather than doubled."""
-        if batch_id not in self._timeline.batches():
-            timeline = self.arrivals(batch).withColumn("is_new", F.lit(True))
-            if self._timeline.exists():
-                past = self.remembered(self._timeline.read()).withColumn("is_new", F.lit(False))
-                timeline = timeline.unionByName(past, allowMissingColumns=True)
-            self._timeline.replace(timeline, batch_id)
-        self._alerts.append(self.alerts(self._timeline.read()), batch_id)
+        self._alerts.append(self.alerts(batch, batch_id), batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -117,24 +105,27 @@ class ArrivalAlerts(StreamJob):
 class InvestigationAlerts(ArrivalAlerts):
     """From a stream of silver rows, one alert per drug at the arrival that first makes it require investigation."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return super().writer(stream.select(*SIGNAL_KEY, "received_at", "outcome", "risk_tier"))
+    COLUMNS = (*SIGNAL_KEY, "received_at", "outcome", "risk_tier")
 
-    def arrivals(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(F.struct(*SIGNAL_KEY).alias("drug"), "received_at").agg(*measures.signal_counts())
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._timeline = SwapTable(spark, files.child(path, "timeline"))
 
-    def remembered(self, timeline: DataFrame) -> DataFrame:
-        return timeline.groupBy("drug").agg(*[F.sum(name).alias(name) for name in SIGNAL_COUNTS])
+    def alerts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id not in self._timeline.batches():
+            timeline = batch.groupBy(F.struct(*SIGNAL_KEY).alias("drug"), "received_at").agg(*measures.signal_counts())
+            if self._timeline.exists():
+                # The totals of earlier batches have no time of their own and so come first.
+                past = self._timeline.read().groupBy("drug").agg(*[F.sum(name).alias(name) for name in SIGNAL_COUNTS])
+                timeline = timeline.unionByName(past, allowMissingColumns=True)
+            self._timeline.replace(timeline, batch_id)
 
-    def alerts(self, timeline: DataFrame) -> DataFrame:
-        # The remembered totals have no time of their own and so come first.
-        day = daily_blocks("received_at")
         before = {f"before_{name}": sum_before(F.col(name)) for name in SIGNAL_COUNTS}
-        counted = with_running(timeline, ["drug"], ["received_at"], day, **before).withColumns(
+        counted = with_running(self._timeline.read(), ["drug"], ["received_at"], _minute(), **before).withColumns(
             {name: F.col(f"before_{name}") + F.col(name) for name in SIGNAL_COUNTS}
         )
         crosses = measures.requires_investigation() & ~measures.requires_investigation("before_")
-        return counted.where(F.col("is_new") & crosses).select(
+        return counted.where(F.col("received_at").isNotNull() & crosses).select(
             "drug.*",
             F.col("received_at").alias("alerted_at"),
             *SIGNAL_COUNTS,
@@ -143,35 +134,58 @@ class InvestigationAlerts(ArrivalAlerts):
 
 
 class OutcomeEscalations(ArrivalAlerts):
-    """From a stream of reports, those with a worse outcome than any for that patient and drug in the last `hours`."""
+    """From a stream of reports, those with a worse outcome than any for that patient and drug in the last `hours`.
+
+    Arrivals are written once. A batch looks only at those within reach that have one of its own keys.
+    """
 
     KEY = ("patient_id", "drug_id")
+    COLUMNS = (*KEY, "received_at", "outcome")
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 720, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, path)
-        self._lookback = hours * _MICROS_PER_HOUR
+        self._arrivals = AppendTable(spark, files.child(path, "arrivals"))
+        self._lookback = hours * 60 * _MICROS_PER_MINUTE
         self._rules = rules
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return super().writer(stream.select(*self.KEY, "received_at", "outcome"))
-
-    def arrivals(self, batch: DataFrame) -> DataFrame:
+    def alerts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        moment, score = F.unix_micros("received_at"), F.col("outcome_score")
         worst = F.max(scoring.outcome_score(self._rules)).alias("outcome_score")
-        return batch.dropna(subset=self.KEY).groupBy(*self.KEY, "received_at").agg(worst)
+        arrivals = batch.dropna(subset=self.KEY).groupBy(*self.KEY, "received_at").agg(worst)
+        timeline = self._with_past(self._arrivals.append(arrivals, batch_id), batch_id)
 
-    def remembered(self, timeline: DataFrame) -> DataFrame:
-        moment = F.unix_micros("received_at")
-        return timeline.where(moment >= timeline.agg(F.max(moment)).scalar() - self._lookback)
-
-    def alerts(self, timeline: DataFrame) -> DataFrame:
         # There are few possible scores, so the time each was last seen stands in for a sliding maximum.
-        moment, score = F.unix_micros("received_at"), F.col("outcome_score")
         levels = {f"seen_{no}": level for no, level in enumerate({0, *self._rules.outcome_weights.values()})}
         last_seen = {name: max_before(F.when(score == level, moment)) for name, level in levels.items()}
         recent = [F.when(F.col(name) >= moment - self._lookback, level) for name, level in levels.items()]
         return (
-            with_running(timeline, self.KEY, ["received_at"], daily_blocks("received_at"), **last_seen)
+            with_running(timeline, self.KEY, ["received_at"], _minute(), **last_seen)
             .withColumn("previous_score", F.array_max(F.array(*recent)))
             .where(F.col("is_new") & (score > F.col("previous_score")))
             .select(*self.KEY, "received_at", "outcome_score", "previous_score")
         )
+
+    def _with_past(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """Each batch leaves the next a note of the batches within reach, and of when they end."""
+
+        def note_path(number: int) -> str:
+            return files.child(self.path, "reach", f"{number % 2}.json")
+
+        first, last = arrivals.agg(*[F.unix_micros(end("received_at")) for end in (F.min, F.max)]).first()
+        ends = (files.read_note(self.spark, note_path(batch_id - 1)) or {}) if batch_id else {}
+        timeline = arrivals.withColumn("is_new", F.lit(True))
+        if first is not None:
+            since = first - self._lookback
+            if ends := {number: end for number, end in ends.items() if end >= since}:
+                past = self._arrivals.read_batches(map(int, ends), arrivals.schema)
+                past = past.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
+                own = lookup(past, arrivals.select(*self.KEY).distinct(), self.KEY, "left_semi")
+                timeline = timeline.unionByName(own, allowMissingColumns=True)
+            ends[str(batch_id)] = last
+        files.write_note(self.spark, note_path(batch_id), ends)
+        return timeline
+
+
+def _minute() -> Column:
+    """Blocks for rows that are already one per key and moment. Unlike quantiles, they leave no scratch table behind."""
+    return F.coalesce(F.floor(F.unix_micros("received_at") / _MICROS_PER_MINUTE), F.lit(-(2**63)))

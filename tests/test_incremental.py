@@ -13,11 +13,13 @@ from sidewatch.definitions import definition
 from sidewatch.plans.changes import DRUGS, PATIENTS, DimensionTable, rescore_silver
 from sidewatch.plans.incremental import MonthlySilver, SignalTable
 from sidewatch.plans.silver import enrich, load_silver
+from sidewatch.sources import files
 from sidewatch.sources.bronze import Inputs
-from sidewatch.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from sidewatch.sources.scratch import CHECKPOINT_SETTING, materialize, release, scratch_folder
 from sidewatch.sources.snapshot import load_inputs, load_table
-from sidewatch.sources.tables import SwapTable
-from tests.support import assert_matches_sql, assert_rows, plan_of, tuples
+from sidewatch.sources.tables import BucketedTable, SwapTable, store
+from tests import worked_example as example
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, tuples
 
 
 def part(rows, column: str, number: int):
@@ -27,7 +29,14 @@ def part(rows, column: str, number: int):
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
-    assert first.startswith(spark.conf.get(CHECKPOINT_SETTING, ""))
+    assert first.startswith(spark.conf.get(CHECKPOINT_SETTING) + "/")
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, other = materialize(spark.range(3), "test"), store(spark.range(3), str(tmp_path))
+    paths = [table.inputFiles()[0] for table in (scratch, other)]
+    release(scratch, other)
+    assert [files.exists(spark, path) for path in paths] == [False, True]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -103,8 +112,44 @@ def test_rescored_silver_equals_a_fresh_build(spark, awkward_snapshot, tmp_path)
         table.merge(changes)
         changed.append(table.read())
 
-    silver = SwapTable(spark, str(tmp_path / "silver"))
+    silver = BucketedTable(spark, str(tmp_path / "silver"), "drug_id")
     silver.replace(enrich(reports, *initial))
     assert not rescore_silver(silver, Inputs(reports, *changed), *logs).isEmpty()
     assert rescore_silver(silver, Inputs(reports, *changed), *logs).isEmpty()
     assert_rows(silver.read(), tuples(enrich(reports, *changed)))
+
+
+def test_buckets_are_replaced_one_by_one_and_may_become_empty(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id", buckets=2)
+    table.replace(spark.range(20))
+    first, second = tuples(table.read([0])), tuples(table.read([1]))
+    table.replace(table.read([0]).union(table.read([0])), [0])
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(table.read().where(F.raise_error("disk full").isNull()))
+    assert_rows(table.read(), first * 2 + second)
+    table.replace(spark.range(0), [0])
+    assert_rows(table.read(), second)
+
+
+def test_one_changed_drug_leaves_the_files_of_other_drugs_alone(spark, tmp_path):
+    silver = BucketedTable(spark, str(tmp_path), "drug_id")
+    silver.replace(enrich(*example.inputs(spark)))
+    before = set(tmp_path.rglob("*.parquet"))
+
+    current = example.inputs(spark, drugs=[(*drug[:-1], True) if drug[0] == 3 else drug for drug in example.DRUGS])
+    logs = frame(spark, schemas.PATIENT_CHANGE, []), frame(spark, schemas.DRUG_CHANGE, [{"drug_id": 3}])
+    assert_rows(rescore_silver(silver, current, *logs).select("old_score", "new_score"), [(9, 12), (17, 20)])
+    assert len(before ^ set(tmp_path.rglob("*.parquet"))) == 1
+    assert_rows(silver.read(), tuples(enrich(*current)))
+
+
+def test_a_small_delivery_opens_only_the_history_of_its_own_patients(spark, tmp_path):
+    table, silver = SignalTable(spark, str(tmp_path)), enrich(*example.inputs(spark))
+    table.upsert(silver, 1)
+    own = spark.read.parquet(f"{tmp_path}/exposures").where("patient_id = 7").first().bucket
+    for path in tmp_path.glob("exposures/*/*/*.parquet"):
+        if path.parent.name != f"bucket={own}":
+            # Corrupted on purpose: opening one of these would fail the scan.
+            path.write_text("broken")
+    table.upsert(silver.where("patient_id = 7"), 2)
+    assert tuples(table.read().where("drug_id = 4").select("total_events", "unique_patients_affected")) == [(2, 1)]

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from sidewatch.operators import asof, overlap
 from sidewatch.operators.components import connected_components
 from sidewatch.operators.itemsets import frequent_itemsets
-from sidewatch.operators.joins import lookup
+from sidewatch.operators.joins import lookup, origin_of
 from sidewatch.operators.neighbours import nearest_neighbours
 from sidewatch.operators.ranking import sort_spreading_ties
-from sidewatch.operators.running import max_before, min_after, sum_before, with_running
+from sidewatch.operators.running import max_before, min_after, quantile_blocks, sum_before, with_running
 from sidewatch.operators.sampling import stratified_sample
-from sidewatch.operators.sizing import estimated_bytes, some_files, spread_if_small
+from sidewatch.operators.sizing import estimated_bytes, some_files
 from sidewatch.operators.vectors import cosines, embed
 from tests.support import assert_rows, at, frame, plan_of, settings, tuples
 
@@ -59,10 +59,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert_rows(lookup(facts, table, ["key"], how), tuples(facts.join(table, "key", how)))
 
 
-@pytest.mark.parametrize(("rows", "shuffled"), [(1_000, False), (400_000, True), (10**12, False)])
-def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, rows, shuffled):
-    has_idle_cores = spark.sparkContext.defaultParallelism > 2
-    assert ("Exchange" in plan_of(spread_if_small(spark.range(0, rows, 1, 1)))) == (shuffled and has_idle_cores)
+def test_copies_are_spread_by_their_place_in_the_files(spark, tmp_path):
+    spark.range(0, 64_000, 1, 64).select(F.lit(7).cast("bigint").alias("id")).write.parquet(f"{tmp_path}/facts")
+    facts = spark.read.parquet(f"{tmp_path}/facts")
+    with settings(spark, FIXED_PARTITIONS):
+        joined = lookup(facts.withColumn("origin", origin_of(facts)), spark.range(9), ["id"], origin="origin")
+        assert largest_task_share(joined) < 0.45
+
+
+def test_a_choice_among_a_few_huge_files_is_never_empty(spark, tmp_path):
+    spark.range(0, 1000, 1, 2).write.json(f"{tmp_path}/huge")
+    assert some_files(spark.read.json(f"{tmp_path}/huge"), about_bytes=1).count() == 500
 
 
 def test_a_choice_of_files_leaves_the_others_unopened(spark, tmp_path):
@@ -87,7 +94,8 @@ def test_a_sort_spreads_a_value_that_half_of_all_rows_share(spark):
     assert [value for (value,) in tuples(ordered)] == [None] * 8000 + list(range(1, 16_000, 2))
 
 
-def test_running_aggregates_cross_block_borders(spark):
+@pytest.mark.parametrize("by_quantiles", [False, True])
+def test_running_aggregates_cross_block_borders(spark, by_quantiles):
     random = Random(1)
     rows = [(key, step, random.choice([None, *range(9)])) for key in (1, 2) for step in random.sample(range(200), 40)]
     value = F.col("value")
@@ -95,7 +103,7 @@ def test_running_aggregates_cross_block_borders(spark):
         frame(spark, "key int, step int, value int", rows),
         ["key"],
         ["step"],
-        F.floor(F.col("step") / 10),
+        None if by_quantiles else F.floor(F.col("step") / 10),
         total=sum_before(value),
         highest=max_before(value),
         lowest=min_after(value),
@@ -108,6 +116,13 @@ def test_running_aggregates_cross_block_borders(spark):
     assert_rows(result, expected)
 
 
+def test_no_block_holds_a_key_that_has_a_third_of_all_rows_at_one_moment(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    changes = spark.range(30_000).select(key.alias("key"), F.lit(at("2024-01-01")).alias("time"), "id")
+    blocks = quantile_blocks(changes, ["key"], ["time", "id"], "block").groupBy("key", "block").count()
+    assert blocks.agg(F.max("count")).first()[0] < 5_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_as_of_join_for_short_and_long_histories(spark):
     random = Random(2)
@@ -145,18 +160,36 @@ def members(spark, groups):
     return frame(spark, "group bigint, item bigint, group_size bigint, flag boolean", rows)
 
 
-@pytest.mark.parametrize("min_shared", [2, 3])
-def test_overlapping_pairs_equal_counting_every_pair(spark, monkeypatch, min_shared):
-    monkeypatch.setattr(overlap, "TILE_ITEMS", 4)
-    random = Random(min_shared)
-    groups = [random.sample(range(40), random.choice([1, 2, 2, 3, 5, 25])) for _ in range(50)]
+def every_overlap(groups, min_shared):
     shared, flagged = Counter(), Counter()
     for no, items in enumerate(groups):
         for pair in combinations(sorted(items), 2):
             shared[pair] += 1
             flagged[pair] += no % 3 == 0
-    expected = [(*pair, count, flagged[pair]) for pair, count in shared.items() if count >= min_shared]
-    assert_rows(overlap.overlapping_pairs(members(spark, groups), min_shared), expected)
+    return [(*pair, count, flagged[pair]) for pair, count in shared.items() if count >= min_shared]
+
+
+@pytest.mark.parametrize("min_shared", [2, 3])
+def test_overlapping_pairs_equal_counting_every_pair(spark, monkeypatch, min_shared):
+    monkeypatch.setattr(overlap, "TILE_ITEMS", 4)
+    random = Random(min_shared)
+    groups = [random.sample(range(40), random.choice([1, 2, 2, 3, 5, 25])) for _ in range(50)]
+    groups += [random.sample(range(30, 90), 40) for _ in range(6)]
+    assert_rows(overlap.overlapping_pairs(members(spark, groups), min_shared), every_overlap(groups, min_shared))
+
+
+def test_many_large_groups_store_little_more_than_their_members(spark, monkeypatch):
+    random, stored, materialize = Random(4), [], overlap.materialize
+
+    def counted(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(overlap, "materialize", counted)
+    groups = [random.sample(range(6_000), 300) for _ in range(40)]
+    expected = every_overlap(groups, 3)
+    assert_rows(overlap.overlapping_pairs(members(spark, groups), 3), expected)
+    assert sum(table.count() for table in stored) < 40 * 300 + len(expected)
 
 
 def test_huge_groups_count_without_their_pairs_being_listed(spark):
