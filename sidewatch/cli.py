@@ -8,11 +8,13 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch import schemas
+from sidewatch.analytics import published
 from sidewatch.analytics import queries as analytics
 from sidewatch.models import queries as models
 from sidewatch.plans import queries as plans
@@ -92,28 +94,36 @@ def _backfill(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the report files that land in bronze."""
     spark = build_session(options.master)
-    stream = Feed(spark, bronze_folder(options.source, "adverse_events"), schemas.RECEIVED_REPORT).stream()
+    feed = Feed(spark, bronze_folder(options.source, "adverse_events"), schemas.RECEIVED_REPORT)
+    stream = feed.stream(options.batch_mb * 2**20)
     if options.job in SILVER_STREAMS:
         landed, patients, drugs = read_bronze(spark, options.source)
         stream = enrich(stream, patients, drugs, options.rules, typical_reports=landed)
     kind = (REPORT_STREAMS | SILVER_STREAMS)[options.job]
-    own_scoring = {"rules": options.rules} if kind is alerts.OutcomeEscalations else {}
-    kind(spark, options.output, **own_scoring).start(stream, options.every).awaitTermination()
+    own = {alerts.OutcomeEscalations: {"rules": options.rules}, alerts.WeeklySignals: {"lateness": options.lateness}}
+    kind(spark, options.output, **own.get(kind, {})).run(stream, options.every)
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run one query on a snapshot, and show its first rows or store all of them."""
-    query = snapshot_queries()[options.name]
+    """Run one query on a snapshot or on the published tables, and show its first rows or store all of them."""
+    if options.target and options.name not in published.QUESTIONS:
+        raise SystemExit(f"The published tables answer only {', '.join(published.QUESTIONS)}")
+    query = partial(published.answer, name=options.name) if options.target else snapshot_queries()[options.name]
     dates = {name: day for name in ("as_of", "cutoff") if (day := getattr(options, name))}
     if unused := dates.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} has no use for {' or '.join(sorted(unused))}")
-    result = query(build_session(options.master), options.snapshot, **dates)
+    result = query(build_session(options.master), options.target or options.snapshot, **dates)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 
 
+def _answers(options: argparse.Namespace) -> None:
+    """Store the answers to all standing questions about the published tables."""
+    published.store_answers(build_session(options.master), options.target, options.output).show(truncate=False)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in snapshot_queries().items():
@@ -131,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         "--snapshot": {"required": True, "help": "a folder with one Parquet table per input"},
         "--as-of": {"type": date.fromisoformat, "help": "the day to count deadlines from (default: today)"},
         "--rules": {"type": _rules, "default": DEFAULT_RULES, "help": "a JSON file that overrides fields of Rules"},
-        "--run-id": {"help": "a name for the run; repeat it to resume the run after a failure"},
+        "--run-id": {"help": "a name for the run; repeat it to resume a failed run or redo a finished one"},
         "--database": {"help": "the catalog database to register the tables in"},
         "--every": {"help": "time between batches, such as '1 minute' (default: catch up once and stop)"},
     }
@@ -153,7 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "--source", "--rules", "--every")
     stream.add_argument("job", choices=[*SILVER_STREAMS, *REPORT_STREAMS])
     stream.add_argument("--output", required=True, help="the folder for the job's table and checkpoint")
-    query = add("query", _query, "--snapshot")
+    stream.add_argument("--batch-mb", type=int, default=4096, help="the most input per batch (default: %(default)s)")
+    stream.add_argument("--lateness", default="28 days", help="how long a week stays open (default: %(default)s)")
+    answers = add("answers", _answers, "--target")
+    answers.add_argument("--output", required=True, help="a new folder to store the answers in, as Parquet")
+    query = add("query", _query)
+    tables_to_ask = query.add_mutually_exclusive_group(required=True)
+    for flag in ("--snapshot", "--target"):
+        tables_to_ask.add_argument(flag, help=shared[flag]["help"])
     query.add_argument("name", choices=snapshot_queries(), metavar="name", help="see the list command")
     query.add_argument("--as-of", type=date.fromisoformat, help=f"the day of the snapshot (default: {YEAR_END})")
     query.add_argument("--cutoff", type=date.fromisoformat, help=f"where earlier reports end (default: {MID_YEAR})")

@@ -50,6 +50,13 @@ def mark_newly_listed(earlier: DataFrame, signals: DataFrame) -> DataFrame:
     return marked.select(*signals.columns, F.col("_was_listed").isNull().alias("newly_listed"))
 
 
+def with_added_deaths(earlier: DataFrame, signals: DataFrame) -> DataFrame:
+    """The `signals`, each with the `added_deaths` that it has over its row in the `earlier` table, if any."""
+    before = earlier.select(*schemas.SIGNAL_KEY, F.col("deaths").alias("_earlier_deaths"))
+    compared = null_safe_join(signals, before, schemas.SIGNAL_KEY, "left")
+    return compared.select(*signals.columns, (F.col("deaths") - F.zeroifnull("_earlier_deaths")).alias("added_deaths"))
+
+
 def reportable_events(silver: DataFrame) -> DataFrame:
     """The events that must be passed on to the regulator, with the fields that a submission needs."""
     return silver.where("fda_reportable").select(*schemas.REPORTABLE_EVENT.names)

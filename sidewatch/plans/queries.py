@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewatch import schemas
+from sidewatch.analytics import published
 from sidewatch.plans import gold, history
 from sidewatch.plans.changes import DRUGS, PATIENTS, Dimension, DimensionTable, rescore_silver
 from sidewatch.plans.refresh import replace_and_log, run_refresh, write_gold, write_silver
@@ -17,9 +18,9 @@ from sidewatch.quality.validation import control_totals, row_counts
 from sidewatch.session import in_parallel
 from sidewatch.sources import files, outputs
 from sidewatch.sources.bronze import Inputs, add_uploads, read_bronze, seed_bronze
-from sidewatch.sources.scratch import materialize, scratch_folder
+from sidewatch.sources.scratch import keep_in_order, materialize, scratch_folder
 from sidewatch.sources.snapshot import YEAR_END, load_inputs, load_reports, load_table
-from sidewatch.sources.tables import SwapTable, store
+from sidewatch.sources.tables import BucketedTable, store
 
 WEEK_AFTER_YEAR_END = YEAR_END + timedelta(weeks=1)
 
@@ -51,9 +52,9 @@ def safety_signals(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def fda_reportable_events(spark: SparkSession, snapshot: str, as_of: date = YEAR_END) -> DataFrame:
     """Store the worklist: the events to report, in deadline order and with a countdown."""
-    events = materialize(gold.reportable_events(load_silver(spark, snapshot)), "reportable")
-    stored = _published(outputs.WORKLIST, gold.sort_by_deadline(gold.count_down(events, as_of)))
-    return gold.sort_by_deadline(stored)
+    worklist = keep_in_order(gold.build_worklist(load_silver(spark, snapshot), as_of))
+    _published(outputs.WORKLIST, worklist)
+    return worklist
 
 
 def monthly_trends(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -94,6 +95,13 @@ def scheduled_run(spark: SparkSession, snapshot: str, as_of: date = YEAR_END) ->
     return run_workflow(spark, root, root, as_of).select("step_no", "step_name", "status", "figure", "attempts")
 
 
+def published_analytics(spark: SparkSession, snapshot: str, as_of: date = YEAR_END) -> DataFrame:
+    """Refresh, store the answers to all standing questions about the published tables, and show their totals."""
+    root = _backfilled(spark, snapshot)
+    run_refresh(spark, root, root, as_of)
+    return published.store_answers(spark, root, files.child(root, "results"))
+
+
 def patients_apply_changes(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the patient table and merge the captured inserts, updates and deletes into it."""
     return _merged(PATIENTS, load_table(spark, snapshot, "patients"), load_table(spark, snapshot, "patient_changes"))
@@ -104,7 +112,7 @@ def rescore_after_changes(spark: SparkSession, snapshot: str) -> DataFrame:
     reports, patients, drugs = load_inputs(spark, snapshot)
     patient_changes = load_table(spark, snapshot, "patient_changes")
     drug_changes = load_table(spark, snapshot, "drug_changes")
-    silver = SwapTable(spark, scratch_folder(spark, "silver"))
+    silver = BucketedTable(spark, scratch_folder(spark, "silver"), "drug_id")
     silver.replace(enrich(reports, patients, drugs).select(*schemas.SILVER.names))
     logs = [(PATIENTS, patients, patient_changes), (DRUGS, drugs, drug_changes)]
     current = Inputs(reports, *in_parallel(spark, lambda log: _merged(*log), logs))

@@ -9,7 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from sidewatch import cli
+from sidewatch import Rules, cli
+from sidewatch.analytics import published
 from sidewatch.definitions import definition
 from sidewatch.plans import catalog, gold, queries, workflow
 from sidewatch.plans.refresh import is_consistent, run_refresh, write_gold
@@ -155,6 +156,42 @@ def test_a_failed_step_is_retried(spark, root, monkeypatch):
     assert spark.read.parquet(f"{root}/audit/fda_check").first().earliest_deadline == "2024-01-09"
 
 
+def test_a_run_that_is_repeated_after_a_failure_returns_one_row_per_step(spark, root, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(workflow.WorkflowFailed, match="register"):
+        broken.setattr(workflow, "register_tables", None)
+        workflow.run_workflow(spark, root, root, example.AS_OF, run_id="nightly", max_attempts=1)
+    trail = workflow.run_workflow(spark, root, root, example.AS_OF, run_id="nightly")
+    assert tuples(trail.select("step_no", "status")) == [(step, "SUCCEEDED") for step in (1, 2, 3, 4)]
+    assert workflow.audit_trail(spark, root).count() == 8
+
+
+def test_a_failed_run_is_not_resumed_under_other_rules(spark, root):
+    def crash(table):
+        raise ConnectionError("lost the cluster")
+
+    with pytest.raises(ConnectionError):
+        run_refresh(spark, root, root, example.AS_OF, run_id="nightly", on_published=crash)
+    run_refresh(spark, root, root, example.AS_OF, run_id="nightly", rules=Rules(reportable_score=0))
+    assert outputs.WORKLIST.read(spark, root).count() == 14
+
+
+def test_a_new_death_reaches_the_investigation_list_when_a_run_id_is_repeated(spark, root, caplog):
+    caplog.set_level(logging.INFO, "sidewatch")
+
+    def listed(output: str) -> set[int]:
+        cli.main(["run", "--source", root, "--target", root, "--run-id", "2024-03-06"])
+        cli.main(["query", "investigation_list", "--target", root, "--output", f"{root}/{output}"])
+        return {row.drug_id for row in spark.read.parquet(f"{root}/{output}").collect()}
+
+    assert listed("before") == {1, 2, 4}
+    upload(root, NEW_DEATH)
+    assert listed("after") == {1, 2, 4, 7}
+    scanned = published.answer(spark, root, "investigation_list").inputFiles()
+    assert scanned and all("/gold/safety_signals/" in path for path in scanned)
+    with pytest.raises(SystemExit, match="answer only"):
+        cli.main(["query", "signal_onset", "--target", root])
+
+
 def test_a_step_that_keeps_failing_skips_the_rest(spark, tmp_path):
     with pytest.raises(workflow.WorkflowFailed, match="refresh"):
         workflow.run_workflow(spark, f"{tmp_path}/missing", str(tmp_path), retry_seconds=0)
