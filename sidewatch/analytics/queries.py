@@ -10,17 +10,19 @@ from sidewatch.analytics import (
     compliance,
     dashboards,
     disproportionality,
+    exposure,
     interactions,
     patients,
     reach,
     scores,
     signals,
+    submissions,
     trends,
 )
 from sidewatch.plans import gold
 from sidewatch.plans.silver import load_silver
 from sidewatch.sources.scratch import materialize
-from sidewatch.sources.snapshot import COLLECTION_START, MID_YEAR, YEAR_END, load_reports, load_table
+from sidewatch.sources.snapshot import COLLECTION_START, MID_YEAR, YEAR_END, load_inputs, load_reports, load_table
 
 
 def risk_tier_summary(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -150,6 +152,21 @@ def open_deadlines_by_day(spark: SparkSession, snapshot: str) -> DataFrame:
     return compliance.daily_workload(load_silver(spark, snapshot))
 
 
+def submission_backlog(spark: SparkSession, snapshot: str, as_of: date = YEAR_END) -> DataFrame:
+    """The reportable events that have not been submitted yet, in deadline order."""
+    return submissions.backlog(load_inputs(spark, snapshot), load_table(spark, snapshot, "submissions"), as_of)
+
+
+def submission_compliance(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Per month, how many submissions met the deadline, missed it, were needless or match no report."""
+    return submissions.compliance_by_month(load_inputs(spark, snapshot), load_table(spark, snapshot, "submissions"))
+
+
+def exposure_adjusted_rates(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each drug's events per thousand patients treated in a month."""
+    return exposure.rates_per_thousand(load_inputs(spark, snapshot), load_table(spark, snapshot, "prescriptions"))
+
+
 def score_composition(spark: SparkSession, snapshot: str) -> DataFrame:
     """Which of the four score components pushes events into each risk tier."""
     return scores.composition(load_silver(spark, snapshot))

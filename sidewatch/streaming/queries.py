@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sidewatch.plans.changes import DRUGS
 from sidewatch.plans.silver import enrich
 from sidewatch.sources.scratch import scratch_folder
-from sidewatch.sources.snapshot import load_inputs, load_reports, load_table
-from sidewatch.streaming import alerts, tables
-from sidewatch.streaming.feeds import replay
+from sidewatch.sources.snapshot import YEAR_END, load_inputs, load_reports, load_table
+from sidewatch.streaming import alerts, deadlines, tables
+from sidewatch.streaming.feeds import replay, replay_together
 from sidewatch.streaming.job import StreamJob
 
 
@@ -69,6 +70,15 @@ def stream_weekly_signals(spark: SparkSession, snapshot: str) -> DataFrame:
     return _replay_enriched(spark, snapshot, alerts.WeeklySignals)
 
 
+def stream_missed_deadlines(spark: SparkSession, snapshot: str, as_of: date = YEAR_END) -> DataFrame:
+    """Follow reports and submissions, and alert once whenever a deadline passes without a submission."""
+    reports, patients, drugs = load_inputs(spark, snapshot)
+    job = deadlines.MissedDeadlines(spark, scratch_folder(spark, "stream"), patients, drugs)
+    histories = {"received_at": reports, "submitted_at": load_table(spark, snapshot, "submissions")}
+    replay_together(histories, job, deadlines.follow_both)
+    return job.missed_before(as_of)
+
+
 def _replay_enriched(
     spark: SparkSession, snapshot: str, kind: type[StreamJob], file_format: str = "parquet"
 ) -> DataFrame:

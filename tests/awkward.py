@@ -53,6 +53,8 @@ def tables() -> dict[str, list[tuple]]:
         "patient_changes": _changes(random, _patient, len(schemas.PATIENT)),
         "drug_changes": _changes(random, _drug, len(schemas.DRUG)),
         "upload_lines": _uploads(random),
+        "prescriptions": [_prescription(random) for _ in range(200)],
+        "submissions": [_submission(random, report) for report in random.choices(reports, k=500)],
         "weight_proposals": [
             ("harsher", "symptom", "fever", 12),
             ("harsher", "symptom", "náusea", 5),
@@ -107,6 +109,17 @@ def _drug(random: Random, drug_id: int | None) -> tuple:
     )
 
 
+def _prescription(random: Random) -> tuple:
+    month = random.choice([None, date(2024, 2, 29), *(date(2024, random.randint(1, 12), 1) for _ in range(4))])
+    drug_id = random.choice([_skewed_id(random), random.randint(55, 65)])
+    return drug_id, month, random.choice([None, -1, 0, 1, 70, 10**6])
+
+
+def _submission(random: Random, report: tuple) -> tuple:
+    retyped = random.choice([report[6]] * 9 + ["typist"])
+    return *report[:6], retyped, report[7] + timedelta(days=random.choice([-2, 0, 0, 3, 4, 15, 16, 90]))
+
+
 def _changes(random: Random, record, width: int) -> list[tuple]:
     changes = []
     for change_seq in random.sample(range(1000), 150):

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from sidewatch import schemas
 from sidewatch.definitions import definition
+from sidewatch.plans.changes import DRUGS
 from sidewatch.plans.silver import enrich
-from sidewatch.sources.snapshot import load_inputs
-from sidewatch.streaming import alerts, tables
+from sidewatch.sources.snapshot import load_inputs, load_table
+from sidewatch.streaming import alerts, deadlines, tables
 from sidewatch.streaming.feeds import Feed, split_by_time
-from sidewatch.streaming.job import STREAM_DEFAULTS
+from sidewatch.streaming.job import STREAM_DEFAULTS, RowsTooLate
 from tests import worked_example as example
 from tests.support import assert_matches_sql, assert_rows, at, frame, tuples
 
@@ -33,10 +36,25 @@ def report(outcome: str, drug_id: int = 3, **after) -> dict:
 def run_batch(feed: Feed, job, reports: list[dict], enriched: bool = False):
     feed.deliver(frame(feed.spark, feed.schema, reports))
     stream = enrich(feed.stream(), *example.inputs(feed.spark)[1:]) if enriched else feed.stream()
-    job.start(stream).awaitTermination()
+    job.run(stream)
     return job.read()
 
 
+def crash_and_restart(feed: Feed, make_job, history, time: str, stream):
+    """Deliver half of the history, lose that batch's commit, deliver the rest, and return the restarted job."""
+    first, second = split_by_time(history, time, 2)
+    feed.deliver(first)
+    make_job().run(stream)
+    for commit in Path(make_job().path, "checkpoint", "commits").iterdir():
+        commit.unlink()
+
+    feed.deliver(second)
+    query = make_job().start(stream)
+    query.awaitTermination()
+    assert [progress.batchId for progress in query.recentProgress] == [0, 1]
+    return make_job()
+
+
 @pytest.mark.parametrize(
     ("kind", "enriched", "expected"),
     [
@@ -44,6 +62,7 @@ def run_batch(feed: Feed, job, reports: list[dict], enriched: bool = False):
         (tables.SilverLog, True, "stream_enriched_events"),
         (tables.LiveSignals, True, "stream_safety_signals"),
         (tables.LiveTrends, True, "stream_monthly_trends"),
+        (alerts.DeadlineAlerts, True, "stream_deadline_alerts"),
         (alerts.InvestigationAlerts, True, "stream_investigation_alerts"),
         (alerts.WeeklySignals, True, "stream_weekly_signals"),
         (alerts.OutcomeEscalations, False, "stream_outcome_escalations"),
@@ -54,19 +73,48 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
 ):
     reports, patients, drugs = load_inputs(spark, awkward_snapshot)
     stream = enrich(feed.stream(), patients, drugs) if enriched else feed.stream()
-    first, second = split_by_time(reports, "received_at", 2)
+    job = crash_and_restart(feed, partial(kind, spark, f"{tmp_path}/job"), reports, "received_at", stream)
+    assert_matches_sql(job.read(), awkward_snapshot, definition(expected))
 
-    feed.deliver(first)
-    kind(spark, str(tmp_path / "job")).start(stream).awaitTermination()
-    for commit in Path(tmp_path, "job", "checkpoint", "commits").iterdir():
-        commit.unlink()
 
-    feed.deliver(second)
-    restarted = kind(spark, str(tmp_path / "job"))
-    query = restarted.start(stream)
-    query.awaitTermination()
-    assert [progress.batchId for progress in query.recentProgress] == [0, 1]
-    assert_matches_sql(restarted.read(), awkward_snapshot, definition(expected))
+@pytest.mark.parametrize("expected", ["stream_upload_ingest", "stream_drug_changes"])
+def test_so_does_a_batch_of_uploads_or_changes(spark, awkward_snapshot, feed, tmp_path, expected):
+    live_drugs = partial(tables.LiveDimension, dimension=DRUGS, initial=load_table(spark, awkward_snapshot, "drugs"))
+    kind, table, time = {
+        "stream_upload_ingest": (tables.UploadIngest, "upload_lines", "landed_at"),
+        "stream_drug_changes": (live_drugs, "drug_changes", "changed_at"),
+    }[expected]
+    history = load_table(spark, awkward_snapshot, table)
+    feed = replace(feed, schema=history.schema)
+    job = crash_and_restart(feed, partial(kind, spark, f"{tmp_path}/job"), history, time, feed.stream())
+    assert_matches_sql(job.read(), awkward_snapshot, definition(expected))
+
+
+def test_so_does_a_batch_of_reports_and_submissions(spark, awkward_snapshot, feed, tmp_path):
+    reports, patients, drugs = load_inputs(spark, awkward_snapshot)
+    far_ahead = Feed(spark, f"{tmp_path}/sent", schemas.SUBMISSION)
+    far_ahead.deliver(load_table(spark, awkward_snapshot, "submissions"))
+    make_job = partial(deadlines.MissedDeadlines, spark, f"{tmp_path}/job", patients, drugs)
+    stream = deadlines.follow_both(feed.stream(), far_ahead.stream())
+    job = crash_and_restart(feed, make_job, reports, "received_at", stream)
+    stored = job.read().where("due_day < DATE '2024-12-31'")
+    assert_matches_sql(stored, awkward_snapshot, definition("stream_missed_deadlines"))
+
+
+def test_an_older_change_that_comes_late_does_not_revive_a_deleted_drug(spark, feed, tmp_path):
+    feed = replace(feed, schema=schemas.DRUG_CHANGE)
+    job = tables.LiveDimension(spark, f"{tmp_path}/job", DRUGS, example.inputs(spark).drugs)
+    run_batch(feed, job, [(9, "D", START, 3)])
+    result = run_batch(feed, job, [(8, "U", START, 3, "Late"), (7, "U", START, 4, "Renamed")])
+    assert_rows(result.where("drug_id IN (3, 4)").select("drug_id", "drug_name"), [(4, "Renamed")])
+
+
+def test_reports_for_a_closed_week_are_not_dropped_in_silence(spark, feed, tmp_path):
+    job = alerts.WeeklySignals(spark, f"{tmp_path}/job", lateness="1 day")
+    for days in (30, 31):
+        run_batch(feed, job, [report("mild", days=days)], enriched=True)
+    with pytest.raises(RowsTooLate):
+        run_batch(feed, job, [report("death")], enriched=True)
 
 
 def test_the_earliest_copy_is_kept_and_recognised_years_later(spark, feed, tmp_path):
