@@ -8,7 +8,7 @@ carries the few words around it that this takes, so no document is ever shuffled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,7 @@ def _mark_items(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
         lengths = words.hashes.lengths
         short = words.hashes.offsets[:-1][(lengths > 0) & (lengths < window)]
         whole = run_hashes(words.hashes, window).view(np.int64)[short]
-        marks = _marks(words, [winnow(words.hashes, window, gram), (short, whole)], window, gram)
+        marks = _marks(words, {(window, gram): winnow(words.hashes, window, gram), (window, 0): (short, whole)})
         return {"n_words": lengths, "marks": marks, "item_id": batch["item_id"]}
 
     id_type = benchmark.select("item_id").dtypes[0][1]
@@ -127,21 +127,25 @@ def _mark_documents(docs: DataFrame, items: DataFrame, window: int, gram: int) -
 
     def mark(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], NOT_ALPHANUMERIC)
-        promising = []
+        promising = {}
         for sizes in [(window, gram), *zip(short_spans, short_spans)]:
             positions, hashes = winnow(words.hashes, *sizes)
             passed = known.might_hold(hashes)
-            promising.append((positions[passed], hashes[passed]))
-        return {"key": batch["key"], "n_words": words.hashes.lengths, "marks": _marks(words, promising, window, gram)}
+            promising[sizes] = positions[passed], hashes[passed]
+        return {"key": batch["key"], "n_words": words.hashes.lengths, "marks": _marks(words, promising)}
 
     texts = docs.select(document_key(), "text")
     return materialize(map_slices(texts, mark, f"key {texts.dtypes[0][1]}, {_MARKS}"), "fingerprints")
 
 
-def _marks(words: Words, fingerprints: Sequence[tuple[np.ndarray, np.ndarray]], window: int, gram: int) -> pa.Array:
-    """Per text, its fingerprints, each with a `context` that covers its windows and starts `lead` words before it."""
-    positions, hashes = map(np.concatenate, zip(*fingerprints))
+def _marks(words: Words, fingerprints: Mapping[tuple[int, int], tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """Per text, its fingerprints, each with a `context` that covers its windows and starts `lead` words before it.
+
+    The positions and hashes are given by the sizes of window and gram that they were taken with.
+    """
+    positions, hashes = map(np.concatenate, zip(*fingerprints.values()))
     order = np.argsort(positions)
+    window, gram = np.repeat(list(fingerprints), [len(found) for found, _ in fingerprints.values()], axis=0)[order].T
     positions, offsets = positions[order], words.hashes.offsets
     text = np.searchsorted(offsets, positions, side="right") - 1
     first = np.maximum(positions - (window - gram), offsets[text])
