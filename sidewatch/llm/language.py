@@ -25,6 +25,8 @@ MAX_LANGUAGES = 500
 _CALIBRATION_ONE_IN = 5
 # What a row costs of the training budget beside its text. It bounds the number of tiny texts.
 _ROW_BYTES = 64
+# Between close languages, and with few texts to calibrate on, a limit stays at least so many times the usual cost.
+_LEAST_MARGIN = 1.25
 _SLICE_SIZE = 2**21
 _SHARPNESS_CHOICES = np.geomspace(0.05, 5, 41)
 
@@ -42,8 +44,9 @@ class LanguageIdentifier:
     def identify(self, texts: pa.Array) -> Columns:
         """The columns that `identify_language` adds."""
         if not self.languages:
-            unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": None, "rejected": True}
-            return {name: [value] * len(texts) for name, value in unknown.items()}
+            unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": None}
+            blank = character_grams(texts, 1)[1].lengths == 0
+            return {name: [value] * len(texts) for name, value in unknown.items()} | {"rejected": blank}
         entropies, lengths = _cross_entropies(self.models, self.order, texts)
         best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
         return {
@@ -87,8 +90,9 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
 
     `lang_pred` is the language with the lowest `cross_entropy`, in bits per character; of tied ones the first by name.
     `score` is the calibrated chance that it is the right one among those learned, and `rejected` says that even that
-    language fits too badly. A text that is null or has no letter is `und`, scores 0 and is rejected, as is any text if
-    no language was learned. Rows are judged one by one, and result columns replace those of the same name.
+    language fits too badly. A text that is null or has no letter is `und`, scores 0 and is rejected. If no language
+    was learned, all others are `und` too, but stay. Rows are judged one by one, and result columns replace those of
+    the same name.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return with_computed(docs, F.make_valid_utf8("text"), identifier.identify, schema, _SLICE_SIZE)
@@ -177,4 +181,4 @@ def _limit(entropies: np.ndarray, labels: np.ndarray, language: int, false_rejec
         return np.inf
     foreign = entropies[labels != language, language]
     halfway = (np.median(own) + np.median(foreign)) / 2 if len(foreign) else 2 * np.median(own)
-    return max(np.quantile(own, 1 - false_rejection_rate, method="higher"), halfway)
+    return max(np.quantile(own, 1 - false_rejection_rate, method="higher"), halfway, _LEAST_MARGIN * np.median(own))

@@ -78,7 +78,8 @@ def test_the_whole_text_decides_and_not_its_beginning(identifier):
 def test_scores_admit_doubt_between_languages_that_are_the_same(spark):
     random = Random(5)
     twins = train_identifier(documents(spark, [(no, prose(random, 40), "xy"[no % 2]) for no in range(300)]))
-    assert np.mean(twins.identify(pa.array([prose(random, 40) for _ in range(100)]))["score"]) < 0.6
+    judged = twins.identify(pa.array([prose(random, 40) for _ in range(300)]))
+    assert judged["score"].mean() < 0.6 and not judged["rejected"].any()
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(labelled, identifier):
@@ -99,7 +100,8 @@ def test_odd_rows(spark, identifier):
 
 def test_too_little_or_too_much_to_learn_from(spark, labelled, monkeypatch):
     nothing = train_identifier(documents(spark, []))
-    assert tuples(identify_language(documents(spark, [(1, "kaki")]), nothing).select("lang_pred")) == [("und",)]
+    unjudged = identify_language(documents(spark, [(1, "kaki"), (2, None)]), nothing)
+    assert_rows(unjudged.select("doc_id", "lang_pred", "rejected"), [(1, "und", False), (2, "und", True)])
     lone = train_identifier(documents(spark, [(1, "a", "aa")]))
     assert tuples(identify_language(documents(spark, [(1, "да")]), lone).select("lang_pred", "score")) == [("aa", 1.0)]
     assert tuples(identify_language(documents(spark, []), lone)) == []
