@@ -183,8 +183,13 @@ def _blanks_between(
 
 
 def _places(elements: Sequence[Element]) -> dict[Element, _Place]:
-    """Pages do wrap their article in a form or a `sidebar-layout`. If that hides every headline, they are opened."""
-    page, landmarks = elements[0], [element for element in elements if element.tag in ("h1", "main")]
+    """Pages do wrap their article in a form or a `sidebar-layout`. If that hides all signs of it, they are opened."""
+    page = elements[0]
+    landmarks = [
+        element
+        for element in elements
+        if element.tag in ("h1", "main") or element.tag == "article" and 2 * element.n_chars > page.n_chars
+    ]
     places = _places_without(elements, set())
     if landmarks and all(places[element].in_furniture for element in landmarks):
         around = set(landmarks)

@@ -47,6 +47,7 @@ PAGES = {
         <section><h2>Short.</h2><ul><li>{TWO}</ul></section><form><p>{OTHER}</p><input></form><p hidden>{OTHER}</p>
         <blockquote>{THREE}</blockquote>{LINKS}<p>End.</p><article><p>{OTHER}</p></article></article>""",
     "inside a form": f"<form><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><footer>{OTHER}</footer></form>",
+    "inside a wrapper": f'<nav><h1>Site</h1></nav><div class="sidebar-layout"><article><h2>Title</h2>{BODY}',
     "broken": f"""<script>var t = "</p><p>{OTHER}";</script><!-- <p>{OTHER}</p> --></div></b><nav>{LINKS}</nav>
         <ARTICLE><h1>Title</h1><p><b>{ONE}<br><p title="a > b">Sh<i>or</i>t.<p>{TWO}<p>{THREE}<p>End.<footer>{OTHER}""",
 }
