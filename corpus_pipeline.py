@@ -16,7 +16,7 @@ from sidewatch.llm.pieces import PieceModel, encode_pieces
 from sidewatch.llm.quality import drop_low_quality
 from sidewatch.llm.queries import PIECE_VOCABULARY
 from sidewatch.llm.tables import load_table, tokenizer_file
-from sidewatch.sources.scratch import materialize
+from sidewatch.sources.scratch import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a corpus. Each result is stored as Parquet and read again by the next."""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        release(previous)
     return docs

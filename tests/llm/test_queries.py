@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sidewatch.llm import queries, statements
+from sidewatch.llm.__main__ import main
 from sidewatch.llm.tables import load_table, tokenizer_file
 from tests.llm.texts import CLASHING, documents, prose, with_clashes
 from tests.support import assert_rows, frame, read_records, records, tuples
@@ -87,6 +88,11 @@ def test_every_turn_is_in_its_rendered_chat(spark, small_snapshot):
         assert f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>" in rendered[turn["conv_id"]]
 
 
+def test_a_query_on_the_command_line(spark, small_snapshot, tmp_path):
+    main(["page_texts", "--corpus", small_snapshot, "--output", f"{tmp_path}/texts"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/texts"), tuples(queries.page_texts(spark, small_snapshot)))
+
+
 def write_corpus(spark, folder: Path, rows: list[tuple], item: str) -> str:
     with_clashes(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id bigint, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
