@@ -6,8 +6,8 @@
 3. A task groups a *tile* of bounded size exactly, and emits only links that connect something. Nearly every pool is
    one tile. A larger one is cut into tiles that all hold its lowest node, which joins a flood of near copies in
    linear time.
-4. Buckets that were cut and still hold several groups are settled exactly. Nodes with too many shingles of their own
-   to be similar to anything are set aside, and the stragglers meet all other nodes of their buckets, tile by tile.
+4. Buckets that were cut and still hold several groups are settled exactly. Nodes with too many shingles that no
+   other group has are set aside, and the stragglers meet all other nodes of their buckets, tile by tile.
 """
 
 from __future__ import annotations
@@ -155,70 +155,76 @@ def _components(docs: DataFrame, nodes: DataFrame, sketches: DataFrame, similari
     components = materialize(connected_components(_link(tiles, texts, similarity)), "components")
     if cut.isEmpty():
         return components
-
-    labelled = lookup(members, cut, ["pool"], "left_semi").join(components, "node", "left")
-    labelled = materialize(labelled.select("bucket", "node", F.coalesce("component", "node").alias("label")), "buckets")
-    merges = connected_components(_link(_straggler_tiles(labelled, texts, similarity), texts, similarity))
-    merges = materialize(merges, "components")
-    renamed = lookup(components, merges.toDF("component", "merged"), ["component"])
-    relabelled = renamed.select("node", F.coalesce("merged", "component").alias("component"))
-    return relabelled.unionByName(merges).distinct()
+    return _settled(components, lookup(members, cut, ["pool"], "left_semi"), texts, similarity)
 
 
-def _straggler_tiles(labelled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every two nodes of a bucket meet, if they have different labels and could be similar.
+def _settled(components: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components once every two `members` of a bucket have met, if they are in different ones and could be similar.
 
-    Buckets are pooled by their commonest label. A pool's first blocks hold the stragglers, and the others the nodes
-    with that label. A tile pairs a block of stragglers with itself or a later block.
+    Buckets are now pooled by their commonest component. Nodes with another `label` are the pool's stragglers.
     """
-    seats = materialize(_unsettled(labelled), "stragglers")
-    hopeful = _hopeful(seats, texts.join(seats.select("node"), "node", "left_semi"), similarity)
-    seats = _unsettled(materialize(labelled.join(hopeful, "node", "left_semi"), "stragglers"))
-    seats = materialize(seats.join(texts.drop("text"), "node"), "stragglers")
-
-    straggles = F.col("label") != F.col("pool")
-    counts = seats.groupBy("pool").agg(
-        _blocks(straggles, similarity).alias("outer"), _blocks(~straggles, similarity).alias("inner")
-    )
-    outer, inner = F.col("outer"), F.col("inner")
-    block = F.when(straggles, _block_among(outer)).otherwise(outer + _block_among(inner))
-    partners = F.sequence(F.lit(0), F.when(straggles, outer + inner).otherwise(outer) - 1)
-    placed = lookup(seats, materialize(counts, "pools"), ["pool"]).withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("pool", F.least(block, "partner"), F.greatest(block, "partner"))
-    return placed.select(tile.alias("tile"), "node", "label")
-
+    label = F.coalesce("component", "node").alias("label")
+    labelled = materialize(members.join(components, "node", "left").select("bucket", "node", label), "stragglers")
+    commonest = F.max(F.struct("count", "label")).label.alias("pool")
+    pools = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(commonest, F.count("*").alias("labels"))
+    mixed = materialize(pools.where("labels > 1"), "stragglers")
+    if mixed.isEmpty():
+        return components
 
-def _unsettled(labelled: DataFrame) -> DataFrame:
-    """The nodes of buckets with several labels, once per `pool`."""
-    labels = labelled.groupBy("bucket", "label").count()
-    commonest = F.max(F.struct("count", "label")).label
-    mixed = labels.groupBy("bucket").agg(commonest.alias("pool"), F.count("*").alias("n_labels")).where("n_labels > 1")
-    pooled = lookup(labelled, materialize(mixed, "buckets"), ["bucket"], "inner")
-    return pooled.select("pool", "node", "label").distinct()
+    unsettled = lookup(labelled, mixed, ["bucket"], "inner")
+    seats = unsettled.groupBy("node", "label").agg(F.collect_set("pool").alias("pools"))
+    hopeful = _hopeful(materialize(seats.join(texts, "node"), "stragglers"), similarity)
+    links = _link(_straggler_tiles(hopeful, similarity), texts, similarity)
+    if links.isEmpty():
+        return components
+    merges = materialize(connected_components(links), "components")
+    renamed = lookup(components, merges.toDF("component", "merged"), ["component"])
+    return renamed.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merges).distinct()
 
 
-def _hopeful(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share enough shingles with all the others together to be similar to any one of them.
+def _hopeful(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `pool`, the nodes that share enough shingles with all other labels together to be similar to one such node.
 
     This rules out, in linear time, the many documents that meet only because they quote the same passage.
     """
 
-    def count_holders(batch: pa.RecordBatch) -> Columns:
+    def list_holders(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
-        shingles, first, holders = np.unique(sets.values, return_index=True, return_counts=True)
-        return {"shingle": shingles.view(np.int64), "node": batch["node"].take(sets.owners[first]), "holders": holders}
+        order = np.argsort(sets.values)
+        shingles, firsts = np.unique(sets.values[order], return_index=True)
+        labels, holders = (batch[name].to_numpy()[sets.owners[order]] for name in ("label", "node"))
+        return {
+            "shingle": shingles.view(np.int64),
+            "lowest": np.minimum.reduceat(labels, firsts),
+            "highest": np.maximum.reduceat(labels, firsts),
+            "holders": Ragged(holders, np.append(firsts, len(holders))).to_lists(),
+        }
 
-    counted = map_slices(texts.select("node", "text"), count_holders, "shingle bigint, node bigint, holders bigint")
-    shingles = counted.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
-    own = shingles.where("holders = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    schema = "shingle bigint, lowest bigint, highest bigint, holders array<bigint>"
+    held = materialize(map_slices(nodes.select("node", "label", "text"), list_holders, schema), "stragglers")
+    crossing = held.groupBy("shingle").agg((F.min("lowest") < F.max("highest")).alias("crosses")).where("crosses")
+    private = lookup(held, materialize(crossing, "stragglers"), ["shingle"], "left_anti")
+    own = private.select(F.explode("holders").alias("node")).groupBy("node").count()
 
-    sized = seats.join(texts.drop("text"), "node").join(own, "node", "left")
-    sized = sized.withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("n_own"))
     above, below = similarity.ratio.as_integer_ratio()
-    sized = materialize(sized.where(below * F.col("n_shared") >= above * F.col("n_shingles")), "stragglers")
-    smallest = sized.groupBy("pool").agg(F.min("n_shingles").alias("smallest"))
-    suffices = (above + below) * F.col("n_shared") >= above * (F.col("n_shingles") + F.col("smallest"))
-    return lookup(sized, smallest, ["pool"]).where(suffices).select("node")
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("count")
+    sized = nodes.drop("text").join(own, "node", "left").where(below * shared >= above * size)
+    seats = materialize(sized.withColumn("pool", F.explode("pools")).drop("pools"), "stragglers")
+    smallest = materialize(seats.groupBy("pool").agg(F.min(size).alias("smallest")), "stragglers")
+    return lookup(seats, smallest, ["pool"]).where((above + below) * shared >= above * (size + F.col("smallest")))
+
+
+def _straggler_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """A pool's first blocks hold its stragglers. A tile pairs such a block with itself or with a later one."""
+    straggles, outer, inner = F.col("label") != F.col("pool"), F.col("outer"), F.zeroifnull("inner")
+    counts = seats.groupBy("pool").agg(
+        _blocks(straggles, similarity).alias("outer"), _blocks(~straggles, similarity).alias("inner")
+    )
+    block = F.when(straggles, _block_among(outer)).otherwise(outer + _block_among(inner))
+    partners = F.sequence(F.lit(0), F.when(straggles, outer + inner).otherwise(outer) - 1)
+    placed = lookup(seats, materialize(counts.where(outer > 0), "pools"), ["pool"], "inner")
+    tile = F.xxhash64("pool", F.least(block, "partner"), F.greatest(block, "partner"))
+    return placed.withColumn("partner", F.explode(partners)).select(tile.alias("tile"), "node", "label")
 
 
 def _link(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
