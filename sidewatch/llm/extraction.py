@@ -90,13 +90,9 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     if not stretches:
         return ""
     best = max(stretches, key=_standing)
-    is_same_place = _same_place_as(best)
-
-    def continues(stretch: _Stretch) -> bool:
-        stands_out = stretch.peak >= surge or stretch.has_headline
-        return stands_out and any(is_same_place(line.place) for line in stretch.lines)
-
-    return "\n".join(line.content for each in stretches if each is best or continues(each) for line in each.lines)
+    continues = _continuation_of(best)
+    kept = [each for each in stretches if each is best or (each.peak >= surge or each.has_headline) and continues(each)]
+    return "\n".join(line.content for stretch in kept for line in stretch.lines)
 
 
 def _stretches(column: Sequence[_Text | None], window: int) -> Iterator[_Stretch]:
@@ -116,17 +112,31 @@ def _standing(stretch: _Stretch) -> tuple[bool, int]:
     return signs[0] and any(signs[1:]), sum(len(line.content) for line in stretch.lines) * _SIGN_WEIGHT ** sum(signs)
 
 
-def _same_place_as(best: _Stretch) -> Callable[[_Place], bool]:
-    """The same `article` element or box, or the next section: a like box beside one that lacks the headline."""
+def _continuation_of(best: _Stretch) -> Callable[[_Stretch], bool]:
+    """Whether a stretch is in the same `article` element or box as the best one, or in a further section.
+
+    A section is a box like one of the best stretch, or, where the text stands in boxes under its headline, any of them.
+    """
     box, article = best.place.box, best.place.article
-    holds_headline = any(line.is_headline and line.place.box is box for line in best.lines)
-    is_section = not holds_headline and bool(box.classes or box.tag == "section")
+    frame = next((line.place.box for line in best.lines if line.is_headline), None)
+    if frame and (frame.tag == "header" or frame.n_lines == 1):
+        frame = frame.parent
+
+    def is_framed(other: Element) -> bool:
+        return frame is not None and frame.parent is not None and other.parent is frame
+
+    def kind(other: Element) -> tuple:
+        return other.parent, other.tag, other.classes
+
+    boxes = {line.place.box for line in best.lines}
+    sections = {kind(each) for each in boxes if each.classes or each.tag == "section" or is_framed(each)}
 
-    def test(other: _Place) -> bool:
+    def test(stretch: _Stretch) -> bool:
+        other = stretch.place
         if article or other.article:
             return other.article is article
-        is_alike = (other.box.parent, other.box.tag, other.box.classes) == (box.parent, box.tag, box.classes)
-        return other.box is box or is_section and is_alike
+        is_section = kind(other.box) in sections or is_framed(box) and is_framed(other.box) and other.box.n_lines > 1
+        return is_section or any(line.place.box is box for line in stretch.lines)
 
     return test
 

@@ -40,6 +40,12 @@ PAGES = {
         <div><article><p>{OTHER}</p><p>{OTHER}</p></article></div>""",
     "a sidebar beside the headline's box": f"""<div><div><h1>Site</h1></div><div class="a"><h2>Title</h2>{BODY}</div>
         <div class="b"><p>{OTHER}</p>{LINKS}</div></div>""".replace("<h1>Site</h1>", '<h1><a href="/">Site</a></h1>'),
+    "an introduction and a body": f"""<main><div><header><h1>Title</h1></header><div class="a"><p>{ONE}<p>Short.</div>
+        <div class="b"><p>{TWO}<p>{THREE}<p>End.</div></div><div class="c"><p>{OTHER}<p>{OTHER}</div></main>""",
+    "sections after a lead": f"""<div><h1>Title</h1><p>{ONE}</p><div><h2>Short.</h2><p>{TWO}</div>
+        <div><p>{THREE}<p>End.</div></div><div><p>{OTHER}<p>{OTHER}</div>""",
+    "two like boxes around an advert": f"""<div class="x"><h1>Title</h1><p>{ONE}<p>Short.</div>
+        <div class="y">{OTHER}</div><div class="x"><p>{TWO}<p>{THREE}<p>End.</div><div class="z">{REMARKS}</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td><p>{OTHER}<p>Buy<tr><td>{OTHER}</table>",
     "line breaks": f"{LINKS}<div>Title<br>{ONE}<br><br>Short.<br/>{TWO}<BR>{THREE}<br>End.</div>{LINKS}<p>Imprint</p>",
     "a box per paragraph": f"{LINKS}<div>Title</div>{BODY.replace('p>', 'div>')}{LINKS}",
