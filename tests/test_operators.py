@@ -161,12 +161,16 @@ def members(spark, groups):
 
 
 def every_overlap(groups, min_shared):
-    shared, flagged = Counter(), Counter()
+    holds = np.zeros((max(map(max, groups)) + 1, len(groups)), np.float32)
     for no, items in enumerate(groups):
-        for pair in combinations(sorted(items), 2):
-            shared[pair] += 1
-            flagged[pair] += no % 3 == 0
-    return [(*pair, count, flagged[pair]) for pair, count in shared.items() if count >= min_shared]
+        holds[items, no] = 1
+    pairs = []
+    for one, own in enumerate(holds):
+        both = holds[:, own > 0]
+        shared, flagged = both.sum(axis=1), both[:, np.flatnonzero(own) % 3 == 0].sum(axis=1)
+        partners = [other for other in np.flatnonzero(shared >= min_shared).tolist() if other > one]
+        pairs += [(one, other, int(shared[other]), int(flagged[other])) for other in partners]
+    return pairs
 
 
 @pytest.mark.parametrize("min_shared", [2, 3])
@@ -186,10 +190,10 @@ def test_many_large_groups_store_little_more_than_their_members(spark, monkeypat
         return stored[-1]
 
     monkeypatch.setattr(overlap, "materialize", counted)
-    groups = [random.sample(range(6_000), 300) for _ in range(40)]
+    groups = [random.sample(range(10_000), 600) for _ in range(100)]
     expected = every_overlap(groups, 3)
     assert_rows(overlap.overlapping_pairs(members(spark, groups), 3), expected)
-    assert sum(table.count() for table in stored) < 40 * 300 + len(expected)
+    assert sum(table.count() for table in stored) < 100 * 600 + len(expected)
 
 
 def test_huge_groups_count_without_their_pairs_being_listed(spark):

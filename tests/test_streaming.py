@@ -143,6 +143,18 @@ def test_an_escalation_looks_back_exactly_720_hours(spark, feed, tmp_path):
     assert_rows(result.select("drug_id", "outcome_score", "previous_score"), [(1, 6, 1), (3, 6, 1)])
 
 
+def test_an_escalation_batch_rewrites_no_arrivals_and_opens_none_beyond_its_reach(spark, feed, tmp_path):
+    job = alerts.OutcomeEscalations(spark, str(tmp_path / "job"))
+    for days in (0, 20):
+        run_batch(feed, job, [report("mild", days=days)])
+    stored = set(tmp_path.glob("job/arrivals/*/*.parquet"))
+    for path in tmp_path.glob("job/arrivals/batch_id=0/*.parquet"):
+        # Corrupted on purpose: opening it would fail the batch.
+        path.write_text("broken")
+    assert tuples(run_batch(feed, job, [report("severe", days=40)]).select("previous_score")) == [(1,)]
+    assert stored < set(tmp_path.glob("job/arrivals/*/*.parquet"))
+
+
 def test_a_week_shows_up_before_it_ends_and_keeps_growing(spark, feed, tmp_path):
     job = alerts.WeeklySignals(spark, str(tmp_path / "job"))
     first = run_batch(feed, job, [report("Death", microseconds=-1), report("death")], enriched=True)
