@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sidewatch.llm.arrays import Ragged
 from sidewatch.llm.bloom import BloomFilter
+from sidewatch.llm.selection import unlisted_rows
 from sidewatch.llm.tables import document_key, keyed_rows
 from sidewatch.llm.tasks import Columns, map_slices
 from sidewatch.llm.words import NOT_ALPHANUMERIC, Words, run_hashes, split_words
@@ -82,9 +83,9 @@ def find_overlap(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows of `docs`, with all their columns, that `find_overlap` does not call contaminated."""
-    contaminated = find_overlap(docs, benchmark, **options).where("contaminated").select("key").distinct()
-    clean = lookup(keyed_rows(docs), materialize(contaminated, "contaminated"), ["key"], "left_anti")
-    return clean.select("row.*")
+    overlap = find_overlap(docs, benchmark, **options)
+    contaminated = materialize(overlap.where("contaminated").select("key").distinct(), "contaminated")
+    return unlisted_rows(keyed_rows(docs), contaminated, "key", overlap).select("row.*")
 
 
 def winnow(words: Ragged, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.llm.arrays import Ragged, mix
-from sidewatch.llm.bloom import BloomFilter
 from sidewatch.llm.linking import group_similar
+from sidewatch.llm.selection import listed_rows, unlisted_rows
 from sidewatch.llm.superminhash import band_keys, rows_per_band, shingle_sets, signatures
 from sidewatch.llm.tables import document_key, keyed_rows
-from sidewatch.llm.tasks import Columns, computed, map_partitions, map_slices, whole_groups
+from sidewatch.llm.tasks import Columns, map_partitions, map_slices, whole_groups
 from sidewatch.operators.components import connected_components
 from sidewatch.operators.joins import lookup
 from sidewatch.sources.scratch import materialize
@@ -103,10 +103,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = group_near_duplicates(docs, similarity).where("group_size > 1")
     surplus = groups.groupBy("key", "kept").count().where("NOT kept OR count > 1").drop("count")
     surplus = materialize(surplus, "duplicates")
-    untouched = lookup(keyed_rows(docs), surplus, ["key"], "left_anti", typical=groups)
+    untouched = unlisted_rows(keyed_rows(docs), surplus, "key", groups)
     repeated = surplus.where("kept")
     if not repeated.isEmpty():
-        repeats = lookup(keyed_rows(docs), repeated, ["key"], "left_semi", typical=groups)
+        repeats = listed_rows(keyed_rows(docs), repeated.select("key"), "key", groups)
         untouched = untouched.unionByName(repeats.dropDuplicates(["key"]))
     return untouched.select("row.*")
 
@@ -137,10 +137,10 @@ def _components(docs: DataFrame, nodes: DataFrame, sketches: DataFrame, similari
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pool"), F.max("node").alias("last"))
     shared = materialize(shared.where("pool < last").drop("last"), "buckets")
-    members = materialize(_filtered_join(entries, shared, "bucket"), "buckets")
+    members = materialize(listed_rows(entries, shared, "bucket", entries), "buckets")
 
     involved = sketches.select("node", "key", "n_shingles").join(members.select("node").distinct(), "node", "left_semi")
-    texts = _filtered_join(docs.select(document_key(), "text"), materialize(involved, "nodes"), "key", sketches)
+    texts = listed_rows(docs.select(document_key(), "text"), materialize(involved, "nodes"), "key", sketches)
     texts = materialize(texts.drop("key").distinct(), "texts")
 
     seats = members.select("pool", "node").distinct().join(texts.drop("text"), "node")
@@ -247,17 +247,6 @@ def _link(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     return materialize(map_partitions(ordered, link, "a bigint, b bigint").distinct(), "links")
 
 
-def _filtered_join(rows: DataFrame, wanted: DataFrame, key: str, typical: DataFrame | None = None) -> DataFrame:
-    """An inner join in which few `rows` have a match, and most of the others are dropped ahead of the shuffle."""
-    known = BloomFilter.of(wanted, F.xxhash64(key))
-
-    def test(hashes: pa.Array) -> Columns:
-        return {"passed": known.might_hold(hashes.to_numpy())}
-
-    promising = rows.where(computed(rows.sparkSession, F.xxhash64(key), test, "passed boolean").passed)
-    return lookup(promising, wanted, [key], "inner", typical=rows if typical is None else typical)
-
-
 def _blocks(counted: Column, similarity: Similarity) -> Column:
     weight = F.sum(F.when(counted, F.col("n_shingles") + _NODE_WEIGHT))
     return F.ceil(weight / similarity.block_shingles)

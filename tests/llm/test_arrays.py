@@ -6,15 +6,17 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sidewatch.llm import bloom
 from sidewatch.llm.arrays import Ragged
+from sidewatch.llm.selection import listed_rows, unlisted_rows
 from sidewatch.llm.tasks import map_slices, whole_groups
 from sidewatch.llm.words import NOT_ALPHANUMERIC, split_words
-from tests.support import frame, tuples
+from tests.support import assert_rows, frame, tuples
 
 
 @settings(deadline=None)
@@ -65,3 +67,12 @@ def test_a_bloom_filter_loses_nothing_even_when_overfull(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_WORDS", 4)
     overfull = bloom.BloomFilter.of(spark.range(2000), F.xxhash64("id"))
     assert len(overfull.words) == 4 and overfull.might_hold(hashes[:2000]).all()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_pass_the_filter_by_chance_end_up_on_the_right_side(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 4)
+    keys = [*range(300), *[3, 4, None] * 20]
+    rows, listed = frame(spark, "id bigint", [(key,) for key in keys]), spark.range(0, 300, 3)
+    assert_rows(listed_rows(rows, listed, "id", rows), [(key,) for key in keys if key in range(0, 300, 3)])
+    assert_rows(unlisted_rows(rows, listed, "id", rows), [(key,) for key in keys if key not in range(0, 300, 3)])
