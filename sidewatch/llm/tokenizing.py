@@ -6,7 +6,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sidewatch.llm.arrays import Ragged, offsets_of
@@ -15,7 +14,7 @@ from sidewatch.llm.words import WHITE_SPACE
 REMEMBERED_WORDS = 2**20
 
 _WORDS_PER_CALL = 128
-_PROBE_WORDS = ("The", "quick,", "'s", "42", "7", "́e", "(naïve)", "語", "-", "-", "x")
+_PROBE_WORDS = ("The", "quick,", "'s", "42", "7", "́e", "(naïve)", "語", "-", "-", "e.g.", "so...", "no.)", "x")
 
 
 @lru_cache(maxsize=1)
@@ -27,32 +26,37 @@ def encoder_for(definition: str) -> TextEncoder:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens around them.
 
-    A tokenizer that drops the white space between words, which a probe shows, encodes each word the same way wherever
-    it stands. Then only new words are passed to it, and the ids of the first `REMEMBERED_WORDS` are kept.
+    A tokenizer that drops white space and parts words from the stops after them, which a probe shows, encodes each
+    word the same way wherever it stands. Then only new words are passed to it, and the ids of the first
+    `REMEMBERED_WORDS` are kept.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        one_by_one = [id_ for word in _PROBE_WORDS for id_ in self._ids(word)]
-        gaps = [*WHITE_SPACE.decode(), WHITE_SPACE.decode()]
-        self.by_word = all(self._ids(gap + gap.join(_PROBE_WORDS) + gap) == one_by_one for gap in gaps)
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        probes = [gap + gap.join(_PROBE_WORDS) + gap for gap in [*WHITE_SPACE.decode(), WHITE_SPACE.decode()]]
+        self.by_word = self._encode_by_word(pa.array(probes)).to_lists().to_pylist() == list(map(self._ids, probes))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Null has none."""
-        texts = texts.cast(pa.string()).fill_null("")
-        if not self.by_word:
-            return Ragged.of_lists(pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type, size=len(texts)))
-        words, known = pc.ascii_split_whitespace(texts), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
+        if self.by_word:
+            return self._encode_by_word(texts)
+        ids = (self._ids(text or "") for text in texts.to_pylist())
+        return Ragged.of_lists(pa.array(ids, self._word_ids.type, size=len(texts)))
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
+        content, known = Ragged.of_bytes(texts), len(self._words)
+        cuts = _word_starts(content)
+        words = Ragged(content.values, cuts).to_binary().view(pa.string())
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         new = numbered.dictionary[known:]
         found = [self._encode_words(new[start:][:_WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
         word_ids = pa.concat_arrays([self._word_ids, *found])
         self._words, self._word_ids = numbered.dictionary[:REMEMBERED_WORDS], word_ids[:REMEMBERED_WORDS]
-        return Ragged.of_lists(word_ids.take(numbered.indices[known:])).merged(words.offsets.to_numpy())
+        return Ragged.of_lists(word_ids.take(numbered.indices[known:])).merged(np.searchsorted(cuts, content.offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Several words in one call, which is twice as fast. Offsets tell which ids belong to which word."""
@@ -64,3 +68,13 @@ class TextEncoder:
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _word_starts(texts: Ragged) -> np.ndarray:
+    """Cut where a text starts or ends, before white space, and between a letter and a full stop or comma."""
+    data = texts.values
+    is_cut = np.append(np.logical_or.reduce([data == byte for byte in WHITE_SPACE]), True)
+    is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+    is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
+    is_cut[texts.offsets] = True
+    return np.flatnonzero(is_cut)

@@ -69,7 +69,7 @@ def test_remembering_words_changes_no_id(monkeypatch, vocabulary, by_word):
     random, tokenizer = Random(1), Tokenizer.from_file(tokenizer_file(vocabulary))
     encoder = tokenizing.TextEncoder(tokenizer)
     assert encoder.by_word == by_word
-    pieces = [*"aeΣİßǅ1.'s語😀́̌̈́  \x1c\x85\x00\t\n\r\v    ", "'ll", "<|endoftext|>"]
+    pieces = [*"aeΣİßǅ1..,'s語😀́̌̈́  \x1c\x85\x00\t\n\r\v    ", "'ll", "<|endoftext|>"]
     for _ in range(5):
         texts = ["".join(random.choices(pieces, k=random.randint(0, 40))) for _ in range(200)]
         expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
