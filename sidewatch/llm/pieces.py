@@ -20,8 +20,6 @@ from sidewatch.llm.trie import DoubleArrayTrie
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 
-_SLICE_SIZE = 2**21
-
 
 class PieceModel:
     """A vocabulary with byte fallback. Text is not normalised, so decoding gives back exactly what was encoded.
@@ -144,7 +142,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
         return {"piece_ids": ids.to_lists(), "n_pieces": ids.lengths, **checked}
 
     schema = "piece_ids array<int>, n_pieces bigint" + (", lossless boolean" if verify else "")
-    return with_computed(docs, F.make_valid_utf8("text"), encode, schema, _SLICE_SIZE)
+    return with_computed(docs, F.make_valid_utf8("text"), encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
