@@ -27,7 +27,7 @@ _CALIBRATION_ONE_IN = 5
 _ROW_BYTES = 64
 # Between close languages, and with few texts to calibrate on, a limit stays at least so many times the usual cost.
 _LEAST_MARGIN = 1.25
-_SLICE_SIZE = 2**21
+_SLICE_SIZE = 2**20
 _SHARPNESS_CHOICES = np.geomspace(0.05, 5, 41)
 
 
