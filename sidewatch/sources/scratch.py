@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from sidewatch.sources.tables import store
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders_of_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scopes: ContextVar[tuple[set[DataFrame], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,15 +29,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and continue from its files.
 
     This cuts the lineage, survives lost executors, lets later steps read single columns, and
     gives the planner the true size of the rows.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    stored = store(rows, files.child(folder, "rows"))
+    stored = store(rows, files.child(folder, "rows"), compression=compression)
     _folders_of_tables[stored] = folder
+    for scope in _open_scopes.get():
+        scope.add(stored)
     return stored
 
 
@@ -45,6 +51,26 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release every table that this thread materializes inside the block or decorated function, even if it fails.
+
+    Yields a function that spares one such table and returns it. That table then lasts as long as the enclosing scope.
+    """
+    tables: set[DataFrame] = set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        tables.remove(table)
+        return table
+
+    opened = _open_scopes.set((*_open_scopes.get(), tables))
+    try:
+        yield keep
+    finally:
+        _open_scopes.reset(opened)
+        release(*tables)
+
+
 def keep_in_order(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` when they are first used. Unlike a table that is read back, they stay sorted."""
     context = rows.sparkSession.sparkContext

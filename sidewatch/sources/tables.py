@@ -18,10 +18,10 @@ _SIDES = ("a", "b")
 _VERSION_NOTE = "_version.json"
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` by `rows`, and return them as stored."""
     placed = rows.hint("rebalance", partition_by) if partition_by else rows
-    placed.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+    placed.write.mode("overwrite").parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from sidewatch.plans.incremental import MonthlySilver, SignalTable
 from sidewatch.plans.silver import enrich, load_silver
 from sidewatch.sources import files
 from sidewatch.sources.bronze import Inputs
-from sidewatch.sources.scratch import CHECKPOINT_SETTING, materialize, release, scratch_folder
+from sidewatch.sources.scratch import CHECKPOINT_SETTING, materialize, release, scratch_folder, scratch_scope
 from sidewatch.sources.snapshot import load_inputs, load_table
 from sidewatch.sources.tables import BucketedTable, SwapTable, store
 from tests import worked_example as example
@@ -39,6 +39,25 @@ def test_only_scratch_tables_can_be_released(spark, tmp_path):
     assert [files.exists(spark, path) for path in paths] == [False, True]
 
 
+def test_a_scope_frees_its_own_tables_and_leaves_a_kept_one_to_the_scope_around_it(spark):
+    earlier = materialize(spark.range(3), "test")
+    with scratch_scope():
+        with scratch_scope() as keep:
+            working = materialize(earlier, "test")
+            result = keep(materialize(working, "test"))
+        paths = [table.inputFiles()[0] for table in (earlier, working, result)]
+        assert [files.exists(spark, path) for path in paths] == [True, False, True]
+        assert result.count() == 3
+    assert [files.exists(spark, path) for path in paths] == [True, False, False]
+
+
+def test_a_scope_that_fails_frees_its_tables(spark):
+    with pytest.raises(ConnectionError), scratch_scope():
+        path = materialize(spark.range(3), "test").inputFiles()[0]
+        raise ConnectionError("lost the cluster")
+    assert not files.exists(spark, path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
