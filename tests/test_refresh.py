@@ -13,7 +13,7 @@ from sidewatch import Rules, cli
 from sidewatch.analytics import published
 from sidewatch.definitions import definition
 from sidewatch.plans import catalog, gold, queries, workflow
-from sidewatch.plans.refresh import is_consistent, run_refresh, write_gold
+from sidewatch.plans.refresh import is_consistent, run_refresh, typical_ids, write_gold
 from sidewatch.quality.validation import validate_run
 from sidewatch.sources import outputs
 from sidewatch.sources.bronze import read_bronze, seed_bronze
@@ -69,6 +69,21 @@ def test_a_new_file_is_picked_up_and_a_broken_line_counts_as_an_empty_report(spa
     assert tuples(empty.select("total_score", "risk_tier", "fda_reportable")) == [(0, "LOW", False)]
 
 
+def test_a_later_refresh_seeks_hot_ids_in_silver_and_in_new_files_only(spark, root, as_if_large):
+    run_refresh(spark, root, root, example.AS_OF)
+    upload(root, f"{NEW_DEATH}\n" * 20)
+    reports = read_bronze(spark, root).reports
+    all_ids = tuples(reports.select("patient_id", "drug_id"))
+    for source, reads_silver in ((root, True), (f"{root}/another", False)):
+        typical = typical_ids(reports, source, root)
+        assert_rows(typical, all_ids)
+        assert any(outputs.SILVER.folder in path for path in typical.inputFiles()) == reads_silver
+
+    run_refresh(spark, root, root, example.AS_OF)
+    run_refresh(spark, root, f"{root}/afresh", example.AS_OF)
+    assert stored(spark, root) == stored(spark, f"{root}/afresh")
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=f"{tmp_path}/bronze/adverse_events"):
         run_refresh(spark, str(tmp_path), str(tmp_path))
