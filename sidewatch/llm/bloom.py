@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_WORDS = 2**21
+# With so many hashes, the largest filter lets about half of all others through.
+CAPACITY = 32 * MAX_WORDS
 
 # A hash sets three bits of one 64-bit word. Its low bits choose the word, and six bits from each of these a bit.
 _BIT_CHOICES = (40, 46, 52)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.llm.bloom import BloomFilter
+from sidewatch.llm.bloom import CAPACITY, BloomFilter
 from sidewatch.llm.tasks import Columns, computed
 from sidewatch.operators.joins import lookup
 from sidewatch.operators.sizing import fits_broadcast
@@ -14,19 +14,24 @@ from sidewatch.operators.sizing import fits_broadcast
 
 def listed_rows(rows: DataFrame, listed: DataFrame, key: str, typical: DataFrame) -> DataFrame:
     """The inner join of `rows` to the stored table `listed`. Hot keys are sought in `typical`."""
-    suspects = rows if fits_broadcast(listed) else rows.where(_might_be_in(listed, key))
+    suspects = rows.where(_might_be_in(listed, key)) if _filter_pays(listed) else rows
     return lookup(suspects, listed, [key], "inner", typical=typical)
 
 
 def unlisted_rows(rows: DataFrame, listed: DataFrame, key: str, typical: DataFrame) -> DataFrame:
     """The rows whose `key` is not in the stored table `listed`. Reading them twice is cheaper than shuffling all."""
-    if fits_broadcast(listed):
-        return lookup(rows, listed, [key], "left_anti")
+    if not _filter_pays(listed):
+        return lookup(rows, listed, [key], "left_anti", typical=typical)
     is_suspect = _might_be_in(listed, key)
     cleared = lookup(rows.where(is_suspect), listed, [key], "left_anti", typical=typical)
     return rows.where(~is_suspect).unionByName(cleared)
 
 
+def _filter_pays(listed: DataFrame) -> bool:
+    """A short list is broadcast anyway, and one that overfills the filter would spare the shuffle few rows."""
+    return not fits_broadcast(listed) and listed.count() <= CAPACITY
+
+
 def _might_be_in(listed: DataFrame, key: str) -> Column:
     known = BloomFilter.of(listed, F.xxhash64(key))
 
