@@ -30,7 +30,7 @@ from sidewatch.llm.tables import document_key, keyed_rows
 from sidewatch.llm.tasks import Columns, map_partitions, map_slices, whole_groups
 from sidewatch.operators.components import connected_components
 from sidewatch.operators.joins import lookup
-from sidewatch.sources.scratch import materialize
+from sidewatch.sources.scratch import materialize, scratch_scope
 
 # What a node adds to a tile beside its shingles. It bounds the number of tiny texts in one.
 _NODE_WEIGHT = 256
@@ -71,17 +71,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     A null or blank text has no shingles and is linked to nothing. Null ids come last in choosing who is kept. Rows that
     share an id but not a text are separate documents; repeated rows get the same result. Other columns are ignored.
     """
-    sketches = _sketch(docs, similarity)
-    filled = sketches.where("n_shingles > 0")
-    copies = filled.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("n_copies"))
-    copies = materialize(copies.where("n_copies > 1").drop("n_copies"), "copies")
-    rows = lookup(sketches, copies, ["digest"]).withColumn("original", F.coalesce("original", "node"))
-
-    components = _components(docs, rows.where("node = original AND n_shingles > 0"), sketches, similarity)
-    grouped = lookup(rows, components.withColumnRenamed("node", "original"), ["original"])
-    grouped = grouped.select("key", "n_shingles", F.coalesce("component", "original").alias("group"))
-    grouped = materialize(grouped, "groups")
-
+    with scratch_scope() as keep:
+        grouped = keep(materialize(_numbered_groups(docs, similarity), "groups"))
     lowest = F.min(F.struct(F.col("key.doc_id").isNull(), "key")).key
     keepers = grouped.groupBy("group").agg(lowest.alias("keeper"), F.count("*").alias("group_size"))
     keeper = F.coalesce("keeper", "key")
@@ -111,6 +102,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return untouched.select("row.*")
 
 
+def _numbered_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `key` and `n_shingles`, and the number of its `group`."""
+    sketches = _sketch(docs, similarity)
+    filled = sketches.where("n_shingles > 0")
+    copies = filled.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("n_copies"))
+    copies = materialize(copies.where("n_copies > 1").drop("n_copies"), "copies")
+    rows = lookup(sketches, copies, ["digest"]).withColumn("original", F.coalesce("original", "node"))
+
+    components = _components(docs, rows.where("node = original AND n_shingles > 0"), sketches, similarity)
+    grouped = lookup(rows, components.withColumnRenamed("node", "original"), ["original"])
+    return grouped.select("key", "n_shingles", F.coalesce("component", "original").alias("group"))
+
+
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `node` number, the size and a 128-bit `digest` of its set, and its `buckets`."""
     band_rows = rows_per_band(similarity.threshold, similarity.miss_rate)
