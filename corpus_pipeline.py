@@ -16,7 +16,7 @@ from sidewatch.llm.pieces import PieceModel, encode_pieces
 from sidewatch.llm.quality import drop_low_quality
 from sidewatch.llm.queries import PIECE_VOCABULARY
 from sidewatch.llm.tables import load_table, tokenizer_file
-from sidewatch.sources.scratch import materialize, release
+from sidewatch.sources.scratch import materialize, release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a corpus. Each result is stored as Parquet and read again by the next."""
+    """Apply the stages to the documents of a corpus. Each result is stored as Parquet and read again by the next.
+
+    Once a result is stored, the stage's working tables and the result before it are freed.
+    """
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope() as keep:
+            previous, docs = docs, keep(materialize(stage(spark, docs, sf_dir), name))
         release(previous)
     return docs
