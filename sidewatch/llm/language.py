@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sidewatch.functions.literals import constant
 from sidewatch.llm.kneser_ney import CharacterModel, character_grams
 from sidewatch.llm.tasks import Columns, map_slices, with_computed
-from sidewatch.sources.scratch import materialize
+from sidewatch.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 ORDER = 5
@@ -57,6 +57,7 @@ class LanguageIdentifier:
         }
 
 
+@scratch_scope()
 def train_identifier(
     docs: DataFrame,
     order: int = ORDER,

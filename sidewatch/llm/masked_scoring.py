@@ -20,7 +20,7 @@ from sidewatch.llm.arrays import Ragged
 from sidewatch.llm.tasks import Columns, map_partitions, map_slices, with_computed
 from sidewatch.llm.window_network import SYMBOLS, WindowNetwork, masked_examples
 from sidewatch.llm.words import WHITE_SPACE, split_words
-from sidewatch.sources.scratch import materialize
+from sidewatch.sources.scratch import materialize, scratch_scope
 
 TOKENS = 2**22
 
@@ -63,6 +63,7 @@ class MaskedModel:
         return {"n_tokens": lengths, "pseudo_log_likelihood": totals, "pseudo_perplexity": perplexities}
 
 
+@scratch_scope()
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the tokens of every `text`, and train on every distinct one. Without any, all tokens are equally likely."""
     texts = docs.select(F.col("text").alias("text"))

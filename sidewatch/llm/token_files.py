@@ -33,7 +33,7 @@ from sidewatch.llm.tasks import Columns, map_partitions, map_slices, with_comput
 from sidewatch.llm.tokenizing import encoder_for
 from sidewatch.operators.sizing import shuffle_partitions
 from sidewatch.sources import files
-from sidewatch.sources.scratch import scratch_folder
+from sidewatch.sources.scratch import materialize, scratch_scope
 
 MAX_CODE_BITS = 18
 BLOCK_IDS = 128
@@ -44,6 +44,7 @@ _TEXT_SLICE = 2**23
 _PAYLOAD_SLICE = 2**19
 
 
+@scratch_scope()
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -111,7 +112,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
     """A scratch table of each row's `ids` and its `place` in the order, which no two rows share."""
-    spark = docs.sparkSession
 
     def tokenize(texts: pa.Array) -> Columns:
         ids = encoder_for(definition).encode(texts)
@@ -126,9 +126,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
     )
     texts = docs.select(place.alias("place"), "text")
     tokens = with_computed(texts, F.make_valid_utf8("text"), tokenize, "n_tokens bigint, ids binary", _TEXT_SLICE)
-    scratch = files.child(scratch_folder(spark, "tokens"), "rows")
-    tokens.drop("text").write.parquet(scratch, compression="zstd")
-    return spark.read.parquet(scratch)
+    return materialize(tokens.drop("text"), "tokens", compression="zstd")
 
 
 def _count_ids(tokens: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:

@@ -18,6 +18,7 @@ import corpus_pipeline
 from sidewatch.llm import queries, statements
 from sidewatch.llm.__main__ import main
 from sidewatch.llm.tables import load_table, tokenizer_file
+from sidewatch.sources.scratch import CHECKPOINT_SETTING
 from tests.llm.texts import CLASHING, documents, prose, with_clashes
 from tests.support import assert_rows, frame, read_records, records, tuples
 
@@ -121,6 +122,25 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     assert_rows(docs.where("n_pieces > 0 AND lossless").select("doc_id"), [row[:1] for row in clean])
 
 
+def scratch_tables(spark) -> set[Path]:
+    return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/rows"))
+
+
+def test_the_pipeline_leaves_no_table_but_its_result(spark, small_snapshot):
+    before = scratch_tables(spark)
+    result = corpus_pipeline.run(spark, small_snapshot)
+    assert len(scratch_tables(spark) - before) == 1
+    assert tuples(result.select("lossless").distinct()) == [(True,)]
+
+
+@pytest.mark.parametrize("name", ["document_languages", "document_likelihoods", "token_checksums"])
+def test_training_and_writing_leave_no_working_table(spark, small_snapshot, name):
+    before = scratch_tables(spark)
+    result = getattr(queries, name)(spark, small_snapshot)
+    assert scratch_tables(spark) == before
+    assert len(tuples(result)) == len(read_records(small_snapshot, "documents"))
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], "an item"))
     assert tuples(result) == [] and "piece_ids" in result.columns
