@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.operators.sizing import fits_broadcast, shuffle_partitions
+from sidewatch.operators.sizing import fits_broadcast, looks_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 HOT_KEY_MIN_ROWS = 5_000
@@ -52,7 +52,7 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to `table` without sending all rows of a popular key to one task.
 
-    A table of checked size is broadcast. Otherwise the facts of each hot key, null included,
+    A table of measured size is broadcast. Otherwise the facts of each hot key, null included,
     are dealt over all shuffle partitions and the table's rows for that key are copied to each.
     Facts are dealt by the partition they come from, which also separates identical rows and
     gives the same answer when a lost task is run again. To let later filters reach the scans,
@@ -64,6 +64,9 @@ def lookup(
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
+    if looks_small(table):
+        # Left to itself, the planner would broadcast it for its compressed size.
+        table = table.hint("merge")
     if hot_keys is None:
         hot_keys = find_hot_keys(facts if typical is None else typical, keys)
     if not hot_keys:

@@ -1,11 +1,19 @@
-"""Decisions that depend on how large a table is. They use the planner's estimate and scan nothing."""
+"""Decisions that depend on how large a table is. Only tables that the planner takes for small are ever scanned."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 TYPICAL_BYTES = 256 * 2**30
+# The broadcast threshold is in compressed bytes. Decoded rows may take so many times as much: 160 MiB by default.
+MAX_EXPANSION = 16
+
+_SLOT_BYTES = 8
+_MAX_REMEMBERED = 4_096
+
+_measured_plans: dict[tuple[int, int], int] = {}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,9 +21,31 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """What `rows` take in memory, from one pass over them: a slot for each row and value, and the bytes of strings."""
+    packed = rows.select(F.struct("*").alias("row"))
+    return packed.agg(F.sum(_value_bytes(F.col("row"), rows.schema))).collect()[0][0] or 0
+
+
+def looks_small(table: DataFrame) -> bool:
+    """Whether the planner would broadcast `table`: its estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(table) <= _broadcast_threshold(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether `table` looks small and, once decoded, is within `MAX_EXPANSION` times the broadcast threshold.
+
+    A few compressed kilobytes can stand for gigabytes of repeated values, so the rows are measured. The same
+    plan over files of the same size is measured only once.
+    """
+    if not looks_small(table):
+        return False
+    plan = table.semanticHash(), estimated_bytes(table)
+    if (size := _measured_plans.get(plan)) is None:
+        if len(_measured_plans) >= _MAX_REMEMBERED:
+            _measured_plans.clear()
+        size = _measured_plans[plan] = decoded_bytes(table)
+    return size <= MAX_EXPANSION * _broadcast_threshold(table)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -31,3 +61,22 @@ def some_files(scan: DataFrame, about_bytes: int = TYPICAL_BYTES) -> DataFrame:
     lot = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(one_in))
     first = scan.select(lot).first()
     return scan.where(lot == first[0]) if first else scan
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        filled = F.aggregate(value, slot, lambda total, element: total + _value_bytes(element, kind.elementType))
+        return F.coalesce(filled, slot)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return slot

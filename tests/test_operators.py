@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sidewatch.operators import asof, overlap
+from sidewatch.operators import asof, overlap, sizing
 from sidewatch.operators.components import connected_components
 from sidewatch.operators.itemsets import frequent_itemsets
 from sidewatch.operators.joins import lookup, origin_of
@@ -19,7 +19,7 @@ from sidewatch.operators.neighbours import nearest_neighbours
 from sidewatch.operators.ranking import sort_spreading_ties
 from sidewatch.operators.running import max_before, min_after, quantile_blocks, sum_before, with_running
 from sidewatch.operators.sampling import stratified_sample
-from sidewatch.operators.sizing import estimated_bytes, some_files
+from sidewatch.operators.sizing import decoded_bytes, estimated_bytes, fits_broadcast, some_files
 from sidewatch.operators.vectors import cosines, embed
 from tests.support import assert_rows, at, frame, plan_of, settings, tuples
 
@@ -50,6 +50,37 @@ def test_lookup_broadcasts_only_within_the_size_limit(spark):
     assert "Broadcast" not in plan_of(lookup(facts, spark.range(10**8), ["id"], hot_keys=[]))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_does_not_broadcast_a_table_that_is_small_only_when_compressed(spark, tmp_path, how):
+    spark.range(4_000).withColumn("note", F.repeat(F.lit("x"), 10_000)).write.parquet(f"{tmp_path}/table")
+    facts, table = spark.range(10**6), spark.read.parquet(f"{tmp_path}/table")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "BroadcastHashJoin" in plan_of(facts.join(table, "id", how))
+        assert fits_broadcast(table.select("id"))
+        total = lookup(facts, table, ["id"], how).agg(F.sum(F.length("note")))
+        assert total.collect()[0][0] == 4_000 * 10_000
+        assert "Broadcast" not in plan_of(total)
+
+
+def test_decoded_bytes_count_nested_and_null_values(spark):
+    schema = "`a.b` string, list array<struct<raw binary, no int>>, pairs map<string, array<int>>"
+    filled = spark.createDataFrame([("é", [(b"abc", 1), None], {"key": [1, 2]})], schema)
+    text, listed, pairs = 8 + 2, 8 + (24 + 3) + 24, (8 + 8 + 3) + (8 + 8 + 16)
+    assert decoded_bytes(filled) == 8 + text + listed + pairs
+    assert decoded_bytes(spark.createDataFrame([(None, None, None)], schema)) == 8 + 8 + 8 + 16
+    assert decoded_bytes(filled.limit(0)) == 0
+
+
+def test_a_small_table_is_measured_once_and_a_large_one_never(spark, tmp_path, monkeypatch):
+    measured = []
+    monkeypatch.setattr(sizing, "decoded_bytes", lambda rows: measured.append(rows) or 0)
+    assert not fits_broadcast(spark.range(10**9))
+    for deliveries in (1, 2):
+        spark.range(10).write.mode("append").parquet(f"{tmp_path}/table")
+        assert all(fits_broadcast(spark.read.parquet(f"{tmp_path}/table")) for _ in range(2))
+        assert len(measured) == deliveries
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
