@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model trained on the corpus itself.
 
-A token is a word's hash, one of `TOKENS`, so no word is unknown and the model has a fixed size. The commonest tokens
-are symbols of the network in their own right. The others share symbols, and split a symbol's probability by their
-counts in the corpus.
+Every word with a minimum count is a token and a symbol of the network, so the model grows with the vocabulary. The
+symbol of a rarer or unseen word is its spelling class. Such words split that symbol's probability by their counts,
+which are kept by class and hash in `TOKENS` further tokens, so no word is unknown.
 """
 
 from __future__ import annotations
@@ -10,22 +10,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.llm.arrays import Ragged
+from sidewatch.llm.spelling import CLASSES, SpellingClasses
 from sidewatch.llm.tasks import Columns, map_partitions, map_slices, with_computed
-from sidewatch.llm.window_network import SYMBOLS, WindowNetwork, masked_examples
+from sidewatch.llm.window_network import EMBEDDING, SymbolTree, WindowNetwork, masked_examples
 from sidewatch.llm.words import WHITE_SPACE, split_words
-from sidewatch.sources.scratch import materialize, scratch_scope
+from sidewatch.sources.scratch import materialize, release, scratch_scope
 
 TOKENS = 2**22
 
-_SHARED_SYMBOLS = SYMBOLS // 4
+_CLASS_TOKENS = TOKENS // CLASSES
 _COUNT_RANGES = 64
+_SLICES_PER_COUNT = 32
+_BLOCK_ROWS = 2**12
+_BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,7 @@ class Training:
 
     The texts are dealt into shards of about `shard_tokens`. Tasks train copies of the network on one shard each, and
     the copies are averaged `syncs` times per epoch. Shards and masks follow from the texts' hashes and `seed`, so
-    the model does not depend on how the input is partitioned.
+    the model does not depend on how the input is partitioned. A word needs `min_count` occurrences for its own symbol.
     """
 
     epochs: int = 1
@@ -44,20 +50,39 @@ class Training:
     batch_size: int = 512
     learning_rate: float = 0.01
     seed: int = 0
+    min_count: int = 5
+
+
+@dataclass(frozen=True, eq=False)
+class Vocabulary:
+    """The sorted `hashes` of the words that are tokens of their own, and the `spelling` classes of all words."""
+
+    hashes: np.ndarray
+    spelling: SpellingClasses
+
+    def tokens_of(self, texts: pa.Array) -> Ragged:
+        """Words are separated by ASCII white space, with A-Z lower-cased. The first `TOKENS` are the rare words'."""
+        words, hashes, uses = _distinct_words(texts)
+        places = np.searchsorted(self.hashes, hashes)
+        rare = np.flatnonzero(places == np.searchsorted(self.hashes, hashes, "right"))
+        tokens = TOKENS + places
+        tokens[rare] = self.spelling.of(words.take(rare)) * _CLASS_TOKENS + hashes[rare].view(np.int64) % _CLASS_TOKENS
+        return Ragged(tokens[uses.values], uses.offsets)
 
 
 @dataclass(frozen=True, eq=False)
 class MaskedModel:
-    """The network's `weights`, each token's symbol, and the log of the token's share of it: about 25 MB."""
+    """The network's `tree` and `weights`, and the log of each token's share of its symbol."""
 
+    vocabulary: Vocabulary
+    tree: SymbolTree
     weights: np.ndarray
-    symbols: np.ndarray
     log_shares: np.ndarray
 
     def score(self, texts: pa.Array) -> Columns:
         """The columns that `score_documents` adds."""
-        tokens = tokens_of(texts)
-        of_symbols = WindowNetwork(self.weights).log_probabilities(Ragged(self.symbols[tokens.values], tokens.offsets))
+        tokens, network = self.vocabulary.tokens_of(texts), WindowNetwork(self.tree, self.weights)
+        of_symbols = network.log_probabilities(Ragged(symbols_of(tokens.values), tokens.offsets))
         totals, lengths = tokens.sums(of_symbols + self.log_shares[tokens.values]), tokens.lengths
         perplexities = pa.array(np.exp(-totals / np.maximum(lengths, 1)), mask=lengths == 0)
         return {"n_tokens": lengths, "pseudo_log_likelihood": totals, "pseudo_perplexity": perplexities}
@@ -67,26 +92,32 @@ class MaskedModel:
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the tokens of every `text`, and train on every distinct one. Without any, all tokens are equally likely."""
     texts = docs.select(F.col("text").alias("text"))
-    counts = _count_tokens(texts)
-    counts += (np.count_nonzero(counts == 1) + 1) / TOKENS
-    symbols = np.resize(np.arange(SYMBOLS - _SHARED_SYMBOLS, SYMBOLS, dtype=np.uint16), TOKENS)
-    commonest = np.argsort(-counts, kind="stable")[: SYMBOLS - _SHARED_SYMBOLS]
-    symbols[commonest] = np.arange(len(commonest))
-    symbol_counts = np.bincount(symbols, counts)
+    context = docs.sparkSession.sparkContext
+    words = materialize(_count_words(texts), "words")
+    vocabulary, word_counts, classes = _learn_vocabulary(words, training)
+    shared = context.broadcast(vocabulary)
+    counts = _count_tokens(words.where(F.col("count") < training.min_count), shared).reshape(CLASSES, -1)
+    counts += (words.where(F.col("count") == 1).count() + 1) / TOKENS
+    release(words)
+    class_counts = counts.sum(axis=1)
+    log_shares = np.pad(np.log(counts / class_counts[:, None], dtype=np.float32).reshape(-1), (0, len(word_counts)))
+    tree = SymbolTree.of(np.append(class_counts, word_counts), np.append(np.arange(CLASSES), classes))
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        tokens = tokens_of(batch["text"])
-        encoded = Ragged(symbols[tokens.values], tokens.offsets)
+        tokens = shared.value.tokens_of(batch["text"])
+        encoded = Ragged(symbols_of(tokens.values), tokens.offsets)
         return {"text_hash": batch["text_hash"], "n_tokens": tokens.lengths, "symbols": encoded.to_binary()}
 
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     encoded = map_slices(hashed, encode, "text_hash bigint, n_tokens bigint, symbols binary")
     corpus = materialize(encoded.distinct(), "symbols")
     shards = math.ceil((corpus.agg(F.sum("n_tokens")).first()[0] or 1) / training.syncs / training.shard_tokens)
-    weights = WindowNetwork.untrained(symbol_counts, training.seed).weights
+    weights = WindowNetwork.untrained(tree, training.seed).weights
     for sync in range(training.epochs * training.syncs):
-        weights = _train_shards(corpus, weights, sync, shards, training)
-    return MaskedModel(weights, symbols, np.log(counts / symbol_counts[symbols], dtype=np.float32))
+        start = context.broadcast((tree, weights))
+        _average_into(weights, _train_shards(corpus, start, sync, shards, training))
+        start.destroy()
+    return MaskedModel(vocabulary, tree, weights, log_shares)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -101,13 +132,51 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return with_computed(docs, F.col("text"), lambda texts: shared.value.score(texts), schema)
 
 
-def tokens_of(texts: pa.Array) -> Ragged:
-    """Words are separated by ASCII white space, with A-Z lower-cased."""
-    words = split_words(texts, WHITE_SPACE).hashes
-    return Ragged(words.values.view(np.int64) & (TOKENS - 1), words.offsets)
+def symbols_of(tokens: np.ndarray) -> np.ndarray:
+    """The first symbols are the classes of rare words, and the words of the vocabulary follow."""
+    return np.where(tokens < TOKENS, tokens // _CLASS_TOKENS, tokens - TOKENS + CLASSES).astype(np.uint32)
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, Ragged]:
+    """The distinct words in the order of their hashes, those hashes, and the texts as places in that list."""
+    words = split_words(texts, WHITE_SPACE)
+    hashes, places = np.unique(words.hashes.values, return_inverse=True)
+    examples = np.empty(len(hashes), np.int64)
+    examples[places] = np.arange(len(places))
+    return words.passages(examples, examples).view(pa.binary()), hashes, Ragged(places, words.hashes.offsets)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The `count` of every `word`. Tasks add up some slices at a time before they hand the counts on."""
+
+    def of_slice(batch: pa.RecordBatch) -> pa.Table:
+        words, _, uses = _distinct_words(batch["text"])
+        return pa.table({"word": words, "count": np.bincount(uses.values)})
+
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        while tables := [of_slice(batch) for batch in islice(slices, _SLICES_PER_COUNT)]:
+            totals = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
+            yield from ({"word": batch["word"], "count": batch["count_sum"]} for batch in totals.to_batches())
+
+    return map_partitions(texts, count, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _learn_vocabulary(words: DataFrame, training: Training) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """The vocabulary, and the count and the class of each of its words."""
+    common = words.where(F.col("count") >= training.min_count)
 
+    def hashed(batch: pa.RecordBatch) -> Columns:
+        hashes = split_words(batch["word"], WHITE_SPACE).hashes.values
+        return {"word": batch["word"], "count": batch["count"], "hash": hashes.view(np.int64)}
 
-def _count_tokens(texts: DataFrame) -> np.ndarray:
+    table = map_slices(common, hashed, "word binary, count bigint, hash bigint").toArrow()
+    table = table.take(np.argsort(table["hash"].to_numpy().view(np.uint64)))
+    spelt = table["word"].combine_chunks()
+    spelling = SpellingClasses.learn(spelt, training.seed)
+    return Vocabulary(table["hash"].to_numpy().view(np.uint64), spelling), table["count"].to_numpy(), spelling.of(spelt)
+
+
+def _count_tokens(rare_words: DataFrame, vocabulary: Broadcast[Vocabulary]) -> np.ndarray:
     """Each task counts its partition, and the counts are added up range by range."""
     schema = "part int, tokens array<int>, counts array<bigint>"
 
@@ -120,7 +189,7 @@ def _count_tokens(texts: DataFrame) -> np.ndarray:
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(TOKENS, np.int64)
         for batch in slices:
-            np.add.at(counts, tokens_of(batch["text"]).values, 1)
+            np.add.at(counts, vocabulary.value.tokens_of(batch["word"]).values, batch["count"].to_numpy())
         return by_range(counts)
 
     def add_up(slices: Iterable[pa.RecordBatch]) -> np.ndarray:
@@ -129,42 +198,68 @@ def _count_tokens(texts: DataFrame) -> np.ndarray:
             np.add.at(counts, Ragged.of_lists(batch["tokens"]).values, Ragged.of_lists(batch["counts"]).values)
         return counts
 
-    partial = map_partitions(texts, count, schema).repartition("part")
+    partial = map_partitions(rare_words, count, schema).repartition("part")
     totals = map_partitions(partial, lambda slices: by_range(add_up(slices)), schema)
     return add_up(totals.toArrow().to_batches()).astype(np.float64)
 
 
-def _train_shards(corpus: DataFrame, weights: np.ndarray, sync: int, shards: int, training: Training) -> np.ndarray:
-    """Train a copy on each shard of this sync's part of the corpus, and average the copies by what they saw."""
+def _train_shards(corpus: DataFrame, start: Broadcast, sync: int, shards: int, training: Training) -> DataFrame:
+    """Train a copy on each shard of this sync's part of the corpus, and return how each moved the weights.
+
+    The moves travel in half precision, as they would otherwise take several times the space of the texts.
+    """
     epoch, part = divmod(sync, training.syncs)
     learning_rate = training.learning_rate * (1 - sync / (training.epochs * training.syncs))
-    schema = "seen bigint, weights binary"
 
     def train(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        network = WindowNetwork(weights)
-        if seen := network.train(_minibatches(slices, training), learning_rate):
-            yield {"seen": [seen], "weights": [network.weights.tobytes()]}
-
-    def average(slices: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        total, seen = np.zeros(len(weights)), 0
-        for copy in (row for batch in slices for row in batch.to_pylist()):
-            total += np.frombuffer(copy["weights"], np.float32) * np.float64(copy["seen"])
-            seen += copy["seen"]
-        if seen:
-            yield {"seen": [seen], "weights": [(total / seen).astype(np.float32).tobytes()]}
+        tree, weights = start.value
+        network = WindowNetwork(tree, weights.astype(np.float32))
+        seen = network.train(_minibatches(slices, training), learning_rate)
+        for block, (before, after) in enumerate(zip(_blocks(weights), _blocks(network.weights))):
+            if (changed := (before != after).any(axis=1)).any():
+                moves = (after - before)[changed].astype(np.float16).tobytes()
+                yield {"block": [block], "seen": [seen], "changed": [changed.tobytes()], "moves": [moves]}
 
     drawn = corpus.select(F.xxhash64("text_hash", F.lit(epoch), F.lit(training.seed)).alias("draw"), "symbols")
     shard = F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int")
     dealt = drawn.where(F.pmod("draw", F.lit(training.syncs)) == part).repartitionById(shards, shard)
-    copies = map_partitions(dealt.sortWithinPartitions("draw"), train, schema)
-    averages = map_partitions(copies.repartition(math.ceil(shards ** (1 / 3))), average, schema)
-    final = next(average(averages.toArrow().to_batches()), None)
-    return np.frombuffer(final["weights"][0], np.float32) if final else weights
+    schema = "block int, seen bigint, changed binary, moves binary"
+    return map_partitions(dealt.sortWithinPartitions("draw"), train, schema)
+
+
+def _average_into(weights: np.ndarray, copies: DataFrame) -> None:
+    """Move each row of weights by the mean of the copies that changed it, so that rare words are not diluted."""
+
+    def changes(copy: Columns) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(np.frombuffer(copy["changed"], bool))
+        return rows, np.frombuffer(copy["moves"], np.float16).reshape(-1, EMBEDDING)
+
+    def average(slices: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, group in groupby((row for batch in slices for row in batch.to_pylist()), lambda row: row["block"]):
+            total, seen = np.zeros((_BLOCK_ROWS, EMBEDDING)), np.zeros(_BLOCK_ROWS)
+            for copy in group:
+                rows, values = changes(copy)
+                total[rows] += values * np.float64(copy["seen"])
+                seen[rows] += copy["seen"]
+            means = (total[seen > 0] / seen[seen > 0, None]).astype(np.float16)
+            yield {"block": [block], "changed": [(seen > 0).tobytes()], "moves": [means.tobytes()]}
+
+    blocks = _blocks(weights)
+    by_block = copies.repartition(math.ceil(len(blocks) / _BLOCKS_PER_TASK), "block").sortWithinPartitions("block")
+    means = map_partitions(by_block, average, "block int, changed binary, moves binary").toArrow()
+    for mean in (row for batch in means.to_batches(1) for row in batch.to_pylist()):
+        rows, values = changes(mean)
+        blocks[mean["block"]][rows] += values
+
+
+def _blocks(weights: np.ndarray) -> list[np.ndarray]:
+    rows = weights.reshape(-1, EMBEDDING)
+    return [rows[start : start + _BLOCK_ROWS] for start in range(0, len(rows), _BLOCK_ROWS)]
 
 
 def _minibatches(slices: Iterator[pa.RecordBatch], training: Training) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in slices:
         random = np.random.default_rng(abs(batch["draw"][0].as_py()))
-        neighbours, targets = masked_examples(Ragged.of_bytes(batch["symbols"], np.uint16), training.mask_rate, random)
+        neighbours, targets = masked_examples(Ragged.of_bytes(batch["symbols"], np.uint32), training.mask_rate, random)
         if steps := math.ceil(len(targets) / training.batch_size):
             yield from zip(np.array_split(neighbours, steps), np.array_split(targets, steps))

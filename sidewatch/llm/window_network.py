@@ -1,58 +1,92 @@
 """A small network that predicts a masked symbol from the symbols on both sides of it, in numpy.
 
-The embeddings of the neighbours are concatenated and pass through one hidden layer. The symbols stand in a square
-grid, and two softmaxes predict the row and then the column, which costs twice the root of a flat softmax.
+The embeddings of the neighbours are concatenated and pass through one hidden layer. The symbols are the leaves of a
+tree, and a softmax per level predicts the way down: first the symbol's class, then its place in the class. Each node
+weighs the hidden units by gates of its own. The tree widens with the number of symbols, by about its cube root.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 
 from sidewatch.llm.arrays import Ragged, offsets_of, ranges
 
-GRID = 64
-SYMBOLS = GRID * GRID
+LEVELS = 4
 REACH = 2
 EMBEDDING = 16
 HIDDEN = 32
 
-_BEYOND_TEXT = SYMBOLS
+# Padding takes the last embedding.
+_BEYOND_TEXT = -1
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
-_SHAPES = {
-    "embeddings": (SYMBOLS + 1, EMBEDDING),
-    "hidden": (HIDDEN, len(_NEIGHBOURS) * EMBEDDING),
-    "hidden_bias": (HIDDEN, 1),
-    "output": (2 * GRID, HIDDEN),
-    "row_bias": (GRID, 1),
-    "column_bias": (GRID, GRID),
-}
-_BOUNDS = offsets_of(np.array([math.prod(shape) for shape in _SHAPES.values()]))
-_SCORING_BATCH = 1024
-
-# The decay rates and the epsilon of the Adam optimiser.
+_SCORING_BATCH = 512
+# Keeps the exponentials within single precision.
+_MAX_LOGIT = 30.0
+
+# The decay rates and the epsilon of the Adam optimiser, and how many times its rate Adagrad starts with.
 _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-6
+_ADAGRAD_RATE = 10
+
+
+@dataclass(frozen=True, eq=False)
+class SymbolTree:
+    """The digits of a symbol's code, lowest first, are its branches. `priors` has their shares of each node's count."""
+
+    codes: np.ndarray
+    priors: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, classes: np.ndarray) -> SymbolTree:
+        """A leaf for every symbol. The commonest symbols of a class part right below it."""
+        sizes = np.bincount(classes)
+        width = max(len(sizes), int(sizes.max() ** (1 / (LEVELS - 1))) + 1)
+        ranks = np.empty(len(counts), np.int64)
+        ranks[np.lexsort((-counts, classes))] = ranges(np.zeros_like(sizes), sizes)
+        codes, priors = classes + width * ranks, []
+        for level in range(1, LEVELS + 1):
+            branches = np.bincount(codes % width**level, counts, width**level).reshape(width, -1).T
+            branches /= np.maximum(branches.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+            priors.append(np.ascontiguousarray(branches, np.float32))
+        return cls(codes, np.concatenate(priors))
+
+    @property
+    def width(self) -> int:
+        """The number of branches of a node."""
+        return self.priors.shape[1]
+
+    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes above the symbols and the branches taken there, with a row per level."""
+        nodes, branches = np.empty((2, LEVELS, len(symbols)), np.int64)
+        rest, node = self.codes[symbols], 0
+        for level in range(LEVELS):
+            higher = rest // self.width
+            nodes[level], branches[level] = node, rest - higher * self.width
+            rest, node = higher, node + (branches[level] + 1) * self.width**level
+        return nodes, branches
 
 
 class WindowNetwork:
-    """The layers are views of one flat vector of `weights`, so that networks can be averaged."""
+    """The layers are views of one flat vector of `weights`, so that networks can be averaged. Training changes it."""
 
-    def __init__(self, weights: np.ndarray) -> None:
-        self.weights = np.array(weights, np.result_type(weights, np.float32))
-        self._layers = _layers_of(self.weights)
+    def __init__(self, tree: SymbolTree, weights: np.ndarray) -> None:
+        self.tree, self.weights = tree, weights
+        self._layers = _layers_of(tree, weights)
 
     @classmethod
-    def untrained(cls, symbol_counts: np.ndarray, seed: int = 0) -> WindowNetwork:
-        """A network that ignores the neighbours so far, and predicts each symbol by its count."""
-        random = np.random.default_rng(seed)
-        network = cls(np.zeros(_BOUNDS[-1], np.float32))
-        layers, by_column_and_row = network._layers, symbol_counts.reshape(GRID, GRID)
-        layers["embeddings"][:] = random.normal(0, 0.1, _SHAPES["embeddings"])
-        layers["hidden"][:] = random.normal(0, _SHAPES["hidden"][1] ** -0.5, _SHAPES["hidden"])
-        layers["row_bias"][:, 0] = np.log(by_column_and_row.sum(axis=0) / symbol_counts.sum())
-        layers["column_bias"][:] = np.log(by_column_and_row / by_column_and_row.sum(axis=0))
+    def untrained(cls, tree: SymbolTree, seed: int = 0) -> WindowNetwork:
+        """A network that predicts each symbol by its count so far. The embeddings of a class start close together."""
+        random, shapes = np.random.default_rng(seed), _shapes(tree)
+        network = cls(tree, np.zeros(sum(map(math.prod, shapes.values())), np.float32))
+        layers, of_classes = network._layers, random.normal(0, 0.1, (tree.width, EMBEDDING)).astype(np.float32)
+        random.standard_normal(dtype=np.float32, out=layers["embeddings"])
+        layers["embeddings"] *= 0.03
+        layers["embeddings"][:-1] += of_classes[tree.codes % tree.width]
+        layers["hidden"][:] = random.normal(0, shapes["hidden"][0] ** -0.5, shapes["hidden"])
+        layers["gates"][:] = 1
         return network
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
@@ -61,55 +95,79 @@ class WindowNetwork:
         scores = np.empty(len(positions), self.weights.dtype)
         for start in range(0, len(positions), _SCORING_BATCH):
             batch = positions[start : start + _SCORING_BATCH]
-            *_, logits, truth = self._forward(padded[batch[:, None] + _NEIGHBOURS], padded[batch])
-            chosen = logits[truth]
-            scores[start : start + len(batch)] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
+            nodes, branches = self.tree.paths(padded[batch])
+            *_, odds, totals = self._forward(padded[batch[:, None] + _NEIGHBOURS], nodes)
+            scores[start : start + len(batch)] = np.log(odds.take(self._cells(branches)) / totals).sum(axis=0)
         return scores
 
     def gradient(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """That of the mean negative log probability of the `targets`, laid out like the weights."""
-        inputs, hidden, logits, truth = self._forward(neighbours, targets)
-        errors = np.exp(logits, out=logits)
-        errors /= errors.sum(axis=1, keepdims=True) * len(targets)
-        errors[truth] -= 1 / len(targets)
-        output_errors = errors.reshape(2 * GRID, -1)
-        hidden_errors = (self._layers["output"].T @ output_errors) * (1 - hidden * hidden)
-        input_errors = hidden_errors.T @ self._layers["hidden"]
-        cells = neighbours.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
-        parts = {
-            "embeddings": np.bincount(cells.reshape(-1), input_errors.reshape(-1), _BOUNDS[1]),
-            "hidden": hidden_errors @ inputs,
-            "hidden_bias": hidden_errors.sum(axis=1),
-            "output": output_errors @ hidden.T,
-            "row_bias": errors[0].sum(axis=1),
-            "column_bias": errors[1] @ np.eye(GRID, dtype=errors.dtype)[targets % GRID],
-        }
-        return np.concatenate([parts[name].reshape(-1) for name in _SHAPES], dtype=self.weights.dtype)
+        gradient = np.zeros_like(self.weights)
+        layers, (dense, sparse) = _layers_of(self.tree, gradient), self._gradients(neighbours, targets)
+        for name, values in dense.items():
+            layers[name][:] = values
+        for name, (rows, values) in sparse.items():
+            _add_rows(layers[name], rows, values)
+        return gradient
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], learning_rate: float) -> int:
-        """Take one Adam step per batch of neighbours and targets, and return the number of targets."""
-        mean, mean_square, seen = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+        """Take one step per batch of neighbours and targets, and return the number of targets.
+
+        Shared layers follow Adam. Embeddings and gates follow Adagrad by row, so a step touches only the rows it used.
+        """
+        layers, seen = self._layers, 0
+        moments = {name: np.zeros((2, *layers[name].shape), np.float32) for name in ("hidden", "hidden_bias", "output")}
+        squares = {name: np.zeros(len(layers[name]), self.weights.dtype) for name in ("embeddings", "gates")}
         for step, (neighbours, targets) in enumerate(batches, start=1):
-            # The tiny constant keeps the means of unused embeddings from decaying into slow, subnormal numbers.
-            gradient = self.gradient(neighbours, targets) + 1e-12
-            mean += (1 - _DECAY) * (gradient - mean)
-            mean_square += (1 - _SQUARE_DECAY) * (gradient * gradient - mean_square)
+            dense, sparse = self._gradients(neighbours, targets)
             rate = learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _DECAY**step)
-            self.weights -= rate * mean / (np.sqrt(mean_square) + _EPSILON)
+            for name, (mean, mean_square) in moments.items():
+                # The tiny constant keeps the means of unused branches from decaying into slow, subnormal numbers.
+                gradient = dense[name] + 1e-12
+                mean += (1 - _DECAY) * (gradient - mean)
+                mean_square += (1 - _SQUARE_DECAY) * (gradient * gradient - mean_square)
+                layers[name] -= rate * mean / (np.sqrt(mean_square) + _EPSILON)
+            for name, (rows, values) in sparse.items():
+                np.add.at(squares[name], rows, np.einsum("ij,ij->i", values, values) / values.shape[1])
+                values *= (-_ADAGRAD_RATE * learning_rate / (np.sqrt(squares[name][rows]) + _EPSILON))[:, None]
+                _add_rows(layers[name], rows, values)
             seen += len(targets)
         return seen
 
-    def _forward(self, neighbours: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-        """The activations, the row and column logits with one example per last index, and where the true ones are."""
+    def _gradients(self, neighbours: np.ndarray, targets: np.ndarray) -> tuple[dict, dict]:
+        """Those of the shared layers, and for embeddings and gates the rows used and the gradient of each use."""
+        nodes, branches = self.tree.paths(targets)
+        inputs, hidden, gates, gated, errors, totals = self._forward(neighbours, nodes)
+        errors *= (1 / (totals * len(targets)))[:, :, None]
+        errors.reshape(-1)[self._cells(branches)] -= 1 / len(targets)
+        gated_errors = errors @ np.ascontiguousarray(self._layers["output"].transpose(0, 2, 1))
+        hidden_errors = np.multiply(gates, gated_errors, out=gates).sum(axis=0) * (1 - hidden * hidden)
+        dense = {
+            "hidden": inputs.T @ hidden_errors,
+            "hidden_bias": hidden_errors.sum(axis=0),
+            "output": gated.transpose(0, 2, 1) @ errors,
+        }
+        sparse = {
+            "embeddings": (neighbours.reshape(-1), (hidden_errors @ self._layers["hidden"].T).reshape(-1, EMBEDDING)),
+            "gates": (nodes[1:].reshape(-1) - 1, (gated_errors[1:] * hidden).reshape(-1, HIDDEN)),
+        }
+        return dense, sparse
+
+    def _forward(self, neighbours: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The activations, and by level and example the odds of the branches and their total. The root has no gates."""
         layers = self._layers
-        columns, rows = np.divmod(targets, GRID)
-        inputs = layers["embeddings"].take(neighbours, axis=0).reshape(len(targets), -1)
-        hidden = np.tanh(layers["hidden"] @ inputs.T + layers["hidden_bias"])
-        logits = (layers["output"] @ hidden).reshape(2, GRID, -1)
-        logits[0] += layers["row_bias"]
-        logits[1] += layers["column_bias"].take(rows, axis=1)
-        logits -= logits.max(axis=1, keepdims=True)
-        return inputs, hidden, logits, (np.arange(2)[:, None], np.stack([rows, columns]), np.arange(len(targets)))
+        inputs = layers["embeddings"].take(neighbours, axis=0).reshape(len(neighbours), -1)
+        hidden = np.tanh(inputs @ layers["hidden"] + layers["hidden_bias"])
+        gates = layers["gates"].take(nodes - 1, axis=0)
+        gates[0] = 1
+        gated = gates * hidden
+        odds = gated @ layers["output"]
+        np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+        odds *= self.tree.priors.take(nodes, axis=0)
+        return inputs, hidden, gates, gated, odds, odds @ np.ones(self.tree.width, odds.dtype)
+
+    def _cells(self, branches: np.ndarray) -> np.ndarray:
+        return np.arange(branches.size).reshape(branches.shape) * self.tree.width + branches
 
 
 def masked_examples(texts: Ragged, mask_rate: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -125,5 +183,24 @@ def _padded(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return padded, ranges(texts.offsets[:-1] + REACH * np.arange(1, len(texts) + 1), texts.lengths)
 
 
-def _layers_of(weights: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), np.split(weights, _BOUNDS[1:-1]))}
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Rows may repeat. Read as complex numbers, the cells are added two at a time."""
+    pairs, width = np.result_type(table, np.complex64), table.shape[1] // 2
+    cells = rows[:, None] * width + np.arange(width)
+    np.add.at(table.reshape(-1).view(pairs), cells.reshape(-1), values.reshape(-1).view(pairs))
+
+
+def _shapes(tree: SymbolTree) -> dict[str, tuple[int, ...]]:
+    return {
+        "embeddings": (len(tree.codes) + 1, EMBEDDING),
+        "hidden": (len(_NEIGHBOURS) * EMBEDDING, HIDDEN),
+        "hidden_bias": (HIDDEN,),
+        "gates": (len(tree.priors) - 1, HIDDEN),
+        "output": (LEVELS, HIDDEN, tree.width),
+    }
+
+
+def _layers_of(tree: SymbolTree, weights: np.ndarray) -> dict[str, np.ndarray]:
+    shapes = _shapes(tree)
+    bounds = offsets_of(np.array([math.prod(shape) for shape in shapes.values()]))
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), np.split(weights, bounds[1:-1]))}

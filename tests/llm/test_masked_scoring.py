@@ -10,12 +10,14 @@ import pyarrow as pa
 import pytest
 
 from sidewatch.llm.arrays import Ragged
-from sidewatch.llm.masked_scoring import TOKENS, Training, score_documents, train_masked_model
-from sidewatch.llm.window_network import SYMBOLS, WindowNetwork, masked_examples
-from tests.llm.texts import CLASHING, documents, odd_texts, with_clashes
+from sidewatch.llm.masked_scoring import TOKENS, Training, score_documents, symbols_of, train_masked_model
+from sidewatch.llm.window_network import SymbolTree, WindowNetwork, masked_examples
+from tests.llm.texts import CLASHING, SYLLABLES, documents, odd_texts, with_clashes
 from tests.support import records, tuples
 
 THOROUGH = Training(epochs=2, syncs=2, mask_rate=0.5, shard_tokens=8_000, batch_size=64)
+SYMBOLS = 4096
+TREE = SymbolTree.of(1.0 + np.arange(SYMBOLS) % 7, np.arange(SYMBOLS) % 5)
 
 
 def paired(random: Random, count: int = 100) -> list[str]:
@@ -24,8 +26,8 @@ def paired(random: Random, count: int = 100) -> list[str]:
 
 
 def random_network() -> WindowNetwork:
-    size = len(WindowNetwork.untrained(np.ones(SYMBOLS)).weights)
-    return WindowNetwork(np.random.default_rng(0).normal(0, 0.3, size))
+    size = len(WindowNetwork.untrained(TREE).weights)
+    return WindowNetwork(TREE, np.random.default_rng(0).normal(0, 0.3, size))
 
 
 def perplexities(model, *texts: list[str]) -> list[float]:
@@ -65,13 +67,35 @@ def test_the_gradient_matches_finite_differences():
     gradient = network.gradient(*masked_examples(texts, 1.0, random))
     for _ in range(5):
         step = random.normal(0, 1e-6, len(gradient))
-        moved = (WindowNetwork(network.weights + sign * step) for sign in (1, -1))
+        moved = (WindowNetwork(TREE, network.weights + sign * step) for sign in (1, -1))
         ahead, behind = (each.log_probabilities(texts).mean() for each in moved)
         assert (behind - ahead) / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 
 def test_the_tokens_of_a_symbol_share_all_of_its_probability(model):
-    assert np.bincount(model.symbols, np.exp(model.log_shares)) == pytest.approx(np.ones(SYMBOLS), rel=1e-4)
+    shares = np.bincount(symbols_of(np.arange(len(model.log_shares))), np.exp(model.log_shares))
+    assert shares == pytest.approx(np.ones(len(model.tree.codes)), rel=1e-4)
+
+
+def test_every_word_with_the_minimum_count_is_told_apart_however_many_there_are(spark):
+    random, words = Random(3), [f"w{no}" for no in range(10_000)]
+    model = train_masked_model(documents(spark, [(no, " ".join(random.sample(words, len(words)))) for no in range(5)]))
+    assert len(set(perplexities(model, *(["w1", word, "w2"] for word in words)))) > 9_000
+    assert len(set(symbols_of(model.vocabulary.tokens_of(pa.array(words)).values))) == len(words)
+
+
+def test_unseen_words_are_likelier_among_words_of_their_own_language(spark):
+    random = Random(4)
+
+    def spelt(language: str, count: int, sizes: list[int]) -> list[str]:
+        """Made-up words of so many syllables."""
+        return ["".join(random.choices(SYLLABLES[language], k=random.choice(sizes))) for _ in range(count)]
+
+    texts = [" ".join(spelt(language, 200, [2, 8])) for language in ["aa", "bb"] * 100]
+    model = train_masked_model(documents(spark, enumerate(texts)), THOROUGH)
+    first, second = spelt("aa", 300, [9]), spelt("bb", 300, [9])
+    apart, mixed = perplexities(model, first + second, random.sample(first + second, 600))
+    assert 1.5 * apart < mixed
 
 
 def test_unseen_fluent_text_beats_word_counts_shuffled_words_and_gibberish(model):
