@@ -36,7 +36,7 @@ _BLOCKS_PER_TASK = 16
 
 @dataclass(frozen=True)
 class Training:
-    """One pass over all distinct texts per epoch, in which `mask_rate` of the tokens of each are predicted.
+    """One pass over all distinct texts per epoch, in which every token is predicted unless `mask_rate` is lowered.
 
     The texts are dealt into shards of about `shard_tokens`. Tasks train copies of the network on one shard each, and
     the copies are averaged `syncs` times per epoch. Shards and masks follow from the texts' hashes and `seed`, so
@@ -45,7 +45,7 @@ class Training:
 
     epochs: int = 1
     syncs: int = 3
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     shard_tokens: int = 2**21
     batch_size: int = 512
     learning_rate: float = 0.01

@@ -72,6 +72,12 @@ def test_the_gradient_matches_finite_differences():
         assert (behind - ahead) / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 
+def test_every_position_is_a_target_by_default():
+    texts = Ragged.of_lengths(np.arange(100), np.full(20, 5))
+    _, targets = masked_examples(texts, Training().mask_rate, np.random.default_rng(0))
+    assert sorted(targets) == list(range(100))
+
+
 def test_the_tokens_of_a_symbol_share_all_of_its_probability(model):
     shares = np.bincount(symbols_of(np.arange(len(model.log_shares))), np.exp(model.log_shares))
     assert shares == pytest.approx(np.ones(len(model.tree.codes)), rel=1e-4)
