@@ -2,14 +2,15 @@
 
 The concentration steps of Rousseeuw and Van Driessen (1999) run on all rows: keep the rows nearest to a group's
 estimate, and estimate again from those. A step is one aggregation by group and distance bin, so a large group is
-never sorted or gathered. As in the regularised estimator of Boudt et al. (2020), a fixed diagonal is added to each
+never sorted or gathered. As in the regularised estimator of Boudt et al. (2020), a given diagonal is added to each
 covariance, since statistics that are zero for most rows would make it singular.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,9 @@ MIN_GAIN = 0.01
 
 _BINS_PER_OCTAVE = 8
 _MEDIAN_GRID = 100
+_SPREAD_GRID = 10_000
+# The standard deviation of a normal distribution, in median absolute deviations.
+_NORMAL_SPREAD = 1.4826
 
 
 def robust_estimates(points: DataFrame, least_spreads: Sequence[float], support: float = SUPPORT) -> DataFrame:
@@ -63,14 +67,30 @@ def robust_estimates(points: DataFrame, least_spreads: Sequence[float], support:
     return step(estimates, inliers.cast("double"), REWEIGHTED_SUPPORT).select("scope", "n_rows", "center", "precision")
 
 
-def squared_distance(size: int) -> Column:
-    """The squared Mahalanobis distance of `vector` from `center` under `precision`."""
+def robust_spreads(points: DataFrame, size: int) -> list[float]:
+    """Each coordinate's standard deviation, by the median deviation of all `vector`s from the median of their `scope`.
+
+    It is 0 where most rows have that very value, or there are none. A grid keeps the state of the medians small.
+    """
+    gridded = points.select("scope", F.transform("vector", lambda value: F.rint(value * _SPREAD_GRID)).alias("vector"))
+    vector, center = F.col("vector"), F.col("center")
+    centers = gridded.groupBy("scope").agg(F.array(*[F.median(vector[i]) for i in range(size)]).alias("center"))
+    placed = lookup(gridded, materialize(centers, "centers"), ["scope"], "inner")
+    deviations = placed.agg(*[F.median(F.abs(vector[i] - center[i])) for i in range(size)]).first()
+    return [_NORMAL_SPREAD * (deviation or 0) / _SPREAD_GRID for deviation in deviations]
+
+
+def squared_distance(size: int, damped: Collection[int] = ()) -> Column:
+    """The squared Mahalanobis distance of `vector` from `center` under `precision`.
+
+    The offsets of the `damped` coordinates are multiplied by the row's `damping`.
+    """
     offsets = [f"(vector[{i}] - center[{i}])" for i in range(size)]
-    terms = [
-        f"{1 if i == j else 2} * precision[{i * size + j}] * {offsets[i]} * {offsets[j]}"
-        for i, j in combinations_with_replacement(range(size), 2)
-    ]
-    return F.expr(" + ".join(terms))
+    by_power = defaultdict(list)
+    for i, j in combinations_with_replacement(range(size), 2):
+        term = f"{1 if i == j else 2} * precision[{i * size + j}] * {offsets[i]} * {offsets[j]}"
+        by_power[(i in damped) + (j in damped)].append(term)
+    return F.expr(" + ".join(f"{'damping * ' * power}({' + '.join(terms)})" for power, terms in by_power.items()))
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:

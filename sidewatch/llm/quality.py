@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.llm.outliers import chi_square_quantile, robust_estimates, squared_distance
+from sidewatch.llm.outliers import chi_square_quantile, robust_estimates, robust_spreads, squared_distance
 from sidewatch.llm.tables import unpacked
 from sidewatch.operators.joins import lookup
 from sidewatch.sources.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# The coordinates of a document, each with the spread that good prose may show however uniform its source is.
+# The coordinates of a document, each with a spread to assume only if the corpus shows none, as when most are 0.
 # The arcsine of its root gives a share the same variance near 0 as elsewhere.
 STATISTICS = {
     "ln(word_chars / n_words)": 0.10,
@@ -26,6 +26,9 @@ STATISTICS = {
     "asin(sqrt(n_repeat_words / n_words))": 0.20,
 }
 
+# Good prose has heavier tails than a normal distribution, so this many of the corpus's spreads are added to a group's.
+SPREAD_MARGIN = 2
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -53,6 +56,7 @@ def assess_quality(
     `n_repeat_words` the words in runs of three that occur more than once. `base_failed` marks documents that are too
     short or repetitive; they take no part in the estimates. The others get the Mahalanobis `distance` of their
     `STATISTICS` from the robust estimate of their language and source, and are `kept` unless it is too great.
+    The statistics of a document shorter than the median are noisier, and may stray further by the root of that ratio.
 
     A null or blank text has counts of 0 and fails. A null language or source is a group like any other. Repeated rows
     all count, and get the same verdict. Result columns replace those of the same name. No rows give no rows.
@@ -75,14 +79,19 @@ def _assess(docs: DataFrame, rules: QualityRules, columns: Sequence[str]) -> Dat
     measured = counted.select("row", "group", *COUNTS, base_failed.alias("base_failed"), vector.alias("vector"))
     measured = materialize(measured, "quality")
 
-    estimates = _group_estimates(measured.where("NOT base_failed"), rules.min_group_rows)
-    distance = F.sqrt(F.abs(squared_distance(len(STATISTICS))))
+    eligible = measured.where("NOT base_failed")
+    spreads = robust_spreads(eligible.select(F.struct("group.lang").alias("scope"), "vector"), len(STATISTICS))
+    least_spreads = [SPREAD_MARGIN * spread or assumed for spread, assumed in zip(spreads, STATISTICS.values())]
+    estimates = _group_estimates(eligible, least_spreads, rules.min_group_rows)
+    usual_words = eligible.agg(F.median("n_words")).first()[0] or 1
+    damping = F.sqrt(F.least(F.col("n_words") / usual_words, F.lit(1.0)))
+    distance = F.sqrt(F.abs(squared_distance(len(STATISTICS), [i for i, spread in enumerate(spreads) if spread])))
     limit = chi_square_quantile(1 - rules.false_rejection_rate, len(STATISTICS)) ** 0.5
-    placed = lookup(measured, estimates, ["group"]).withColumn("distance", distance)
+    placed = lookup(measured, estimates, ["group"]).withColumn("damping", damping).withColumn("distance", distance)
     return placed.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
 
 
-def _group_estimates(eligible: DataFrame, min_group_rows: int) -> DataFrame:
+def _group_estimates(eligible: DataFrame, least_spreads: Sequence[float], min_group_rows: int) -> DataFrame:
     """For each `group`, the estimate of the narrowest scope around it that has enough documents."""
     scopes = F.expr(
         """explode(array(
@@ -91,7 +100,7 @@ def _group_estimates(eligible: DataFrame, min_group_rows: int) -> DataFrame:
             named_struct('level', 0, 'lang', NULL, 'source', NULL)
         )) AS scope"""
     )
-    estimates = robust_estimates(eligible.select("vector", scopes), list(STATISTICS.values()))
+    estimates = robust_estimates(eligible.select("vector", scopes), least_spreads)
     groups = estimates.where("scope.level = 2").select(F.struct("scope.lang", "scope.source").alias("group"))
     reliable = estimates.where((F.col("n_rows") >= min_group_rows) | (F.col("scope.level") == 0))
     choices = lookup(groups.select("group", scopes), reliable, ["scope"], "inner")

@@ -77,6 +77,18 @@ def test_junk_goes_and_each_source_is_judged_by_its_own_habits(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in good])
 
 
+def test_the_limit_follows_the_spread_of_the_corpus_and_the_length_of_the_document(spark):
+    random = Random(4)
+
+    def with_numbers(words: int, numbers: int) -> str:
+        """Made-up prose that ends in random numbers."""
+        return " ".join([prose(random, words), *(str(random.randrange(10_000, 100_000)) for _ in range(numbers))])
+
+    texts = [with_numbers(600, 60), with_numbers(60, 1), *(with_numbers(600, no % 5) for no in range(60))]
+    assessed = assess_quality(documents(spark, enumerate(texts)))
+    assert tuples(assessed.where("NOT kept").select("doc_id")) == [(0,)]
+
+
 def test_results_replace_columns_of_their_name_and_no_rows_give_none(spark):
     assessed = assess_quality(with_clashes(documents(spark, [])))
     assert [name.lower() for name in assessed.columns].count("n_words") == assessed.columns.count("kept") == 1
