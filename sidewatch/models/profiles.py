@@ -54,7 +54,8 @@ class Profiles:
     def vectors(self) -> DataFrame:
         """The same as a stored table of `id`, dense `vector` and `report_count`."""
         sizes = self.drugs.select(F.col("drug_id").alias("id"), "report_count")
-        return materialize(embed(self.unit_entries()).join(sizes, "id"), "vectors")
+        # A merge join would sort the dense vectors.
+        return materialize(embed(self.unit_entries()).join(sizes.hint("shuffle_hash"), "id"), "vectors")
 
     def neighbours(self, count: int) -> DataFrame:
         """Per drug `id`, about the `count` closest `other` drugs that have `MIN_REPORTS`, stored."""

@@ -21,6 +21,8 @@ ESTABLISHED_REPORTS = 2
 # The drug's class has as much say as all look-alikes would if they were identical to the drug.
 CLASS_WEIGHT = float(LOOK_ALIKES)
 
+PEERS_PER_TASK = 100_000
+
 
 def likely_reactions(
     profiles: Profiles, drugs: DataFrame, count: int = 5, established_rate: float = ESTABLISHED_RATE
@@ -37,13 +39,22 @@ def likely_reactions(
     similar = profiles.neighbours(LOOK_ALIKES).where(F.col("closeness") > 0)
     peers = in_class.union(similar.select("id", _peer("drug", F.col("other")), "closeness", F.lit(True)))
 
-    # Each peer brings dozens of symptoms, so the few peer rows are spread out first.
-    spread = peers.repartition(shuffle_partitions(peers), "drug_id")
-    votes = lookup(spread, _rates(profiles, classes, established_rate), ["peer"], "inner", typical=peers)
+    # Each peer brings dozens of symptoms. They reach the drug's task as one row, as does each of its own symptoms.
+    ballots = lookup(peers, _established(profiles, classes, established_rate), ["peer"], "inner").drop("peer")
+    own = profiles.counts.select("drug_id", F.col("symptom").alias("symptoms"))
+    tasks = max(shuffle_partitions(peers), peers.count() // PEERS_PER_TASK)
+    votes = (
+        ballots.unionByName(own, allowMissingColumns=True)
+        .repartition(tasks, "drug_id")
+        .select("*", F.posexplode(F.split("symptoms", ",")).alias("place", "symptom"))
+    )
+    rate = F.get("observed", "place") / F.col("reports")
     tallies = votes.groupBy("drug_id", "symptom").agg(
-        F.sum(F.col("say") * F.col("rate")).alias("weighted_rate"), F.count_if("is_drug").alias("look_alikes")
+        F.sum(F.col("say") * rate).alias("weighted_rate"),
+        F.count_if("is_drug").alias("look_alikes"),
+        F.bool_or(F.col("say").isNull()).alias("reported"),
     )
-    unreported = tallies.join(profiles.counts, ["drug_id", "symptom"], "left_anti")
+    unreported = tallies.where(~F.col("reported"))
     return (
         top_per_group(unreported, ["drug_id"], [F.desc("weighted_rate"), F.asc("symptom")], count)
         .join(peers.groupBy("drug_id").agg(F.sum("say").alias("say")), "drug_id")
@@ -63,12 +74,18 @@ def _peer(kind: str, name: Column) -> Column:
     return F.concat(F.lit(f"{kind} "), name.cast("string"))
 
 
-def _rates(profiles: Profiles, classes: DataFrame, established_rate: float) -> DataFrame:
-    """The `rate` of each symptom that is established for a `peer`, which is a class or a well-known drug."""
+def _established(profiles: Profiles, classes: DataFrame, established_rate: float) -> DataFrame:
+    """A row per `peer`, which is a class or a well-known drug.
+
+    It has the established `symptoms`, separated by commas, and in how many of the peer's `reports` each was `observed`.
+    """
     well_known = profiles.drugs.where(F.col("report_count") >= MIN_REPORTS)
     members = classes.union(well_known.select("drug_id", _peer("drug", F.col("drug_id"))))
     reports = profiles.drugs.join(members, "drug_id").groupBy("peer").agg(F.sum("report_count").alias("reports"))
     observed = lookup(profiles.counts, members, ["drug_id"], "inner").groupBy("peer", "symptom")
     repeated = observed.agg(F.sum("observed").alias("observed")).where(F.col("observed") >= ESTABLISHED_REPORTS)
-    rates = lookup(repeated, reports, ["peer"]).withColumn("rate", F.col("observed") / F.col("reports"))
-    return materialize(rates.where(F.col("rate") >= established_rate).select("peer", "symptom", "rate"), "rates")
+    repeated = materialize(repeated, "rates")
+    common = lookup(repeated, reports, ["peer"]).where(F.col("observed") / F.col("reports") >= established_rate)
+    listed = F.sort_array(F.collect_list(F.struct("symptom", "observed")))
+    lists = [F.array_join(listed["symptom"], ",").alias("symptoms"), listed["observed"].alias("observed")]
+    return materialize(common.groupBy("peer", "reports").agg(*lists), "rates")

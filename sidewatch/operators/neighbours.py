@@ -4,6 +4,9 @@ About the square root of n vectors serve as pivots. Each vector lives in the cel
 pivot and searches the cells of its few nearest. A cell is searched in full, by matrix products
 over tiles of bounded size, and only the best matches leave a tile.
 
+Cells that lie close together share a shelf. A vector travels, without its zeros, once to each shelf
+that it searches rather than to each cell.
+
 The functions that run on executors are closures over numpy and pandas alone, so the executors do
 not need this package installed.
 """
@@ -11,12 +14,15 @@ not need this package installed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sidewatch.functions.literals import constant
+from sidewatch.functions.measures import sum_if
 from sidewatch.operators.ranking import top_per_group
 from sidewatch.schemas import BIGINT, DOUBLE, layout
 from sidewatch.sources.scratch import materialize
@@ -26,7 +32,10 @@ MATCH = layout(id=BIGINT, other=BIGINT, closeness=DOUBLE)
 
 MAX_CELLS = 16_384
 MIN_PROBES = 8
-TILE_ROWS = 4_096
+MIN_SHELVES = 16
+TILE_ROWS = 2**17
+TILE_BYTES = 2**25
+PRODUCT_ROWS = 2_048
 
 
 def nearest_neighbours(
@@ -42,33 +51,59 @@ def nearest_neighbours(
     if not len(pivots):
         return small_table(vectors.sparkSession, [], MATCH)
     probes = probes or max(MIN_PROBES, math.ceil(math.sqrt(len(pivots))))
-    routed = materialize(vectors.withColumn("cells", _nearest_cells(vectors, pivots, probes)), "cells")
-
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        askers, members = tile[tile["asks"]], tile[~tile["asks"]].sort_values("id")
-        if askers.empty or members.empty:
-            return pd.DataFrame()
-        closeness = np.stack(askers["vector"]) @ np.stack(members["vector"]).T
-        # One more than asked for, since a vector finds itself in its own cell.
-        kept = min(count + 1, len(members))
-        best = np.argpartition(closeness, -kept, axis=1)[:, -kept:]
-        return pd.DataFrame(
-            {
-                "id": askers["id"].to_numpy().repeat(kept),
-                "other": members["id"].to_numpy()[best].ravel(),
-                "closeness": np.take_along_axis(closeness, best, axis=1).ravel().astype(float),
-            }
-        )
-
+    routes = vectors.select("id", "findable", _route(vectors, pivots, probes).alias("route"))
+    routed = materialize(routes.select("id", "findable", "route.*"), "cells", compression="zstd")
+    shelves = _shelves(pivots, max(MIN_SHELVES, 2 * len(pivots) ** 2 // tile_rows))
     matches = (
-        _tiles(routed, tile_rows)
-        .groupBy("cell", "asker_tile", "member_tile")
-        .applyInPandas(search, MATCH)
-        .where(F.col("id") != F.col("other"))
+        _tiles(routed, shelves, tile_rows)
+        .groupBy("shelf", "asker_tile", "member_tile")
+        .applyInPandas(_search(count, pivots.shape[1]), MATCH)
     )
     return top_per_group(matches, ["id"], [F.desc("closeness"), F.asc("other")], count).drop("rank_no")
 
 
+def _search(count: int, dimensions: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that gives each asker of a tile its `count` best matches among the members of its cells."""
+    entry, step = _entry(dimensions), PRODUCT_ROWS
+
+    def dense(filled: np.ndarray) -> np.ndarray:
+        entries, matrix = np.frombuffer(b"".join(filled), entry), np.zeros((len(filled), dimensions), np.float32)
+        sizes = np.fromiter(map(len, filled), np.int64) // entry.itemsize
+        matrix[np.arange(len(filled)).repeat(sizes), entries["slot"]] = entries["value"]
+        return matrix
+
+    def pieces(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[start : start + step] for start in range(0, len(rows), step)]
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("id")
+        ids, filled, asks, cells = (tile[name].to_numpy() for name in ("id", "filled", "asks", "cells"))
+        visitors = np.arange(len(tile)).repeat(np.fromiter(map(len, cells), np.int64))
+        others, best = np.zeros((len(tile), count), np.int64), np.full((len(tile), count), -np.inf, np.float32)
+
+        def compare(askers: np.ndarray, members: np.ndarray, matrix: np.ndarray) -> None:
+            closeness = dense(filled[askers]) @ matrix.T
+            # One more than asked for, since a vector finds itself in its own cell.
+            kept = min(count + 1, len(members))
+            places = np.argpartition(closeness, -kept, axis=1)[:, -kept:]
+            found, closeness = ids[members][places], np.take_along_axis(closeness, places, axis=1)
+            closeness[found == ids[askers, None]] = -np.inf
+            found, closeness = np.hstack([others[askers], found]), np.hstack([best[askers], closeness])
+            order = np.lexsort((found, -closeness))[:, :count]
+            others[askers], best[askers] = (np.take_along_axis(each, order, axis=1) for each in (found, closeness))
+
+        for visits in pd.Series(visitors).groupby(np.concatenate(cells)).indices.values():
+            rows = visitors[visits]
+            for members in pieces(rows[~asks[rows]]):
+                matrix = dense(filled[members])
+                for askers in pieces(rows[asks[rows]]):
+                    compare(askers, members, matrix)
+        matched = np.nonzero(best != -np.inf)
+        return pd.DataFrame({"id": ids[matched[0]], "other": others[matched], "closeness": best[matched].astype(float)})
+
+    return search
+
+
 def _pivots(vectors: DataFrame) -> np.ndarray:
     """A repeatable random choice, which puts more and so smaller cells where vectors are dense."""
     total = vectors.count()
@@ -79,33 +114,65 @@ def _pivots(vectors: DataFrame) -> np.ndarray:
     return np.array([row.vector for row in shortlist.orderBy(F.xxhash64("id")).take(cells)], dtype=np.float32)
 
 
-def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> Column:
-    shared_pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
+def _entry(dimensions: int) -> np.dtype:
+    return np.dtype([("slot", np.min_scalar_type(dimensions)), ("value", np.float32)])
+
 
-    @F.pandas_udf("array<int>")
-    def nearest(batch: pd.Series) -> pd.Series:
+def _route(vectors: DataFrame, pivots: np.ndarray, probes: int) -> Column:
+    """A vector's nearest `cells`, nearest first, and the entries that are `filled`."""
+    shared_pivots, entry = vectors.sparkSession.sparkContext.broadcast(pivots), _entry(pivots.shape[1])
+
+    @F.pandas_udf("cells array<int>, filled binary")
+    def route(batch: pd.Series) -> pd.DataFrame:
         matrix = np.stack(batch)
         slices = np.array_split(matrix, 1 + len(matrix) // 512)
         cells = [np.argsort(-rows @ shared_pivots.value.T, kind="stable")[:, :probes].copy() for rows in slices]
-        return pd.Series(list(np.concatenate(cells).astype(np.int32)))
-
-    return nearest("vector")
-
-
-def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each cell's askers and members into tiles, and copy them so that every two tiles meet once."""
-    askers = routed.select("id", "vector", F.explode("cells").alias("cell"), F.lit(True).alias("asks"))
-    members = routed.where("findable").select("id", "vector", F.col("cells")[0], F.lit(False))
-    rows = askers.union(members)
+        owners, slots = np.nonzero(matrix)
+        entries = np.empty(len(slots), entry)
+        entries["slot"], entries["value"] = slots, matrix[owners, slots]
+        filled = [own.tobytes() for own in np.split(entries, np.searchsorted(owners, np.arange(1, len(matrix))))]
+        return pd.DataFrame({"cells": list(np.concatenate(cells).astype(np.int32)), "filled": filled})
+
+    return route("vector")
+
+
+def _shelves(pivots: np.ndarray, count: int) -> list[int]:
+    """The shelf of each cell, from halving the largest group of pivots across its widest direction."""
+    groups = [np.arange(len(pivots))]
+    while len(groups) < min(count, len(pivots)):
+        cells = groups.pop(0)
+        centred = pivots[cells] - pivots[cells].mean(axis=0)
+        places = centred @ centred[0]
+        for _ in range(8):
+            places = centred @ (places / (np.abs(places).max() or 1) @ centred)
+        groups += np.array_split(cells[np.argsort(places, kind="stable")], 2)
+    shelves = np.empty(len(pivots), np.int64)
+    for shelf, cells in enumerate(groups):
+        shelves[cells] = shelf
+    return shelves.tolist()
+
+
+def _tiles(routed: DataFrame, shelves: list[int], tile_rows: int) -> DataFrame:
+    """Cut each shelf's askers and members into tiles, and copy them so that every two tiles meet once."""
+    askers = routed.select("id", "filled", "cells", F.lit(True).alias("asks"))
+    members = routed.where("findable").select("id", "filled", F.slice("cells", 1, 1), F.lit(False))
+    shelf_of = constant(shelves, "array<int>")
+    rows = (
+        askers.union(members)
+        .withColumn("shelf", F.explode(F.array_distinct(F.transform("cells", lambda cell: shelf_of[cell]))))
+        .withColumn("cells", F.filter("cells", lambda cell: shelf_of[cell] == F.col("shelf")))
+    )
 
     roles = {"asker": F.col("asks"), "member": ~F.col("asks")}
-    tile_counts = rows.groupBy("cell").agg(
-        *[(F.floor(F.count_if(has_role) / tile_rows) + 1).alias(f"{role}_tiles") for role, has_role in roles.items()]
-    )
-    # There are at most MAX_CELLS cells.
-    rows = rows.join(F.broadcast(tile_counts), "cell")
+    room = F.greatest(F.octet_length("filled"), F.lit(TILE_BYTES // tile_rows))
+    needed = [(F.floor(sum_if(has_role, room) / TILE_BYTES) + 1) for has_role in roles.values()]
+    counted = rows.groupBy("shelf").agg(*needed).toDF("shelf", "asker_tiles", "member_tiles")
+    # There are at most MAX_CELLS shelves.
+    tile_counts = counted.collect()
+    rows = rows.join(F.broadcast(small_table(rows.sparkSession, tile_counts, counted.schema)), "shelf")
     for role, has_role in roles.items():
         tiles = F.col(f"{role}_tiles")
         own, every = F.array(F.pmod(F.hash("id"), tiles)), F.sequence(F.lit(0), tiles - 1)
         rows = rows.withColumn(f"{role}_tile", F.explode(F.when(has_role, own).otherwise(every))).drop(f"{role}_tiles")
-    return rows
+    tasks = sum(shelf.asker_tiles * shelf.member_tiles for shelf in tile_counts)
+    return rows.repartition(tasks, "shelf", "asker_tile", "member_tile")
