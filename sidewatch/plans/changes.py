@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from sidewatch import schemas
 from sidewatch.functions import scoring
 from sidewatch.operators.joins import lookup
+from sidewatch.operators.packing import PACKED, pack, unpack
 from sidewatch.operators.ranking import top_per_group
-from sidewatch.plans.silver import enrich, hot_ids, join_by_ids
+from sidewatch.operators.sizing import looks_small
+from sidewatch.plans.silver import enrich, hot_ids, is_broadcast
 from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.sources.bronze import Inputs
 from sidewatch.sources.scratch import materialize
@@ -42,6 +44,12 @@ class Dimension:
         """Each id that `changes` touch, once."""
         return self.identified(changes).select(self.key).distinct()
 
+    def disputed_ids(self, scored: DataFrame) -> DataFrame:
+        """Each id that has more than one risk score in `scored`."""
+        score = F.zeroifnull(self.score_name)
+        spread = self.identified(scored).groupBy(self.key).agg((F.min(score) < F.max(score)).alias("disputed"))
+        return spread.where("disputed").select(self.key)
+
 
 PATIENTS = Dimension("patient_id", schemas.PATIENT, "patient_risk_score", scoring.patient_risk_score)
 DRUGS = Dimension("drug_id", schemas.DRUG, "drug_risk_score", scoring.drug_risk_score)
@@ -105,34 +113,60 @@ def rescore_silver(
     themselves, because silver may hold them several times over under an id that was repeated.
     Only the buckets of silver that hold such reports are read and replaced.
     """
-    logs = [(PATIENTS, patient_changes), (DRUGS, drug_changes)]
-    marks = [
-        materialize(dimension.changed_ids(changes).withColumn(f"changed_{dimension.key}", F.lit(True)), "changes")
-        for dimension, changes in logs
-    ]
-    hot, changed = hot_ids(current.reports, *marks), F.coalesce("changed_patient_id", "changed_drug_id", F.lit(False))
-
-    affected = join_by_ids(current.reports, *marks, hot).where(changed).select(*schemas.REPORT.names)
-    rescored = materialize(enrich(materialize(affected, "changes"), current.patients, current.drugs, rules), "changes")
-    buckets = [bucket for (bucket,) in rescored.select(silver.bucket()).distinct().collect()]
-    stored = join_by_ids(silver.read(buckets), *marks, hot)
-    silver.replace(stored.where(~changed).select(*rescored.columns).unionByName(rescored), buckets)
-    return tier_moves(stored.where(changed).select(*rescored.columns), rescored, rules)
-
-
-def tier_moves(before: DataFrame, after: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The distinct reports whose highest score lies in another tier `after` than `before`."""
-    is_new, score, reportable = F.col("is_new"), F.col("total_score"), F.col("fda_reportable")
-    return (
-        before.withColumn("is_new", F.lit(False))
-        .unionByName(after.withColumn("is_new", F.lit(True)))
-        .groupBy(*schemas.REPORT.names)
+    patient_ids = materialize(PATIENTS.changed_ids(patient_changes), "changes")
+    drug_ids = materialize(DRUGS.changed_ids(drug_changes), "changes")
+    hot = hot_ids(current.reports, patient_ids, drug_ids)
+
+    def matched(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        found = lookup(rows, ids, ids.columns, how, hot_keys=hot, broadcast=is_broadcast(ids, *ids.columns))
+        return found.select(*rows.columns)
+
+    # Drugs come first: they are mostly few enough to broadcast, and their reports need no look at the patient.
+    def changed(rows: DataFrame) -> DataFrame:
+        packed = pack(rows, schemas.REPORT_TEXTS)
+        by_patient = matched(matched(packed, drug_ids, "left_anti"), patient_ids, "left_semi")
+        return unpack(matched(packed, drug_ids, "left_semi").union(by_patient), schemas.REPORT_TEXTS)
+
+    def unchanged(rows: DataFrame) -> DataFrame:
+        packed = pack(rows, schemas.REPORT_TEXTS)
+        return unpack(matched(matched(packed, drug_ids, "left_anti"), patient_ids, "left_anti"), schemas.REPORT_TEXTS)
+
+    affected = changed(current.reports.select(*schemas.REPORT.names))
+    buckets = [bucket for (bucket,) in affected.select(silver.bucket()).distinct().collect()]
+    stored = silver.read(buckets)
+    rescored = enrich(affected, current.patients, current.drugs, rules, current.reports, whole_rows=True)
+    kept = unchanged(stored).select(*rescored.columns)
+    silver.replace(kept.union(rescored), buckets, gather=looks_small(current.reports))
+    return tier_moves(changed(stored), stored, current, rules)
+
+
+def tier_moves(rows: DataFrame, before: DataFrame, current: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct reports among some `rows` of silver as it was `before` whose highest score is now in another tier.
+
+    A report's rows all have one score, unless its patient or drug has records that disagree. So only those reports,
+    and the ones with a row that moves, need their rows brought together.
+    """
+    old = [F.col("total_score").alias("old_score"), F.col("fda_reportable").alias("was_reportable")]
+    reports = rows.select(*schemas.REPORT.names, *old)
+    both = enrich(reports, current.patients, current.drugs, rules, current.reports, whole_rows=True)
+    both = pack(both, schemas.REPORT_TEXTS)
+    may_move = scoring.risk_tier(F.col("old_score"), rules) != F.col("risk_tier")
+    for dimension, records in ((PATIENTS, current.patients), (DRUGS, current.drugs)):
+        scored, mark = records.withColumn(dimension.score_name, dimension.score(rules)), f"disputed_{dimension.key}"
+        disputed = dimension.disputed_ids(before).union(dimension.disputed_ids(scored)).distinct()
+        disputed = materialize(disputed.withColumn(mark, F.lit(True)), "changes")
+        both = lookup(both, disputed, [dimension.key], typical=current.reports)
+        may_move |= F.col(mark)
+    moves = (
+        both.where(may_move)
+        .groupBy("patient_id", "drug_id", PACKED)
         .agg(
-            F.max(F.when(~is_new, score)).alias("old_score"),
-            F.max(F.when(is_new, score)).alias("new_score"),
-            (F.bool_or(is_new & reportable) & ~F.bool_or(~is_new & reportable)).alias("newly_reportable"),
+            F.max("old_score").alias("old_score"),
+            F.max("total_score").alias("new_score"),
+            (F.bool_or("fda_reportable") & ~F.bool_or("was_reportable")).alias("newly_reportable"),
         )
         .withColumns({f"{age}_tier": scoring.risk_tier(F.col(f"{age}_score"), rules) for age in ("old", "new")})
         .where(F.col("old_tier") != F.col("new_tier"))
-        .select(*schemas.REPORT.names, "old_score", "new_score", "old_tier", "new_tier", "newly_reportable")
     )
+    figures = ["old_score", "new_score", "old_tier", "new_tier", "newly_reportable"]
+    return unpack(moves, schemas.REPORT_TEXTS).select(*schemas.REPORT.names, *figures)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sidewatch import schemas
 from sidewatch.analytics import published
+from sidewatch.operators.sizing import looks_small
 from sidewatch.plans import gold, history
 from sidewatch.plans.changes import DRUGS, PATIENTS, Dimension, DimensionTable, rescore_silver
 from sidewatch.plans.refresh import replace_and_log, run_refresh, write_gold, write_silver
@@ -113,7 +114,8 @@ def rescore_after_changes(spark: SparkSession, snapshot: str) -> DataFrame:
     patient_changes = load_table(spark, snapshot, "patient_changes")
     drug_changes = load_table(spark, snapshot, "drug_changes")
     silver = BucketedTable(spark, scratch_folder(spark, "silver"), "drug_id")
-    silver.replace(enrich(reports, patients, drugs).select(*schemas.SILVER.names))
+    enriched = enrich(reports.select(*schemas.REPORT.names), patients, drugs, whole_rows=True)
+    silver.replace(enriched, gather=looks_small(reports))
     logs = [(PATIENTS, patients, patient_changes), (DRUGS, drugs, drug_changes)]
     current = Inputs(reports, *in_parallel(spark, lambda log: _merged(*log), logs))
     return rescore_silver(silver, current, patient_changes, drug_changes)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from sidewatch import schemas
 from sidewatch.functions import scoring
-from sidewatch.operators.joins import find_hot_keys, lookup, origin_of
-from sidewatch.operators.sizing import fits_broadcast
+from sidewatch.operators.joins import find_hot_keys, lookup, most_used, origin_of
+from sidewatch.operators.packing import pack, unpack
+from sidewatch.operators.sizing import broadcast_budget, measures_within
 from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.sources.bronze import Inputs
 from sidewatch.sources.scratch import materialize
@@ -50,19 +51,26 @@ def drug_context(drugs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return score_drugs(drugs, rules).select("drug_id", *schemas.DRUG_CONTEXT.names)
 
 
-def hot_ids(reports: DataFrame, *tables: DataFrame) -> list[int]:
-    """The patient and drug ids to spread when joining `tables`; not looked for if all can be broadcast."""
-    if all(fits_broadcast(table) for table in tables):
+def is_broadcast(table: DataFrame, key: str) -> bool:
+    """Whether a table by `patient_id` or by `drug_id` is sent to the reports, rather than they to it.
+
+    A drug's row serves many reports, so drugs get the whole budget. A patient's serves few, so that copying patients
+    to the driver and to every executor would move about as much as the shuffle that it saves.
+    """
+    return measures_within(table, broadcast_budget(table) if key == "drug_id" else broadcast_budget(table, expansion=1))
+
+
+def hot_ids(reports: DataFrame, per_patient: DataFrame, per_drug: DataFrame) -> list[int]:
+    """The patient and drug ids to spread when joining the two tables; not looked for if both are broadcast."""
+    if is_broadcast(per_patient, "patient_id") and is_broadcast(per_drug, "drug_id"):
         return []
     return find_hot_keys(reports, ["patient_id"], ["drug_id"])
 
 
 def join_by_ids(reports: DataFrame, per_patient: DataFrame, per_drug: DataFrame, hot: Sequence[int]) -> DataFrame:
     """Left-join reports to one table by `patient_id` and to another by `drug_id`."""
-    joined = reports.withColumn(_ORIGIN, origin_of(reports)) if hot else reports
-    for table, key in ((per_patient, "patient_id"), (per_drug, "drug_id")):
-        joined = lookup(joined, table, [key], hot_keys=hot, origin=_ORIGIN)
-    return joined.drop(_ORIGIN)
+    placed = reports.withColumn(_ORIGIN, origin_of(reports)) if hot else reports
+    return _join(_join(placed, per_patient, "patient_id", hot), per_drug, "drug_id", hot).drop(_ORIGIN)
 
 
 def assess(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,18 +90,27 @@ def enrich(
     drugs: DataFrame,
     rules: Rules = DEFAULT_RULES,
     typical_reports: DataFrame | None = None,
+    *,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Build silver rows. Further columns of `reports`, such as `received_at`, are kept at the end.
 
     `reports` may be a stream. A stream cannot be sampled for popular ids, so it needs
     `typical_reports`, a table whose ids are about as unevenly used. Patients and drugs are
     then scored and stored once, rather than in every batch.
+
+    Set `whole_rows` if all columns will be used. The rows are the same and far fewer bytes are shuffled,
+    but unused texts would be read too.
     """
     per_patient, per_drug = patient_context(patients, rules), drug_context(drugs, rules)
     if reports.isStreaming:
         per_patient, per_drug = materialize(per_patient, "patients"), materialize(per_drug, "drugs")
-    hot = hot_ids(reports if typical_reports is None else typical_reports, per_patient, per_drug)
-    joined = join_by_ids(score_reports(reports, rules), per_patient, per_drug, hot)
+    typical = reports if typical_reports is None else typical_reports
+    if whole_rows and not (is_broadcast(per_patient, "patient_id") and is_broadcast(per_drug, "drug_id")):
+        joined = score_reports(_join_whole_rows(reports, per_patient, per_drug, typical), rules)
+    else:
+        hot = hot_ids(typical, per_patient, per_drug)
+        joined = join_by_ids(score_reports(reports, rules), per_patient, per_drug, hot)
     further = [name for name in reports.columns if name not in schemas.SILVER.names]
     return assess(joined, rules).select(*schemas.SILVER.names, *further)
 
@@ -108,6 +125,28 @@ def assess_once(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return assess(join_by_ids(score_reports(reports, rules), *highest, hot_ids(reports, *highest)), rules)
 
 
-def load_silver(spark: SparkSession, snapshot: str) -> DataFrame:
+def load_silver(spark: SparkSession, snapshot: str, *, whole_rows: bool = False) -> DataFrame:
     """A snapshot's silver rows, each with its `received_at`. Only the columns in use get computed."""
-    return enrich(*load_inputs(spark, snapshot))
+    return enrich(*load_inputs(spark, snapshot), whole_rows=whole_rows)
+
+
+def _join(reports: DataFrame, table: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    return lookup(reports, table, [key], hot_keys=hot, origin=_ORIGIN, broadcast=is_broadcast(table, key))
+
+
+def _join_whole_rows(reports: DataFrame, per_patient: DataFrame, per_drug: DataFrame, typical: DataFrame) -> DataFrame:
+    """The rows of `join_by_ids`. Reports travel packed, and a second time only if their drug cannot be broadcast."""
+    hot = hot_ids(typical, per_patient, per_drug)
+    packed = pack(reports.withColumn(_ORIGIN, origin_of(reports)) if hot else reports, schemas.REPORT_TEXTS)
+
+    def with_patients(rows: DataFrame) -> DataFrame:
+        return _join(rows, per_patient, "patient_id", hot)
+
+    if is_broadcast(per_drug, "drug_id") or broadcast_budget(per_drug) <= 0:
+        joined = _join(with_patients(packed), per_drug, "drug_id", hot)
+    else:
+        popular = most_used(per_drug, typical, "drug_id")
+        ids = F.broadcast(popular.select("drug_id"))
+        common, rare = (with_patients(packed.join(ids, "drug_id", how)) for how in ("left_semi", "left_anti"))
+        joined = common.join(F.broadcast(popular), "drug_id", "left").unionByName(_join(rare, per_drug, "drug_id", hot))
+    return unpack(joined.drop(_ORIGIN), schemas.REPORT_TEXTS)
