@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sidewatch.sources.bronze import LINE_OPTIONS, parse_lines
+from sidewatch.sources.bronze import COMPRESSED_LINES, LINE_OPTIONS, parse_lines
 from sidewatch.sources.scratch import scratch_folder
 from sidewatch.streaming.job import StreamJob
 
@@ -43,6 +43,8 @@ class Feed:
     def deliver(self, rows: DataFrame) -> None:
         """Add `rows` to the folder as new files."""
         writer = rows.select(*self.schema.names).write.format(self.file_format).mode("append")
+        if self.file_format == "json":
+            writer = writer.options(**COMPRESSED_LINES)
         writer.option("timestampFormat", _MICROSECOND_INSTANT).save(self.folder)
 
 

@@ -42,7 +42,7 @@ def stream_outcome_escalations(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_enriched_events(spark: SparkSession, snapshot: str) -> DataFrame:
     """Score reports as their JSON files arrive, appending them to silver exactly once."""
-    return _replay_enriched(spark, snapshot, tables.SilverLog, "json")
+    return _replay_enriched(spark, snapshot, tables.SilverLog, "json", whole_rows=True)
 
 
 def stream_safety_signals(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -80,8 +80,8 @@ def stream_missed_deadlines(spark: SparkSession, snapshot: str, as_of: date = YE
 
 
 def _replay_enriched(
-    spark: SparkSession, snapshot: str, kind: type[StreamJob], file_format: str = "parquet"
+    spark: SparkSession, snapshot: str, kind: type[StreamJob], file_format: str = "parquet", whole_rows: bool = False
 ) -> DataFrame:
     reports, patients, drugs = load_inputs(spark, snapshot)
-    to_silver = partial(enrich, patients=patients, drugs=drugs, typical_reports=reports)
+    to_silver = partial(enrich, patients=patients, drugs=drugs, typical_reports=reports, whole_rows=whole_rows)
     return replay(reports, "received_at", kind(spark, scratch_folder(spark, "stream")), to_silver, file_format)
