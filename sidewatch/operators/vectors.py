@@ -10,6 +10,7 @@ from sidewatch.operators.ranking import top
 from sidewatch.sources.scratch import materialize
 
 DIMENSIONS = 512
+INLINE_ENTRIES = 1_024
 
 
 def embed(entries: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -38,11 +39,13 @@ def embed(entries: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 def cosines(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The exact `cosine` for each pair of `id` and `other`. Both arguments are read several times.
 
-    Each pair walks the entries of its shorter vector, so a very long one is never copied to its partners.
+    Vectors of up to `INLINE_ENTRIES` meet as one row each. Any other pair walks the entries of its shorter vector,
+    so a very long one is never gathered or copied to its partners.
     """
     weight = F.col("weight").cast("double")
     entries = entries.select("id", "feature", weight.alias("weight"))
-    sizes = entries.groupBy("id").agg(F.count("*"), F.sum(weight * weight))
+    sizes = entries.groupBy("id").agg(F.count("*").alias("entries"), F.sum(weight * weight).alias("squares"))
+    sizes = materialize(sizes, "sizes")
     sized = pairs
     for end in ("id", "other"):
         sized = lookup(sized, sizes.toDF(end, f"{end}_entries", f"{end}_squares"), [end], typical=pairs)
@@ -53,11 +56,32 @@ def cosines(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         F.sqrt(F.col("id_squares") * F.col("other_squares")).alias("scale"),
         F.when(id_is_shorter, F.col("id")).otherwise(F.col("other")).alias("shorter"),
         F.when(id_is_shorter, F.col("other")).otherwise(F.col("id")).alias("longer"),
+        (F.greatest("id_entries", "other_entries") <= INLINE_ENTRIES).eqNullSafe(True).alias("inline"),
     )
-    walked = lookup(materialize(oriented, "pairs"), entries.toDF("shorter", "feature", "shorter_weight"), ["shorter"])
-    matched = lookup(walked, entries.toDF("longer", "feature", "longer_weight"), ["longer", "feature"])
+    oriented, long_ids = materialize(oriented, "pairs"), sizes.where(F.col("entries") > INLINE_ENTRIES).select("id")
+    long_ids = materialize(long_ids, "sizes")
+    dots = _inline_dots(oriented.where("inline"), lookup(entries, long_ids, ["id"], "left_anti"))
+    if not (long_pairs := oriented.where(~F.col("inline"))).isEmpty():
+        dots = dots.union(_walked_dots(long_pairs, entries, lookup(entries, long_ids, ["id"], "left_semi")))
+    return dots.select("id", "other", F.least(F.col("dot") / F.col("scale"), F.lit(1.0)).alias("cosine"))
+
+
+def _inline_dots(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("feature", "weight")))).alias("weights")
+    vectors = materialize(entries.dropna(subset="feature").groupBy("id").agg(weights), "vectors")
+    met = pairs
+    for end in ("shorter", "longer"):
+        met = lookup(met, vectors.toDF(end, f"{end}_weights"), [end], typical=pairs)
+    products = F.map_zip_with("shorter_weights", "longer_weights", lambda _, one, other: one * other)
+    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + F.zeroifnull(product))
+    return met.select("id", "other", "scale", F.zeroifnull(dot).alias("dot"))
+
+
+def _walked_dots(pairs: DataFrame, entries: DataFrame, long_entries: DataFrame) -> DataFrame:
+    walked = lookup(pairs, entries.toDF("shorter", "feature", "shorter_weight"), ["shorter"])
+    matched = lookup(walked, long_entries.toDF("longer", "feature", "longer_weight"), ["longer", "feature"])
     dot = F.sum(F.col("shorter_weight") * F.zeroifnull("longer_weight"))
-    return matched.groupBy("id", "other").agg(F.least(dot / F.max("scale"), F.lit(1.0)).alias("cosine"))
+    return matched.groupBy("id", "other").agg(F.max("scale").alias("scale"), dot.alias("dot"))
 
 
 def _dense(filled: Column, dimensions: int) -> Column:
