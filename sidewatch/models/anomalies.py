@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from sidewatch.functions import measures, scoring
 from sidewatch.functions.literals import banded
 from sidewatch.functions.text import distinct_terms, normalized_or_null
-from sidewatch.operators.joins import lookup
+from sidewatch.operators.joins import is_hot, lookup
+from sidewatch.operators.packing import pack, unpack
 from sidewatch.operators.quantiles import cumulative_histogram, percentile
 from sidewatch.operators.ranking import top_per_group
-from sidewatch.plans.silver import hot_ids, join_by_ids
+from sidewatch.operators.sizing import broadcast_budget, measures_within
+from sidewatch.plans.silver import hot_ids, is_broadcast
 from sidewatch.rules import DEFAULT_RULES, Rules
-from sidewatch.schemas import REPORT
+from sidewatch.schemas import REPORT, REPORT_TEXTS
 from sidewatch.session import in_parallel
 from sidewatch.sources.bronze import Inputs
 from sidewatch.sources.scratch import materialize
@@ -47,14 +49,19 @@ def unusual(inputs: Inputs, top_percent: int = 1, rules: Rules = DEFAULT_RULES)
     tables = in_parallel(reports.sparkSession, lambda aspect: _frequencies(reports, aspect), ASPECTS)
 
     def judged(rows: DataFrame) -> DataFrame:
+        # With a running sum, only one figure has to travel with each symptom.
+        rows = rows.withColumn("surprise_bits", F.lit(0.0))
         for aspect, table in zip(ASPECTS, tables):
             rows = _with_surprise(_claims(rows, aspect), aspect, table)
-        return rows.withColumn("surprise_bits", sum(F.col(f"{aspect}_bits") for aspect in ASPECTS))
+            rows = rows.withColumn("surprise_bits", F.col("surprise_bits") + F.col(f"{aspect}_bits"))
+        return rows
 
     scores = materialize(judged(reports).groupBy("report").agg(F.max("surprise_bits").alias("bits")), "surprise")
     histogram = cumulative_histogram(scores.select(F.ceil("bits", 2).alias("bits")), [], "bits")
     threshold = histogram.agg(percentile("bits", 100 - top_percent)).scalar()
-    flagged = materialize(reports.join(scores.where(F.col("bits") > threshold), "report", "left_semi"), "unusual")
+    numbers = materialize(scores.where(F.col("bits") > threshold).select("report"), "unusual")
+    are_few = measures_within(numbers, broadcast_budget(numbers))
+    flagged = materialize(lookup(reports, numbers, ["report"], "left_semi", hot_keys=[], broadcast=are_few), "unusual")
 
     # Only the few flagged reports are judged again, to name their oddest claim.
     explained = top_per_group(judged(flagged), ["report"], [F.desc("surprise_bits"), F.asc("position")], 1)
@@ -75,15 +82,30 @@ def _described(inputs: Inputs, rules: Rules) -> DataFrame:
     kind_of_patient = F.concat(age, F.lit(" "), measures.gender_group())
     patients = inputs.patients.groupBy("patient_id").agg(F.min(kind_of_patient).alias("patient"))
     drugs = inputs.drugs.groupBy("drug_id").agg(F.min(normalized_or_null("drug_class")).alias("drug_class"))
-    distinct = inputs.reports.groupBy(*REPORT.names).agg(F.count("*").alias("report_count"))
+    patients, drugs = materialize(patients, "patients"), materialize(drugs, "drugs")
+    packed, hot = pack(inputs.reports.select(*REPORT.names), REPORT_TEXTS), hot_ids(inputs.reports, patients, drugs)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*packed.columns).agg(F.count("*").alias("report_count"))
+
+    if is_broadcast(patients, "patient_id"):
+        known = lookup(distinct(packed), patients, ["patient_id"], broadcast=True)
+    else:
+        # One shuffle brings an ordinary patient's reports to each other and to the patient.
+        busy = is_hot(["patient_id"], hot)
+        ordinary = distinct(packed.where(~busy).repartition("patient_id"))
+        known = lookup(ordinary, patients, ["patient_id"], hot_keys=[], broadcast=False).unionByName(
+            lookup(distinct(packed.where(busy)), patients.where(busy), ["patient_id"], broadcast=True)
+        )
+    known = lookup(known, drugs, ["drug_id"], hot_keys=hot, broadcast=is_broadcast(drugs, "drug_id"))
     described = (
-        join_by_ids(distinct, patients, drugs, hot_ids(inputs.reports, patients, drugs))
+        unpack(known, REPORT_TEXTS)
         .withColumns({f"{name}_term": normalized_or_null(name) for name in ("outcome", "severity")})
         .withColumn("terms", distinct_terms())
         .withColumn("gravity", scoring.summed_weights(F.col("terms"), rules.symptom_weights))
         .withColumn("gravity", banded(F.col("gravity"), _GRAVITY, below="light symptoms"))
     )
-    return materialize(described.withColumn("report", F.monotonically_increasing_id()), "reports")
+    return materialize(described.withColumn("report", F.monotonically_increasing_id()), "reports", compression="zstd")
 
 
 def _claims(reports: DataFrame, aspect: str) -> DataFrame:
