@@ -43,7 +43,7 @@ def drug_risk_scores(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def enriched_events(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store silver: every report with its patient, drug, score, tier, reporting duty and deadline."""
-    return _published(outputs.SILVER, load_silver(spark, snapshot))
+    return _published(outputs.SILVER, load_silver(spark, snapshot, whole_rows=True))
 
 
 def safety_signals(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -13,6 +13,7 @@ from sidewatch.operators.packing import PACKED
     "name",
     [
         "published_analytics",
+        "enriched_events",
     ],
 )
 def test_reports_are_joined_packed(spark, awkward_snapshot, shuffles, name):
