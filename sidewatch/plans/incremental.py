@@ -11,16 +11,18 @@ from sidewatch import schemas
 from sidewatch.functions.dates import event_month, month_label
 from sidewatch.functions.measures import SIGNAL_COUNTS, signal_counts
 from sidewatch.operators.joins import null_safe_join
+from sidewatch.operators.packing import pack, unpack
 from sidewatch.plans.gold import judge_signals
 from sidewatch.schemas import INT, SIGNAL_KEY, STRING, layout
 from sidewatch.sources import files
-from sidewatch.sources.tables import AppendTable, SwapTable, bucket_of
+from sidewatch.sources.tables import COMPRESSION, AppendTable, SwapTable, bucket_of
 
 log = logging.getLogger(__name__)
 
 _EXPOSURE = (*SIGNAL_KEY, "patient_id")
 _SUMMED = (*SIGNAL_COUNTS, "fda_reportable_count", "score_sum", "unique_patients_affected")
 _MAXIMISED = ("max_severity_score", "last_delivery")
+_TEXTS = ("drug_name", "drug_class", "manufacturer", "gender", "risk_tier", "reporting_deadline", *schemas.REPORT_TEXTS)
 
 
 class MonthlySilver:
@@ -44,9 +46,10 @@ class MonthlySilver:
             return False
         placed = silver.withColumns({"year_month": month_label(event_month()), "delivery": F.lit(delivery)})
         # Rebalancing gathers quiet months into one file each and still splits a busy one over many tasks.
-        writer = placed.select(*self.SCHEMA.names).hint("rebalance", "year_month").write
+        gathered = pack(placed.select(*self.SCHEMA.names), _TEXTS).hint("rebalance", "year_month")
+        writer = unpack(gathered, _TEXTS).select(*self.SCHEMA.names).write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self._path, partitionBy=["year_month", "delivery"]
+            self._path, partitionBy=["year_month", "delivery"], compression=COMPRESSION
         )
         files.write_note(self._spark, receipt, {"delivery": delivery})
         return True
