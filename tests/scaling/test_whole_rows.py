@@ -14,6 +14,7 @@ from sidewatch.operators.packing import PACKED
     [
         "published_analytics",
         "enriched_events",
+        "scheduled_run",
     ],
 )
 def test_reports_are_joined_packed(spark, awkward_snapshot, shuffles, name):
