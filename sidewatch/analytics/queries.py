@@ -62,7 +62,7 @@ def risk_dashboard_cube(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def elderly_high_risk(spark: SparkSession, snapshot: str) -> DataFrame:
     """High-risk events of patients aged 65 or more who have a comorbidity."""
-    return dashboards.elderly_high_risk(load_silver(spark, snapshot))
+    return dashboards.elderly_high_risk(load_silver(spark, snapshot, whole_rows=True))
 
 
 def top_symptoms(spark: SparkSession, snapshot: str) -> DataFrame:
