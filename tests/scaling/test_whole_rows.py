@@ -16,6 +16,7 @@ from sidewatch.operators.packing import PACKED
         "enriched_events",
         "scheduled_run",
         "elderly_high_risk",
+        "full_refresh",
     ],
 )
 def test_reports_are_joined_packed(spark, awkward_snapshot, shuffles, name):
