@@ -10,13 +10,17 @@ from sidewatch.functions.dates import event_month, month_label
 from sidewatch.functions.literals import position_in
 from sidewatch.functions.measures import event_measures, is_high_risk
 from sidewatch.functions.text import distinct_terms, normalized_or_null
-from sidewatch.operators.joins import null_safe_join
+from sidewatch.operators.joins import find_hot_keys, is_hot, null_safe_join
 from sidewatch.operators.ranking import sort_spreading_ties, top
 from sidewatch.rules import COMORBIDITIES, RISK_TIERS
 from sidewatch.schemas import SIGNAL_KEY, SILVER
 from sidewatch.sources.scratch import materialize
 
 ELDERLY_AGE = 65
+CUBE_EVENTS_PER_TASK = 100_000
+
+# What each dimension of the cube adds to `rolled_up` when it is left out.
+_CUBE = {"drug_class": 4, "risk_tier": 2, "year_month": 1}
 
 
 def by_risk_tier(silver: DataFrame) -> DataFrame:
@@ -90,11 +94,11 @@ def risk_cube(silver: DataFrame) -> DataFrame:
     `rolled_up` tells a subtotal from a null value: it adds 4 without the class, 2 without the tier
     and 1 without the month.
     """
-    cells = (
-        silver.withColumn("year_month", event_month())
-        .cube("drug_class", "risk_tier", "year_month")
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *event_measures(), _patient_count())
-        .withColumn("year_month", month_label(F.col("year_month")))
+    used = ["patient_id", *_CUBE, "outcome", "fda_reportable", "total_score"]
+    events = materialize(silver.withColumn("year_month", event_month()).select(*used), "cube")
+    figures = events.cube(*_CUBE).agg(F.grouping_id().cast("int").alias("rolled_up"), *event_measures())
+    cells = null_safe_join(figures, _cube_patients(events), ["rolled_up", *_CUBE], "left").withColumns(
+        {"year_month": month_label(F.col("year_month")), "patient_count": F.zeroifnull("patient_count")}
     )
     return cells.select("rolled_up", *cells.drop("rolled_up").columns)
 
@@ -114,6 +118,23 @@ def top_symptoms(silver: DataFrame, count: int = 10) -> DataFrame:
     return top(per_term, [F.desc("event_count"), F.asc("symptom")], count)
 
 
+def _cube_patients(events: DataFrame) -> DataFrame:
+    """The distinct patients of each cell. A task holds a bounded number of events, and whole patients."""
+    visits = events.select("patient_id", *_CUBE).dropna(subset="patient_id")
+    busy = is_hot(["patient_id"], find_hot_keys(visits, ["patient_id"]))
+    level = F.col("rolled_up")
+    return (
+        visits.where(~busy)
+        .union(visits.where(busy).distinct())
+        .repartition(1 + events.count() // CUBE_EVENTS_PER_TASK, "patient_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE))))))
+        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE.items()})
+        .distinct()
+        .groupBy("rolled_up", *_CUBE)
+        .agg(F.count("*").alias("patient_count"))
+    )
+
+
 def _drug_count() -> Column:
     return F.count_distinct("drug_id").alias("drug_count")
 
