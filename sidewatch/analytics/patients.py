@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions import scoring
 from sidewatch.functions.dates import event_day
 from sidewatch.functions.text import term_set, terms
 from sidewatch.operators.components import connected_components
-from sidewatch.operators.joins import lookup
+from sidewatch.operators.joins import find_hot_keys, is_hot, lookup
 from sidewatch.operators.sessions import with_sessions
 from sidewatch.rules import DEFAULT_RULES, Rules
 from sidewatch.sources.scratch import materialize
@@ -62,11 +62,59 @@ def duplicate_cases(reports: DataFrame, max_gap_days: int = 3, rules: Rules = DE
 
     Two reports of a patient are linked if their event days are at most `max_gap_days` apart and
     they share a term, or both have none. A case is everything that chains of links connect.
+
+    No case reaches beyond a patient's run of close days, and most runs are plainly one case. Only the others, and the
+    reports of patients who have too many to gather, are linked as a graph.
     """
-    versions = (
-        _dated(reports)
-        .groupBy("patient_id", "event_day", "drug_id", F.array_join(term_set(), ",").alias("terms"))
-        .agg(F.count("*").alias("copies"), F.max(scoring.outcome_score(rules)).alias("outcome_score"))
+    details = {"terms": F.array_join(term_set(), ","), "outcome_score": scoring.outcome_score(rules)}
+    dated = _dated(reports).withColumns(details).select("patient_id", "event_day", "drug_id", *details)
+    busy = is_hot(["patient_id"], find_hot_keys(reports, ["patient_id"]))
+    all_terms = F.array_distinct(_split(F.array_join("run.terms", ",")))
+    runs = (
+        with_sessions(dated.where(~busy), ["patient_id"], "event_day", max_gap_days)
+        .groupBy("patient_id", "session_no")
+        .agg(F.collect_list(F.struct("event_day", "drug_id", *details)).alias("run"))
+        .select(
+            "patient_id",
+            F.array_min("run.event_day").alias("first_day"),
+            F.array_max("run.event_day").alias("last_day"),
+            F.size("run").cast("bigint").alias("report_count"),
+            F.size(F.array_compact(F.array_distinct("run.drug_id"))).cast("bigint").alias("drug_count"),
+            F.array_join(F.sort_array(all_terms), ",").alias("symptom_terms"),
+            F.array_max("run.outcome_score").alias("max_outcome_score"),
+            F.when(~_is_one_case(F.col("run"), max_gap_days), F.col("run")).alias("unsettled"),
+        )
+    )
+    runs = materialize(runs, "runs")
+    unsettled = runs.select("patient_id", F.inline("unsettled")).unionByName(dated.where(busy))
+    settled = runs.where(F.col("unsettled").isNull()).drop("unsettled")
+    return settled.unionByName(_linked_cases(unsettled, max_gap_days))
+
+
+def _split(joined_terms: Column) -> Column:
+    return F.split(joined_terms, ",")
+
+
+def _is_one_case(run: Column, max_gap_days: int) -> Column:
+    """True if all reports of a run share a term, or if all are close in time and one sweep over them links them."""
+    lists = F.transform(F.array_distinct(run["terms"]), _split)
+    first = _split(run[0]["terms"])
+
+    def extended(reached: Column, own: Column) -> Column:
+        return F.when(F.arrays_overlap(reached, own), F.array_union(reached, own)).otherwise(reached)
+
+    def reaches_all(reached: Column) -> Column:
+        return F.forall(lists, lambda own: F.arrays_overlap(reached, own))
+
+    shared = F.aggregate(lists, first, lambda common, own: F.array_intersect(common, own))
+    is_short = F.datediff(F.array_max(run["event_day"]), F.array_min(run["event_day"])) <= max_gap_days
+    return (F.size(shared) > 0) | (is_short & F.aggregate(lists, first, extended, reaches_all))
+
+
+def _linked_cases(reports: DataFrame, max_gap_days: int) -> DataFrame:
+    """The cases among any number of reports, as the components of their links."""
+    versions = reports.groupBy("patient_id", "event_day", "drug_id", "terms").agg(
+        F.count("*").alias("copies"), F.max("outcome_score").alias("outcome_score")
     )
     # The ids are only stable once they are stored.
     versions = materialize(versions.withColumn("node", F.monotonically_increasing_id()), "versions")

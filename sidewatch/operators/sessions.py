@@ -12,11 +12,10 @@ def with_sessions(days: DataFrame, keys: Sequence[str], day: str, max_gap: int,
     """Add `session_no`, which goes up whenever a day lies more than `max_gap` days after the one before.
 
     Each further argument adds a column with the value that it had on the session's first day.
-    `days` must have one row per key and day. The calendar then bounds every window, however
-    many events a key has.
+    A key with very many events should have one row per day in `days`, so that the calendar bounds its window.
     """
     in_order = Window.partitionBy(*keys).orderBy(day)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     opens = F.coalesce(F.datediff(day, F.lag(day).over(in_order)) > max_gap, F.lit(True))
     first_values = {
         name: F.last(F.when(F.col("_opens"), value), ignorenulls=True).over(so_far) for name, value in at_start.items()
