@@ -17,6 +17,7 @@ from sidewatch.operators.packing import PACKED
         "scheduled_run",
         "elderly_high_risk",
         "full_refresh",
+        "rebuild_gold",
     ],
 )
 def test_reports_are_joined_packed(spark, awkward_snapshot, shuffles, name):
