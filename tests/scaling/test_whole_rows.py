@@ -18,6 +18,7 @@ from sidewatch.operators.packing import PACKED
         "elderly_high_risk",
         "full_refresh",
         "rebuild_gold",
+        "validate_outputs",
     ],
 )
 def test_reports_are_joined_packed(spark, awkward_snapshot, shuffles, name):
