@@ -142,26 +142,41 @@ def detection_history(reports: DataFrame) -> DataFrame:
     mentioned = mentions(reports, month_number(utc_day("received_at")).alias("month"), with_any=True)
     monthly = materialize(mentioned.groupBy("drug_id", "symptom", "month").count(), "monthly")
     # A month without any report changes no verdict.
-    months = constant(sorted(row.month for row in monthly.select("month").distinct().collect()), "array<int>")
-
-    def so_far(counts: DataFrame, name: str, *keys: str) -> DataFrame:
-        """The running count of each key, carried forward from the month in which it reaches `MIN_REPORTS`."""
-        in_time = Window.partitionBy(*keys).orderBy("month")
-        changes = counts.groupBy(*keys, "month").agg(
-            F.sum(F.sum("count")).over(in_time).alias(name),
-            F.min(month).over(in_time).alias("first_month"),
-            F.lead(month, default=2**31 - 1).over(in_time).alias("next_change"),
+    months = sorted(row.month for row in monthly.select("month").distinct().collect())
+    calendar, step = constant(months, "array<int>"), F.col("step")
+    # Months are counted back from the last, which is -1, so that series of any length line up at their ends.
+    monthly = monthly.withColumn("step", (F.array_position(calendar, month) - len(months) - 1).cast("int"))
+
+    def so_far(counts: DataFrame, *keys: str) -> DataFrame:
+        """A row per key with the `series` of its running count, from the month in which it reaches `MIN_REPORTS`."""
+        in_time = Window.partitionBy(*keys).orderBy("step")
+        changes = counts.select(
+            *keys,
+            "step",
+            F.sum("count").over(in_time).alias("observed"),
+            F.min(step).over(in_time).alias("first_step"),
+            (F.lead(step, default=0).over(in_time) - step).alias("length"),
         )
-        in_force = F.filter(months, lambda each: (each >= month) & (each < F.col("next_change")))
-        return changes.where(F.col(name) >= MIN_REPORTS).withColumn("month", F.explode(in_force))
+        spells = F.sort_array(F.collect_list(F.struct("step", "length", "observed")))
+        series = F.flatten(F.transform(spells, lambda spell: F.array_repeat(spell["observed"], spell["length"])))
+        return changes.where(F.col("observed") >= MIN_REPORTS).groupBy(*keys, "first_step").agg(series.alias("series"))
 
     totals, terms = monthly.where(F.col("symptom") == ANY_SYMPTOM), monthly.where(F.col("symptom") != ANY_SYMPTOM)
-    screenings = so_far(terms, "observed", "drug_id", "symptom")
-    margins = [(totals, "total", []), (terms, "with_term", ["symptom"]), (totals, "with_drug", ["drug_id"])]
+    pairs = so_far(terms, "drug_id", "symptom")
+    margins = [(terms, "with_term", ["symptom"]), (totals, "with_drug", ["drug_id"]), (totals, "total", [])]
     for counts, name, keys in margins:
-        margin = materialize(so_far(counts, name, *keys).select(*keys, "month", name), "margins")
-        screenings = lookup(screenings, margin, [*keys, "month"], typical=terms)
-
+        summed = counts.groupBy(*keys, "step").agg(F.sum("count").alias("count"))
+        margin = materialize(so_far(summed, *keys).select(*keys, F.col("series").alias(name)), "margins")
+        pairs = lookup(pairs, margin, keys, typical=terms) if keys else pairs.crossJoin(F.broadcast(margin))
+
+    # A pair becomes a row per month only after the joins, and is folded again in the same task.
+    screenings = (
+        pairs.select("*", F.size("series").alias("length"), F.posexplode("series").alias("place", "observed"))
+        .withColumn("step", F.col("place") - F.col("length"))
+        .withColumns({name: F.try_element_at(name, step) for _, name, _ in margins})
+        .withColumn("month", F.try_element_at(calendar, step))
+        .withColumn("first_month", F.try_element_at(calendar, F.col("first_step")))
+    )
     table = TwoByTwo.from_margins(*map(F.col, ("observed", "with_drug", "with_term", "total")))
     first_alarm = F.min(F.when(F.col("alarm"), month))
     return (
