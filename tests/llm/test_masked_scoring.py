@@ -72,6 +72,13 @@ def test_the_gradient_matches_finite_differences():
         assert (behind - ahead) / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 
+def test_paths_are_looked_up_and_spell_the_code_of_each_symbol():
+    nodes, branches = TREE.paths(np.arange(SYMBOLS))
+    assert list(TREE.width ** np.arange(len(branches)) @ branches) == list(TREE.codes)
+    assert TREE.priors[nodes, branches].prod(axis=0).sum() == pytest.approx(1, rel=1e-5)
+    assert TREE._ways is TREE._ways
+
+
 def test_every_position_is_a_target_by_default():
     texts = Ragged.of_lengths(np.arange(100), np.full(20, 5))
     _, targets = masked_examples(texts, Training().mask_rate, np.random.default_rng(0))
