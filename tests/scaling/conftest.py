@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import plan_of
+from sidewatch.operators import sizing
+from tests.support import at, plan_of, write_snapshot
 
 
 @pytest.fixture
@@ -22,3 +23,31 @@ def shuffles(monkeypatch: pytest.MonkeyPatch) -> list[set[str]]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     return found
+
+
+@pytest.fixture
+def widths(monkeypatch: pytest.MonkeyPatch) -> dict[tuple[str, ...], int]:
+    """By their keys, the fewest partitions of the shuffles written so far, when a task is meant to hold 50 rows."""
+    found, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *args, **options) -> None:
+        for keys, count in re.findall(r"Arguments: \w+partitioning\((.*), (\d+)\), [A-Z]", plan_of(writer._df)):
+            names = tuple(re.findall(r"(\w+)#\d+", keys))
+            found[names] = min(int(count), found.get(names, int(count)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return found
+
+
+@pytest.fixture(scope="session")
+def grave_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A thousand made-up fatal reports about 200 elderly patients and four drugs."""
+    grave = ("cardiac arrest,bleeding", "severe", "death", "nurse", at("2024-02-01"))
+    tables = {
+        "adverse_events": [(no % 200, no % 4, f"2024-01-{1 + no % 28}", *grave) for no in range(1000)],
+        "patients": [(no, 80, "F", 60.0, True, no % 2 == 0, None) for no in range(200)],
+        "drugs": [(no, f"drug {no}", "statin", "maker", 2000, True) for no in range(4)],
+    }
+    return write_snapshot(tmp_path_factory.mktemp("grave"), tables)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from sidewatch.plans.refresh import is_consistent, run_refresh
-from sidewatch.sources.bronze import seed_bronze
+from sidewatch.operators import sizing
+from sidewatch.plans.refresh import is_consistent, run_refresh, write_silver
+from sidewatch.plans.silver import load_silver
+from sidewatch.sources import outputs
+from sidewatch.sources.bronze import read_bronze, seed_bronze
 from sidewatch.sources.snapshot import load_inputs
+from tests.support import assert_rows, tuples
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -21,3 +25,17 @@ def test_a_restarted_refresh_shuffles_no_plain_texts(spark, awkward_snapshot, sh
     run_refresh(spark, root, root, run_id="run")
     assert is_consistent(spark, root)
     assert shuffles and not any("symptoms" in columns for columns in shuffles)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_reports_meet_their_patients_in_as_many_tasks_as_they_need(spark, grave_snapshot, widths, tmp_path):
+    root = str(tmp_path)
+    seed_bronze(load_inputs(spark, grave_snapshot), root)
+    write_silver(read_bronze(spark, root), root)
+    assert widths["patient_id", "_salt"] == widths["drug_id", "_salt"] == (1000 + 200) / 50
+    assert_rows(outputs.SILVER.read(spark, root), tuples(load_silver(spark, grave_snapshot).drop("received_at")))
+
+
+def test_the_rows_of_a_task_stay_bounded_at_any_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    assert [sizing.partitions_for(spark.range(rows)) for rows in (0, 501, 5_000, 80_000)] == [8, 51, 200, 2_000]
