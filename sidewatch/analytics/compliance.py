@@ -14,9 +14,9 @@ from sidewatch.plans.gold import sort_by_deadline
 from sidewatch.rules import DEFAULT_RULES, Rules
 
 
-def label_urgency(worklist: DataFrame) -> DataFrame:
+def label_urgency(worklist: DataFrame, partitions: int = 0) -> DataFrame:
     """The worklist in deadline order, with an `urgency` label for each countdown."""
-    return sort_by_deadline(worklist.withColumn("urgency", scoring.urgency(F.col("days_until_deadline"))))
+    return sort_by_deadline(worklist, partitions).withColumn("urgency", scoring.urgency(F.col("days_until_deadline")))
 
 
 def triggers(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -10,10 +10,12 @@ from sidewatch.functions.dates import event_month, month_label
 from sidewatch.functions.literals import position_in
 from sidewatch.functions.measures import event_measures, is_high_risk
 from sidewatch.functions.text import distinct_terms, normalized_or_null
+from sidewatch.operators.distinct import distinct_counts
 from sidewatch.operators.joins import find_hot_keys, is_hot, null_safe_join
-from sidewatch.operators.ranking import sort_spreading_ties, top
+from sidewatch.operators.ranking import sort_packed, top
+from sidewatch.operators.sizing import partitions_for
 from sidewatch.rules import COMORBIDITIES, RISK_TIERS
-from sidewatch.schemas import SIGNAL_KEY, SILVER
+from sidewatch.schemas import REPORT_TEXTS, SIGNAL_KEY, SILVER
 from sidewatch.sources.scratch import materialize
 
 ELDERLY_AGE = 65
@@ -56,6 +58,18 @@ def by_comorbidities(silver: DataFrame) -> DataFrame:
     )
 
 
+def comorbidities_of_stored(silver: DataFrame) -> DataFrame:
+    """The same from silver that is cheap to read again, with patients counted in tasks of bounded size."""
+    figures = silver.groupBy(*COMORBIDITIES).agg(*event_measures())
+    patients = distinct_counts(silver, COMORBIDITIES, "patient_id", "patients")
+    counts = [measures.comorbidity_count().alias("comorbidity_count"), F.zeroifnull("patients").alias("patient_count")]
+    return (
+        null_safe_join(figures, patients, COMORBIDITIES, "left")
+        .select(*COMORBIDITIES, *counts, *figures.drop(*COMORBIDITIES).columns)
+        .orderBy(F.desc("avg_total_score"))
+    )
+
+
 def by_demographics(silver: DataFrame) -> DataFrame:
     """The event measures per age band and gender."""
     groups = [measures.age_band().alias("age_band"), measures.gender_group().alias("gender_group")]
@@ -108,7 +122,9 @@ def elderly_high_risk(silver: DataFrame) -> DataFrame:
     counted = silver.select(*SILVER.names, measures.comorbidity_count().alias("comorbidity_count"))
     matches = counted.where((F.col("age") >= ELDERLY_AGE) & (F.col("comorbidity_count") > 0) & is_high_risk())
     # A global sort reads its input twice, first to choose the ranges.
-    return sort_spreading_ties(materialize(matches, "elderly"), F.desc("total_score"))
+    stored = materialize(matches, "elderly")
+    texts = ("gender", "risk_tier", *REPORT_TEXTS, "reporting_deadline", "drug_name", "drug_class", "manufacturer")
+    return sort_packed(stored, texts, F.desc("total_score"), partitions=partitions_for(stored))
 
 
 def top_symptoms(silver: DataFrame, count: int = 10) -> DataFrame:

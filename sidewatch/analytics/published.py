@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewatch.analytics import compliance, dashboards, signals, trends
+from sidewatch.operators.sizing import partitions_for
 from sidewatch.quality.validation import compliance_summary
 from sidewatch.session import in_parallel
 from sidewatch.sources import files
 from sidewatch.sources.outputs import SIGNALS, SILVER, TRENDS, WORKLIST, Output
+from sidewatch.sources.tables import COMPRESSION
 
 
 class Question(NamedTuple):
@@ -24,16 +26,20 @@ class Question(NamedTuple):
     control_column: str
 
 
+def _urgency(worklist: DataFrame) -> DataFrame:
+    return compliance.label_urgency(worklist, partitions_for(worklist))
+
+
 QUESTIONS = {
     "risk_tier_summary": Question(SILVER, dashboards.by_risk_tier, "event_count"),
     "most_dangerous_drugs": Question(SIGNALS, signals.most_dangerous, "deaths"),
-    "deadline_urgency": Question(WORKLIST, compliance.label_urgency, "total_score"),
+    "deadline_urgency": Question(WORKLIST, _urgency, "total_score"),
     "drug_class_risk": Question(SILVER, dashboards.by_drug_class, "drug_count"),
     "elderly_high_risk": Question(SILVER, dashboards.elderly_high_risk, "comorbidity_count"),
     "month_over_month": Question(TRENDS, trends.month_over_month, "prev_month_events"),
     "top_symptoms": Question(SILVER, dashboards.top_symptoms, "event_count"),
     "investigation_list": Question(SIGNALS, signals.to_investigate, "high_risk_events"),
-    "comorbidity_profile": Question(SILVER, dashboards.by_comorbidities, "patient_count"),
+    "comorbidity_profile": Question(SILVER, dashboards.comorbidities_of_stored, "patient_count"),
     "black_box_outcomes": Question(SILVER, dashboards.by_warning, "hospitalizations"),
     "fda_check": Question(WORKLIST, compliance_summary, "due_within_3_days"),
 }
@@ -51,7 +57,7 @@ def store_answers(
 
     def store(name: str) -> DataFrame:
         rows, path = answer(spark, target_root, name), files.child(results, name)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
         figure = F.zeroifnull(F.sum(QUESTIONS[name].control_column)).alias("figure")
         stored = spark.read.schema(rows.schema).parquet(path)
         return stored.agg(F.lit(name).alias("query_name"), F.count("*").alias("row_count"), figure)

@@ -19,6 +19,7 @@ from sidewatch.analytics import (
     submissions,
     trends,
 )
+from sidewatch.operators.sizing import partitions_for
 from sidewatch.plans import gold
 from sidewatch.plans.silver import load_silver
 from sidewatch.sources.scratch import materialize
@@ -134,7 +135,7 @@ def late_report_nowcast(spark: SparkSession, snapshot: str, as_of: date = YEAR_E
 def deadline_urgency(spark: SparkSession, snapshot: str, as_of: date = YEAR_END) -> DataFrame:
     """Every reportable event with its countdown and an urgency label."""
     events = materialize(gold.reportable_events(load_silver(spark, snapshot)), "reportable")
-    return compliance.label_urgency(gold.count_down(events, as_of))
+    return compliance.label_urgency(gold.count_down(events, as_of), partitions_for(load_reports(spark, snapshot)))
 
 
 def reporting_triggers(spark: SparkSession, snapshot: str) -> DataFrame:
