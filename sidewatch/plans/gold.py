@@ -11,6 +11,7 @@ from sidewatch import schemas
 from sidewatch.functions import measures
 from sidewatch.functions.dates import event_month, month_label, today
 from sidewatch.functions.scoring import days_to_deadline
+from sidewatch.operators.distinct import distinct_counts
 from sidewatch.operators.joins import lookup, null_safe_join
 from sidewatch.operators.ranking import sort_packed
 from sidewatch.sources.scratch import materialize
@@ -44,7 +45,7 @@ def build_signals(silver: DataFrame) -> DataFrame:
 
 
 def signals_of_stored(silver: DataFrame) -> DataFrame:
-    """The same from silver that is cheap to read twice.
+    """The same from silver that is cheap to read again.
 
     Counting distinct patients shuffles a row per drug and patient. Here it has the drug's name and class only if the
     id alone does not tell them.
@@ -57,8 +58,10 @@ def signals_of_stored(silver: DataFrame) -> DataFrame:
     def labelled(rows: DataFrame) -> DataFrame:
         return lookup(rows, ambiguous, ["drug_id"]).withColumn("label", label).drop("ambiguous")
 
-    patients = labelled(silver).groupBy("drug_id", "label").agg(_unique_patients())
-    return judge_signals(null_safe_join(labelled(figures), patients, ["drug_id", "label"]).drop("label"))
+    drug, patients = ["drug_id", "label"], "unique_patients_affected"
+    counts = distinct_counts(labelled(silver), drug, "patient_id", patients)
+    stats = null_safe_join(labelled(figures), counts, drug, "left")
+    return judge_signals(stats.withColumn(patients, F.zeroifnull(patients)).drop("label"))
 
 
 def mark_newly_listed(earlier: DataFrame, signals: DataFrame) -> DataFrame:
