@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sidewatch.llm import bloom
-from sidewatch.llm.arrays import Ragged
+from sidewatch.llm.arrays import Ragged, distinct_hashes
 from sidewatch.llm.selection import listed_rows, unlisted_rows
 from sidewatch.llm.tasks import map_slices, whole_groups
 from sidewatch.llm.words import NOT_ALPHANUMERIC, split_words
@@ -76,3 +76,11 @@ def test_rows_that_pass_the_filter_by_chance_end_up_on_the_right_side(spark, mon
     rows, listed = frame(spark, "id bigint", [(key,) for key in keys]), spark.range(0, 300, 3)
     assert_rows(listed_rows(rows, listed, "id", rows), [(key,) for key in keys if key in range(0, 300, 3)])
     assert_rows(unlisted_rows(rows, listed, "id", rows), [(key,) for key in keys if key not in range(0, 300, 3)])
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 2**40, 2**63, 2**64 - 2, 2**64 - 1]) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_told_apart_by_any_of_their_bits(numbers):
+    hashes = np.array(numbers, np.uint64)
+    expected = np.unique(hashes, return_index=True, return_inverse=True)
+    assert [list(part) for part in distinct_hashes(hashes)] == [list(part) for part in expected]

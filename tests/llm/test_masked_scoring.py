@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -72,6 +73,19 @@ def test_the_gradient_matches_finite_differences():
         assert (behind - ahead) / 2 == pytest.approx(gradient @ step, rel=1e-4)
 
 
+def test_batches_reuse_their_arrays_and_leave_nothing_behind():
+    network, random = random_network(), np.random.default_rng(1)
+    texts, longer = (Ragged.of_lengths(random.integers(0, SYMBOLS, size), np.array([size])) for size in (600, 900))
+    first = network.log_probabilities(texts)
+    network.gradient(*masked_examples(longer, 1.0, random))
+    tracemalloc.start()
+    again = network.log_probabilities(texts)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(again) == list(first)
+    assert peak_bytes < 300_000
+
+
 def test_paths_are_looked_up_and_spell_the_code_of_each_symbol():
     nodes, branches = TREE.paths(np.arange(SYMBOLS))
     assert list(TREE.width ** np.arange(len(branches)) @ branches) == list(TREE.codes)
